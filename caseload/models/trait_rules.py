@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.criteria import BMI_ABOVE
@@ -31,28 +32,30 @@ def disease_trait_rules(
     needs ``min_patients`` patients and a ``min_support`` share of all patients with a disease.
     ``pattern_count`` patients match the pattern, and a ``confidence`` share of them has the disease.
 
-    Patients are counted once per disease and full combination of traits. Patterns are built from
-    those counts, and only for diseases that are common enough to have a rule.
+    Patients are counted once per disease and full combination of traits, and patterns are built from
+    those counts. As in Apriori, a value that is too rare within a disease is discarded first.
     """
+    if not 0 < min_support <= 1:
+        raise ValueError(f"min_support must be above 0 and at most 1, got {min_support}")
     traits = list(traits)
     named = with_age_group(patients.where("disease IS NOT NULL"))
     cells = materialize(
         count_by(named.selectExpr("*", f"bmi > {BMI_ABOVE} AS obese"), "disease", *traits)
     )
     everyone = sum_by(cells, [], "patient_count").first()[0] or 0
-    needed = max(min_patients, -(-Fraction(str(min_support)) * everyone // 1))
-    diseases = sum_by(cells, ["disease"], disease_count="patient_count").where(
-        f"disease_count >= {needed:d}"
-    )
-    rules = _pattern_counts(cells.join(diseases, "disease"), ["disease", "disease_count"], traits)
-    patterns = _pattern_counts(sum_by(cells, traits, "patient_count"), [], traits)
+    enough = f"patient_count >= {max(min_patients, math.ceil(Fraction(str(min_support)) * everyone))}"
+
+    # A null disease stands for all diseases together, which gives the patterns' own counts.
+    cells = cells.withColumn("disease", F.expr("explode(array(disease, NULL))"))
+    keys = ["disease", "disease_count"]
+    common = sum_by(_without_rare_values(cells, traits, enough), [*keys, *traits], "patient_count")
+    # No pattern has enough patients in more than 1 / min_support diseases.
+    pattern_count = F.max("patient_count").over(Window.partitionBy(*traits))
     exact = "CAST({} AS DECIMAL(19, 0)) * CAST({} AS DECIMAL(18, 0))".format
     return (
-        join_groups(
-            rules.where(f"patient_count >= {needed:d}"),
-            patterns.withColumnRenamed("patient_count", "pattern_count"),
-            traits,
-        )
+        _pattern_counts(common, keys, traits)
+        .where(enough)
+        .withColumn("pattern_count", pattern_count)
         .where(f"{exact('patient_count', everyone)} > {exact('pattern_count', 'disease_count')}")
         .selectExpr(
             "disease",
@@ -65,6 +68,23 @@ def disease_trait_rules(
     )
 
 
+def _without_rare_values(cells: DataFrame, traits: list[str], enough: str) -> DataFrame:
+    """Keep the diseases with enough patients, and blank the values that too few of those have."""
+    singles = cells.groupingSets([["disease"], *(["disease", t] for t in traits)], "disease", *traits)
+    common = (
+        singles.agg(F.expr("sum(patient_count) AS patient_count"))
+        .where(enough)
+        .groupBy("disease")
+        .agg(
+            F.expr("max(patient_count) AS disease_count"),
+            *(F.expr(f"collect_list({trait}) AS common_{trait}") for trait in traits),
+        )
+    )
+    return join_groups(cells, materialize(common), ["disease"]).withColumns(
+        {t: F.expr(f"if(array_contains(common_{t}, {t}), {t}, NULL)") for t in traits}
+    )
+
+
 def _pattern_counts(cells: DataFrame, keys: list[str], traits: list[str]) -> DataFrame:
     """Sum the cells into every pattern they match. An unknown trait matches only "anything"."""
     for start in range(0, len(traits), _TRAITS_PER_STEP):

@@ -179,5 +179,7 @@ def _decide_places(rows: DataFrame, depth: int, min_group: int) -> DataFrame:
                 summary = pickle.dumps(vars(merge(upward)))
                 yield pa.RecordBatch.from_pylist([{**parent, "doubt": summary}], schema)
 
-    ordered = rows.repartition("depth", *place).sortWithinPartitions(*place, F.isnotnull("doubt"))
-    return ordered.mapInArrow(decide, rows.schema)
+    # A fixed number of tasks: the rows are few but slow, so Spark must not merge them by size.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism if place else 1
+    spread = rows.repartition(tasks, "depth", *place)
+    return spread.sortWithinPartitions(*place, F.isnotnull("doubt")).mapInArrow(decide, rows.schema)

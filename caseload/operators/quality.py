@@ -129,7 +129,8 @@ def unmatched_patient_causes(patients: DataFrame, disease_groups: DataFrame) ->
     share = percentage("patient_count", "total_patients").alias("percentage")
     return (
         with_total(count_by(patients, *CAUSE), ["disease"])
-        .join(disease_groups.select(*CAUSE).distinct(), CAUSE, "left_anti")
+        .join(disease_groups.selectExpr(*CAUSE, "true AS matched").distinct(), CAUSE, "left")
+        .where("matched IS NULL")
         .join(listed_diseases, "disease", "left")
         .select(*CAUSE, F.expr(reason), "patient_count", share)
     )

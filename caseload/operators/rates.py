@@ -66,7 +66,7 @@ def regional_excess(patients: DataFrame) -> DataFrame:
     mix = sum_by(counts, [*place, *stratum], residents="patient_count")
     rates = with_total(sum_by(counts, ["disease", *stratum], "patient_count"), stratum)
     return (
-        join_groups(join_groups(observed, mix, place), rates, ["disease", *stratum])
+        join_groups(join_groups(observed, mix, place), materialize(rates), ["disease", *stratum])
         .groupBy("disease", *place, "observed")
         .agg(F.expr("sum(residents * (patient_count / total_patients)) AS expected"))
         .selectExpr("*", "observed / expected AS excess_ratio")

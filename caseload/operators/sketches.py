@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.parsing import is_finite
 from caseload.operators.demographics import with_age_group
-from caseload.plans.grouping import sum_by
+from caseload.plans.grouping import count_by, join_groups, with_total
 
 # 2**14 registers: a standard error of 0.8% from at most 16 KB per sketch.
 HLL_PRECISION = 14
@@ -20,6 +18,9 @@ HLL_PRECISION = 14
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 SEGMENT = ("disease", "country", "region", "gender", "age_group")
 
+MIN_SUPPORT = 1e-6
+_COUNTERS_PER_ITEM = 16
+
 
 def monthly_patient_sketches(updates: DataFrame, precision: int = HLL_PRECISION) -> DataFrame:
     """A HyperLogLog ``sketch`` of the patient ids per disease and ``period`` (``YYYY-MM``)."""
@@ -70,50 +71,26 @@ def approx_bmi_quantiles(patients: DataFrame, rank_error: float = 0.001) -> Data
     )
 
 
-def approx_frequent_segments(
-    patients: DataFrame, support: float = 0.0005, error: float = 0.0001
-) -> DataFrame:
-    """The combinations of disease, place, gender and age band with ``support`` of all patients.
-
-    See :func:`frequent_items` for what ``error`` allows.
-    """
-    return frequent_items(with_age_group(patients), SEGMENT, support, error)
+def approx_frequent_segments(patients: DataFrame, support: float = 0.0005) -> DataFrame:
+    """The combinations of disease, place, gender and age band with ``support`` of all patients."""
+    return frequent_items(with_age_group(patients), SEGMENT, support)
 
 
-def frequent_items(rows: DataFrame, keys: Sequence[str], support: float, error: float) -> DataFrame:
-    """The frequent combinations of ``keys`` with an ``approx_count``, by Misra-Gries summaries.
+def frequent_items(rows: DataFrame, keys: Sequence[str], support: float) -> DataFrame:
+    """The combinations of ``keys`` that hold a ``support`` share of the rows, as ``approx_count``.
 
-    Of N rows, every combination with ``support * N`` is reported and none with fewer than
-    ``(support - error) * N``. Counts are too low by less than ``error * N``. These bounds are
-    certain. Each task keeps about ``1 / error`` counters and only those are shuffled (Agarwal et
-    al., "Mergeable Summaries", 2012).
+    A first pass adds the rows into a fixed number of counters by hash. Only combinations whose
+    counter reaches the threshold can be frequent, and a second pass counts just those (Fang et al.,
+    "Computing Iceberg Queries Efficiently", 1998). So the long tail is never counted or shuffled by
+    combination, and the counts that come back happen to be exact.
     """
-    if not 0 < error < support <= 1:
-        raise ValueError("need 0 < error < support <= 1")
-    keys = list(keys)
-    counters = math.ceil(1 / error)
-
-    # Nested, so that Spark ships them by value and executors need not have this package.
-    def merge(tables: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(tables).group_by(keys, use_threads=False)
-        merged = grouped.aggregate([("approx_count", "sum")])
-        counts = merged["approx_count_sum"]
-        if len(counts) > counters:
-            cutoff = pc.min(counts.take(pc.top_k_unstable(counts, counters + 1)))
-            counts = pc.subtract(counts, cutoff)
-        summary = pa.table([*merged.select(keys).columns, counts], schema=tables[0].schema)
-        return summary.filter(pc.greater(counts, 0))
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[pa.Table] = []
-        for batch in batches:
-            pending.append(pa.Table.from_batches([batch]))
-            if sum(map(len, pending)) > 10 * counters:
-                pending = [merge(pending)]
-        if pending:
-            yield from merge(pending).to_batches()
-
-    ones = rows.select(*keys, F.expr("1L AS approx_count"))
-    merged = sum_by(ones.mapInArrow(summarise, ones.schema), keys, "approx_count")
-    least = rows.selectExpr(f"count(*) * double({support - error})").scalar()
-    return merged.where(F.col("approx_count") >= least)
+    if not MIN_SUPPORT <= support <= 1:
+        raise ValueError(f"support must be from {MIN_SUPPORT} to 1, got {support}")
+    counters = math.ceil(_COUNTERS_PER_ITEM / support)
+    hashed = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(counters)).alias("counter"))
+    frequent = f"approx_count / total >= double({support})"
+    sketch = count_by(hashed, "counter", name="approx_count")
+    # At most 1 / support counters reach the threshold.
+    heavy = with_total(sketch, value="approx_count", name="total").where(frequent)
+    candidates = join_groups(hashed, F.broadcast(heavy.select("counter", "total")), ["counter"])
+    return count_by(candidates, *keys, "total", name="approx_count").where(frequent).drop("total")

@@ -7,6 +7,9 @@ edges never grows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +25,33 @@ def connected_groups(memberships: DataFrame, item: str, group: str, label: str)
     pairs = memberships.select(group, item).dropna().toDF("node", "other")
     edges = _with_least(pairs).where("other > least").selectExpr("other AS node", "least AS other")
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_shortcut_within_tasks(edges))
         if _all_stars(edges):
-            return edges.toDF(item, label)
+            return edges.distinct().toDF(item, label)
+        edges = _small_star(_large_star(edges))
+
+
+def _shortcut_within_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each partition's edges by stars that connect the same nodes, saving whole passes."""
+
+    # Nested, so that Spark ships it by value and executors need not have this package.
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smaller = {}
+
+        def root(node):
+            while node in smaller:
+                smaller[node] = node = smaller.get(smaller[node], smaller[node])
+            return node
+
+        for batch in batches:
+            for ends in zip(*batch.to_pydict().values()):
+                low, high = sorted(map(root, ends))
+                if low != high:
+                    smaller[high] = low
+        if smaller:
+            yield pa.record_batch([list(smaller), list(map(root, smaller))], schema=batch.schema)
+
+    return edges.hint("rebalance", "node").mapInArrow(union_find, edges.schema)
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
@@ -43,11 +70,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    moved = _with_least(edges).selectExpr("if(other = least, node, other) AS node", "least AS other")
-    return moved.distinct()
+    return _with_least(edges).selectExpr("if(other = least, node, other) AS node", "least AS other")
 
 
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    unsettled = F.expr("min(other) < node AND count(*) > 1 AS unsettled")
+    unsettled = F.expr("min(other) < node AND min(other) < max(other) AS unsettled")
     return _both_ways(edges).groupBy("node").agg(unsettled).where("unsettled").isEmpty()

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from caseload.functions.parsing import quoted
-from caseload.plans.concurrency import run_together
 from caseload.plans.grouping import count_by, join_groups
-from caseload.plans.ordered import SLICE_ROWS, OrderedGroups
 from caseload.plans.scratch import materialize
 
-# A stratum's shortlist is too short with a chance of at most exp(-SHORTLIST_MARGIN).
-SHORTLIST_MARGIN = 25.0
+# A stratum's cut-off misses its expected range with a chance of at most 2 * exp(-MARGIN).
+MARGIN = 20.0
+
+# The copies of a row that is repeated more often are unfolded in blocks of this size.
+BLOCK = 100_000
 
 
 def draw_per_stratum(
@@ -21,55 +23,64 @@ def draw_per_stratum(
     strata: Sequence[str],
     quotas: DataFrame,
     seed: int,
-    slice_rows: int = SLICE_ROWS,
-    margin: float = SHORTLIST_MARGIN,
+    margin: float = MARGIN,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Draw ``quota`` of each stratum's ``available`` rows, uniformly and without replacement.
 
     ``quotas`` holds the strata and those two numbers, which the result carries too. Every row gets
-    a pseudo-random ticket and the lowest tickets win. Only a shortlist a little longer than the
-    quota is sorted (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013). Should
-    a shortlist fall short, the draw is repeated with all tickets, which picks the same winners.
+    a pseudo-random ticket from 0 to 1, and the lowest tickets win. The cut-off is all but certain to
+    lie near ``quota / available``, so lower tickets are taken unsorted, higher ones are dropped, and
+    only a waiting list of about ``sqrt(quota)`` rows is ranked (Meng, "Scalable Simple Random
+    Sampling and Stratified Sampling", 2013). Should a cut-off lie elsewhere, the draw is repeated
+    with a wider ``margin``; the winners do not depend on it.
     """
     quotas = materialize(quotas.where("quota > 0").select(*strata, "available", "quota"))
-    entries = join_groups(_with_tickets(rows, seed, slice_rows), quotas, strata)
-    reach = f"(quota + {margin}D + sqrt({margin}D * ({margin}D + 2 * quota))) / available"
-    shortlist = materialize(entries.where(f"_ticket / pow(2, 64) + 0.5 <= {reach}"))
-
-    def by_ticket(candidates: DataFrame) -> DataFrame:
-        ordered = OrderedGroups(candidates, strata, ["_ticket", "_tie_break"], slice_rows)
-        return ordered.numbered(candidates, "_place")
+    distinct = join_groups(count_by(rows, *rows.columns, name="_copies"), quotas, strata)
+    while True:
+        reach = f"({margin}D + sqrt({margin}D * ({margin}D + 2 * quota)))"
+        ranged = distinct.selectExpr(
+            "*", f"(quota - {reach}) / available AS _low", f"(quota + {reach}) / available AS _high"
+        )
+        shortlist = _shortlist(ranged, rows.columns, seed, block)
+        counted = shortlist.groupBy(*strata).agg(
+            F.expr("count_if(_ticket < _low) AS _taken"), F.expr("count(*) AS _listed")
+        )
+        missed = join_groups(quotas, counted, strata, "anti", "quota BETWEEN _taken AND _listed")
+        largest_missed = missed.selectExpr("max(available)").first()[0]
+        if largest_missed is None:
+            break
+        if margin > largest_missed:
+            raise ValueError("a stratum has fewer rows than its quota")
+        margin = 4 * margin + 1
 
-    listed = count_by(shortlist, *strata, name="_listed")
-    too_short = join_groups(quotas, listed, strata, "left_anti", where="_listed >= quota")
-    enough, ranked = run_together(rows.sparkSession, too_short.isEmpty, lambda: by_ticket(shortlist))
-    if not enough:
-        ranked = by_ticket(materialize(entries))
-    return ranked.where("_place <= quota").select(*rows.columns, "available", "quota")
+    by_ticket = Window.partitionBy(*strata).orderBy("_ticket", *rows.columns)
+    waiting = shortlist.where("_ticket >= _low").withColumn("_place", F.row_number().over(by_ticket))
+    called = join_groups(waiting, counted, strata, "semi", "_taken + _place <= quota")
+    columns = [*rows.columns, "available", "quota"]
+    return shortlist.where("_ticket < _low").select(*columns).union(called.select(*columns))
 
 
-def _with_tickets(rows: DataFrame, seed: int, block: int) -> DataFrame:
-    """Give each row a ticket hashed from its content and its number among its copies.
+def _shortlist(distinct: DataFrame, columns: list[str], seed: int, block: int) -> DataFrame:
+    """Unfold each distinct row into its copies, keeping those with a ticket up to ``_high``.
 
-    Without the number, copies would all be drawn or all be left. Copies are counted before the
-    shuffle and unfolded after it, those of a much repeated row in blocks spread over the cluster.
+    A ticket is hashed from the row's content and its number among its copies. Without the number,
+    copies would all be drawn or all be left. The first block of copies is unfolded where the row
+    was counted. Any further blocks are left under copy number 0, and then spread over the cluster.
     """
     # Hashing skips nulls, so the flags keep (x, null) apart from (null, x).
-    content = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
-    counted = count_by(rows, *rows.columns, name="_copies")
-    few = counted.where(f"_copies <= {block:d}").selectExpr("*", "1L AS _first")
-    many = (
-        counted.where(f"_copies > {block:d}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {block:d}L)) AS _first")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_first")
-    )
-    numbers = f"explode(sequence(_first, least(_first + {block - 1:d}, _copies))) AS _copy"
-    return (
-        few.union(many)
-        .selectExpr("*", numbers)
-        .selectExpr(
-            *map(quoted, rows.columns),
-            f"xxhash64({seed:d}, _copy, {content}) AS _ticket",
-            f"hash(_copy, {content}) AS _tie_break",
-        )
-    )
+    content = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    ticket = f"xxhash64({seed:d}, {content}, _copy) / pow(2, 64) + 0.5 AS _ticket"
+
+    def unfold(blocks: DataFrame, first: str, last: str) -> DataFrame:
+        copies = blocks.selectExpr("*", f"explode(sequence({first}, least({last}, _copies))) AS _copy")
+        return copies.selectExpr("*", ticket).where("_copy = 0 OR _ticket <= _high")
+
+    unfolded = materialize(unfold(distinct, f"if(_copies > {block:d}, 0L, 1L)", f"{block:d}"))
+    rest = unfolded.where("_copy = 0").drop("_copy", "_ticket")
+    if rest.isEmpty():
+        return unfolded
+    blocks = rest.selectExpr("*", f"explode(sequence({block + 1:d}, _copies, {block:d})) AS _first")
+    tasks = distinct.sparkSession.sparkContext.defaultParallelism
+    spread = unfold(blocks.repartition(tasks, *columns, "_first"), "_first", f"_first + {block - 1:d}")
+    return unfolded.where("_copy > 0").union(materialize(spread.drop("_first")))

@@ -5,14 +5,15 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.parsing import quoted
+from caseload.sources.filesystem import Folder
 from caseload.sources.layouts import DISEASE_GROUPS, PATIENTS, Layout
 
 # RFC 4180: a quote inside a field is doubled, and spaces belong to the value.
@@ -22,7 +23,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_LARGER_THAN_ANY_FILE = "1t"
+
+# Up to this many plain files are opened directly for their header; beyond it a job finds them.
+MAX_DIRECT_FILES = 2_000
 
 
 def load_patients(spark: SparkSession, path: str) -> DataFrame:
@@ -69,26 +72,35 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Group the files under ``path`` by their first non-blank line, reading no further.
-
-    A session of its own is set to give each file one task, so the caller's settings stay as they
-    are. One line per file comes back, as many entries as Spark's own file listing has.
-    """
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", _LARGER_THAN_ANY_FILE)
-    session.conf.set("spark.sql.files.openCostInBytes", _LARGER_THAN_ANY_FILE)
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    storage = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
-    lines = session.read.options(**storage).text(path).where(r"value RLIKE r'\S'")
-    first_lines = lines.select("_metadata.file_path", "value").rdd.mapPartitions(
-        lambda file_lines: islice(file_lines, 1)
-    )
+    """Group the files under ``path`` by their first non-blank line."""
+    lines = spark.read.text(path)
+    files = list(map(unquote, lines.inputFiles()))
+    if len(files) <= MAX_DIRECT_FILES and all(file.endswith(".csv") for file in files):
+        with ThreadPoolExecutor() as pool:
+            first_lines = list(zip(files, pool.map(lambda file: _first_line(spark, file), files)))
+    else:
+        first_lines = _first_lines(lines)
     groups = defaultdict(list)
-    for file, line in first_lines.collect():
-        groups[tuple(next(csv.reader([line])))].append(unquote(file))
+    for file, line in first_lines:
+        if line:
+            groups[tuple(next(csv.reader([line])))].append(file)
     return groups
 
 
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    folder, _, name = file.rpartition("/")
+    return Folder(spark, folder).first_line(name)
+
+
+def _first_lines(lines: DataFrame) -> list[tuple[str, str]]:
+    """One line per file comes back, which is as many entries as Spark's own file listing has."""
+    starts = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").selectExpr(
+        "_metadata.file_path", "value", "monotonically_increasing_id() AS position"
+    )
+    headers = starts.groupBy("file_path").agg(F.min_by("value", "position"))
+    return [(unquote(file), line) for file, line in headers.collect()]
+
+
 def _literal(file: str) -> str:
     """The file's path with the characters escaped that Spark would take for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)

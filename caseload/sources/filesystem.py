@@ -39,6 +39,16 @@ class Folder:
         schema = reader.readFooter(self._settings, self._child(name)).getFileMetaData().getSchema()
         return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
 
+    def first_line(self, name: str) -> str | None:
+        """The first line of a UTF-8 file that is not blank, without any byte order mark."""
+        io = self._jvm.java.io
+        lines = io.BufferedReader(io.InputStreamReader(self._files.open(self._child(name)), "UTF-8"))
+        try:
+            unmarked = (line.removeprefix("\ufeff") for line in iter(lines.readLine, None))
+            return next((line for line in unmarked if line.strip()), None)
+        finally:
+            lines.close()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._child(name))
@@ -49,15 +59,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all; it must not exist yet."""
-        target = self._child(name)
-        draft = self._hadoop_path(target.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that does not exist yet."""
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def make_temporary(self, name: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""

@@ -7,7 +7,7 @@ comes after it, so these jobs keep the counted cases in a table instead. A copy
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +42,8 @@ def start_daily_cases(
             lambda: store.append("late_cases", cases.where(late)),
         )
 
-    return start_store_sink(_cases(updates), output, count, **trigger)
+    flagged = _cases(updates, is_high_risk().alias("high_risk"))
+    return start_store_sink(flagged, output, count, **trigger)
 
 
 def start_case_surges(updates: DataFrame, output: str, **trigger) -> StreamingQuery:
@@ -81,14 +82,9 @@ def case_surges(
     )
 
 
-def _cases(updates: DataFrame) -> DataFrame:
+def _cases(updates: DataFrame, *details: Column) -> DataFrame:
     return updates.where("update_kind = 'add' AND recorded_at IS NOT NULL").select(
-        "update_id",
-        "patient_id",
-        "recorded_at",
-        "received_at",
-        "disease",
-        is_high_risk().alias("high_risk"),
+        "update_id", "patient_id", "recorded_at", "received_at", "disease", *details
     )
 
 

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload.jobs.backfill import BATCHES, batches_by_hash, batches_by_time
 from caseload.operators.causes import CAUSE
+from caseload.operators.risk import SEGMENT
 from caseload.sources import tables
+from caseload.sources.layouts import PATIENTS
 from caseload.streaming import cases, files, rankings, risk
 from caseload.streaming.sink import replay
 
+_RISK_COLUMNS = ["disease", "smoking_status", "bmi", "comorbidity"]
+
 
 def stream_patient_files(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """What was stored for each delivered file."""
@@ -44,7 +48,7 @@ def stream_high_risk_alerts(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """All alerts that were raised."""
-    arrivals = _update_batches(spark, data_dir, batches)
+    arrivals = _update_batches(spark, data_dir, batches, _RISK_COLUMNS)
     return replay(arrivals, risk.start_high_risk_alerts).read("alerts")
 
 
@@ -52,19 +56,19 @@ def stream_current_high_risk_segments(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """The last published high-risk segments."""
-    arrivals = _update_batches(spark, data_dir, batches)
+    arrivals = _update_batches(spark, data_dir, batches, [*_RISK_COLUMNS, *SEGMENT])
     return replay(arrivals, risk.start_current_high_risk_segments).read("segments")
 
 
 def stream_daily_cases(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The cases reported on time, per day and disease."""
-    arrivals = _update_batches(spark, data_dir, batches)
+    arrivals = _update_batches(spark, data_dir, batches, _RISK_COLUMNS)
     return replay(arrivals, cases.start_daily_cases).read("daily_cases")
 
 
 def stream_case_surges(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The weeks that are flagged at the end."""
-    arrivals = _update_batches(spark, data_dir, batches)
+    arrivals = _update_batches(spark, data_dir, batches, ["disease"])
     return replay(arrivals, cases.start_case_surges).read("surges")
 
 
@@ -75,5 +79,8 @@ def _patient_batches(
     return [batch.select(*columns) for batch in dealt]
 
 
-def _update_batches(spark: SparkSession, data_dir: str, count: int) -> list[DataFrame]:
-    return batches_by_time(tables.patient_updates(spark, data_dir), "received_at", count)
+def _update_batches(
+    spark: SparkSession, data_dir: str, count: int, columns: list[str]
+) -> list[DataFrame]:
+    updates = tables.patient_updates(spark, data_dir).drop(*set(PATIENTS.names) - set(columns))
+    return batches_by_time(updates, "received_at", count)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from caseload.plans.concurrency import run_together
 from caseload.plans.grouping import sum_by
 from caseload.plans.scratch import scratch_folder
+from caseload.sources.filesystem import Folder
 from caseload.sources.store import TableStore
 
 
@@ -57,17 +60,18 @@ def add_counts(store: TableStore, table: str, changes: DataFrame, keys: list[str
 
 
 def replay(
-    batches: Iterable[DataFrame], start: Callable[[DataFrame, str], StreamingQuery]
+    batches: Sequence[DataFrame], start: Callable[[DataFrame, str], StreamingQuery]
 ) -> TableStore:
     """Run a streaming job over stored history in a scratch folder, and return its tables.
 
     Each batch is delivered in full before the job resumes, so the job sees them strictly in order.
     """
-    batches = list(batches)
-    spark = batches[0].sparkSession
-    folder = scratch_folder(spark)
-    for batch in batches:
-        batch.write.mode("append").parquet(f"{folder}/inbox")
-        arrivals = spark.readStream.schema(batch.schema).parquet(f"{folder}/inbox")
-        start(arrivals, f"{folder}/output").awaitTermination()
-    return TableStore(spark, f"{folder}/output")
+    spark, schema = batches[0].sparkSession, batches[0].schema
+    folder = Folder(spark, scratch_folder(spark))
+    writes = (partial(b.write.parquet, f"{folder.path}/waiting-{n}") for n, b in enumerate(batches))
+    run_together(spark, *writes)
+    for number in range(len(batches)):
+        folder.move(f"waiting-{number}", f"delivered-{number}")
+        arrivals = spark.readStream.schema(schema).parquet(f"{folder.path}/delivered-*")
+        start(arrivals, f"{folder.path}/output").awaitTermination()
+    return TableStore(spark, f"{folder.path}/output")
