@@ -9,6 +9,7 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from caseload.sources.csv_files import read_csv
 from caseload.sources.filesystem import Folder
@@ -46,13 +47,16 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     rows = spark.read.schema(schema).parquet(str(path))
     files = rows._jdf.inputFiles()
-    if len(files):
-        folder, _, file = unquote(files[0]).rpartition("/")
-        stored = {column.lower() for column in Folder(spark, folder).parquet_columns(file)}
-        missing = [column for column in rows.columns if column not in stored]
-        if missing:
-            raise ColumnError(f"{path} lacks required columns: {', '.join(missing)}")
-    return rows
+    if not len(files):
+        return rows
+    folder, _, file = unquote(files[0]).rpartition("/")
+    stored = {column.lower() for column in Folder(spark, folder).parquet_columns(file)}
+    elsewhere = [column for column in rows.columns if column not in stored]
+    missing = [column for column in elsewhere if f"/{column}=" not in folder]
+    if missing:
+        raise ColumnError(f"{path} lacks required columns: {', '.join(missing)}")
+    # Spark puts the columns that come from folder names last.
+    return rows.select(*StructType.fromDDL(schema).names) if elsewhere else rows
 
 
 def patients(spark: SparkSession, data_dir: str) -> DataFrame:
