@@ -12,6 +12,7 @@ from caseload.plans.concurrency import run_together
 from caseload.sources.store import TableStore
 
 DISEASE_BUCKETS = 16
+_FILES_PER_SPLIT = 2
 
 
 def publish_patients(
@@ -22,14 +23,17 @@ def publish_patients(
     Folders are named after a hash of the disease and not the disease itself, as names can be empty,
     thousands of characters long, or differ only in case, and every typo would get a folder. Rows
     are sorted by disease within a file, so a reader also skips most of the other diseases in its
-    bucket. Rebalancing spreads the bucket of a very common disease over many tasks.
+    bucket.
+
+    Nothing is shuffled, so a very common disease burdens no task more than another. Since each task
+    writes a file per bucket, a large input is read in fewer, larger tasks.
     """
     enriched = with_age_group(patients).withColumns(
         {"high_risk": is_high_risk(), "disease_bucket": _bucket(F.col("disease"), buckets)}
     )
-    clustered = enriched.hint("rebalance", "disease_bucket").sortWithinPartitions(
-        "disease_bucket", "disease"
-    )
+    splits, cores = patients.rdd.getNumPartitions(), store.spark.sparkContext.defaultParallelism
+    tasks = max(splits * _FILES_PER_SPLIT // buckets, 2 * cores)
+    clustered = enriched.coalesce(tasks).sortWithinPartitions("disease_bucket", "disease")
     with store.commit(disease_buckets=buckets):
         store.replace("patients", clustered, partition_by=["disease_bucket"])
     return read_published(store)

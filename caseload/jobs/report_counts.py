@@ -30,7 +30,8 @@ def refresh_report_counts(files: DataFrame, store: TableStore) -> DataFrame:
     """
     arrived = _latest(check_headers(files).where("accepted"))
     if "counts" in store:
-        of_these_names = store.read("deliveries").join(files, "file_name", "left_semi")
+        names = files.select("file_name").distinct()
+        of_these_names = store.read("deliveries").join(names, "file_name", "left_semi")
         counting = _latest(of_these_names).selectExpr(
             "file_name", "struct(delivered_at, file_id) AS stored"
         )

@@ -3,26 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.functions.criteria import PLAUSIBLE_RANGES, is_plausible
+from caseload.functions.criteria import is_plausible
 from caseload.models.holdout import with_role
 from caseload.operators.demographics import with_age_group
-from caseload.plans.grouping import join_groups, sum_by
+from caseload.plans.grouping import join_groups
 from caseload.plans.scratch import materialize
 
 # Each of these columns splits the groups formed by those before it.
 HIERARCHY = ("age_group", "disease", "subgroup_id", "income_level")
 
-# How many training patients a group needs for its own mean to count as much as its parent's.
-SHRINKAGE = 15.0
 
-
-def impute_bmi(
-    patients: DataFrame, hierarchy: Sequence[str] = HIERARCHY, shrinkage: float = SHRINKAGE
-) -> DataFrame:
+def impute_bmi(patients: DataFrame, hierarchy: Sequence[str] = HIERARCHY) -> DataFrame:
     """The test and unlabelled patients with their ``role`` and ``predicted_bmi``.
 
     A patient is labelled if their BMI is plausible. Test patients take no part in training, so
@@ -36,22 +32,60 @@ def impute_bmi(
     if "bmi" in hierarchy:
         raise ValueError("a patient's own bmi must not be used to predict it")
     people = with_role(with_age_group(patients), is_plausible("bmi"))
+    groups = materialize(_training_sums(people, hierarchy))
+
+    overall = groups.where("depth = 0").selectExpr("try_divide(total, n)").scalar()
+    model = groups.where(f"depth = {len(hierarchy)}").select(*hierarchy, overall.alias("estimate"))
+    for depth, shrinkage in _shrinkage_by_depth(groups).items():
+        level = groups.where(f"depth = {depth}").select(*hierarchy[:depth], "n", "total")
+        moved = f"estimate + (total - n * estimate) / (n + {shrinkage}) AS estimate"
+        model = join_groups(model, level, hierarchy[:depth]).selectExpr(*hierarchy, moved)
+
+    predicted = join_groups(people.where("role != 'train'"), materialize(model), hierarchy)
+    return predicted.select(*patients.columns, "role", F.col("estimate").alias("predicted_bmi"))
+
+
+def _training_sums(people: DataFrame, hierarchy: list[str]) -> DataFrame:
+    """The number, total and summed squares of the training BMI values of each group at each depth."""
     # Decimals add up exactly, so the model does not depend on the order of the rows.
-    known = "if(role = 'train', CAST(bmi AS DECIMAL(8, 4)), NULL)"
-    cells = materialize(
-        people.groupBy(*hierarchy).agg(
-            F.expr(f"count({known}) AS n"), F.expr(f"coalesce(sum({known}), 0) AS bmi_sum")
+    cells = (
+        people.selectExpr(*hierarchy, "if(role = 'train', bmi, NULL) AS known")
+        .groupBy(*hierarchy)
+        .agg(
+            F.expr("count(known) AS n"),
+            F.expr("sum(CAST(known AS DECIMAL(8, 4))) AS total"),
+            F.expr("sum(known * known) AS squares"),
         )
     )
-    overall = cells.selectExpr("try_divide(double(sum(bmi_sum)), sum(n))").scalar()
-    model = cells.select(*hierarchy, overall.alias("estimate"))
-    refined = f"(double(bmi_sum) + estimate * {shrinkage}D) / (n + {shrinkage}D) AS estimate"
-    for depth in range(1, len(hierarchy) + 1):
-        groups = sum_by(cells, hierarchy[:depth], "n", "bmi_sum")
-        model = join_groups(model, groups, hierarchy[:depth]).selectExpr(*hierarchy, refined)
-    low, high = PLAUSIBLE_RANGES["bmi"]
-    bounded = f"CASE WHEN estimate < {low} THEN {low} WHEN estimate > {high} THEN {high} ELSE estimate END"
-    model = materialize(model.selectExpr(*hierarchy, f"{bounded} AS predicted_bmi"))
-    return join_groups(people.where("role != 'train'"), model, hierarchy).select(
-        *patients.columns, "role", "predicted_bmi"
+    return cells.rollup(*hierarchy).agg(
+        F.expr(f"{len(hierarchy)} - bit_count(grouping_id()) AS depth"),
+        F.expr("sum(n) AS n"),
+        F.expr("coalesce(double(sum(total)), 0) AS total"),
+        F.expr("sum(squares) AS squares"),
+    )
+
+
+def _shrinkage_by_depth(groups: DataFrame) -> dict[int, int]:
+    """How many patients a group needs for its own mean to count as much as its parent's estimate.
+
+    That is the variance within the groups of a depth over the variance between them, both from an
+    analysis of variance. A depth whose groups differ no more than chance has them is left out.
+    """
+    levels = (
+        groups.where("n > 0")
+        .groupBy("depth")
+        .agg(
+            F.expr("count(*) AS groups"),
+            F.expr("sum(n) AS n"),
+            F.expr("sum(squares - total * total / n) AS unexplained"),
+        )
     )
+    shrinkage = {}
+    for parent, level in pairwise(sorted(levels.collect())):
+        if parent.groups < level.groups < level.n:
+            within = level.unexplained / (level.n - level.groups)
+            by_chance = (level.groups - parent.groups) * within
+            between = (parent.unexplained - level.unexplained - by_chance) / level.n
+            if between > 1e-9:
+                shrinkage[level.depth] = 1 + int(within / between)
+    return shrinkage

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
+from itertools import product
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseload.functions.criteria import is_plausible, is_smoker
 from caseload.operators.cohorts import with_membership
@@ -16,9 +14,14 @@ from caseload.plans.grouping import count_by
 from caseload.plans.local import local_table
 from caseload.plans.scratch import materialize
 
-TERMS = ("age", "bmi", "comorbidity", "smoker")
+TRAITS = ("age", "bmi", "comorbidity", "smoker")
+TERMS = ("intercept", *TRAITS)
 REG_PARAM = 0.0001
 
+# Newton's method doubles the correct digits with each step, so the last one leaves about 1e-12.
+_LAST_STEP = 1e-6
+_MAX_PASSES = 200
+
 _SCHEMA = "term STRING, odds_ratio DOUBLE, training_rows BIGINT"
 
 
@@ -31,27 +34,67 @@ def cohort_risk_model(
     unscaled terms and with a free intercept. It uses the patients with a disease, a smoking status
     and plausible measures, and gives no rows unless some are in the cohort and some are not.
 
-    Patients with equal terms become one weighted example, so the optimiser's passes run over the
-    different profiles and the patients are read only once.
+    Patients with equal terms become one weighted example, so the patients are read only once. Each
+    Newton step is then one aggregate over the examples. That takes a third of the passes of MLlib's
+    L-BFGS and reaches the optimum also when the labels are nearly separable.
     """
-    known = with_age(with_membership(patients, disease)).dropna(subset=["disease", "smoking_status"])
-    profiles = count_by(known.withColumn("smoker", is_smoker()), *TERMS, "in_cohort")
-    examples = materialize(profiles).where(is_plausible("age", "bmi", "comorbidity"))
-    training_rows, both_labels = examples.selectExpr(
-        "sum(patient_count)", "bool_or(in_cohort) AND NOT bool_and(in_cohort)"
-    ).first()
-    if not both_labels:
-        return local_table(patients.sparkSession, [], _SCHEMA)
-
-    features = array_to_vector(F.expr(f"array({', '.join(f'double({t})' for t in TERMS)})"))
-    model = LogisticRegression(
-        weightCol="patient_count",
-        regParam=reg_param,
-        standardization=False,
-        family="binomial",
-        tol=1e-15,
-        maxIter=500,
-    ).fit(examples.select(features.alias("features"), F.expr("int(in_cohort) AS label"), "*"))
-    coefficients = zip(("intercept", *TERMS), (model.intercept, *model.coefficients.toArray()))
-    rows = [(term, math.exp(coefficient), training_rows) for term, coefficient in coefficients]
+    if reg_param <= 0:
+        raise ValueError(f"reg_param must be above 0, got {reg_param}")
+    known = with_membership(patients, disease).dropna(subset=["disease", "smoking_status"])
+    profiles = count_by(with_age(known).withColumn("smoker", is_smoker()), *TRAITS, "in_cohort")
+    examples = (
+        materialize(profiles)
+        .where(is_plausible("age", "bmi", "comorbidity"))
+        .selectExpr(
+            "1D AS intercept",
+            *(f"double({trait}) AS {trait}" for trait in TRAITS),
+            "int(in_cohort) AS label",
+            "patient_count AS n",
+        )
+    )
+    size, members = examples.selectExpr("sum(n)", "sum(n * label)").first()
+    rows = []
+    if members and members < size:
+        odds_ratios = np.exp(_fit(examples, size, members, reg_param))
+        rows = [(term, ratio, size) for term, ratio in zip(TERMS, odds_ratios)]
     return local_table(patients.sparkSession, rows, _SCHEMA)
+
+
+def _fit(examples: DataFrame, size: int, members: int, reg_param: float) -> np.ndarray:
+    """Newton's method from the model without traits, halving any step that raises the loss."""
+    penalty = size * reg_param * np.array([term != "intercept" for term in TERMS])
+    best, lowest = np.array([np.log(members / (size - members)), *np.zeros(len(TRAITS))]), np.inf
+    step = np.zeros(len(TERMS))
+    for _ in range(_MAX_PASSES):
+        trial = best - step
+        loss, gradient, curvature = _log_loss(examples, trial)
+        loss += penalty @ trial**2 / 2
+        if loss > lowest * (1 + 1e-9):
+            step /= 2
+            continue
+        best, lowest = trial, loss
+        step = np.linalg.solve(curvature + np.diag(penalty), gradient + penalty * trial)
+        if np.abs(step).max() < _LAST_STEP:
+            return best - step
+    raise ArithmeticError(f"the logistic model did not converge in {_MAX_PASSES} passes")
+
+
+def _log_loss(examples: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log loss at these coefficients, with its first and second derivatives."""
+    score = " + ".join(f"{value}D * {term}" for value, term in zip(coefficients, TERMS))
+    slopes = (f"sum(n * (chance - label) * {term})" for term in TERMS)
+    bends = (
+        "sum(n * chance * (1 - chance) * {} * {})".format(*sorted(pair))
+        for pair in product(TERMS, TERMS)
+    )
+    loss, gradient, curvature = (
+        examples.selectExpr("*", f"{score} AS score")
+        .selectExpr("*", "1 / (1 + exp(-score)) AS chance")
+        .selectExpr(
+            "sum(n * (greatest(score, 0) - label * score + log1p(exp(-abs(score)))))",
+            f"array({', '.join(slopes)})",
+            f"array({', '.join(bends)})",
+        )
+        .first()
+    )
+    return loss, np.array(gradient), np.reshape(curvature, (len(TERMS), len(TERMS)))

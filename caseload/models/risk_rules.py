@@ -31,6 +31,10 @@ from caseload.plans.local import local_table
 THRESHOLDS = {"age": range(10, 95, 5), "bmi": range(18, 44, 2), "comorbidity": range(1, 6)}
 FIXED_RULE = f"bmi > {BMI_ABOVE} AND comorbidity >= {MIN_COMORBIDITY} AND smoking_status = '{SMOKER}'"
 
+# The precision asked of a rule set, relative to the fixed criteria. The next is tried only if the
+# set finds no more cohort patients than they do.
+_PRECISION_GAINS = (1.15, 1.0, 0.0)
+
 _SCHEMA = """rule_no INT, kind STRING, rule STRING, patient_count BIGINT, cohort_count BIGINT,
     test_precision DOUBLE, test_recall DOUBLE, test_f1 DOUBLE, test_lift DOUBLE"""
 
@@ -48,7 +52,7 @@ def discover_risk_segments(
     patients: DataFrame,
     max_rules: int = 3,
     min_patients: int = 20,
-    thresholds: Mapping[str, Sequence[float]] = THRESHOLDS,
+    thresholds: Mapping[str, Sequence[int]] = THRESHOLDS,
     seed: int = 42,
     disease: str | None = None,
 ) -> DataFrame:
@@ -60,22 +64,25 @@ def discover_risk_segments(
     without a disease are left out.
 
     Rules are added one at a time, each the best for the set as a whole. The aim is the harmonic
-    mean of precision and recall, both relative to the fixed criteria, and a set may never be less
-    precise than they are. A rule must add ``min_patients`` training patients.
+    mean of precision and recall, both relative to the fixed criteria, and where the data allow it
+    the set beats them on both. A rule must add ``min_patients`` training patients.
     """
     axes = [*(_measure_axis(*item) for item in thresholds.items()), _smoking_axis()]
     counts = _count_grid(patients, axes, seed, disease)
     grid, fixed = counts.sum(axis=0), counts[1].reshape(2, 2, -1).sum(axis=2)
 
-    def flagged(box: np.ndarray) -> np.ndarray:
-        return grid[:, :, box].sum(axis=2)
+    def flagged(*boxes: np.ndarray) -> np.ndarray:
+        return (grid * np.any(boxes, axis=0)).reshape(2, 2, -1).sum(axis=2)
 
-    learned = _search(grid[0], fixed[0], axes, max_rules, min_patients)
+    for gain in _PRECISION_GAINS:
+        learned = _search(grid[0], fixed[0], axes, max_rules, min_patients, gain)
+        if flagged(*learned.values())[0, 1] > fixed[0, 1]:
+            break
     found = [("fixed", FIXED_RULE, fixed)]
     found += [("learned", rule, flagged(box)) for rule, box in learned.items()]
     if learned:
         either = " OR ".join(f"({rule})" for rule in learned)
-        found.append(("combined", either, flagged(np.any(list(learned.values()), axis=0))))
+        found.append(("combined", either, flagged(*learned.values())))
     tested = grid[1].reshape(2, -1).sum(axis=1)
     rows = [
         (number, kind, rule, int(hits.sum()), int(hits[:, 1].sum()), *_scores(hits[1], tested))
@@ -84,18 +91,25 @@ def discover_risk_segments(
     return local_table(patients.sparkSession, rows if grid[:, 1].any() else [], _SCHEMA)
 
 
-def _measure_axis(measure: str, thresholds: Sequence[float]) -> _Axis:
+def _measure_axis(measure: str, thresholds: Sequence[int]) -> _Axis:
     """Step 0 holds missing and implausible values, which no condition on the measure admits."""
     lowest, highest = PLAUSIBLE_RANGES[measure]
     starts = [lowest, *sorted({value for value in thresholds if lowest < value <= highest})]
-    ends = [f"< {start}" for start in starts[1:]] + [f"<= {highest}"]
+
+    def condition(first: int, stop: int) -> str:
+        if stop == len(starts):
+            return f"{measure} BETWEEN {starts[first]} AND {highest}"
+        if measure == "bmi":
+            return f"bmi >= {starts[first]} AND bmi < {starts[stop]}"
+        return f"{measure} BETWEEN {starts[first]} AND {starts[stop] - 1:d}"
+
     passed = " + ".join(f"int({measure} >= {start})" for start in starts)
     steps = np.arange(len(starts) + 1)
     spans = list(combinations(steps, 2))
     return _Axis(
         f"if({measure} <= {highest}, {passed}, 0)",
-        ["", *(f"{measure} >= {starts[a]} AND {measure} {ends[b - 1]}" for a, b in spans)],
-        np.array([steps >= 0, *((steps > a) & (steps <= b) for a, b in spans)]),
+        ["", *(condition(*span) for span in spans)],
+        np.array([steps >= 0, *((steps > first) & (steps <= stop) for first, stop in spans)]),
     )
 
 
@@ -127,7 +141,12 @@ def _count_grid(
 
 
 def _search(
-    grid: np.ndarray, fixed: np.ndarray, axes: list[_Axis], max_rules: int, min_patients: int
+    grid: np.ndarray,
+    fixed: np.ndarray,
+    axes: list[_Axis],
+    max_rules: int,
+    min_patients: int,
+    gain: float,
 ) -> dict[str, np.ndarray]:
     """The chosen rules and their boxes. ``grid`` and ``fixed`` count (others, cohort patients).
 
@@ -135,7 +154,7 @@ def _search(
     no cohort patient, the cohort's size stands in, which makes the aim the F1 score.
     """
     yardstick = fixed.sum() if fixed[1] else max(grid[1].sum(), 1)
-    least_precision = max(fixed[1] / max(fixed.sum(), 1), grid[1].sum() / max(grid.sum(), 1))
+    least_precision = max(gain * fixed[1] / max(fixed.sum(), 1), grid[1].sum() / max(grid.sum(), 1))
     rules: dict[str, np.ndarray] = {}
     covered = np.zeros(grid.shape[1:], dtype=bool)
     for _ in range(max_rules):

@@ -26,6 +26,7 @@ from caseload.operators.demographics import (
 )
 from caseload.operators.risk import SEGMENT, high_risk_segments
 from caseload.operators.suppression import ANY, MARGINS, MERGED_AT_ONCE, Doubt, merge, publish
+from caseload.plans.concurrency import spread
 from caseload.plans.grouping import join_groups, most_frequent_first, sum_by, top_per_group
 from caseload.plans.scratch import materialize
 
@@ -179,7 +180,5 @@ def _decide_places(rows: DataFrame, depth: int, min_group: int) -> DataFrame:
                 summary = pickle.dumps(vars(merge(upward)))
                 yield pa.RecordBatch.from_pylist([{**parent, "doubt": summary}], schema)
 
-    # A fixed number of tasks: the rows are few but slow, so Spark must not merge them by size.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism if place else 1
-    spread = rows.repartition(tasks, "depth", *place)
-    return spread.sortWithinPartitions(*place, F.isnotnull("doubt")).mapInArrow(decide, rows.schema)
+    dealt = spread(rows, "depth", *place).sortWithinPartitions(*place, F.isnotnull("doubt"))
+    return dealt.mapInArrow(decide, rows.schema)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.plans.grouping import count_by
+from caseload.plans.grouping import count_by, top_per_group
 
 MAX_DISTANCE = 2
 
+_PIECE = ["known_length", "piece_no", "piece"]
+
 
 def match_disease_names(
     patients: DataFrame, disease_groups: DataFrame, max_distance: int = MAX_DISTANCE
@@ -18,9 +20,10 @@ def match_disease_names(
     Names are compared in lower case without outer spaces, by Levenshtein distance over code points.
     Ties go to the smallest name; ``suggestion`` and ``distance`` are null if none is near enough.
 
-    Names are not compared pairwise. Cut into ``max_distance + 1`` pieces, a listed name keeps at
-    least one piece intact under that many edits, so an equi-join on pieces finds every match (Li et
-    al., "Pass-Join", 2011). The keys per name are few however long the name is.
+    Names are not compared pairwise. Of any ``max_distance + 1`` separate pieces of a listed name, at
+    least one survives that many edits, so an equi-join on pieces finds every match (Li et al.,
+    "Pass-Join", 2011). Each listed name offers its rarest pieces, which keeps endings that many
+    names share out of the join. The keys per name are few however long the name is.
     """
     if max_distance < 0:
         raise ValueError(f"max_distance must be at least 0, got {max_distance}")
@@ -28,14 +31,17 @@ def match_disease_names(
     unlisted = count_by(patients, "disease").dropna().join(listed, "disease", "left_anti")
 
     known = listed.selectExpr("disease AS suggestion", "lower(trim(disease)) AS known")
-    known_pieces = _pieces(known, "known", max_distance, slack=0)
+    pieces = _pieces(known, "known", max_distance, slack=0)
+    shared = pieces.join(count_by(pieces, *_PIECE, name="names"), _PIECE)
+    rarest = [F.asc("names"), F.length("piece").desc(), F.asc("piece_no")]
+    known_pieces = top_per_group(shared, ["suggestion"], rarest, max_distance + 1, "rarity")
     written = unlisted.selectExpr("*", "lower(trim(disease)) AS written")
     written_pieces = _pieces(written, "written", max_distance, slack=max_distance)
 
     distance = f"nullif(levenshtein(written, known, {max_distance:d}), -1) AS distance"
     nearest = "min(struct(distance, suggestion)) FILTER (WHERE distance IS NOT NULL) AS nearest"
     return (
-        written_pieces.join(known_pieces, ["known_length", "piece_no", "piece"], "left")
+        written_pieces.join(known_pieces, _PIECE, "left")
         .selectExpr("disease", "patient_count", "suggestion", distance)
         .groupBy("disease", "patient_count")
         .agg(F.expr(nearest))
@@ -49,7 +55,7 @@ def _pieces(names: DataFrame, text: str, max_distance: int, slack: int) -> DataF
     A piece that moved by ``shift`` took that many edits before it, and the rest of the difference
     in length took edits after it.
     """
-    parts = max_distance + 1
+    parts = 2 * (max_distance + 1)
     start, end = (f"int(known_length * {no} DIV {parts})" for no in ("piece_no", "(piece_no + 1)"))
     return (
         names.selectExpr("*", f"explode(sequence({-slack}, {slack})) AS growth")

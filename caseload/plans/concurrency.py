@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions side by side."""
+"""Keeping the whole cluster busy: spreading slow rows, and running actions side by side."""
 
 from __future__ import annotations
 
@@ -7,11 +7,19 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal the rows out to all cores by ``keys``, for rows that are much work for their size.
+
+    Naming the number of tasks keeps Spark from merging the partitions again because they are small.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions at once, so that the small stages of one do not leave the cluster idle.
 

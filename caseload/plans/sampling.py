@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.parsing import quoted
+from caseload.plans.concurrency import spread
 from caseload.plans.grouping import count_by, join_groups
 from caseload.plans.scratch import materialize
 
@@ -81,6 +82,5 @@ def _shortlist(distinct: DataFrame, columns: list[str], seed: int, block: int) -
     if rest.isEmpty():
         return unfolded
     blocks = rest.selectExpr("*", f"explode(sequence({block + 1:d}, _copies, {block:d})) AS _first")
-    tasks = distinct.sparkSession.sparkContext.defaultParallelism
-    spread = unfold(blocks.repartition(tasks, *columns, "_first"), "_first", f"_first + {block - 1:d}")
-    return unfolded.where("_copy > 0").union(materialize(spread.drop("_first")))
+    further = unfold(spread(blocks, *columns, "_first"), "_first", f"_first + {block - 1:d}")
+    return unfolded.where("_copy > 0").union(materialize(further.drop("_first")))

@@ -13,6 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.plans.concurrency import spread
 from caseload.sources.layouts import PATIENTS
 
 # The lines of a longer file are spread over the cluster; shorter files are parsed where they lie.
@@ -110,10 +111,9 @@ def _lines(files: DataFrame, wanted: str, carried: list[str], large_file_bytes:
 
     large = f"coalesce(octet_length(csv_text), 0) > {large_file_bytes:d}"
     block = F.expr(f"offset DIV {_LINES_PER_BLOCK}")
-    spread = explode(files.where(large)).repartition("file_id", block)
     return (
         explode(files.where(f"NOT ({large})"))
-        .union(spread)
+        .union(spread(explode(files.where(large)), "file_id", block))
         .selectExpr(
             "file_id",
             *carried,

@@ -8,10 +8,19 @@ from caseload.session import local_session
 from tests import awkward
 from tests.support import patient, sample_folder, write_folder
 
+# Tests run many tiny jobs, which end before the JVM's optimising compiler could pay off.
+SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.shuffle.partitions": 4,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(min(os.cpu_count(), 8), {"spark.driver.memory": "4g"})
+    session = local_session(min(os.cpu_count(), 8), SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -46,6 +55,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
     }
     return {
         "sample": sample_folder("sf0.001"),
+        "larger": sample_folder("sf0.01"),
         "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **tables),
         "null_leads": write_folder(tmp_path_factory.mktemp("null_leads"), **nameless),
         "empty": write_folder(tmp_path_factory.mktemp("empty")),

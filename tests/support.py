@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+from collections import namedtuple
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload.sources.layouts import DISEASE_GROUPS, PATIENTS
 from caseload.sources.tables import SCHEMAS
+from caseload.specs import expand
 
 HEADER = ",".join(PATIENTS.headers)
 START = datetime(2025, 1, 6)
@@ -120,7 +123,14 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in SCHEMAS:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    return connection.sql(sql)
+    return connection.sql(expand(sql))
+
+
+@cache
+def people(data_dir: str) -> list[tuple]:
+    """The folder's typed patients with age, band and cohort membership, worked out without Spark."""
+    enriched = run_sql(data_dir, "{{enriched_patients}}")
+    return list(map(namedtuple("Person", enriched.columns)._make, enriched.fetchall()))
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
