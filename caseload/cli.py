@@ -40,8 +40,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in sorted(all_queries().items()):
             print(f"{name:36}{inspect.getdoc(query)}")
         return 0
-    if args.command == "stream" and (args.job == "cause_contributions") != bool(args.disease_groups):
-        parser.error("--disease-groups goes with the job cause_contributions, and only with it")
+    if args.command == "stream" and args.job == "cause_contributions" and not args.disease_groups:
+        parser.error("the job cause_contributions needs --disease-groups")
     return args.run(spark or build_session(), args) or 0
 
 
@@ -82,7 +82,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     table, start = STREAMS[args.job]
     arrivals = spark.readStream.schema(SCHEMAS[table]).parquet(args.input)
     options = {"processingTime": args.every} if args.every else {}
-    if args.disease_groups:
+    if args.job == "cause_contributions":
         options["disease_groups"] = load_disease_groups(spark, args.disease_groups)
     typed = arrivals if table == "patient_files" else PATIENTS.typed(arrivals)
     start(typed, args.output, **options).awaitTermination()

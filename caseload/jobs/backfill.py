@@ -14,7 +14,9 @@ def batches_by_time(rows: DataFrame, column: str, count: int = BATCHES) -> list[
     """All rows in ``count`` consecutive periods of about equal size; nulls go first."""
     time, kind = quoted(column), dict(rows.dtypes)[column]
     shares = ", ".join(str(step / count) for step in range(1, count + 1))
-    ends = rows.selectExpr(f"CAST(percentile_approx({time}, array({shares}), 100) AS ARRAY<STRING>)")
+    ends = rows.selectExpr(
+        f"CAST(percentile_approx({time}, array({shares}), 100) AS ARRAY<STRING>)"
+    )
     later = [f"{time} > CAST('{end}' AS {kind})" for end in (ends.first()[0] or [])[:-1]]
     return [
         rows.where(f"{started} AND ({time} IS NULL OR NOT {ended})")

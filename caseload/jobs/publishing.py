@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseload.functions.criteria import is_high_risk
 from caseload.operators.demographics import with_age_group
 from caseload.operators.quality import with_problems
-from caseload.plans.concurrency import run_together
+from caseload.plans.concurrency import parallelism, run_together
 from caseload.sources.store import TableStore
 
 DISEASE_BUCKETS = 16
@@ -31,8 +31,8 @@ def publish_patients(
     enriched = with_age_group(patients).withColumns(
         {"high_risk": is_high_risk(), "disease_bucket": _bucket(F.col("disease"), buckets)}
     )
-    splits, cores = patients.rdd.getNumPartitions(), store.spark.sparkContext.defaultParallelism
-    tasks = max(splits * _FILES_PER_SPLIT // buckets, 2 * cores)
+    splits = patients.rdd.getNumPartitions()
+    tasks = max(splits * _FILES_PER_SPLIT // buckets, parallelism(store.spark))
     clustered = enriched.coalesce(tasks).sortWithinPartitions("disease_bucket", "disease")
     with store.commit(disease_buckets=buckets):
         store.replace("patients", clustered, partition_by=["disease_bucket"])

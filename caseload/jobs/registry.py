@@ -1,9 +1,8 @@
 """A stored table of current patients, kept from the feed of updates.
 
-The table ``versions`` holds the winning updates of each batch, and a patient's latest version is
-their record. Merging a batch thus writes only that batch's patients; older versions are dropped
-when the store compacts. Since "latest wins" does not care about order or repeats, batches may be
-cut anywhere, arrive in any order and be applied twice.
+The table ``versions`` holds each patient's latest update, removals included. Since "latest wins"
+does not care about order or repeats, batches may be cut anywhere, arrive in any order and be
+applied twice.
 """
 
 from __future__ import annotations
@@ -15,23 +14,37 @@ from caseload.plans.concurrency import run_together
 from caseload.sources.layouts import PATIENTS
 from caseload.sources.store import TableStore
 
+REWRITE_SHARE = 0.1
+
+
+def merge_patient_updates(
+    updates: DataFrame, store: TableStore, rewrite_share: float = REWRITE_SHARE
+) -> None:
+    """Apply a batch of typed updates; those without a patient or a time go to ``quarantine``.
+
+    A small batch does not cause a large table to be rewritten. Its winners are stored beside the
+    table, where readers take them into account, until such additions reach ``rewrite_share`` of it.
+    """
+
+    def merge() -> None:
+        store.append("versions", latest_updates(updates), compact=latest_updates)
+        merged, *additions = store.sizes("versions")
+        if sum(additions) > rewrite_share * merged:
+            store.replace("versions", latest_updates(store.read("versions")))
+
+    def quarantine() -> None:
+        store.append("quarantine", _newly_unusable(updates, store))
 
-def merge_patient_updates(updates: DataFrame, store: TableStore) -> None:
-    """Apply a batch of typed updates, setting aside those without a patient or a recording time."""
     with store.commit():
-        run_together(
-            store.spark,
-            lambda: store.append("versions", latest_updates(updates), compact=latest_updates),
-            lambda: store.append("quarantine", _newly_unusable(updates, store)),
-        )
+        run_together(store.spark, merge, quarantine)
 
 
 def current_patients(store: TableStore) -> DataFrame:
     """One row per present patient with the typed patient columns, on which every report can run."""
-    return (
-        latest_updates(store.read("versions"))
-        .where(IS_PRESENT)
-        .select("patient_id", "update_id", "recorded_at", *PATIENTS.names)
+    versions = store.read("versions")
+    latest = latest_updates(versions) if len(store.folders("versions")) > 1 else versions
+    return latest.where(IS_PRESENT).select(
+        "patient_id", "update_id", "recorded_at", *PATIENTS.names
     )
 
 

@@ -44,7 +44,8 @@ def refresh_report_counts(files: DataFrame, store: TableStore) -> DataFrame:
 
     with store.commit():
         winners = store.append("deliveries", winners)
-        changes = store.append("file_counts", _file_counts(files.join(winners, "file_id", "left_semi")))
+        new_files = files.join(winners, "file_id", "left_semi")
+        changes = store.append("file_counts", _file_counts(new_files))
         if "counts" in store:
             replaced = winners.selectExpr("replaces AS file_id")
             taken_back = store.read("file_counts").join(replaced, "file_id", "left_semi")
@@ -66,5 +67,7 @@ def _file_counts(files: DataFrame) -> DataFrame:
     return (
         load_patient_files(files)
         .groupBy("file_id", *KEYS)
-        .agg(F.expr("count(*) AS patient_count"), F.count_if(is_high_risk()).alias("high_risk_count"))
+        .agg(
+            F.expr("count(*) AS patient_count"), F.count_if(is_high_risk()).alias("high_risk_count")
+        )
     )

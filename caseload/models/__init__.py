@@ -1 +1 @@
-"""Models fitted to the patients. Most run Spark jobs when called, and all give repeatable results."""
+"""Models fitted to the patients. Most run Spark jobs when called; all are repeatable."""

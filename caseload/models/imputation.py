@@ -46,7 +46,7 @@ def impute_bmi(patients: DataFrame, hierarchy: Sequence[str] = HIERARCHY) -> Dat
 
 
 def _training_sums(people: DataFrame, hierarchy: list[str]) -> DataFrame:
-    """The number, total and summed squares of the training BMI values of each group at each depth."""
+    """The number, total and summed squares of the training values of each group at each depth."""
     # Decimals add up exactly, so the model does not depend on the order of the rows.
     cells = (
         people.selectExpr(*hierarchy, "if(role = 'train', bmi, NULL) AS known")

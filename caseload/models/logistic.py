@@ -79,7 +79,9 @@ def _fit(examples: DataFrame, size: int, members: int, reg_param: float) -> np.n
     raise ArithmeticError(f"the logistic model did not converge in {_MAX_PASSES} passes")
 
 
-def _log_loss(examples: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _log_loss(
+    examples: DataFrame, coefficients: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The summed log loss at these coefficients, with its first and second derivatives."""
     score = " + ".join(f"{value}D * {term}" for value, term in zip(coefficients, TERMS))
     slopes = (f"sum(n * (chance - label) * {term})" for term in TERMS)

@@ -29,7 +29,9 @@ from caseload.plans.grouping import count_by
 from caseload.plans.local import local_table
 
 THRESHOLDS = {"age": range(10, 95, 5), "bmi": range(18, 44, 2), "comorbidity": range(1, 6)}
-FIXED_RULE = f"bmi > {BMI_ABOVE} AND comorbidity >= {MIN_COMORBIDITY} AND smoking_status = '{SMOKER}'"
+FIXED_RULE = (
+    f"bmi > {BMI_ABOVE} AND comorbidity >= {MIN_COMORBIDITY} AND smoking_status = '{SMOKER}'"
+)
 
 # The precision asked of a rule set, relative to the fixed criteria. The next is tried only if the
 # set finds no more cohort patients than they do.

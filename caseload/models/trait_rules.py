@@ -30,10 +30,11 @@ def disease_trait_rules(
 
     A pattern fixes one or more traits; its other trait columns are null and match anything. A rule
     needs ``min_patients`` patients and a ``min_support`` share of all patients with a disease.
-    ``pattern_count`` patients match the pattern, and a ``confidence`` share of them has the disease.
+    ``pattern_count`` patients match the pattern, and a ``confidence`` share of them has the
+    disease.
 
-    Patients are counted once per disease and full combination of traits, and patterns are built from
-    those counts. As in Apriori, a value that is too rare within a disease is discarded first.
+    Patients are counted once per disease and full combination of traits, and patterns are built
+    from those counts. As in Apriori, a value that is too rare within a disease is discarded first.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, got {min_support}")
@@ -43,7 +44,8 @@ def disease_trait_rules(
         count_by(named.selectExpr("*", f"bmi > {BMI_ABOVE} AS obese"), "disease", *traits)
     )
     everyone = sum_by(cells, [], "patient_count").first()[0] or 0
-    enough = f"patient_count >= {max(min_patients, math.ceil(Fraction(str(min_support)) * everyone))}"
+    needed = max(min_patients, math.ceil(Fraction(str(min_support)) * everyone))
+    enough = f"patient_count >= {needed:d}"
 
     # A null disease stands for all diseases together, which gives the patterns' own counts.
     cells = cells.withColumn("disease", F.expr("explode(array(disease, NULL))"))
@@ -70,7 +72,9 @@ def disease_trait_rules(
 
 def _without_rare_values(cells: DataFrame, traits: list[str], enough: str) -> DataFrame:
     """Keep the diseases with enough patients, and blank the values that too few of those have."""
-    singles = cells.groupingSets([["disease"], *(["disease", t] for t in traits)], "disease", *traits)
+    singles = cells.groupingSets(
+        [["disease"], *(["disease", t] for t in traits)], "disease", *traits
+    )
     common = (
         singles.agg(F.expr("sum(patient_count) AS patient_count"))
         .where(enough)

@@ -48,7 +48,9 @@ def cost_group_totals(patients: DataFrame, catalog: DataFrame, costs: DataFrame)
         .join(code_shares, "subgrp_id")
         .withColumn("payers", list_items("group_ids"))
         .selectExpr(
-            "explode_outer(payers) AS group_id", "share / greatest(size(payers), 1) AS share", "cost"
+            "explode_outer(payers) AS group_id",
+            "share / greatest(size(payers), 1) AS share",
+            "cost",
         )
         .groupBy("group_id")
         .agg(F.expr("sum(share) AS patient_share"), F.expr("sum(share * cost) AS total_cost"))

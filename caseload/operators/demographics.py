@@ -25,7 +25,7 @@ GRAND_TOTAL = "total"
 
 
 def with_age(patients: DataFrame, as_of_year: int = AS_OF_YEAR, strict: bool = False) -> DataFrame:
-    """Add ``age`` in ``as_of_year``. An unreadable birth date gives null, or fails if ``strict``."""
+    """Add ``age`` in ``as_of_year``. An unreadable date gives null, or fails if ``strict``."""
     age = ages.age(as_of_year=as_of_year)
     if strict:
         message = F.expr("concat('no age in birth date: ', coalesce(birth_date, 'null'))")
@@ -34,7 +34,7 @@ def with_age(patients: DataFrame, as_of_year: int = AS_OF_YEAR, strict: bool = F
 
 
 def with_age_group(patients: DataFrame, edges: Sequence[int] = AGE_EDGES) -> DataFrame:
-    """Add ``age_group``, the band of ``age``. The default ``age`` is added first if it is absent."""
+    """Add ``age_group``, the band of ``age``. The default ``age`` is added first if absent."""
     aged = patients if "age" in patients.columns else with_age(patients)
     return aged.withColumn("age_group", ages.age_group(edges=edges))
 

@@ -74,9 +74,10 @@ def protected_cube_release(
     exists.
 
     Regions are decided first and in parallel, then countries, then the overall subtotals, each
-    place from its own cells and a summary of those below (see :mod:`~caseload.operators.suppression`).
-    Should gender or income level have over ``max_categories`` values, the rarest are released
-    together as ``OTHER_CATEGORIES``, which bounds the cells of a place.
+    place from its own cells and a summary of those below (see
+    :mod:`~caseload.operators.suppression`). Should gender or income level have over
+    ``max_categories`` values, the rarest are released together as ``OTHER_CATEGORIES``, which
+    bounds the cells of a place.
     """
     cells = _pool_rare_categories(materialize(cube_cells(patients, disease)), max_categories)
     places = materialize(_places(cells, min_group))
@@ -103,7 +104,9 @@ def protected_cube_release(
 def _pool_rare_categories(cells: DataFrame, max_categories: int) -> DataFrame:
     values = cells.unpivot("patient_count", ["income_level", "gender"], "trait", "value").dropna()
     counts = sum_by(values, ["trait", "value"], "patient_count")
-    ranked = top_per_group(counts, ["trait"], most_frequent_first("value"), max_categories + 1, "rank")
+    ranked = top_per_group(
+        counts, ["trait"], most_frequent_first("value"), max_categories + 1, "rank"
+    )
     leaders = ranked.collect()
     for trait in (row.trait for row in leaders if row.rank > max_categories):
         common = [row.value for row in leaders if row.trait == trait and row.rank <= max_categories]
@@ -163,7 +166,9 @@ def _decide_places(rows: DataFrame, depth: int, min_group: int) -> DataFrame:
         return tuple(cell[trait] if trait in cell["grouped_by"] else ANY for trait in CUBE_TRAITS)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        records = (
+            batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))
+        )
         for _, family in groupby(records, parent_of):
             upward = []
             for _, own_rows in groupby(family, place_of):
@@ -174,7 +179,9 @@ def _decide_places(rows: DataFrame, depth: int, min_group: int) -> DataFrame:
                 doubt = publish(counts, doubt, min_group, MARGINS[depth], own["withheld"])
                 own["cells"] = [cell for cell in own["cells"] if pattern(cell) in doubt.published]
                 yield pa.RecordBatch.from_pylist([own], schema)
-                upward = [*upward, doubt] if len(upward) < MERGED_AT_ONCE else [merge(upward), doubt]
+                upward.append(doubt)
+                if len(upward) == MERGED_AT_ONCE:
+                    upward = [merge(upward)]
             if place:
                 parent = {"depth": depth - 1, **{column: own[column] for column in place[:-1]}}
                 summary = pickle.dumps(vars(merge(upward)))

@@ -51,8 +51,8 @@ def split_series(
     if method == "hash":
         drawn = series.withColumn("split", _year_ticket(seed) < int(train * 2**32))
     elif method == "random":
-        chosen, rest = series.randomSplit([float(train), 1.0 - train], seed)
-        drawn = chosen.withColumn("split", F.lit(True)).union(rest.withColumn("split", F.lit(False)))
+        chosen, rest = series.drop("split").randomSplit([float(train), 1.0 - train], seed)
+        drawn = chosen.selectExpr("*", "true AS split").union(rest.selectExpr("*", "false"))
     else:
         raise ValueError(f"method must be 'hash' or 'random', got {method!r}")
     side = F.when(F.col("split") & is_finite("year"), "train").otherwise("test")
@@ -96,7 +96,8 @@ def forecast_counts(
             "disease",
             "current_count",
             "double(year) AS year",
-            "bigint(prediction) AS predicted_count",
+            # A flat line at 2 may be computed as 1.9999999999999998, which must not become 1.
+            "bigint(prediction + sign(prediction) * 1e-9) AS predicted_count",
         )
         .orderBy("year")
     )

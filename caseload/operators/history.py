@@ -84,6 +84,7 @@ def month_end_top_diseases(updates: DataFrame, k: int = TOP_K) -> DataFrame:
         .where("month IS NOT NULL")
     )
     per_disease = Window.partitionBy("disease").orderBy("month")
+    months = usable.select("month").distinct().agg(F.collect_list("month"))
     lasting = "filter(months, m -> m >= month AND (until IS NULL OR m < until))"
     standings = (
         sum_by(moves, ["disease", "month"], "move")
@@ -94,7 +95,7 @@ def month_end_top_diseases(updates: DataFrame, k: int = TOP_K) -> DataFrame:
             }
         )
         .where("patient_count > 0")
-        .withColumn("months", usable.select("month").distinct().agg(F.collect_list("month")).scalar())
+        .withColumn("months", months.scalar())
         .selectExpr(f"explode({lasting}) AS month_start", "disease", "patient_count")
     )
     ranked = top_per_group(

@@ -66,7 +66,7 @@ def profile_columns(raw: DataFrame) -> DataFrame:
             F.expr("count(value) AS distinct_count"),
             F.expr(f"sum(if({padded}, n, 0)) AS padded_count"),
             F.expr("max(length(value)) AS max_length"),
-            F.expr("min_by(value, struct(-n, value)) FILTER (WHERE value IS NOT NULL) AS top_value"),
+            F.expr("min_by(value, struct(value IS NULL, -n, value)) AS top_value"),
             F.expr("max(if(value IS NULL, 0, n)) AS top_count"),
         )
     )
@@ -118,7 +118,7 @@ def check_disease_groups(patients: DataFrame, disease_groups: DataFrame) -> Data
 
 
 def unmatched_patient_causes(patients: DataFrame, disease_groups: DataFrame) -> DataFrame:
-    """The patients that the cause reports leave out, with the ``reason`` and their disease share."""
+    """The patients that the cause reports leave out: the ``reason``, and their disease share."""
     listed_diseases = disease_groups.selectExpr("disease", "true AS listed").distinct()
     reason = """CASE
         WHEN disease IS NULL THEN 'no_disease'

@@ -25,6 +25,7 @@ from caseload.operators import (
     spelling,
 )
 from caseload.sources import tables
+from caseload.sources.csv_files import load_disease_groups
 
 
 def top_diseases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -118,14 +119,18 @@ def disease_profiles(spark: SparkSession, data_dir: str, **options) -> DataFrame
     return profiles.disease_profiles(tables.patients(spark, data_dir), **options)
 
 
-def cause_contributions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def cause_contributions(
+    spark: SparkSession, data_dir: str, causes_csv: str | None = None, **options
+) -> DataFrame:
     """Each listed cause's share in the literature and in the cohort."""
-    return causes.cause_contributions(*_with_causes(spark, data_dir), **options)
+    return causes.cause_contributions(*_with_causes(spark, data_dir, causes_csv), **options)
 
 
-def risk_factor_contributions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def risk_factor_contributions(
+    spark: SparkSession, data_dir: str, causes_csv: str | None = None, **options
+) -> DataFrame:
     """The cause shares with their risk factors, split by smoking status."""
-    return causes.risk_factor_contributions(*_with_causes(spark, data_dir), **options)
+    return causes.risk_factor_contributions(*_with_causes(spark, data_dir, causes_csv), **options)
 
 
 def cause_contributions_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +318,12 @@ def cost_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.cost_group_totals(*_with_prices(spark, data_dir))
 
 
-def _with_causes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _with_causes(
+    spark: SparkSession, data_dir: str, causes_csv: str | None = None
+) -> list[DataFrame]:
+    """The patients and the cause list, which ``causes_csv`` replaces if it is given."""
+    if causes_csv:
+        return [tables.patients(spark, data_dir), load_disease_groups(spark, causes_csv)]
     return [tables.patients(spark, data_dir), tables.disease_groups(spark, data_dir)]
 
 

@@ -20,8 +20,10 @@ EXPOSURES = {
 }
 
 
-def population_counts(patients: DataFrame, keys: list[str], disease: str | None = None) -> DataFrame:
-    """All patients (``patient_count``) and the cohort among them (``cohort_count``) per ``keys``."""
+def population_counts(
+    patients: DataFrame, keys: list[str], disease: str | None = None
+) -> DataFrame:
+    """Per ``keys``: the ``patient_count`` of all diseases, and the ``cohort_count`` among them."""
     return (
         with_age_group(with_membership(patients, disease))
         .groupBy(*keys)
@@ -29,7 +31,9 @@ def population_counts(patients: DataFrame, keys: list[str], disease: str | None
     )
 
 
-def age_specific_rates(patients: DataFrame, z: float = 1.96, disease: str | None = None) -> DataFrame:
+def age_specific_rates(
+    patients: DataFrame, z: float = 1.96, disease: str | None = None
+) -> DataFrame:
     """The cohort's rate in each age band and gender, with Wilson limits at ``z`` deviations."""
     low, high = wilson_limits("cohort_count", "patient_count", z)
     return population_counts(patients, ["age_group", "gender"], disease).withColumns(
@@ -77,7 +81,8 @@ def risk_odds_ratios(patients: DataFrame) -> DataFrame:
     """Each disease's odds ratio for each of the ``EXPOSURES``, crude and adjusted for age.
 
     Controls are the patients of all other diseases, found by subtracting the cases from the totals
-    of their age band. The adjustment is Mantel-Haenszel's, to which bands without cases add nothing.
+    of their age band. The adjustment is Mantel-Haenszel's, to which bands without cases add
+    nothing.
     """
     flags = [f"{exposed} AS exposed_{name}" for name, exposed in EXPOSURES.items()]
     cases = ", ".join(

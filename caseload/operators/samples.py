@@ -34,10 +34,13 @@ def matched_controls(
     return draw_per_stratum(candidates, MATCH_ON, quotas, seed).select(*columns)
 
 
-def sample_each_disease(patients: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+def sample_each_disease(
+    patients: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED
+) -> DataFrame:
     """``size`` patients of every named disease, or all it has, weighted to stand for the rest.
 
-    Each row carries its disease's ``patient_count``, the ``sample_size`` and their ratio, ``weight``.
+    Each row carries its disease's ``patient_count``, the ``sample_size`` and their ratio,
+    ``weight``.
     """
     named = patients.where("disease IS NOT NULL")
     quotas = count_by(named, "disease", name="available").selectExpr(

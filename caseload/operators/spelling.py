@@ -20,8 +20,8 @@ def match_disease_names(
     Names are compared in lower case without outer spaces, by Levenshtein distance over code points.
     Ties go to the smallest name; ``suggestion`` and ``distance`` are null if none is near enough.
 
-    Names are not compared pairwise. Of any ``max_distance + 1`` separate pieces of a listed name, at
-    least one survives that many edits, so an equi-join on pieces finds every match (Li et al.,
+    Names are not compared pairwise. Of any ``max_distance + 1`` separate pieces of a listed name,
+    at least one survives that many edits, so an equi-join on pieces finds every match (Li et al.,
     "Pass-Join", 2011). Each listed name offers its rarest pieces, which keeps endings that many
     names share out of the join. The keys per name are few however long the name is.
     """

@@ -33,7 +33,7 @@ class Doubt:
 
     combinations: list[Pattern]
     covariance: np.ndarray
-    # The secrets that subtotals could still expose: covariances with the combinations, and variances.
+    # Secrets that subtotals could still expose: covariances with the combinations, and variances.
     links: np.ndarray
     variances: np.ndarray
     published: Counter
@@ -103,7 +103,7 @@ def _secrets(counts: dict[Pattern, int], doubt: Doubt, min_group: int) -> list[l
 
 
 def _add(doubts: list[Doubt]) -> Doubt:
-    """Add up the doubts, forgetting the secrets that are safe even if the whole sum is published."""
+    """Add up the doubts, forgetting secrets that are safe even if the whole sum is published."""
     combinations = list(dict.fromkeys(c for doubt in doubts for c in doubt.combinations))
     position = {combination: at for at, combination in enumerate(combinations)}
     covariance, widened = np.zeros((len(position), len(position))), []

@@ -40,7 +40,8 @@ def _shortcut_within_tasks(edges: DataFrame) -> DataFrame:
 
         def root(node):
             while node in smaller:
-                smaller[node] = node = smaller.get(smaller[node], smaller[node])
+                smaller[node] = smaller.get(smaller[node], smaller[node])
+                node = smaller[node]
             return node
 
         for batch in batches:

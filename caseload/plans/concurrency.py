@@ -12,12 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 T = TypeVar("T")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Enough tasks to use every core, also on a cluster that has yet to scale up."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal the rows out to all cores by ``keys``, for rows that are much work for their size.
 
     Naming the number of tasks keeps Spark from merging the partitions again because they are small.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -30,9 +30,9 @@ def draw_per_stratum(
     """Draw ``quota`` of each stratum's ``available`` rows, uniformly and without replacement.
 
     ``quotas`` holds the strata and those two numbers, which the result carries too. Every row gets
-    a pseudo-random ticket from 0 to 1, and the lowest tickets win. The cut-off is all but certain to
-    lie near ``quota / available``, so lower tickets are taken unsorted, higher ones are dropped, and
-    only a waiting list of about ``sqrt(quota)`` rows is ranked (Meng, "Scalable Simple Random
+    a pseudo-random ticket from 0 to 1, and the lowest tickets win. The cut-off is all but certain
+    to lie near ``quota / available``, so lower tickets are taken unsorted, higher ones are dropped,
+    and only a waiting list of about ``sqrt(quota)`` rows is ranked (Meng, "Scalable Simple Random
     Sampling and Stratified Sampling", 2013). Should a cut-off lie elsewhere, the draw is repeated
     with a wider ``margin``; the winners do not depend on it.
     """
@@ -55,8 +55,8 @@ def draw_per_stratum(
             raise ValueError("a stratum has fewer rows than its quota")
         margin = 4 * margin + 1
 
-    by_ticket = Window.partitionBy(*strata).orderBy("_ticket", *rows.columns)
-    waiting = shortlist.where("_ticket >= _low").withColumn("_place", F.row_number().over(by_ticket))
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy("_ticket", *rows.columns))
+    waiting = shortlist.where("_ticket >= _low").withColumn("_place", place)
     called = join_groups(waiting, counted, strata, "semi", "_taken + _place <= quota")
     columns = [*rows.columns, "available", "quota"]
     return shortlist.where("_ticket < _low").select(*columns).union(called.select(*columns))
@@ -74,7 +74,9 @@ def _shortlist(distinct: DataFrame, columns: list[str], seed: int, block: int) -
     ticket = f"xxhash64({seed:d}, {content}, _copy) / pow(2, 64) + 0.5 AS _ticket"
 
     def unfold(blocks: DataFrame, first: str, last: str) -> DataFrame:
-        copies = blocks.selectExpr("*", f"explode(sequence({first}, least({last}, _copies))) AS _copy")
+        copies = blocks.selectExpr(
+            "*", f"explode(sequence({first}, least({last}, _copies))) AS _copy"
+        )
         return copies.selectExpr("*", ticket).where("_copy = 0 OR _ticket <= _high")
 
     unfolded = materialize(unfold(distinct, f"if(_copies > {block:d}, 0L, 1L)", f"{block:d}"))

@@ -6,14 +6,14 @@ import csv
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.parsing import quoted
-from caseload.sources.filesystem import Folder
+from caseload.sources.filesystem import first_line, input_files
 from caseload.sources.layouts import DISEASE_GROUPS, PATIENTS, Layout
 
 # RFC 4180: a quote inside a field is doubled, and spaces belong to the value.
@@ -28,22 +28,23 @@ _DIALECT = {
 MAX_DIRECT_FILES = 2_000
 
 
-def load_patients(spark: SparkSession, path: str) -> DataFrame:
-    """The ten typed patient columns from a CSV file, folder or glob."""
-    return PATIENTS.typed(read_csv(spark, path, PATIENTS))
+def load_patients(spark: SparkSession, path: str, **csv_options) -> DataFrame:
+    """The ten typed patient columns from a CSV file, folder or glob; see :func:`read_csv`."""
+    return PATIENTS.typed(read_csv(spark, path, PATIENTS, **csv_options))
 
 
-def load_disease_groups(spark: SparkSession, path: str) -> DataFrame:
-    """The five typed columns of the cause list from a CSV file, folder or glob."""
-    return DISEASE_GROUPS.typed(read_csv(spark, path, DISEASE_GROUPS))
+def load_disease_groups(spark: SparkSession, path: str, **csv_options) -> DataFrame:
+    """The five typed columns of the cause list from CSV; see :func:`read_csv`."""
+    return DISEASE_GROUPS.typed(read_csv(spark, path, DISEASE_GROUPS, **csv_options))
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, layout: Layout, escape: str = '"') -> DataFrame:
     """The columns of ``layout`` as text, with each file bound by its own header.
 
     Spark alone would apply one file's header to all of them, and so mix up the columns of files
     that are ordered differently. Extra columns are dropped and empty text becomes null. A missing
     required column raises :class:`~caseload.sources.layouts.ColumnError` before any row is read.
+    ``escape`` is the character before a quote inside a field; Spark's own default is a backslash.
     """
     path = str(path)
     groups = _files_by_header(spark, path) or {(): [path]}
@@ -52,7 +53,8 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         positions = layout.locate(header, files[0])
         names = [quoted(name) if at in positions else f"_{at}" for at, name in enumerate(header)]
         reader = spark.read.schema(", ".join(f"{name} STRING" for name in names))
-        rows = reader.csv(path if len(groups) == 1 else list(map(_literal, files)), **_DIALECT)
+        paths = [path] if len(groups) == 1 else list(map(_literal, files))
+        rows = reader.options(**_DIALECT).csv(paths, escape=escape)
         parts.append(rows.selectExpr(*(names[at] for at in positions)).toDF(*layout.headers))
     return reduce(DataFrame.union, parts)
 
@@ -74,12 +76,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """Group the files under ``path`` by their first non-blank line."""
     lines = spark.read.text(path)
-    files = list(map(unquote, lines.inputFiles()))
+    files = input_files(lines, MAX_DIRECT_FILES + 1)
     if len(files) <= MAX_DIRECT_FILES and all(file.endswith(".csv") for file in files):
         with ThreadPoolExecutor() as pool:
-            first_lines = list(zip(files, pool.map(lambda file: _first_line(spark, file), files)))
+            first_lines = list(zip(files, pool.map(partial(first_line, spark), files)))
     else:
-        first_lines = _first_lines(lines)
+        first_lines = _scan_first_lines(lines)
     groups = defaultdict(list)
     for file, line in first_lines:
         if line:
@@ -87,12 +89,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     return groups
 
 
-def _first_line(spark: SparkSession, file: str) -> str | None:
-    folder, _, name = file.rpartition("/")
-    return Folder(spark, folder).first_line(name)
-
-
-def _first_lines(lines: DataFrame) -> list[tuple[str, str]]:
+def _scan_first_lines(lines: DataFrame) -> list[tuple[str, str]]:
     """One line per file comes back, which is as many entries as Spark's own file listing has."""
     starts = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").selectExpr(
         "_metadata.file_path", "value", "monotonically_increasing_id() AS position"

@@ -76,6 +76,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     """Add the header's line number and width, the columns' positions in it, and the verdict."""
     start = r"r'\A\x{FEFF}?+((?: *\r?\n)*+)([^\n]*?)(?:\r?\n|\z)'"
     skipped, header = (f"regexp_extract(coalesce(csv_text, ''), {start}, {n})" for n in (1, 2))
+    lower_case = f"translate({header}, '{ascii_uppercase}', '{ascii_lowercase}')"
     aliases = " ".join(
         f"WHEN '{field.alias.lower()}' THEN '{field.header}'"
         for field in PATIENTS.fields
@@ -91,7 +92,7 @@ def _with_header(files: DataFrame) -> DataFrame:
         size(bad) = 0 AS accepted,
         array_join(sort_array(bad), ',') AS bad_columns)))"""
     return (
-        files.selectExpr("*", f"translate({header}, '{ascii_uppercase}', '{ascii_lowercase}') AS head")
+        files.selectExpr("*", f"{lower_case} AS head")
         .selectExpr(
             "*", f"transform({_fields('head')}, name -> CASE name {aliases} ELSE name END) AS names"
         )

@@ -1,10 +1,15 @@
-"""The few file operations that jobs need, on any file system that Spark can reach."""
+"""The few file operations that jobs need, on any file system that Spark can reach.
+
+PySpark has no API for them, so this is the one module that calls into the JVM directly.
+"""
 
 from __future__ import annotations
 
 import uuid
+from itertools import islice
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -12,13 +17,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(str(path)).getFileSystem(self._settings)
-
-    def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        self._new_path = _hadoop_path_class(spark)
+        self._files = self._new_path(str(path)).getFileSystem(_hadoop_settings(spark))
 
     def has(self, name: str) -> bool:
         """Whether the file or subfolder exists."""
@@ -33,22 +33,6 @@ class Folder:
         """The bytes stored under a subfolder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
-    def parquet_columns(self, name: str) -> list[str]:
-        """The column names in the footer of a Parquet file."""
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        schema = reader.readFooter(self._settings, self._child(name)).getFileMetaData().getSchema()
-        return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
-
-    def first_line(self, name: str) -> str | None:
-        """The first line of a UTF-8 file that is not blank, without any byte order mark."""
-        io = self._jvm.java.io
-        lines = io.BufferedReader(io.InputStreamReader(self._files.open(self._child(name)), "UTF-8"))
-        try:
-            unmarked = (line.removeprefix("\ufeff") for line in iter(lines.readLine, None))
-            return next((line for line in unmarked if line.strip()), None)
-        finally:
-            lines.close()
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._child(name))
@@ -69,8 +53,7 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that does not exist yet."""
-        target = self._child(new_name)
-        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
     def make_temporary(self, name: str) -> str:
@@ -80,3 +63,39 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
         self._files.deleteOnExit(child)
         return f"{self.path}/{name}"
+
+    def _child(self, name: str):
+        return self._new_path(f"{self.path}/{name}")
+
+
+def input_files(rows: DataFrame, at_most: int) -> list[str]:
+    """Some of the files that ``rows`` are read from, without copying a listing of millions."""
+    return [unquote(file) for file in islice(rows._jdf.inputFiles(), at_most)]
+
+
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a UTF-8 file that is not blank, without any byte order mark."""
+    path, io = _hadoop_path_class(spark)(file), spark._jvm.java.io
+    stream = path.getFileSystem(_hadoop_settings(spark)).open(path)
+    try:
+        lines = iter(io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine, None)
+        unmarked = (line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
+        return next((line for line in unmarked if line.strip()), None)
+    finally:
+        stream.close()
+
+
+def parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    """The column names in the footer of a Parquet file."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(_hadoop_settings(spark), _hadoop_path_class(spark)(file))
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
+
+
+def _hadoop_path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()

@@ -17,6 +17,7 @@ import copy
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -28,7 +29,6 @@ from caseload.sources.filesystem import Folder
 # Appended parts are rewritten as one when this many of similar size have gathered.
 COMPACT_AFTER = 8
 
-_COMMITS = "_commits"
 _PART_NAME = re.compile(r"/\d{12}-[0-9a-f]{12}$")
 
 
@@ -39,10 +39,10 @@ class TableStore:
         self.spark = spark
         self._folder = Folder(spark, folder)
         self._in_commit = False
-        commits = [name for name in self._folder.list(_COMMITS) if name.endswith(".json")]
+        latest = self._latest_commit()
         self._state = (
-            json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}"))
-            if commits
+            json.loads(self._folder.read_text(_commit_file(latest)))
+            if latest
             else {"number": 0, "tables": {}, "properties": {}}
         )
 
@@ -61,15 +61,16 @@ class TableStore:
 
     def folders(self, table: str) -> list[str]:
         """The plain Parquet folders that hold the table's current rows."""
-        if table not in self:
-            raise KeyError(f"{self.path} has no table {table!r}")
-        return [f"{self.path}/{part['name']}" for part in self._state["tables"][table]["parts"]]
+        return [f"{self.path}/{part['name']}" for part in self._table(table)["parts"]]
+
+    def sizes(self, table: str) -> list[int]:
+        """The bytes in each of the table's folders, oldest first."""
+        return [part["bytes"] for part in self._table(table)["parts"]]
 
     def read(self, table: str) -> DataFrame:
         """The table's rows. Inside a commit, that includes what the commit has written."""
-        folders = self.folders(table)
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders)
+        entry = self._table(table)
+        return self._read_parts(StructType.fromJson(entry["schema"]), entry["parts"])
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed. Ask only while no job is writing."""
@@ -89,8 +90,7 @@ class TableStore:
         self._state["properties"].update(properties)
         try:
             yield
-            name = f"{_COMMITS}/{self._state['number']:012d}.json"
-            self._folder.create_text(name, json.dumps(self._state))
+            self._folder.create_text(_commit_file(self._state["number"]), json.dumps(self._state))
         except BaseException:
             self._state = before
             raise
@@ -115,7 +115,7 @@ class TableStore:
         outweigh it, so the cost of a batch follows the batch and not the table.
         """
         added = self._write_part(table, rows)
-        parts = [*(self._state["tables"][table]["parts"] if table in self else []), added]
+        parts = [*(self._table(table)["parts"] if table in self else []), added]
         settled = _settled_parts([part["bytes"] for part in parts])
         if len(parts) - settled >= COMPACT_AFTER:
             recent = compact(self._read_parts(rows.schema, parts[settled:]))
@@ -128,6 +128,22 @@ class TableStore:
         self._require_commit()
         self._state["tables"].pop(table, None)
 
+    def _latest_commit(self) -> int:
+        """Commits are numbered from 1 without gaps, so the last is found without listing them."""
+
+        def unused(number: int) -> bool:
+            return not self._folder.has(_commit_file(number))
+
+        beyond = 1
+        while not unused(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=unused)
+
+    def _table(self, table: str) -> dict:
+        if table not in self:
+            raise KeyError(f"{self.path} has no table {table!r}")
+        return self._state["tables"][table]
+
     def _require_commit(self) -> None:
         if not self._in_commit:
             raise RuntimeError("tables change only inside `with store.commit():`")
@@ -146,6 +162,10 @@ class TableStore:
         self._state["tables"][table] = {"schema": schema.jsonValue(), "parts": parts}
 
 
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:012d}.json"
+
+
 def _settled_parts(sizes: list[int]) -> int:
     """How many of the oldest parts each outweigh everything written after them."""
     outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))

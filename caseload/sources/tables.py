@@ -1,18 +1,17 @@
 """The input tables of a data folder.
 
 A data folder holds each table as ``<name>.parquet``, a file or a folder. ``patients`` and
-``disease_groups`` may be header CSV instead, named ``<name>.csv``.
+``disease_groups`` may be header CSV instead, named ``<name>.csv``. Where only the patients are
+needed, a path or glob that ends in ``.csv`` can take the place of the folder.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caseload.sources.csv_files import read_csv
-from caseload.sources.filesystem import Folder
+from caseload.sources.filesystem import Folder, input_files, parquet_columns
 from caseload.sources.layouts import DISEASE_GROUPS, PATIENTS, ColumnError
 
 SCHEMAS = {
@@ -34,6 +33,8 @@ _CSV_LAYOUTS = {"patients": PATIENTS, "disease_groups": DISEASE_GROUPS}
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``, with its values as delivered."""
     folder = Folder(spark, data_dir)
+    if name == "patients" and folder.path.endswith(".csv"):
+        return read_csv(spark, folder.path, PATIENTS)
     if name in _CSV_LAYOUTS and not folder.has(f"{name}.parquet") and folder.has(f"{name}.csv"):
         return read_csv(spark, f"{folder.path}/{name}.csv", _CSV_LAYOUTS[name])
     return read_parquet(spark, f"{folder.path}/{name}.parquet", SCHEMAS[name])
@@ -46,13 +47,12 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     inference uses, without the job that it starts.
     """
     rows = spark.read.schema(schema).parquet(str(path))
-    files = rows._jdf.inputFiles()
-    if not len(files):
+    files = input_files(rows, 1)
+    if not files:
         return rows
-    folder, _, file = unquote(files[0]).rpartition("/")
-    stored = {column.lower() for column in Folder(spark, folder).parquet_columns(file)}
+    stored = {column.lower() for column in parquet_columns(spark, files[0])}
     elsewhere = [column for column in rows.columns if column not in stored]
-    missing = [column for column in elsewhere if f"/{column}=" not in folder]
+    missing = [column for column in elsewhere if f"/{column}=" not in files[0]]
     if missing:
         raise ColumnError(f"{path} lacks required columns: {', '.join(missing)}")
     # Spark puts the columns that come from folder names last.

@@ -72,7 +72,8 @@ def case_surges(
     The first weeks of the feed have no full baseline and are never flagged.
     """
     days = 7 * baseline_weeks
-    before = Window.partitionBy("disease").orderBy(F.unix_date("week_start")).rangeBetween(-days, -1)
+    by_day = Window.partitionBy("disease").orderBy(F.unix_date("week_start"))
+    before = by_day.rangeBetween(-days, -1)
     first_judged = weekly_cases.selectExpr(f"date_add(min(week_start), {days:d})").scalar()
     return (
         weekly_cases.withColumn("baseline", F.sum("new_cases").over(before) / baseline_weeks)

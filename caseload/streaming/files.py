@@ -14,7 +14,7 @@ from caseload.streaming.sink import start_store_sink
 
 
 def start_patient_files(files: DataFrame, output: str, **trigger) -> StreamingQuery:
-    """Append the typed lines of accepted files to ``patients``, and every verdict to ``file_log``."""
+    """Append the lines of accepted files to ``patients``, and every verdict to ``file_log``."""
 
     def load(batch: DataFrame, store: TableStore) -> None:
         run_together(

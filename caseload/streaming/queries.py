@@ -1,7 +1,8 @@
 """The streaming jobs replayed over the stored history of a data folder.
 
 Each function reads its tables from ``data_dir`` (see :mod:`caseload.sources.tables`), feeds them to
-the job in ``batches`` batches with a restart between any two, and returns what the job ends up with.
+the job in ``batches`` batches with a restart between any two, and returns what the job ends up
+with.
 """
 
 from __future__ import annotations

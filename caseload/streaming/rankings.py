@@ -20,7 +20,7 @@ from caseload.streaming.sink import start_store_sink
 def start_top_diseases(
     patients: DataFrame, output: str, k: int = TOP_K, **trigger
 ) -> StreamingQuery:
-    """Publish the ``k`` most common diseases so far as the table ``top_diseases`` after each batch."""
+    """Publish the ``k`` most common diseases so far as ``top_diseases`` after each batch."""
 
     def publish(counts: DataFrame, store: TableStore) -> None:
         entry = "struct(-patient_count, disease IS NULL, disease, patient_count)"

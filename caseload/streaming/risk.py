@@ -27,7 +27,10 @@ from caseload.sources.store import TableStore
 from caseload.streaming.sink import add_counts, start_store_sink
 
 _RISK_DETAILS = [*SEGMENT, "bmi", "comorbidity"]
-_TALLY_KEYS = ["disease", "high_risk", *_RISK_DETAILS]
+_TALLY_KEYS = ["disease", "high_risk", *SEGMENT, "outlier"]
+
+# A BMI that fails this test, as NaN does, is tallied under its own value and not in a decimal sum.
+_FITS_DECIMAL = "bmi < 1e6"
 
 
 def start_high_risk_alerts(updates: DataFrame, output: str, **trigger) -> StreamingQuery:
@@ -53,8 +56,8 @@ def start_current_high_risk_segments(updates: DataFrame, output: str, **trigger)
     """Publish the high-risk ``segments`` of the present patients' leading disease after each batch.
 
     A batch takes its patients' old records out of the table ``tally`` and puts their new ones in.
-    The tally counts patients per exact BMI value instead of summing BMI, so a replaced value leaves
-    nothing behind, not even if it was NaN. Updates may arrive in any order.
+    The tally's sums are exact, so a replaced value leaves nothing behind, not even if it was NaN.
+    Updates may arrive in any order.
     """
 
     def publish(batch: DataFrame, store: TableStore) -> None:
@@ -90,18 +93,27 @@ def _stored_versions(store: TableStore, batch: DataFrame) -> DataFrame | None:
 
 
 def _counted(records: DataFrame, sign: int) -> DataFrame:
-    return records.where("present").selectExpr(*_TALLY_KEYS, f"{sign:d}L AS patient_count")
+    return records.where("present").selectExpr(
+        "disease",
+        "high_risk",
+        *SEGMENT,
+        f"if({_FITS_DECIMAL}, NULL, bmi) AS outlier",
+        f"{sign:d}L AS patient_count",
+        f"CAST(if({_FITS_DECIMAL}, {sign:d} * bmi, 0) AS DECIMAL(38, 15)) AS bmi_sum",
+        f"CAST(coalesce({sign:d} * comorbidity, 0) AS DECIMAL(38, 0)) AS comorbidity_sum",
+    )
 
 
 def _segments(tally: DataFrame) -> DataFrame:
     leader = largest_counts(sum_by(tally, ["disease"], "patient_count"), 1)
+    bmi_total = "double(sum(bmi_sum)) + coalesce(sum(outlier * patient_count), 0)"
     return (
         cohort(tally, top=leader)
         .where("high_risk")
         .groupBy("disease", *SEGMENT)
         .agg(
             F.expr("sum(patient_count) AS high_risk_count"),
-            F.expr("sum(bmi * patient_count) / sum(patient_count) AS avg_bmi"),
-            F.expr("sum(double(comorbidity) * patient_count) / sum(patient_count) AS avg_comorbidity"),
+            F.expr(f"({bmi_total}) / sum(patient_count) AS avg_bmi"),
+            F.expr("double(sum(comorbidity_sum)) / sum(patient_count) AS avg_comorbidity"),
         )
     )

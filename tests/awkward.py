@@ -21,8 +21,8 @@ BIRTH_DATES = [
     *["1905-01-01", "1904-01-01", "1925-01-01", "1926-01-01", "2025-01-01", "unknown", "", None],
 ]
 BMIS = [
-    *["30", "30.0", "NaN", "Infinity", "-Infinity", " 31.5 ", "\t33\n", "3.2e1", "+35", ".5", "40."],
-    *["10", "80", "999", "-1", "0", "-0", "27,4", "n/a", "1e", ".", "", None],
+    *["30", "30.0", "NaN", "Infinity", "-Infinity", " 31.5 ", "\t33\n", "3.2e1", "+35", ".5"],
+    *["40.", "10", "80", "999", "-1", "0", "-0", "27,4", "n/a", "1e", ".", "", None],
 ]
 COUNTS = [
     *["1.0", "1.9", "1.", ".5", "-.5", "+3", "-1", " 2 ", "0.99999999999999999999", "20", "21"],
@@ -109,7 +109,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
             for number, text in enumerate(texts)
         ],
         "disease_catalog": [
-            {"disease_id": n, "subgrp_id": random.choice(codes), "disease_name": random.choice(listed)}
+            dict(disease_id=n, subgrp_id=random.choice(codes), disease_name=random.choice(listed))
             for n in range(30)
         ],
         "subgroup_costs": [

@@ -62,7 +62,9 @@ def high_risk(disease: str | None = "Alpha", **values: object) -> dict:
 
 def cause(disease, subgroup_id, weight="0.5", description="cause", risk_factor="risk") -> dict:
     """A row of the cause list as delivered."""
-    return dict(zip(DISEASE_GROUPS.headers, (disease, subgroup_id, weight, description, risk_factor)))
+    return dict(
+        zip(DISEASE_GROUPS.headers, (disease, subgroup_id, weight, description, risk_factor))
+    )
 
 
 def day(number: float | None) -> datetime | None:
@@ -128,7 +130,7 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
 
 @cache
 def people(data_dir: str) -> list[tuple]:
-    """The folder's typed patients with age, band and cohort membership, worked out without Spark."""
+    """The folder's patients with age, band and cohort membership, worked out without Spark."""
     enriched = run_sql(data_dir, "{{enriched_patients}}")
     return list(map(namedtuple("Person", enriched.columns)._make, enriched.fetchall()))
 

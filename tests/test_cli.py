@@ -49,7 +49,10 @@ def test_a_listed_query_runs_with_options(run, inputs, spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("command", "source", "table"),
-    [("merge-updates", "patient_updates", "versions"), ("refresh-counts", "patient_files", "counts")],
+    [
+        ("merge-updates", "patient_updates", "versions"),
+        ("refresh-counts", "patient_files", "counts"),
+    ],
 )
 def test_a_batch_is_applied(run, tmp_path, command, source, table):
     write_folder(

@@ -17,7 +17,9 @@ def derivable(cube: dict[tuple, int], published: set[tuple]) -> set[tuple]:
     sums = {cell: np.zeros(len(finest)) for cell in cube}
     for at, values in enumerate(finest):
         for grouping in cube_groupings():
-            kept = (value if name in grouping else None for name, value in zip(CUBE_COLUMNS, values))
+            kept = (
+                value if name in grouping else None for name, value in zip(CUBE_COLUMNS, values)
+            )
             sums[(",".join(grouping) or "total", *kept)][at] = 1
     _, strengths, directions = np.linalg.svd([sums[cell] for cell in published])
     unknown = directions[np.count_nonzero(strengths > 1e-9) :]
@@ -26,7 +28,9 @@ def derivable(cube: dict[tuple, int], published: set[tuple]) -> set[tuple]:
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_no_small_count_can_be_derived_yet_much_is_published(spark, folders, data):
-    cube = {row[:6]: row[6] for row in run_sql(folders[data], spec_sql("demographics_cube")).fetchall()}
+    cube = {
+        row[:6]: row[6] for row in run_sql(folders[data], spec_sql("demographics_cube")).fetchall()
+    }
     small = {cell for cell, count in cube.items() if count < 5}
     release = queries.protected_cube_release(spark, folders[data]).collect()
     published = {row[:6] for row in release}

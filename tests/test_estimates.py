@@ -69,7 +69,9 @@ def test_bmi_quantiles(spark, folders, data):
 
 @all_folders
 def test_frequent_segments(spark, folders, data):
-    counts = Counter(tuple(getattr(p, key) for key in sketches.SEGMENT) for p in people(folders[data]))
+    counts = Counter(
+        tuple(getattr(p, key) for key in sketches.SEGMENT) for p in people(folders[data])
+    )
     everyone = counts.total()
     frequent = [(*segment, n) for segment, n in counts.items() if n * 2_000 >= everyone]
     assert_same_rows(queries.approx_frequent_segments(spark, folders[data]), frequent)
@@ -130,7 +132,8 @@ def test_name_matching_finds_what_comparing_all_pairs_finds(spark, tmp_path):
     def misspell(name):
         for _ in range(random.randint(1, 3)):
             at = random.randint(0, len(name))
-            name = name[:at] + random.choice(["", *letters[::2], ""]) + name[at + random.randrange(2) :]
+            inserted = random.choice(["", *letters[::2], ""])
+            name = name[:at] + inserted + name[at + random.randrange(2) :]
         return name
 
     listed = ["".join(random.choices(letters, k=length)) for length in [*range(14)] * 6 + [900]]
@@ -139,4 +142,6 @@ def test_name_matching_finds_what_comparing_all_pairs_finds(spark, tmp_path):
         patients=[patient(misspell(name)) for name in listed * 25],
         disease_groups=[cause(name, "S1") for name in listed],
     )
-    assert_matches_sql(queries.match_disease_names(spark, data), data, spec_sql("match_disease_names"))
+    assert_matches_sql(
+        queries.match_disease_names(spark, data), data, spec_sql("match_disease_names")
+    )

@@ -38,13 +38,16 @@ def test_the_line_is_the_one_mllib_fits(series, reg_param, elastic_net):
         ([1, 2, 3, 4, 5], [26, 27, 28, 29, 30]),
         ([5, 4, 3, 2, 1], [-20, -21, -22, -23, -24]),
         ([3, 3, 3, 3, 3], [3] * 5),
+        ([1, 2, 1, 6, 1, 2, 1], [2] * 5),
         ([7], [7] * 5),
     ],
 )
 def test_predictions_are_truncated_toward_zero(spark, counts, predicted):
     rows = [patient(birth_date=2000 + at) for at, n in enumerate(counts) for _ in range(n)]
     report = forecast_counts(frame(spark, "patients", rows), train=1)
-    assert rows_of(report) == [("Alpha", sum(counts), 2026 + at, n) for at, n in enumerate(predicted)]
+    assert rows_of(report) == [
+        ("Alpha", sum(counts), 2026 + at, n) for at, n in enumerate(predicted)
+    ]
 
 
 def test_year_and_horizon_are_parameters(spark):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from caseload.jobs import publishing, registry, reports
 from caseload.jobs.backfill import batches_by_hash, batches_by_time
@@ -51,7 +50,9 @@ def test_saved_reports_hold_exactly_their_rows(spark, folders, tmp_path, data):
 def test_a_failed_report_is_recorded_and_a_rerun_doubles_nothing(spark, tmp_path, monkeypatch):
     arguments = (spark, *golden.write_inputs(tmp_path), tmp_path / "output", [8, 1, 1])
     first = rows_of(reports.run_reports(*arguments))
-    assert first == [(1, "top_diseases", "done", 4, None), (8, "high_risk_segments", "done", 2, None)]
+    assert first == [
+        (1, "top_diseases", "done", 4, None), (8, "high_risk_segments", "done", 2, None)
+    ]
 
     def broken(study):
         return study.members.selectExpr("string(raise_error('disk on fire')) AS x")
@@ -65,7 +66,9 @@ def test_a_failed_report_is_recorded_and_a_rerun_doubles_nothing(spark, tmp_path
 
     assert rows_of(reports.run_reports(*arguments)) == first
     saved = TableStore(spark, tmp_path / "output")
-    assert (saved.read("top_diseases").count(), rows_of(saved.read("cohort"))) == (4, [("Alpha", 10)])
+    assert (
+        saved.read("top_diseases").count(), rows_of(saved.read("cohort"))
+    ) == (4, [("Alpha", 10)])
 
 
 def test_bad_arguments_stop_the_job_before_any_report(spark, tmp_path):
@@ -81,7 +84,9 @@ def test_bad_arguments_stop_the_job_before_any_report(spark, tmp_path):
 
 
 def test_a_study_in_which_null_leads_has_empty_cohort_reports(spark, folders):
-    inputs = (read(spark, folders["null_leads"]) for read in (tables.patients, tables.disease_groups))
+    inputs = (
+        read(spark, folders["null_leads"]) for read in (tables.patients, tables.disease_groups)
+    )
     study = reports.Study(*inputs)
     assert (study.disease, study.total_patients) == (None, 0)
     assert study.report(1).first().disease is None
@@ -108,17 +113,20 @@ def test_clean_and_quarantined_rows_are_exactly_the_input(spark, folders, store)
     assert_same_rows(store.read("clean").union(quarantine.drop("problems")), rows_of(raw))
 
 
-def test_updates_may_be_merged_in_any_order_and_twice(spark, folders, store):
+@pytest.mark.parametrize(("rewrite_share", "parts"), [(0.1, 1), (100, 4)])
+def test_updates_may_be_merged_in_any_order_and_twice(spark, folders, store, rewrite_share, parts):
     data = folders["awkward"]
     early, middle, late = batches_by_time(tables.patient_updates(spark, data), "recorded_at")
-    for batch in (late, early, early, middle, late, middle, early, late, early):
-        registry.merge_patient_updates(batch, store)
+    for batch in (late, early, middle, early):
+        registry.merge_patient_updates(batch, store, rewrite_share)
 
-    assert len(store.folders("versions")) < 9
+    assert len(store.folders("versions")) == parts
     assert_matches_sql(registry.current_patients(store), data, spec_sql("merge_patient_updates"))
     set_aside = """SELECT DISTINCT update_id FROM patient_updates
         WHERE patient_id IS NULL OR recorded_at IS NULL"""
-    assert_same_rows(store.read("quarantine").select("update_id"), run_sql(data, set_aside).fetchall())
+    assert_same_rows(
+        store.read("quarantine").select("update_id"), run_sql(data, set_aside).fetchall()
+    )
 
 
 def test_files_may_be_counted_in_any_order_and_twice(spark, folders, store):

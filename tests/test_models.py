@@ -30,7 +30,8 @@ def within(value, low, high) -> bool:
 
 
 def plausible(person) -> bool:
-    return within(person.age, 0, 120) and within(person.bmi, 10, 80) and within(person.comorbidity, 0, 20)
+    ranges = [(person.age, 0, 120), (person.bmi, 10, 80), (person.comorbidity, 0, 20)]
+    return all(within(*value_and_range) for value_and_range in ranges)
 
 
 def role(person, labelled: bool) -> str:
@@ -114,13 +115,16 @@ def logistic_by_hand(terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
     for _ in range(100):
         chance = (1 + np.tanh(design @ coefficients / 2)) / 2
         curvature = design.T * chance * (1 - chance) @ design + penalty
-        coefficients -= np.linalg.solve(curvature, design.T @ (chance - labels) + penalty @ coefficients)
+        coefficients -= np.linalg.solve(
+            curvature, design.T @ (chance - labels) + penalty @ coefficients
+        )
     return np.exp(coefficients)
 
 
 @both_folders
 def test_the_risk_model_is_the_penalised_optimum(spark, folders, data):
-    used = [p for p in people(folders[data]) if plausible(p) and None not in (p.disease, p.smoking_status)]
+    known = [p for p in people(folders[data]) if None not in (p.disease, p.smoking_status)]
+    used = list(filter(plausible, known))
     terms = np.array([(p.age, p.bmi, p.comorbidity, p.smoking_status == "Yes") for p in used])
     model = queries.cohort_risk_model(spark, folders[data]).collect()
 
@@ -148,17 +152,23 @@ def test_predicted_causes_beat_the_commonest_cause_of_similar_patients(spark, fo
         if p.in_cohort
     ]
     result = queries.predict_cause(spark, data).collect()
-    assert_same_rows([row[:11] for row in result], [(*p[:10], r) for p, r in members if r != "train"])
+    assert_same_rows(
+        [row[:11] for row in result], [(*p[:10], r) for p, r in members if r != "train"]
+    )
 
     def alike(person):
-        return person.age_group, person.smoking_status == "Yes", within(person.bmi, 30.001, math.inf)
+        return person.age_group, person.smoking_status == "Yes", (person.bmi or 0) > 30
 
     labels = defaultdict(list)
     for person in (p for p, r in members if r == "train"):
         labels[alike(person)].append(person.subgroup_id)
-    guessed = fmean(p.subgroup_id == mode(labels[alike(p)] or [""]) for p, r in members if r == "test")
-    assert fmean(r.predicted_subgroup == r.subgroup_id for r in result if r.role == "test") > guessed
-    assert {row.predicted_subgroup for row in result} <= {x for seen in labels.values() for x in seen}
+    guessed = fmean(
+        p.subgroup_id == mode(labels[alike(p)] or [""]) for p, r in members if r == "test"
+    )
+    assert fmean(
+        r.predicted_subgroup == r.subgroup_id for r in result if r.role == "test"
+    ) > guessed
+    assert {row.predicted_subgroup for row in result} <= set().union(*labels.values())
 
 
 def test_held_out_causes_and_row_order_do_not_affect_predictions(spark, folders):
@@ -177,16 +187,22 @@ def test_without_training_patients_predictions_are_null(spark):
     patients = frame(spark, "patients", [patient(), patient(subgroup_id=None, bmi=None)])
     groups = frame(spark, "disease_groups", [cause("Alpha", "S1")])
     for result in (predict_cause(patients, groups), impute_bmi(patients)):
-        assert_same_rows([row[-2:] for row in result.collect()], [("test", None), ("unlabelled", None)])
+        assert_same_rows(
+            [row[-2:] for row in result.collect()], [("test", None), ("unlabelled", None)]
+        )
 
 
 def test_imputed_bmi_beats_the_mean_of_the_age_band(spark, folders):
     everyone = [(p, role(p, within(p.bmi, 10, 80))) for p in people(folders["larger"])]
     result = queries.impute_bmi(spark, folders["larger"]).collect()
-    assert_same_rows([row[:11] for row in result], [(*p[:10], r) for p, r in everyone if r != "train"])
+    assert_same_rows(
+        [row[:11] for row in result], [(*p[:10], r) for p, r in everyone if r != "train"]
+    )
 
     bands = {p.age_group for p, _ in everyone}
-    mean = {b: fmean(p.bmi for p, r in everyone if r == "train" and p.age_group == b) for b in bands}
+    mean = {
+        b: fmean(p.bmi for p, r in everyone if r == "train" and p.age_group == b) for b in bands
+    }
     by_band = fmean((p.bmi - mean[p.age_group]) ** 2 for p, r in everyone if r == "test")
     assert fmean((r.bmi - r.predicted_bmi) ** 2 for r in result if r.role == "test") < 0.8 * by_band
 
@@ -251,7 +267,9 @@ def test_clusters_are_near_the_best_and_repeatable(spark, folders, data):
     [([20.1] * 7, 1), ([20.1, 20.1, 20.1, 33.3], 2), ([20, 20.001, 20.002, 20.003, 20.004, 80], 5)],
 )
 def test_there_are_fewer_clusters_only_if_fewer_points_differ(spark, values, clusters):
-    result = cohort_clusters(frame(spark, "patients", [patient(bmi=bmi) for bmi in values])).collect()
+    result = cohort_clusters(
+        frame(spark, "patients", [patient(bmi=bmi) for bmi in values])
+    ).collect()
     assert (len(result), sum(row.patient_count for row in result)) == (clusters, len(values))
 
 
@@ -262,7 +280,8 @@ def test_a_planted_rule_is_discovered(spark):
         risky = 60 <= age < 80 and bmi < 24
         disease = "Alpha" if random.random() < (0.9 if risky else 0.01) else f"D{number % 50}"
         rows.append(patient(disease, birth_date=2025 - age, bmi=bmi))
-    fixed, learned, _ = discover_risk_segments(frame(spark, "patients", rows), max_rules=1).collect()
+    patients = frame(spark, "patients", rows)
+    fixed, learned, _ = discover_risk_segments(patients, max_rules=1).collect()
     assert learned.rule == "age BETWEEN 60 AND 79 AND bmi >= 10 AND bmi < 24"
     assert learned.test_f1 > 0.8 and fixed.test_f1 == 0
 
@@ -272,5 +291,6 @@ def test_discovered_rules_say_what_they_count_and_beat_the_fixed_ones(spark, fol
     for row in rules:
         flagged = f"""SELECT count(*), count(*) FILTER (in_cohort) FROM ({{{{enriched_patients}}}})
             WHERE disease IS NOT NULL AND ({row.rule})"""
-        assert run_sql(folders["larger"], flagged).fetchall() == [(row.patient_count, row.cohort_count)]
+        [counts] = run_sql(folders["larger"], flagged).fetchall()
+        assert counts == (row.patient_count, row.cohort_count)
     assert rules[-1].kind == "combined" and rules[-1].test_f1 > 1.2 * rules[0].test_f1

@@ -1,4 +1,4 @@
-"""What Spark executes: how often the patients are read, and which columns and filters reach them."""
+"""What Spark executes: how often the patients are read, and with which columns and filters."""
 
 from __future__ import annotations
 

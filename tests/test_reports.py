@@ -72,7 +72,9 @@ EXPECTED = {
     queries.demographics_by_region: BY_REGION,
     queries.demographics_by_income: BY_INCOME,
     queries.demographics_by_gender: BY_GENDER,
-    queries.patient_demographics: [(name, *row) for name, rows in BREAKDOWNS.items() for row in rows],
+    queries.patient_demographics: [
+        (name, *row) for name, rows in BREAKDOWNS.items() for row in rows
+    ],
     queries.risk_factor_contributions: [
         ("S1", "r1", "Yes", 62.5, 30.0),
         ("S2", "r2", "Yes", 25.0, 30.0),
@@ -92,6 +94,12 @@ def test_report_from_csv_inputs(spark, clinic, query):
     assert rows_of(query(spark, clinic)) == EXPECTED[query]
 
 
+def test_csv_paths_can_take_the_place_of_the_folder(spark, clinic):
+    paths = f"{clinic}/pat*.csv", f"{clinic}/disease_groups.csv"
+    report = queries.cause_contributions(spark, *paths)
+    assert rows_of(report) == EXPECTED[queries.cause_contributions]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -85,6 +85,11 @@ def test_a_bad_header_fails_naming_the_column(spark, tmp_path, load, text, compl
         load(spark, tmp_path)
 
 
+def test_quotes_may_be_escaped_with_a_backslash(spark, tmp_path):
+    (tmp_path / "patients.csv").write_text(HEADER + '\n,,"Beta, \\"late\\""')
+    assert csv_files.load_patients(spark, tmp_path, escape="\\").first().disease == 'Beta, "late"'
+
+
 def test_a_missing_input_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         csv_files.load_patients(spark, tmp_path / "absent.csv")
@@ -106,7 +111,10 @@ def test_a_parquet_table_may_be_partitioned_by_one_of_its_columns(spark, tmp_pat
 def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     # Made-up values, drawn from the characters that CSV dialects treat specially.
     random, alphabet = Random(3), "\"\",,  \\\\#'\t\r\n;aé\U0001d538\N{LINE SEPARATOR}"
-    values = [["".join(random.choices(alphabet, k=random.randrange(5))) for _ in ROW] for _ in range(3_000)]
+    values = [
+        ["".join(random.choices(alphabet, k=random.randrange(5))) for _ in ROW]
+        for _ in range(3_000)
+    ]
     values += [[None] * 10, PATIENTS.headers, ["x" * 50_000] * 10]
     rows = [dict(zip(PATIENTS.headers, row)) for row in values]
     csv_files.write_csv(frame(spark, "patients", rows, typed=False), tmp_path / "out")
@@ -135,11 +143,15 @@ def test_delivered_lines_are_numbered_as_in_the_file(spark):
 def test_very_long_fields_and_runs_of_blank_lines_are_read_whole(spark):
     name = 'a,"' * 40_000
     text = "\n" * 50_000 + f'{HEADER}\n,,"' + name.replace('"', '""') + '"'
-    [row] = deliveries.load_patient_files(frame(spark, "patient_files", [delivery(1, text)])).collect()
+    [row] = deliveries.load_patient_files(
+        frame(spark, "patient_files", [delivery(1, text)])
+    ).collect()
     assert (row.line_no, row.disease) == (50_002, name)
 
 
 @pytest.mark.parametrize("read", [deliveries.load_patient_files, deliveries.check_patient_files])
 def test_spreading_large_files_changes_nothing(spark, folders, read):
     files = tables.read_table(spark, folders["awkward"], "patient_files")
-    assert_matches_sql(read(files, large_file_bytes=500), folders["awkward"], spec_sql(read.__name__))
+    assert_matches_sql(
+        read(files, large_file_bytes=500), folders["awkward"], spec_sql(read.__name__)
+    )

@@ -101,9 +101,8 @@ def test_an_alert_is_raised_once_for_each_turn_to_high_risk(feed, committed):
     job = feed("patient_updates", risk.start_high_risk_alerts)
     first = update(1, 7, 1, high_risk())
     job.send(first, first, update(2, 7, 2, high_risk()))
-    job.send_and_crash(
-        update(3, 7, 5, high_risk(), kind="remove"), update(4, 8, 5, high_risk()), committed=committed
-    )
+    removal = update(3, 7, 5, high_risk(), kind="remove")
+    job.send_and_crash(removal, update(4, 8, 5, high_risk()), committed=committed)
     stale = update(5, 7, 3, high_risk(), received=6)
     store = job.send(stale, first, update(6, 7, 7, high_risk()), update(7, 8, 7, high_risk()))
     alerts = store.read("alerts").select("update_id", "previous_update_id")
