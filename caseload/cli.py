@@ -13,7 +13,7 @@ from caseload.catalog import all_queries
 from caseload.functions.ages import AS_OF_YEAR
 from caseload.jobs import registry, report_counts
 from caseload.jobs.reports import REPORTS, Study, run_reports
-from caseload.session import build_session
+from caseload.session import build_session, sibling_session
 from caseload.sources.csv_files import load_disease_groups
 from caseload.sources.layouts import PATIENTS
 from caseload.sources.store import TableStore
@@ -80,6 +80,8 @@ def _refresh_counts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     table, start = STREAMS[args.job]
+    if table == "patients":
+        spark = sibling_session(spark, rankings.SMALL_STATE)
     arrivals = spark.readStream.schema(SCHEMAS[table]).parquet(args.input)
     options = {"processingTime": args.every} if args.every else {}
     if args.job == "cause_contributions":

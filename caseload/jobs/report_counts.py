@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.criteria import is_high_risk
-from caseload.plans.grouping import last_per_group, sum_by
+from caseload.plans.counters import add_counts
 from caseload.sources.deliveries import check_headers, load_patient_files
 from caseload.sources.store import TableStore
 
@@ -28,39 +28,35 @@ def refresh_report_counts(files: DataFrame, store: TableStore) -> DataFrame:
     A delivery that is no newer than the stored one of its name is not parsed and changes nothing,
     so batches may come in any order and be applied twice.
     """
-    arrived = _latest(check_headers(files).where("accepted"))
-    if "counts" in store:
-        names = files.select("file_name").distinct()
-        of_these_names = store.read("deliveries").join(names, "file_name", "left_semi")
-        counting = _latest(of_these_names).selectExpr(
-            "file_name", "struct(delivered_at, file_id) AS stored"
-        )
-        newer = arrived.join(counting, "file_name", "left").where(
-            "stored IS NULL OR struct(delivered_at, file_id) > stored"
-        )
-        winners = newer.selectExpr(*arrived.columns, "stored.file_id AS replaces")
-    else:
-        winners = arrived.selectExpr("*", "bigint(NULL) AS replaces")
-
     with store.commit():
-        winners = store.append("deliveries", winners)
+        winners = store.append("deliveries", _newer_deliveries(files, store))
         new_files = files.join(winners, "file_id", "left_semi")
         changes = store.append("file_counts", _file_counts(new_files))
         if "counts" in store:
             replaced = winners.selectExpr("replaces AS file_id")
             taken_back = store.read("file_counts").join(replaced, "file_id", "left_semi")
-            changes = (
-                changes.drop("file_id")
-                .unionByName(taken_back.selectExpr(*KEYS, *(f"-{n} AS {n}" for n in MEASURES)))
-                .unionByName(store.read("counts"))
-            )
-        store.replace("counts", sum_by(changes, KEYS, *MEASURES).where("patient_count > 0"))
-    return store.read("counts")
+            changes = changes.unionByName(taken_back.withColumns({n: -F.col(n) for n in MEASURES}))
+        return add_counts(store, "counts", changes.drop("file_id"), KEYS)
 
 
-def _latest(deliveries: DataFrame) -> DataFrame:
-    version = ["delivered_at", "file_id"]
-    return last_per_group(deliveries.select("file_name", *version), ["file_name"], version)
+def _newer_deliveries(files: DataFrame, store: TableStore) -> DataFrame:
+    """The batch's deliveries that count from now on, each with the one that it ``replaces``."""
+    version = "struct(delivered_at, file_id)"
+    versions = check_headers(files).where("accepted").selectExpr("file_name", version, "true")
+    if "deliveries" in store:
+        names = files.select("file_name").distinct()
+        stored = store.read("deliveries").join(names, "file_name", "left_semi")
+        versions = versions.union(stored.selectExpr("file_name", version, "false"))
+    return (
+        versions.toDF("file_name", "version", "arrived")
+        .groupBy("file_name")
+        .agg(
+            F.expr("max(version) AS latest"),
+            F.expr("max(version) FILTER (WHERE NOT arrived) AS stored"),
+        )
+        .where("NOT (latest <=> stored)")
+        .selectExpr("file_name", "latest.*", "stored.file_id AS replaces")
+    )
 
 
 def _file_counts(files: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Proposing a cause for cohort patients whose own is missing or unlisted.
 
-The classifier is a naive Bayes model whose first feature is a whole combination: age band, smoking
-and obesity. Finer traits then add only what they tell beyond it. Training is counting, so it takes
-one pass and gives the same model however the patients are partitioned.
+Patients fall into segments by age band, smoking and obesity, and each segment has a naive Bayes
+model on finer steps of age, BMI and comorbidity. Training is counting, so it takes one pass and
+gives the same model however the patients are partitioned.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ from caseload.plans.scratch import materialize
 # How many patients' worth of evidence a trait value needs to count as much as its context.
 SMOOTHING = 10.0
 
-_PROFILE = ["age_group", "smoker", "obese", "age_step", "bmi_step", "illnesses"]
+_PROFILE = ["segment", "age_step", "bmi_step", "illnesses"]
 _CLUE = ["trait", "context", "value"]
 _CLUES = """stack(5,
     'prior', '', '',
-    'segment', '', concat_ws('/', age_group, smoker, obese),
-    'age', age_group, string(age_step),
-    'bmi', string(obese), string(bmi_step),
-    'comorbidity', '', string(illnesses)
+    'segment', '', segment,
+    'age', segment, string(age_step),
+    'bmi', segment, string(bmi_step),
+    'comorbidity', segment, string(illnesses)
 ) AS (trait, context, value)"""
 
 
@@ -57,10 +57,10 @@ def predict_cause(
 
 
 def _with_profile(patients: DataFrame) -> DataFrame:
+    obese = F.expr(f"coalesce(bmi > {BMI_ABOVE}, false)")
     return patients.withColumns(
         {
-            "smoker": is_smoker(),
-            "obese": F.expr(f"coalesce(bmi > {BMI_ABOVE}, false)"),
+            "segment": F.concat_ws("/", "age_group", is_smoker(), obese),
             "age_step": F.when(is_plausible("age"), F.expr("age DIV 5")),
             "bmi_step": F.when(is_plausible("bmi"), F.expr("ceil(bmi / 2)")),
             "illnesses": F.when(is_plausible("comorbidity"), F.expr("least(comorbidity, 5)")),
@@ -68,6 +68,17 @@ def _with_profile(patients: DataFrame) -> DataFrame:
     )
 
 
+def _damped(counts: DataFrame) -> DataFrame:
+    """The training counts as ``n``, scaled so that a profile weighs the square root of its size.
+
+    Its mix of labels is unchanged, but one much repeated row can no longer drown the evidence for
+    every patient who shares a single trait with it.
+    """
+    size = F.sum("patient_count").over(Window.partitionBy(*_PROFILE))
+    weight = (F.col("patient_count") / F.sqrt(size)).cast("DECIMAL(18, 9)")
+    return counts.where("label IS NOT NULL").withColumn("n", weight)
+
+
 def _likeliest_labels(counts: DataFrame, smoothing: float) -> DataFrame:
     """The label with the highest posterior for each profile in ``counts``.
 
@@ -76,12 +87,11 @@ def _likeliest_labels(counts: DataFrame, smoothing: float) -> DataFrame:
     that is 1 for a label never seen with the value, so only observed pairs need a row. Log odds are
     kept as integers, whose sums do not depend on the order of adding.
     """
-    clues = counts.selectExpr("*", _CLUES)
-    seen = sum_by(clues.where("label IS NOT NULL"), [*_CLUE, "label"], n="patient_count")
+    seen = sum_by(_damped(counts).selectExpr("*", _CLUES), [*_CLUE, "label"], "n")
     in_context = F.sum("n").over(Window.partitionBy("trait", "context"))
     of_label = F.sum("n").over(Window.partitionBy("trait", "context", "label"))
     log_odds = f"if(trait = 'prior', ln(n), log1p(n / (double({smoothing}) * context_share)))"
-    evidence = seen.withColumn("context_share", of_label / in_context).selectExpr(
+    evidence = seen.withColumn("context_share", of_label.cast("double") / in_context).selectExpr(
         *_CLUE, "label", f"bigint(1e9 * {log_odds}) AS score"
     )
     asked = counts.select(*_PROFILE).distinct().selectExpr("*", _CLUES)

@@ -33,9 +33,8 @@ FIXED_RULE = (
     f"bmi > {BMI_ABOVE} AND comorbidity >= {MIN_COMORBIDITY} AND smoking_status = '{SMOKER}'"
 )
 
-# The precision asked of a rule set, relative to the fixed criteria. The next is tried only if the
-# set finds no more cohort patients than they do.
-_PRECISION_GAINS = (1.15, 1.0, 0.0)
+# The best of a million rules looks better than it is, so each loses this many standard errors.
+_LUCK_DEVIATIONS = 2
 
 _SCHEMA = """rule_no INT, kind STRING, rule STRING, patient_count BIGINT, cohort_count BIGINT,
     test_precision DOUBLE, test_recall DOUBLE, test_f1 DOUBLE, test_lift DOUBLE"""
@@ -65,9 +64,9 @@ def discover_risk_segments(
     The ``test_`` scores come from a quarter of the patients that the search never sees. Patients
     without a disease are left out.
 
-    Rules are added one at a time, each the best for the set as a whole. The aim is the harmonic
-    mean of precision and recall, both relative to the fixed criteria, and where the data allow it
-    the set beats them on both. A rule must add ``min_patients`` training patients.
+    The first rule competes with the fixed criteria like for like: it is the one that most improves
+    the worse of precision and recall. Each further rule widens the net as best serves the F1 score
+    of all rules together. A rule must add ``min_patients`` training patients.
     """
     axes = [*(_measure_axis(*item) for item in thresholds.items()), _smoking_axis()]
     counts = _count_grid(patients, axes, seed, disease)
@@ -76,10 +75,7 @@ def discover_risk_segments(
     def flagged(*boxes: np.ndarray) -> np.ndarray:
         return (grid * np.any(boxes, axis=0)).reshape(2, 2, -1).sum(axis=2)
 
-    for gain in _PRECISION_GAINS:
-        learned = _search(grid[0], fixed[0], axes, max_rules, min_patients, gain)
-        if flagged(*learned.values())[0, 1] > fixed[0, 1]:
-            break
+    learned = _search(grid[0], fixed[0], axes, max_rules, min_patients)
     found = [("fixed", FIXED_RULE, fixed)]
     found += [("learned", rule, flagged(box)) for rule, box in learned.items()]
     if learned:
@@ -103,6 +99,8 @@ def _measure_axis(measure: str, thresholds: Sequence[int]) -> _Axis:
             return f"{measure} BETWEEN {starts[first]} AND {highest}"
         if measure == "bmi":
             return f"bmi >= {starts[first]} AND bmi < {starts[stop]}"
+        if starts[stop] == starts[first] + 1:
+            return f"{measure} = {starts[first]}"
         return f"{measure} BETWEEN {starts[first]} AND {starts[stop] - 1:d}"
 
     passed = " + ".join(f"int({measure} >= {start})" for start in starts)
@@ -143,31 +141,29 @@ def _count_grid(
 
 
 def _search(
-    grid: np.ndarray,
-    fixed: np.ndarray,
-    axes: list[_Axis],
-    max_rules: int,
-    min_patients: int,
-    gain: float,
+    grid: np.ndarray, fixed: np.ndarray, axes: list[_Axis], max_rules: int, min_patients: int
 ) -> dict[str, np.ndarray]:
-    """The chosen rules and their boxes. ``grid`` and ``fixed`` count (others, cohort patients).
+    """The chosen rules and their boxes. ``grid`` and ``fixed`` count (others, cohort patients)."""
+    members, everyone = grid[1].sum(), grid.sum()
+
+    def f1(hits: np.ndarray, flagged: np.ndarray) -> np.ndarray:
+        return 2 * hits / np.maximum(flagged + members, 1)
+
+    def gain_over_fixed(hits: np.ndarray, flagged: np.ndarray) -> np.ndarray:
+        return hits / fixed[1] * fixed.sum() / np.maximum(flagged, fixed.sum())
 
-    Up to a constant, the aim equals hits / (flagged + flagged by the fixed criteria). If those flag
-    no cohort patient, the cohort's size stands in, which makes the aim the F1 score.
-    """
-    yardstick = fixed.sum() if fixed[1] else max(grid[1].sum(), 1)
-    least_precision = max(gain * fixed[1] / max(fixed.sum(), 1), grid[1].sum() / max(grid.sum(), 1))
     rules: dict[str, np.ndarray] = {}
     covered = np.zeros(grid.shape[1:], dtype=bool)
     for _ in range(max_rules):
+        aim = gain_over_fixed if fixed[1] and not rules else f1
         added = reduce(lambda n, axis: np.tensordot(n, axis.admits, (1, 1)), axes, grid * ~covered)
-        so_far = grid[:, covered].sum(axis=1)
-        hits, flagged = added[1] + so_far[1], added.sum(axis=0) + so_far.sum()
-        allowed = (added.sum(axis=0) >= min_patients) & (hits > least_precision * flagged)
-        aim = np.where(allowed, hits / (flagged + yardstick), 0)
-        if aim.max() <= so_far[1] / (so_far.sum() + yardstick):
+        size, so_far = added.sum(axis=0), grid[:, covered].sum(axis=1)
+        hits = added[1] - _LUCK_DEVIATIONS * np.sqrt(added.prod(axis=0) / np.maximum(size, 1))
+        useful = (size >= min_patients) & (hits * everyone > size * members)
+        score = np.where(useful, aim(so_far[1] + hits, so_far.sum() + size), 0)
+        if score.max() <= aim(so_far[1], so_far.sum()):
             break
-        picks = list(zip(axes, np.unravel_index(aim.argmax(), aim.shape)))
+        picks = list(zip(axes, np.unravel_index(score.argmax(), score.shape)))
         box = reduce(np.logical_and.outer, (axis.admits[pick] for axis, pick in picks))
         rules[" AND ".join(axis.conditions[pick] for axis, pick in picks if pick)] = box
         covered |= box

@@ -14,8 +14,10 @@ T = TypeVar("T")
 
 def parallelism(spark: SparkSession) -> int:
     """Enough tasks to use every core, also on a cluster that has yet to scale up."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

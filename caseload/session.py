@@ -1,4 +1,4 @@
-"""A Spark session for the command line and the tests. Library functions take the caller's."""
+"""Making Spark sessions. Operators never do: they use the caller's."""
 
 from __future__ import annotations
 
@@ -29,3 +29,12 @@ def local_session(cores: int, settings: Mapping[str, object] | None = None) -> S
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which leaves ``spark`` itself unchanged."""
+    sibling = spark.newSession()
+    set_at_run_time = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    for key, value in [*set_at_run_time, *settings.items()]:
+        sibling.conf.set(key, value)
+    return sibling

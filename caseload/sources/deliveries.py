@@ -103,18 +103,15 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def _lines(files: DataFrame, wanted: str, carried: list[str], large_file_bytes: int) -> DataFrame:
     """One row per line of the ``wanted`` files, and one row without a line for any other file."""
-
-    def explode(part: DataFrame) -> DataFrame:
-        lines = rf"if({wanted}, split(replace(csv_text, '\r\n', '\n'), '\n'), NULL)"
-        return _with_header(part).selectExpr(
-            "file_id", "header_no", *carried, f"posexplode_outer({lines}) AS (offset, line)"
-        )
-
-    large = f"coalesce(octet_length(csv_text), 0) > {large_file_bytes:d}"
-    block = F.expr(f"offset DIV {_LINES_PER_BLOCK}")
+    headed = _with_header(files)
+    lines = rf"if({wanted}, split(replace(csv_text, '\r\n', '\n'), '\n'), NULL)"
+    columns = ["file_id", "header_no", *carried, f"posexplode_outer({lines}) AS (offset, line)"]
+    is_large = f"coalesce(octet_length(csv_text), 0) > {large_file_bytes:d}"
+    large = headed.where(is_large).selectExpr(*columns)
     return (
-        explode(files.where(f"NOT ({large})"))
-        .union(spread(explode(files.where(large)), "file_id", block))
+        headed.where(f"NOT ({is_large})")
+        .selectExpr(*columns)
+        .union(spread(large, "file_id", F.expr(f"offset DIV {_LINES_PER_BLOCK}")))
         .selectExpr(
             "file_id",
             *carried,

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseload.functions.criteria import is_high_risk
 from caseload.plans.concurrency import run_together
+from caseload.plans.counters import add_counts
 from caseload.sources.store import TableStore
-from caseload.streaming.sink import add_counts, start_store_sink
+from caseload.streaming.sink import start_store_sink
 
 LATE_AFTER_HOURS = 168
 

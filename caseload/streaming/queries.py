@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload.jobs.backfill import BATCHES, batches_by_hash, batches_by_time
 from caseload.operators.causes import CAUSE
 from caseload.operators.risk import SEGMENT
+from caseload.session import sibling_session
 from caseload.sources import tables
 from caseload.sources.layouts import PATIENTS
 from caseload.streaming import cases, files, rankings, risk
@@ -25,14 +26,14 @@ _RISK_COLUMNS = ["disease", "smoking_status", "bmi", "comorbidity"]
 def stream_patient_files(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """What was stored for each delivered file."""
     delivered = tables.read_table(spark, data_dir, "patient_files")
-    store = replay(batches_by_time(delivered, "delivered_at", batches), files.start_patient_files)
-    return files.delivery_summary(store)
+    arrivals = batches_by_time(delivered, "delivered_at", batches)
+    return files.delivery_summary(replay(spark, arrivals, files.start_patient_files))
 
 
 def stream_top_diseases(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The last published ranking of diseases."""
     arrivals = _patient_batches(spark, data_dir, batches, ["disease"])
-    return replay(arrivals, rankings.start_top_diseases).read("top_diseases")
+    return replay(spark, arrivals, rankings.start_top_diseases).read("top_diseases")
 
 
 def stream_cause_contributions(
@@ -42,7 +43,7 @@ def stream_cause_contributions(
     causes = tables.disease_groups(spark, data_dir)
     start = partial(rankings.start_cause_contributions, disease_groups=causes)
     arrivals = _patient_batches(spark, data_dir, batches, CAUSE)
-    return replay(arrivals, start).read("cause_contributions")
+    return replay(spark, arrivals, start).read("cause_contributions")
 
 
 def stream_high_risk_alerts(
@@ -50,7 +51,7 @@ def stream_high_risk_alerts(
 ) -> DataFrame:
     """All alerts that were raised."""
     arrivals = _update_batches(spark, data_dir, batches, _RISK_COLUMNS)
-    return replay(arrivals, risk.start_high_risk_alerts).read("alerts")
+    return replay(spark, arrivals, risk.start_high_risk_alerts).read("alerts")
 
 
 def stream_current_high_risk_segments(
@@ -58,26 +59,26 @@ def stream_current_high_risk_segments(
 ) -> DataFrame:
     """The last published high-risk segments."""
     arrivals = _update_batches(spark, data_dir, batches, [*_RISK_COLUMNS, *SEGMENT])
-    return replay(arrivals, risk.start_current_high_risk_segments).read("segments")
+    return replay(spark, arrivals, risk.start_current_high_risk_segments).read("segments")
 
 
 def stream_daily_cases(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The cases reported on time, per day and disease."""
     arrivals = _update_batches(spark, data_dir, batches, _RISK_COLUMNS)
-    return replay(arrivals, cases.start_daily_cases).read("daily_cases")
+    return replay(spark, arrivals, cases.start_daily_cases).read("daily_cases")
 
 
 def stream_case_surges(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The weeks that are flagged at the end."""
     arrivals = _update_batches(spark, data_dir, batches, ["disease"])
-    return replay(arrivals, cases.start_case_surges).read("surges")
+    return replay(spark, arrivals, cases.start_case_surges).read("surges")
 
 
 def _patient_batches(
     spark: SparkSession, data_dir: str, count: int, columns: list[str]
 ) -> list[DataFrame]:
-    dealt = batches_by_hash(tables.patients(spark, data_dir), "birth_date", count)
-    return [batch.select(*columns) for batch in dealt]
+    patients = tables.patients(sibling_session(spark, rankings.SMALL_STATE), data_dir)
+    return [batch.select(*columns) for batch in batches_by_hash(patients, "birth_date", count)]
 
 
 def _update_batches(

@@ -1,7 +1,8 @@
 """Reports that follow a stream of patient rows.
 
 The state is a streaming aggregate over all diseases and not just the leaders, so a disease that
-overtakes the others brings its earlier patients along.
+overtakes the others brings its earlier patients along. That state is small, and Spark saves each of
+its partitions with every batch, so read the stream in a session with ``SMALL_STATE`` settings.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from caseload.plans.grouping import count_by
 from caseload.sources.store import TableStore
 from caseload.streaming.sink import start_store_sink
 
+SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+
 
 def start_top_diseases(
     patients: DataFrame, output: str, k: int = TOP_K, **trigger

@@ -22,9 +22,10 @@ from caseload.operators.history import (
 )
 from caseload.operators.risk import SEGMENT
 from caseload.plans.concurrency import run_together
+from caseload.plans.counters import add_counts
 from caseload.plans.grouping import sum_by
 from caseload.sources.store import TableStore
-from caseload.streaming.sink import add_counts, start_store_sink
+from caseload.streaming.sink import start_store_sink
 
 _RISK_DETAILS = [*SEGMENT, "bmi", "comorbidity"]
 _TALLY_KEYS = ["disease", "high_risk", *SEGMENT, "outlier"]

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload.plans.concurrency import run_together
-from caseload.plans.grouping import sum_by
 from caseload.plans.scratch import scratch_folder
 from caseload.sources.filesystem import Folder
 from caseload.sources.store import TableStore
@@ -50,28 +49,21 @@ def start_store_sink(
     )
 
 
-def add_counts(store: TableStore, table: str, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``changes`` to a stored table of counts per ``keys``, dropping rows that reach zero."""
-    counters = [column for column in changes.columns if column not in keys]
-    if table in store:
-        changes = store.read(table).unionByName(changes)
-    nonzero = " OR ".join(f"{counter} != 0" for counter in counters)
-    return store.replace(table, sum_by(changes, keys, *counters).where(nonzero))
-
-
 def replay(
-    batches: Sequence[DataFrame], start: Callable[[DataFrame, str], StreamingQuery]
+    spark: SparkSession,
+    batches: Sequence[DataFrame],
+    start: Callable[[DataFrame, str], StreamingQuery],
 ) -> TableStore:
     """Run a streaming job over stored history in a scratch folder, and return its tables.
 
     Each batch is delivered in full before the job resumes, so the job sees them strictly in order.
     """
-    spark, schema = batches[0].sparkSession, batches[0].schema
+    reader = batches[0].sparkSession.readStream.schema(batches[0].schema)
     folder = Folder(spark, scratch_folder(spark))
     writes = (partial(b.write.parquet, f"{folder.path}/waiting-{n}") for n, b in enumerate(batches))
     run_together(spark, *writes)
     for number in range(len(batches)):
         folder.move(f"waiting-{number}", f"delivered-{number}")
-        arrivals = spark.readStream.schema(schema).parquet(f"{folder.path}/delivered-*")
+        arrivals = reader.parquet(f"{folder.path}/delivered-*")
         start(arrivals, f"{folder.path}/output").awaitTermination()
     return TableStore(spark, f"{folder.path}/output")

@@ -51,7 +51,8 @@ def test_a_failed_report_is_recorded_and_a_rerun_doubles_nothing(spark, tmp_path
     arguments = (spark, *golden.write_inputs(tmp_path), tmp_path / "output", [8, 1, 1])
     first = rows_of(reports.run_reports(*arguments))
     assert first == [
-        (1, "top_diseases", "done", 4, None), (8, "high_risk_segments", "done", 2, None)
+        (1, "top_diseases", "done", 4, None),
+        (8, "high_risk_segments", "done", 2, None),
     ]
 
     def broken(study):
@@ -66,9 +67,8 @@ def test_a_failed_report_is_recorded_and_a_rerun_doubles_nothing(spark, tmp_path
 
     assert rows_of(reports.run_reports(*arguments)) == first
     saved = TableStore(spark, tmp_path / "output")
-    assert (
-        saved.read("top_diseases").count(), rows_of(saved.read("cohort"))
-    ) == (4, [("Alpha", 10)])
+    assert saved.read("top_diseases").count() == 4
+    assert rows_of(saved.read("cohort")) == [("Alpha", 10)]
 
 
 def test_bad_arguments_stop_the_job_before_any_report(spark, tmp_path):

@@ -165,9 +165,8 @@ def test_predicted_causes_beat_the_commonest_cause_of_similar_patients(spark, fo
     guessed = fmean(
         p.subgroup_id == mode(labels[alike(p)] or [""]) for p, r in members if r == "test"
     )
-    assert fmean(
-        r.predicted_subgroup == r.subgroup_id for r in result if r.role == "test"
-    ) > guessed
+    tested = [row for row in result if row.role == "test"]
+    assert fmean(row.predicted_subgroup == row.subgroup_id for row in tested) > guessed
     assert {row.predicted_subgroup for row in result} <= set().union(*labels.values())
 
 
@@ -183,6 +182,18 @@ def test_held_out_causes_and_row_order_do_not_affect_predictions(spark, folders)
     assert None not in {row[-1] for row in one}
 
 
+def test_a_much_repeated_row_does_not_sway_the_causes_of_unlike_patients(spark):
+    rows = [patient(birth_date=1961, bmi=35, comorbidity=2)] * 3_000
+    rows += [
+        patient(birth_date=year, subgroup_id=code)
+        for year in range(1986, 2006)
+        for code in ("S1", "S1", "S2")
+    ]
+    groups = frame(spark, "disease_groups", [cause("Alpha", "S1"), cause("Alpha", "S2")])
+    result = predict_cause(frame(spark, "patients", rows), groups).collect()
+    assert {row.predicted_subgroup for row in result} == {"S1"}
+
+
 def test_without_training_patients_predictions_are_null(spark):
     patients = frame(spark, "patients", [patient(), patient(subgroup_id=None, bmi=None)])
     groups = frame(spark, "disease_groups", [cause("Alpha", "S1")])
@@ -267,9 +278,8 @@ def test_clusters_are_near_the_best_and_repeatable(spark, folders, data):
     [([20.1] * 7, 1), ([20.1, 20.1, 20.1, 33.3], 2), ([20, 20.001, 20.002, 20.003, 20.004, 80], 5)],
 )
 def test_there_are_fewer_clusters_only_if_fewer_points_differ(spark, values, clusters):
-    result = cohort_clusters(
-        frame(spark, "patients", [patient(bmi=bmi) for bmi in values])
-    ).collect()
+    patients = frame(spark, "patients", [patient(bmi=bmi) for bmi in values])
+    result = cohort_clusters(patients).collect()
     assert (len(result), sum(row.patient_count for row in result)) == (clusters, len(values))
 
 

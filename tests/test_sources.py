@@ -143,9 +143,8 @@ def test_delivered_lines_are_numbered_as_in_the_file(spark):
 def test_very_long_fields_and_runs_of_blank_lines_are_read_whole(spark):
     name = 'a,"' * 40_000
     text = "\n" * 50_000 + f'{HEADER}\n,,"' + name.replace('"', '""') + '"'
-    [row] = deliveries.load_patient_files(
-        frame(spark, "patient_files", [delivery(1, text)])
-    ).collect()
+    files = frame(spark, "patient_files", [delivery(1, text)])
+    [row] = deliveries.load_patient_files(files).collect()
     assert (row.line_no, row.disease) == (50_002, name)
 
 

@@ -30,9 +30,8 @@ def test_a_stopped_commit_leaves_no_trace_in_any_table(spark, tmp_path):
         raise ZeroDivisionError
 
     for view in (store, TableStore(spark, tmp_path)):
-        assert (
-            ids(view, "log"), ids(view, "report"), view.properties
-        ) == ([0, 1], [0], {"step": 1})
+        assert (ids(view, "log"), ids(view, "report")) == ([0, 1], [0])
+        assert view.properties == {"step": 1}
     assert len(store.unused_folders()) == 2
 
 
