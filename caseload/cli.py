@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     if args.command == "stream" and args.job == "cause_contributions" and not args.disease_groups:
         parser.error("the job cause_contributions needs --disease-groups")
-    return args.run(spark or build_session(), args) or 0
+    return args.run(spark or build_session(dict(args.conf)), args) or 0
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -108,6 +108,8 @@ def _option(text: str) -> tuple[str, object]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caseload", description=__doc__)
+    setting = {"type": _option, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting", **setting)
     commands = parser.add_subparsers(dest="command", required=True)
     printing = argparse.ArgumentParser(add_help=False)
     printing.add_argument("--rows", type=int, default=50, help="rows to print of a table")
@@ -136,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--save", help="write the result to this new Parquet folder")
-    query.add_argument("--set", type=_option, action="append", default=[], metavar="OPTION=VALUE")
+    query.add_argument("--set", help="a keyword argument of the query", **setting)
 
     command("merge-updates", _merge_updates, "apply a batch of patient updates", incremental)
     command("refresh-counts", _refresh_counts, "apply a batch of delivered files", incremental)

@@ -13,6 +13,7 @@ from caseload.functions.criteria import is_high_risk
 from caseload.operators.cohorts import TOP_K
 from caseload.plans.grouping import last_per_group, most_frequent_first, sum_by, top_per_group
 from caseload.plans.ordered import SLICE_ROWS, OrderedGroups, largest, smallest, total
+from caseload.plans.scratch import materialize
 
 VERSION = ["recorded_at", "update_id"]
 IS_USABLE = "patient_id IS NOT NULL AND recorded_at IS NOT NULL"
@@ -61,6 +62,33 @@ def patient_history(updates: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFra
     )
 
 
+def time_to_high_risk(updates: DataFrame) -> DataFrame:
+    """Each disease's Kaplan-Meier curve of how long its patients stay out of the high-risk group.
+
+    Every period of :func:`patient_history` without high risk is observed. It ends in an onset if a
+    high-risk period follows at once, and is otherwise censored, at the latest where the feed ends.
+    For each length in calendar ``days`` there are the periods still ``at_risk``, those that end as
+    ``onsets`` or ``censored``, and ``free_pct``, the estimated share without an onset so far.
+    """
+    periods = materialize(patient_history(updates))
+    onsets = periods.where("high_risk").selectExpr(
+        "patient_id", "valid_from AS valid_to", "true AS onset"
+    )
+    feed_end = updates.where(IS_USABLE).selectExpr("max(recorded_at)").scalar()
+    endings = (
+        periods.where("NOT high_risk")
+        .join(onsets, ["patient_id", "valid_to"], "left")
+        .withColumn("until", F.coalesce("valid_to", feed_end))
+        .groupBy("disease", F.expr("datediff(date(until), date(valid_from)) AS days"))
+        .agg(F.expr("count(onset) AS onsets"), F.expr("count_if(onset IS NULL) AS censored"))
+    )
+    disease = Window.partitionBy("disease")
+    at_risk = F.expr("sum(onsets + censored)").over(disease.orderBy(F.desc("days")))
+    free = F.product(F.expr("1 - onsets / at_risk")).over(disease.orderBy("days"))
+    curve = endings.select("disease", "days", at_risk.alias("at_risk"), "onsets", "censored")
+    return curve.withColumn("free_pct", free * 100)
+
+
 def month_end_top_diseases(updates: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` diseases with the most registered patients at the end of each month with updates.
 

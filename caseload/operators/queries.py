@@ -278,6 +278,11 @@ def patient_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return history.patient_history(tables.patient_updates(spark, data_dir), **options)
 
 
+def time_to_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each disease's patients stay out of the high-risk group."""
+    return history.time_to_high_risk(tables.patient_updates(spark, data_dir))
+
+
 def month_end_top_diseases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The ten most common diseases at the end of each month."""
     return history.month_end_top_diseases(tables.patient_updates(spark, data_dir), **options)
@@ -308,6 +313,17 @@ def match_disease_names(spark: SparkSession, data_dir: str, **options) -> DataFr
     return spelling.match_disease_names(*_with_causes(spark, data_dir), **options)
 
 
+def spelling_corrections(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The usual spelling for each stray value of the patients' categories."""
+    return spelling.spelling_corrections(*_with_causes(spark, data_dir), **options)
+
+
+def standardize_patients(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """All patients with their stray spellings corrected."""
+    corrections = spelling_corrections(spark, data_dir, **options)
+    return spelling.standardize_patients(tables.patients(spark, data_dir), corrections)
+
+
 def disease_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each disease's estimated treatment cost."""
     return costs.disease_costs(*_with_prices(spark, data_dir))

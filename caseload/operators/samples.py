@@ -1,4 +1,8 @@
-"""Repeatable samples of patients: matched controls, and equal samples of every disease."""
+"""Repeatable samples of patients: matched controls, and equal samples of every disease.
+
+A seed draws the same rows however the input is ordered. With ``unique=True`` the caller promises
+that no row is repeated, and only rows near the cut-off are shuffled.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,11 @@ MATCH_ON = ["country", "gender", "age_group"]
 
 
 def matched_controls(
-    patients: DataFrame, per_case: int = 1, seed: int = SEED, disease: str | None = None
+    patients: DataFrame,
+    per_case: int = 1,
+    seed: int = SEED,
+    unique: bool = False,
+    disease: str | None = None,
 ) -> DataFrame:
     """Patients of other diseases, drawn to match the cohort in country, gender and age band.
 
@@ -31,11 +39,11 @@ def matched_controls(
     )
     columns = list(dict.fromkeys([*patients.columns, "age_group"]))
     candidates = named.where("NOT in_cohort").select(*columns)
-    return draw_per_stratum(candidates, MATCH_ON, quotas, seed).select(*columns)
+    return draw_per_stratum(candidates, MATCH_ON, quotas, seed, unique).select(*columns)
 
 
 def sample_each_disease(
-    patients: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED
+    patients: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, unique: bool = False
 ) -> DataFrame:
     """``size`` patients of every named disease, or all it has, weighted to stand for the rest.
 
@@ -47,7 +55,7 @@ def sample_each_disease(
         "*", f"least(available, {size:d}) AS quota"
     )
     return (
-        draw_per_stratum(named, ["disease"], quotas, seed)
+        draw_per_stratum(named, ["disease"], quotas, seed, unique)
         .withColumnsRenamed({"available": "patient_count", "quota": "sample_size"})
         .selectExpr("*", "patient_count / sample_size AS weight")
     )

@@ -1,13 +1,24 @@
-"""Suggesting the listed disease behind a misspelled name."""
+"""Finding and correcting stray spellings, which split cohorts and categories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.operators.demographics import category_counts
 from caseload.plans.grouping import count_by, top_per_group
+from caseload.plans.scratch import materialize
 
 MAX_DISTANCE = 2
+CATEGORIES = (
+    "gender",
+    "disease",
+    "subgroup_id",
+    "region",
+    "income_level",
+    "smoking_status",
+    "country",
+)
 
 _PIECE = ["known_length", "piece_no", "piece"]
 
@@ -25,10 +36,57 @@ def match_disease_names(
     "Pass-Join", 2011). Each listed name offers its rarest pieces, which keeps endings that many
     names share out of the join. The keys per name are few however long the name is.
     """
+    return _nearest_listed(count_by(patients, "disease"), disease_groups, max_distance)
+
+
+def spelling_corrections(
+    patients: DataFrame, disease_groups: DataFrame, min_ratio: int = 10
+) -> DataFrame:
+    """The stray values of the ``CATEGORIES``: ``written``, ``corrected`` and their patients.
+
+    Values that differ only in case and outer spaces take their commonest spelling. A disease takes
+    the suggestion of :func:`match_disease_names`, but only if that has ``min_ratio`` times its
+    patients: a frequent near miss, such as another type of a listed disease, is probably no typo.
+    """
+    values = materialize(category_counts(patients, CATEGORIES)).selectExpr(
+        "dimension AS column_name", "category AS written", "patient_count"
+    )
+    others = values.where("column_name != 'disease'").selectExpr("*", "lower(trim(written)) AS key")
+    usual = others.groupBy("column_name", "key").agg(
+        F.expr("min_by(written, struct(-patient_count, written)) AS corrected")
+    )
+    variants = others.join(usual, ["column_name", "key"]).where("written != corrected")
+
+    names = values.where("column_name = 'disease'").selectExpr(
+        "written AS disease", "patient_count"
+    )
+    typos = (
+        _nearest_listed(names, disease_groups, MAX_DISTANCE)
+        .join(names.toDF("suggestion", "suggestion_count"), "suggestion")
+        .where(f"suggestion_count >= {min_ratio:d} * patient_count")
+        .selectExpr("'disease'", "disease", "suggestion", "patient_count")
+    )
+    return variants.select("column_name", "written", "corrected", "patient_count").union(typos)
+
+
+def standardize_patients(patients: DataFrame, corrections: DataFrame) -> DataFrame:
+    """All patients with ``corrections`` applied: :func:`spelling_corrections`, perhaps edited."""
+    corrections = materialize(corrections)
+    for column in CATEGORIES:
+        own = corrections.where(f"column_name = '{column}'").select("written", "corrected")
+        patients = (
+            patients.join(own, F.expr(f"{column} = written"), "left")
+            .withColumn(column, F.coalesce("corrected", column))
+            .drop("written", "corrected")
+        )
+    return patients
+
+
+def _nearest_listed(counts: DataFrame, disease_groups: DataFrame, max_distance: int) -> DataFrame:
     if max_distance < 0:
         raise ValueError(f"max_distance must be at least 0, got {max_distance}")
     listed = disease_groups.select("disease").dropna().distinct()
-    unlisted = count_by(patients, "disease").dropna().join(listed, "disease", "left_anti")
+    unlisted = counts.dropna().join(listed, "disease", "left_anti")
 
     known = listed.selectExpr("disease AS suggestion", "lower(trim(disease)) AS known")
     pieces = _pieces(known, "known", max_distance, slack=0)

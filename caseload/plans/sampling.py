@@ -24,6 +24,7 @@ def draw_per_stratum(
     strata: Sequence[str],
     quotas: DataFrame,
     seed: int,
+    unique: bool = False,
     margin: float = MARGIN,
     block: int = BLOCK,
 ) -> DataFrame:
@@ -35,9 +36,15 @@ def draw_per_stratum(
     and only a waiting list of about ``sqrt(quota)`` rows is ranked (Meng, "Scalable Simple Random
     Sampling and Stratified Sampling", 2013). Should a cut-off lie elsewhere, the draw is repeated
     with a wider ``margin``; the winners do not depend on it.
+
+    Telling the copies of a row apart takes a shuffle of all rows. Pass ``unique`` to skip it if no
+    row is repeated, as when the rows have an id.
     """
     quotas = materialize(quotas.where("quota > 0").select(*strata, "available", "quota"))
-    distinct = join_groups(count_by(rows, *rows.columns, name="_copies"), quotas, strata)
+    if unique:
+        distinct = join_groups(rows.selectExpr("*", "1L AS _copies"), quotas, strata)
+    else:
+        distinct = join_groups(count_by(rows, *rows.columns, name="_copies"), quotas, strata)
     while True:
         reach = f"({margin}D + sqrt({margin}D * ({margin}D + 2 * quota)))"
         ranged = distinct.selectExpr(

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
+    "spark.ui.enabled": "false",
     # Recording the Python line behind every column expression costs more than most small stages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a skewed join even if the aggregate after it then needs a shuffle of its own.
@@ -21,11 +22,10 @@ def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, object] | None = None) -> SparkSession:
-    """A session on this machine, with one shuffle partition per core and no web page."""
+    """A session on this machine, with one shuffle partition per core."""
     local = {
         "spark.master": f"local[{cores:d}]",
         "spark.sql.shuffle.partitions": cores,
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

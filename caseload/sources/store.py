@@ -26,8 +26,9 @@ from pyspark.sql.types import StructType
 
 from caseload.sources.filesystem import Folder
 
-# Appended parts are rewritten as one when this many of similar size have gathered.
+# Appended parts are rewritten as one when this many have gathered, until they reach this size.
 COMPACT_AFTER = 8
+SETTLED_BYTES = 16 << 30
 
 _PART_NAME = re.compile(r"/\d{12}-[0-9a-f]{12}$")
 
@@ -167,6 +168,7 @@ def _commit_file(number: int) -> str:
 
 
 def _settled_parts(sizes: list[int]) -> int:
-    """How many of the oldest parts each outweigh everything written after them."""
-    outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+    """How many of the oldest parts are large enough, or outweigh everything written after them."""
+    first = max((at + 1 for at, size in enumerate(sizes) if size >= SETTLED_BYTES), default=0)
+    outweighed = (at for at in range(first, len(sizes)) if sizes[at] <= sum(sizes[at + 1 :]))
     return next(outweighed, len(sizes))

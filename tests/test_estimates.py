@@ -125,6 +125,14 @@ def test_a_third_of_the_rows_being_copies_does_not_bias_the_sample(spark):
     assert young.estimated_pct == pytest.approx(100 / 3, abs=5)
 
 
+def test_rare_typos_are_corrected_but_a_frequent_near_miss_is_kept(spark, tmp_path):
+    usual, other_type = patient("Anaemia 1"), patient("Anaemia 2")
+    rows = [usual] * 10 + [other_type] * 2 + [patient("anemia 1", gender="female ")]
+    data = write_folder(tmp_path, patients=rows, disease_groups=[cause("Anaemia 1", "S1")])
+    standardized = rows_of(queries.standardize_patients(spark, data).select("disease", "gender"))
+    assert Counter(standardized) == {("Anaemia 1", "Female"): 11, ("Anaemia 2", "Female"): 2}
+
+
 def test_name_matching_finds_what_comparing_all_pairs_finds(spark, tmp_path):
     # Made-up names, misspelled on purpose by up to three random edits.
     random, letters = Random(11), "abBé\N{COMBINING ACUTE ACCENT}ư\U0001d538 "

@@ -108,6 +108,10 @@ class TestSampling:
         assert self.draw(spark, margin=0) == drawn
         assert self.draw(spark, seed=2) != drawn
 
+    def test_rows_without_copies_need_not_be_counted(self, spark):
+        rows = [("copies", n) for n in range(3_000)] + [(None, n) for n in range(4)]
+        assert self.draw(spark, rows, unique=True) == self.draw(spark, rows)
+
     def test_a_quota_that_cannot_be_met_fails(self, spark):
         with pytest.raises(ValueError, match="fewer rows"):
             self.draw(spark, null_quota=5)
