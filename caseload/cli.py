@@ -33,7 +33,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a report failed."""
+    """Run one command. The exit status is 1 if a report failed, and 2 for unusable arguments."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -42,7 +42,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     if args.command == "stream" and args.job == "cause_contributions" and not args.disease_groups:
         parser.error("the job cause_contributions needs --disease-groups")
-    return args.run(spark or build_session(dict(args.conf)), args) or 0
+    try:
+        return args.run(spark or build_session(dict(args.conf)), args) or 0
+    except ColumnError as error:
+        parser.exit(2, f"{parser.prog}: {error}\n")
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> int:

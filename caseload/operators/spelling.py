@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.operators.demographics import category_counts
+from caseload.plans.concurrency import run_together
 from caseload.plans.grouping import count_by, top_per_group
 from caseload.plans.scratch import materialize
 
@@ -72,8 +75,14 @@ def spelling_corrections(
 def standardize_patients(patients: DataFrame, corrections: DataFrame) -> DataFrame:
     """All patients with ``corrections`` applied: :func:`spelling_corrections`, perhaps edited."""
     corrections = materialize(corrections)
-    for column in CATEGORIES:
-        own = corrections.where(f"column_name = '{column}'").select("written", "corrected")
+
+    # A table for each column, so that many corrections of one do not cost the others a broadcast.
+    def lookup(column: str) -> DataFrame:
+        rows = corrections.where(f"column_name = '{column}'")
+        return materialize(rows.select("written", "corrected"))
+
+    lookups = run_together(patients.sparkSession, *(partial(lookup, name) for name in CATEGORIES))
+    for column, own in zip(CATEGORIES, lookups):
         patients = (
             patients.join(own, F.expr(f"{column} = written"), "left")
             .withColumn(column, F.coalesce("corrected", column))

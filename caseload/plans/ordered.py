@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from caseload.plans.grouping import join_groups
 from caseload.plans.scratch import materialize
 
-SLICE_ROWS = 20_000
+# The mean size of a slice. A group that would get fewer cuts than MIN_CUTS is left whole.
+SLICE_ROWS = 10_000
+MIN_CUTS = 5
 
 # Bounds everything that is collected or broadcast here. Beyond it, slices grow instead.
 MAX_CUTS = 65_536
@@ -82,7 +84,7 @@ class OrderedGroups:
         return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
     def _sample_cuts(self, rows: DataFrame, slice_rows: int) -> DataFrame:
-        """Pick one position in ``slice_rows`` by hash; a group that is hit twice is large."""
+        """Pick one position in ``slice_rows`` by hash, and gather those of the large groups."""
         position = [*self._keys, *self._order]
         return (
             rows.select(*position, F.xxhash64(*position).alias("_position_hash"))
@@ -93,7 +95,7 @@ class OrderedGroups:
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
             .selectExpr("*", "size(_cuts) AS _cut_count")
-            .where("_cut_count >= 2")
+            .where(f"_cut_count >= {MIN_CUTS}")
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The streaming jobs replayed over the stored history of a data folder.
 
 Each function reads its tables from ``data_dir`` (see :mod:`caseload.sources.tables`), feeds them to
-the job in ``batches`` batches with a restart between any two, and returns what the job ends up
-with.
+the job in ``batches`` batches with a restart between any two, and returns the job's final result.
+With ``output``, all the job's tables are kept there.
 """
 
 from __future__ import annotations
@@ -23,55 +23,63 @@ from caseload.streaming.sink import replay
 _RISK_COLUMNS = ["disease", "smoking_status", "bmi", "comorbidity"]
 
 
-def stream_patient_files(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_patient_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """What was stored for each delivered file."""
     delivered = tables.read_table(spark, data_dir, "patient_files")
     arrivals = batches_by_time(delivered, "delivered_at", batches)
-    return files.delivery_summary(replay(spark, arrivals, files.start_patient_files))
+    return files.delivery_summary(replay(spark, arrivals, files.start_patient_files, output))
 
 
-def stream_top_diseases(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_top_diseases(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """The last published ranking of diseases."""
     arrivals = _patient_batches(spark, data_dir, batches, ["disease"])
-    return replay(spark, arrivals, rankings.start_top_diseases).read("top_diseases")
+    return replay(spark, arrivals, rankings.start_top_diseases, output).read("top_diseases")
 
 
 def stream_cause_contributions(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """The last published cause report."""
     causes = tables.disease_groups(spark, data_dir)
     start = partial(rankings.start_cause_contributions, disease_groups=causes)
     arrivals = _patient_batches(spark, data_dir, batches, CAUSE)
-    return replay(spark, arrivals, start).read("cause_contributions")
+    return replay(spark, arrivals, start, output).read("cause_contributions")
 
 
 def stream_high_risk_alerts(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """All alerts that were raised."""
     arrivals = _update_batches(spark, data_dir, batches, _RISK_COLUMNS)
-    return replay(spark, arrivals, risk.start_high_risk_alerts).read("alerts")
+    return replay(spark, arrivals, risk.start_high_risk_alerts, output).read("alerts")
 
 
 def stream_current_high_risk_segments(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """The last published high-risk segments."""
     arrivals = _update_batches(spark, data_dir, batches, [*_RISK_COLUMNS, *SEGMENT])
-    return replay(spark, arrivals, risk.start_current_high_risk_segments).read("segments")
+    return replay(spark, arrivals, risk.start_current_high_risk_segments, output).read("segments")
 
 
-def stream_daily_cases(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_daily_cases(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """The cases reported on time, per day and disease."""
     arrivals = _update_batches(spark, data_dir, batches, _RISK_COLUMNS)
-    return replay(spark, arrivals, cases.start_daily_cases).read("daily_cases")
+    return replay(spark, arrivals, cases.start_daily_cases, output).read("daily_cases")
 
 
-def stream_case_surges(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_case_surges(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """The weeks that are flagged at the end."""
     arrivals = _update_batches(spark, data_dir, batches, ["disease"])
-    return replay(spark, arrivals, cases.start_case_surges).read("surges")
+    return replay(spark, arrivals, cases.start_case_surges, output).read("surges")
 
 
 def _patient_batches(

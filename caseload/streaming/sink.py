@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload.plans.concurrency import run_together
@@ -13,6 +13,8 @@ from caseload.plans.scratch import scratch_folder
 from caseload.sources.filesystem import Folder
 from caseload.sources.store import TableStore
 
+_CHECKPOINT = "_checkpoint"
+
 
 def start_store_sink(
     stream: DataFrame,
@@ -43,7 +45,7 @@ def start_store_sink(
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{output}/_checkpoint")
+        .option("checkpointLocation", f"{output}/{_CHECKPOINT}")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
@@ -53,17 +55,22 @@ def replay(
     spark: SparkSession,
     batches: Sequence[DataFrame],
     start: Callable[[DataFrame, str], StreamingQuery],
+    output: str | None = None,
 ) -> TableStore:
-    """Run a streaming job over stored history in a scratch folder, and return its tables.
+    """Run a streaming job over stored history, and return its tables.
 
+    They are kept in ``output``, which must be new to the job, or else in a scratch folder.
     Each batch is delivered in full before the job resumes, so the job sees them strictly in order.
     """
     reader = batches[0].sparkSession.readStream.schema(batches[0].schema)
     folder = Folder(spark, scratch_folder(spark))
+    output = output or f"{folder.path}/output"
+    if Folder(spark, output).has(_CHECKPOINT):
+        raise FileExistsError(f"{output} has had a stream; a replay would count its rows again")
     writes = (partial(b.write.parquet, f"{folder.path}/waiting-{n}") for n, b in enumerate(batches))
     run_together(spark, *writes)
     for number in range(len(batches)):
         folder.move(f"waiting-{number}", f"delivered-{number}")
         arrivals = reader.parquet(f"{folder.path}/delivered-*")
-        start(arrivals, f"{folder.path}/output").awaitTermination()
-    return TableStore(spark, f"{folder.path}/output")
+        start(arrivals, output).awaitTermination()
+    return TableStore(spark, output)

@@ -41,6 +41,12 @@ def test_an_unknown_report_number_is_a_usage_error(run, inputs):
         run("reports", *inputs, "--choices", 9)
 
 
+def test_a_missing_column_is_named_without_a_traceback(run, inputs, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("reports", *inputs, "--patients", inputs[-1])
+    assert "bmi (missing)" in capsys.readouterr().err
+
+
 def test_a_listed_query_runs_with_options(run, inputs, spark, tmp_path):
     assert "top_diseases" in run("list")
     run("query", "top_diseases", "--data", tmp_path, "--set", "k=1", "--save", tmp_path / "top")

@@ -13,7 +13,7 @@ from caseload.sources.filesystem import Folder
 from caseload.sources.layouts import PATIENTS
 from caseload.sources.store import TableStore
 from caseload.sources.tables import SCHEMAS
-from caseload.streaming import cases, files, rankings, risk
+from caseload.streaming import cases, files, queries, rankings, risk
 from tests.support import (
     HEADER,
     arrow_table,
@@ -148,6 +148,13 @@ def test_late_cases_can_withdraw_a_surge(feed):
     assert job.send(*adds(30, 4, 8)).read("surges").isEmpty()
 
 
+def test_a_replay_keeps_its_tables_and_refuses_to_add_to_them(spark, folders, tmp_path):
+    ranking = queries.stream_top_diseases(spark, folders["awkward"], str(tmp_path), batches=1)
+    assert rows_of(TableStore(spark, tmp_path).read("top_diseases")) == rows_of(ranking)
+    with pytest.raises(FileExistsError, match="count its rows again"):
+        queries.stream_top_diseases(spark, folders["awkward"], str(tmp_path))
+
+
 def test_tables_of_another_checkpoint_are_refused(spark, feed):
     job = feed("patient_files", files.start_patient_files)
     with TableStore(spark, job.output).commit(query_id="another", batch_id=3):
