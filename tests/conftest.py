@@ -1,6 +1,15 @@
+"""Shared fixtures.
+
+A test here is a chain of tiny Spark jobs that leaves most cores idle. So tests that ask for nothing
+but the fixtures in ``SHAREABLE`` run first, several at a time. All others, such as those that
+change settings or patch code, follow one by one.
+"""
+
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,11 +25,52 @@ SETTINGS = {
     ),
     "spark.sql.shuffle.partitions": 4,
 }
+CORES = min(os.cpu_count(), 8)
+SHAREABLE = {"spark", "folders", "tmp_path", "tmp_path_factory", "request", "started_tests"}
+
+
+def parameters(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def runs_beside_others(test: pytest.Function) -> bool:
+    return {"spark", "started_tests"} <= set(test.fixturenames) - set(parameters(test)) <= SHAREABLE
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: not runs_beside_others(test))
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if not runs_beside_others(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["started_tests"][pyfuncitem].result()
+    return True
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_tests(request, tmp_path_factory):
+    """The future of each selected test that runs beside others."""
+
+    def argument(test: pytest.Function, name: str) -> object:
+        if name in parameters(test):
+            return parameters(test)[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(name)
+
+    def start(test: pytest.Function):
+        names = inspect.signature(test.obj).parameters
+        return pool.submit(test.obj, **{name: argument(test, name) for name in names})
+
+    pool = ThreadPoolExecutor(CORES)
+    yield {test: start(test) for test in request.session.items if runs_beside_others(test)}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(min(os.cpu_count(), 8), SETTINGS)
+    session = local_session(CORES, SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from caseload.sources.filesystem import Folder
 from caseload.sources.layouts import PATIENTS
 from caseload.sources.store import TableStore
 from caseload.sources.tables import SCHEMAS
@@ -47,31 +46,20 @@ class Feed:
         return TableStore(self.spark, self.output)
 
     def send_and_crash(self, *rows: dict, committed: bool) -> None:
-        """Stop the job just before or just after it commits the batch's tables."""
-        create_text = Folder.create_text
-
-        def crash(folder, name, text):
-            if committed:
-                create_text(folder, name, text)
-            raise OSError("power cut")
-
-        with pytest.MonkeyPatch.context() as patched:
-            patched.setattr(Folder, "create_text", crash)
-            with pytest.raises(StreamingQueryException, match="power cut"):
-                self.send(*rows)
-
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return partial(Feed, spark, tmp_path)
+        """Leave the files as a crash would, just before or after the tables were committed."""
+        self.send(*rows)
+        for log in ["_checkpoint/commits"] if committed else ["_checkpoint/commits", "_commits"]:
+            last = max((self.output / log).glob("[0-9]*"))
+            for file in [last, *last.parent.glob(f".{last.name}.crc")]:
+                file.unlink()
 
 
 crashes = pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
 
 
 @crashes
-def test_each_delivery_is_stored_once(feed, committed):
-    job = feed("patient_files", files.start_patient_files)
+def test_each_delivery_is_stored_once(spark, tmp_path, committed):
+    job = Feed(spark, tmp_path, "patient_files", files.start_patient_files)
     job.send_and_crash(delivery(1, csv_text(patient(), high_risk())), committed=committed)
     store = job.send(delivery(2, None), delivery(3, HEADER))
     expected = [(1, True, 2, 1), (2, False, 0, 0), (3, True, 0, 0)]
@@ -79,17 +67,18 @@ def test_each_delivery_is_stored_once(feed, committed):
 
 
 @crashes
-def test_a_disease_enters_the_ranking_with_its_earlier_patients(feed, committed):
-    job = feed("patients", partial(rankings.start_top_diseases, k=1))
+def test_a_disease_enters_the_ranking_with_its_earlier_patients(spark, tmp_path, committed):
+    job = Feed(spark, tmp_path, "patients", partial(rankings.start_top_diseases, k=1))
     store = job.send(patient(), patient(), patient("Beta"))
     assert rows_of(store.read("top_diseases")) == [(1, "Alpha", 2)]
     job.send_and_crash(patient("Beta"), committed=committed)
     assert rows_of(job.send(patient("Beta")).read("top_diseases")) == [(1, "Beta", 3)]
 
 
-def test_the_cause_report_follows_the_lead(spark, feed):
+def test_the_cause_report_follows_the_lead(spark, tmp_path):
     groups = frame(spark, "disease_groups", [cause("Alpha", "S1"), cause("Beta", "S2", "0.25")])
-    job = feed("patients", partial(rankings.start_cause_contributions, disease_groups=groups))
+    start = partial(rankings.start_cause_contributions, disease_groups=groups)
+    job = Feed(spark, tmp_path, "patients", start)
     store = job.send(patient(), patient("Beta", subgroup_id="S2"))
     assert rows_of(store.read("cause_contributions")) == [("Alpha", 1, "S1", 50.0, 100.0)]
     store = job.send(patient("Beta"))
@@ -97,8 +86,8 @@ def test_the_cause_report_follows_the_lead(spark, feed):
 
 
 @crashes
-def test_an_alert_is_raised_once_for_each_turn_to_high_risk(feed, committed):
-    job = feed("patient_updates", risk.start_high_risk_alerts)
+def test_an_alert_is_raised_once_for_each_turn_to_high_risk(spark, tmp_path, committed):
+    job = Feed(spark, tmp_path, "patient_updates", risk.start_high_risk_alerts)
     first = update(1, 7, 1, high_risk())
     job.send(first, first, update(2, 7, 2, high_risk()))
     removal = update(3, 7, 5, high_risk(), kind="remove")
@@ -110,8 +99,8 @@ def test_an_alert_is_raised_once_for_each_turn_to_high_risk(feed, committed):
 
 
 @crashes
-def test_replaced_values_leave_no_trace_in_the_segments(feed, committed):
-    job = feed("patient_updates", risk.start_current_high_risk_segments)
+def test_replaced_values_leave_no_trace_in_the_segments(spark, tmp_path, committed):
+    job = Feed(spark, tmp_path, "patient_updates", risk.start_current_high_risk_segments)
     store = job.send(
         update(1, 1, 5, high_risk(bmi="NaN")),
         update(2, 2, 5, high_risk(bmi="1e300")),
@@ -126,8 +115,8 @@ def test_replaced_values_leave_no_trace_in_the_segments(feed, committed):
 
 
 @crashes
-def test_a_case_counts_once_and_a_late_one_is_set_aside(feed, committed):
-    job = feed("patient_updates", cases.start_daily_cases)
+def test_a_case_counts_once_and_a_late_one_is_set_aside(spark, tmp_path, committed):
+    job = Feed(spark, tmp_path, "patient_updates", cases.start_daily_cases)
     just_in_time = update(1, None, 0, high_risk(), "add", received=7)
     late = update(2, 2, 0, patient(), "add", received=7.001)
     job.send(just_in_time, late, update(3, 3, 400, patient(None), "add"))
@@ -138,11 +127,11 @@ def test_a_case_counts_once_and_a_late_one_is_set_aside(feed, committed):
     assert rows_of(store.read("late_cases").select("update_id")) == [(2,)]
 
 
-def test_late_cases_can_withdraw_a_surge(feed):
+def test_late_cases_can_withdraw_a_surge(spark, tmp_path):
     def adds(first_id, count, recorded):
         return [update(first_id + n, n, recorded, patient(), "add", 50) for n in range(count)]
 
-    job = feed("patient_updates", cases.start_case_surges)
+    job = Feed(spark, tmp_path, "patient_updates", cases.start_case_surges)
     store = job.send(*adds(0, 1, 0), *adds(10, 5, 27), *adds(20, 5, 28))
     assert rows_of(store.read("surges")) == [("Alpha", day(28).date(), 5, 1.5)]
     assert job.send(*adds(30, 4, 8)).read("surges").isEmpty()
@@ -155,8 +144,8 @@ def test_a_replay_keeps_its_tables_and_refuses_to_add_to_them(spark, folders, tm
         queries.stream_top_diseases(spark, folders["awkward"], str(tmp_path))
 
 
-def test_tables_of_another_checkpoint_are_refused(spark, feed):
-    job = feed("patient_files", files.start_patient_files)
+def test_tables_of_another_checkpoint_are_refused(spark, tmp_path):
+    job = Feed(spark, tmp_path, "patient_files", files.start_patient_files)
     with TableStore(spark, job.output).commit(query_id="another", batch_id=3):
         pass
     with pytest.raises(StreamingQueryException, match="checkpoint that is gone"):
