@@ -18,7 +18,7 @@ DIMENSIONS = ("age_group", "gender", "income_level", "country")
 SWEEPS = 20
 
 # A contingency table with more cells than this is fitted on the cluster.
-MAX_LOCAL_CELLS = 100_000
+MAX_LOCAL_CELLS = 500_000
 
 
 def rake_cohort_weights(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.operators.demographics import category_counts
-from caseload.plans.concurrency import run_together
-from caseload.plans.grouping import count_by, top_per_group
+from caseload.plans.concurrency import run_together, spread
+from caseload.plans.grouping import count_by
 from caseload.plans.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -23,7 +24,8 @@ CATEGORIES = (
     "country",
 )
 
-_PIECE = ["known_length", "piece_no", "piece"]
+# A name with more deletion variants than about this is matched by its pieces instead.
+_MAX_VARIANTS = 3_000
 
 
 def match_disease_names(
@@ -34,10 +36,8 @@ def match_disease_names(
     Names are compared in lower case without outer spaces, by Levenshtein distance over code points.
     Ties go to the smallest name; ``suggestion`` and ``distance`` are null if none is near enough.
 
-    Names are not compared pairwise. Of any ``max_distance + 1`` separate pieces of a listed name,
-    at least one survives that many edits, so an equi-join on pieces finds every match (Li et al.,
-    "Pass-Join", 2011). Each listed name offers its rarest pieces, which keeps endings that many
-    names share out of the join. The keys per name are few however long the name is.
+    Names are not compared pairwise. Each gets keys such that any two names within the distance
+    share one, and only the pairs from an equi-join on those keys are measured.
     """
     return _nearest_listed(count_by(patients, "disease"), disease_groups, max_distance)
 
@@ -95,45 +95,63 @@ def _nearest_listed(counts: DataFrame, disease_groups: DataFrame, max_distance:
     if max_distance < 0:
         raise ValueError(f"max_distance must be at least 0, got {max_distance}")
     listed = disease_groups.select("disease").dropna().distinct()
-    unlisted = counts.dropna().join(listed, "disease", "left_anti")
-
-    known = listed.selectExpr("disease AS suggestion", "lower(trim(disease)) AS known")
-    pieces = _pieces(known, "known", max_distance, slack=0)
-    shared = pieces.join(count_by(pieces, *_PIECE, name="names"), _PIECE)
-    rarest = [F.asc("names"), F.length("piece").desc(), F.asc("piece_no")]
-    known_pieces = top_per_group(shared, ["suggestion"], rarest, max_distance + 1, "rarity")
-    written = unlisted.selectExpr("*", "lower(trim(disease)) AS written")
-    written_pieces = _pieces(written, "written", max_distance, slack=max_distance)
-
-    distance = f"nullif(levenshtein(written, known, {max_distance:d}), -1) AS distance"
-    nearest = "min(struct(distance, suggestion)) FILTER (WHERE distance IS NOT NULL) AS nearest"
-    return (
-        written_pieces.join(known_pieces, _PIECE, "left")
-        .selectExpr("disease", "patient_count", "suggestion", distance)
-        .groupBy("disease", "patient_count")
-        .agg(F.expr(nearest))
-        .select("disease", "patient_count", "nearest.suggestion", "nearest.distance")
+    unlisted, known = run_together(
+        counts.sparkSession,
+        lambda: materialize(counts.dropna().join(listed, "disease", "left_anti")),
+        lambda: materialize(_keys(listed, max_distance, slack=0)),
+    )
+    nearest = (
+        _keys(unlisted, max_distance, slack=max_distance)
+        .join(known.toDF("suggestion", "known", "key"), "key")
+        .selectExpr("*", f"nullif(levenshtein(text, known, {max_distance:d}), -1) AS distance")
+        .groupBy("disease")
+        .agg(F.expr("min(struct(distance, suggestion)) FILTER (WHERE distance >= 0) AS nearest"))
+    )
+    return unlisted.join(nearest, "disease", "left").select(
+        "disease", "patient_count", "nearest.suggestion", "nearest.distance"
     )
 
 
-def _pieces(names: DataFrame, text: str, max_distance: int, slack: int) -> DataFrame:
-    """The places where ``text`` could hold a piece of a listed name that is ``slack`` edits away.
+def _keys(names: DataFrame, edits: int, slack: int) -> DataFrame:
+    """``disease``, its compared ``text`` and each of its keys.
+
+    The listed name's length decides which kind of key a pair shares, so a name whose length may be
+    ``slack`` away from it gets both kinds near the limit.
+    """
+    limit = max(length for length in range(200) if math.comb(length, edits) <= _MAX_VARIANTS)
+    texts = spread(names, "disease").selectExpr("disease", "lower(trim(disease)) AS text")
+    short = _deletion_keys(texts.where(f"length(text) <= {limit + slack}"), edits)
+    return short.union(_piece_keys(texts.where(f"length(text) > {limit - slack}"), edits, slack))
+
+
+def _deletion_keys(texts: DataFrame, edits: int) -> DataFrame:
+    """What remains after deleting up to ``edits`` characters in any way.
+
+    Only very similar names share such a variant, however much of their text all names have in
+    common (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007).
+    """
+    variants = texts.selectExpr("*", "text AS variant", "1 AS gap")
+    for _ in range(edits):
+        # Gaps move from left to right, and one beyond the end deletes nothing.
+        gaps = F.expr("explode(sequence(gap, length(variant) + 1))")
+        shortened = F.expr("concat(left(variant, gap - 1), substring(variant, gap + 1))")
+        variants = variants.withColumn("gap", gaps).withColumn("variant", shortened)
+    return variants.selectExpr("disease", "text", "xxhash64(variant) AS key")
+
+
+def _piece_keys(texts: DataFrame, edits: int, slack: int) -> DataFrame:
+    """The places where a text could hold one of the ``edits + 1`` pieces of a listed name.
 
-    A piece that moved by ``shift`` took that many edits before it, and the rest of the difference
-    in length took edits after it.
+    At least one piece survives the edits (Li et al., "Pass-Join", 2011). If it moved by ``shift``,
+    that many edits came before it, and the rest of the difference in length took edits after it.
     """
-    parts = 2 * (max_distance + 1)
-    start, end = (f"int(known_length * {no} DIV {parts})" for no in ("piece_no", "(piece_no + 1)"))
+    start, end = (f"int(known_length * {no} DIV {edits + 1})" for no in ("piece", "(piece + 1)"))
+    content = f"substring(text, {start} + shift + 1, {end} - {start})"
     return (
-        names.selectExpr("*", f"explode(sequence({-slack}, {slack})) AS growth")
+        texts.selectExpr("*", f"explode(sequence({-slack}, {slack})) AS growth")
         .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS shift")
         .where(f"abs(shift) + abs(growth - shift) <= {slack}")
-        .selectExpr(
-            "*",
-            f"length({text}) - growth AS known_length",
-            f"explode(sequence(0, {max_distance})) AS piece_no",
-        )
-        .where(f"known_length >= 0 AND {start} + shift >= 0 AND {end} + shift <= length({text})")
-        .selectExpr("*", f"substring({text}, {start} + shift + 1, {end} - {start}) AS piece")
-        .drop("growth", "shift")
+        .selectExpr("*", "length(text) - growth AS known_length")
+        .selectExpr("*", f"explode(sequence(0, {edits})) AS piece")
+        .selectExpr("disease", "text", f"xxhash64(known_length, piece, {content}) AS key")
     )

@@ -144,7 +144,8 @@ def test_name_matching_finds_what_comparing_all_pairs_finds(spark, tmp_path):
             name = name[:at] + inserted + name[at + random.randrange(2) :]
         return name
 
-    listed = ["".join(random.choices(letters, k=length)) for length in [*range(14)] * 6 + [900]]
+    lengths = [*range(14)] * 6 + [*range(74, 82), 900]
+    listed = ["".join(random.choices(letters, k=length)) for length in lengths]
     data = write_folder(
         tmp_path,
         patients=[patient(misspell(name)) for name in listed * 25],

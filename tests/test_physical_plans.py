@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from caseload.operators import queries
 
@@ -28,6 +29,10 @@ ONE_PASS = [
     queries.profile_patient_columns,
     queries.backtest_forecasts,
     queries.cost_group_totals,
+    queries.cause_contributions_by_disease,
+    queries.demographics_by_disease,
+    queries.regional_excess,
+    queries.risk_odds_ratios,
 ]
 
 
@@ -55,8 +60,16 @@ def whole_paths(configure):
 
 
 @pytest.mark.parametrize("query", ONE_PASS)
-def test_the_patients_are_read_once(spark, folders, query):
-    assert len(patient_scans(query(spark, folders["sample"]))) == 1
+def test_the_patients_are_read_once(spark, folders, query, monkeypatch):
+    scans, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path):
+        scans.extend(patient_scans(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    scans.extend(patient_scans(query(spark, folders["sample"])))
+    assert len(scans) == 1
 
 
 @pytest.mark.parametrize("query", STANDARD_REPORTS)
