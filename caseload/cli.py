@@ -94,7 +94,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    _print(TableStore(spark, args.folder).read(args.table), args)
+    store = TableStore(spark, args.folder)
+    if args.table:
+        _print(store.read(args.table), args)
+        return
+    listing = [(table, folder) for table in store for folder in store.folders(table)]
+    for table, folder in [*listing, *(("(unused)", folder) for folder in store.unused_folders())]:
+        print(f"{table}\t{folder}")
 
 
 def _print(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -152,5 +158,5 @@ def _parser() -> argparse.ArgumentParser:
 
     show = command("show", _show, "print a stored table", printing)
     show.add_argument("folder")
-    show.add_argument("table")
+    show.add_argument("table", nargs="?", help="without one, list the folders of all tables")
     return parser

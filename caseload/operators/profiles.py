@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseload.functions.criteria import is_high_risk, is_plausible, is_smoker
 from caseload.functions.parsing import is_finite
 from caseload.operators.demographics import with_age
-from caseload.plans.grouping import join_groups, with_total
+from caseload.plans.grouping import count_by, join_groups, with_total
 from caseload.plans.ordered import SLICE_ROWS, OrderedGroups
 from caseload.plans.scratch import materialize
 
@@ -19,13 +19,10 @@ def disease_profiles(patients: DataFrame, slice_rows: int = SLICE_ROWS) -> DataF
     The median is exact and covers plausible ages; the mean covers finite BMI values.
     """
     reach = patients.groupBy("disease").agg(F.expr("count(DISTINCT country) AS country_count"))
-    profiles = materialize(join_groups(_measures(patients), reach, ["disease"])).selectExpr(
-        "*", "-patient_count AS rarity", "disease IS NULL AS unnamed"
-    )
-    ranking = OrderedGroups(profiles, [], ["rarity", "unnamed", "disease"], slice_rows)
-    return ranking.numbered(with_total(profiles), "disease_rank").selectExpr(
+    profiles = materialize(join_groups(_measures(patients), reach, ["disease"]))
+    return _with_rank(with_total(profiles), slice_rows).selectExpr(
         "disease",
-        "int(disease_rank) AS disease_rank",
+        "disease_rank",
         "patient_count",
         "patient_count * 100D / total_patients AS percentage",
         "country_count",
@@ -36,6 +33,24 @@ def disease_profiles(patients: DataFrame, slice_rows: int = SLICE_ROWS) -> DataF
     )
 
 
+def _with_rank(diseases: DataFrame, slice_rows: int) -> DataFrame:
+    """Rank within each power of two of the count, then add the diseases of the higher powers."""
+    sized = diseases.selectExpr(
+        "*",
+        "length(bin(patient_count)) AS magnitude",
+        "-patient_count AS rarity",
+        "disease IS NULL AS unnamed",
+    )
+    ranking = OrderedGroups(sized, ["magnitude"], ["rarity", "unnamed", "disease"], slice_rows)
+    classes = count_by(sized, "magnitude", name="n").selectExpr("collect_list(struct(*))")
+    ahead = "aggregate(classes, 0L, (sum, c) -> sum + if(c.magnitude > magnitude, c.n, 0))"
+    return (
+        ranking.numbered(sized, "position")
+        .withColumn("classes", classes.scalar())
+        .withColumn("disease_rank", F.expr(f"int({ahead} + position)"))
+    )
+
+
 def _measures(patients: DataFrame) -> DataFrame:
     """Summarise through a histogram of plausible ages, so a median never sorts patient rows."""
     histogram = (

@@ -52,9 +52,8 @@ def smallest(value: Column | str) -> Running:
 class OrderedGroups:
     """The groups that ``keys`` form in ``rows``, each sorted ascending by ``order``.
 
-    Without keys, all rows are one group. Construction reads the key and order columns once to find
-    large groups. The methods accept ``rows`` or any frame derived from it in which ``order`` is
-    unique within a group.
+    Construction reads the key and order columns once to find large groups. The methods accept
+    ``rows`` or any frame derived from it in which ``order`` is unique within a group.
     """
 
     def __init__(
@@ -64,19 +63,19 @@ class OrderedGroups:
         order: Sequence[str],
         slice_rows: int = SLICE_ROWS,
     ) -> None:
-        self._keys, self._order = list(keys) or ["_all"], list(order)
-        cuts = self._sample_cuts(rows.selectExpr("*", "0 AS _all"), slice_rows).toArrow()
+        self._keys, self._order = list(keys), list(order)
+        cuts = self._sample_cuts(rows, slice_rows).toArrow()
         self._most_cuts = max(cuts["_cut_count"].to_pylist(), default=0)
         if self._most_cuts:
             self._cuts = rows.sparkSession.createDataFrame(cuts).drop("_cut_count")
 
     def preceding(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add each aggregate, taken over the earlier rows of the row's group."""
-        return self._scan(rows.selectExpr("*", "0 AS _all"), columns, F.asc).drop("_all")
+        return self._scan(rows, columns, F.asc)
 
     def following(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add each aggregate, taken over the later rows of the row's group."""
-        return self._scan(rows.selectExpr("*", "0 AS _all"), columns, F.desc).drop("_all")
+        return self._scan(rows, columns, F.desc)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the row's position in its group, from 1."""

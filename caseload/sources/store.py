@@ -50,6 +50,9 @@ class TableStore:
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._state["tables"]))
+
     @property
     def path(self) -> str:
         """The folder that holds the tables."""
@@ -76,7 +79,7 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed. Ask only while no job is writing."""
         tables = [name for name in self._folder.list("") if not name.startswith(("_", "."))]
-        used = {folder for table in self._state["tables"] for folder in self.folders(table)}
+        used = {folder for table in self for folder in self.folders(table)}
         found = (f"{self.path}/{t}/{name}" for t in tables for name in self._folder.list(t))
         return [folder for folder in found if _PART_NAME.search(folder) and folder not in used]
 

@@ -34,6 +34,8 @@ def test_reports_are_printed_under_their_cohort(run, inputs):
 def test_saved_reports_can_be_shown(run, inputs, tmp_path):
     assert "done" in run("reports", *inputs, "--choices", 1, "--output", tmp_path / "out")
     assert "Gamma" in run("show", tmp_path / "out", "top_diseases")
+    listed = [line.split()[0] for line in run("show", tmp_path / "out").splitlines()]
+    assert listed == ["cohort", "status", "top_diseases"]
 
 
 def test_an_unknown_report_number_is_a_usage_error(run, inputs):

@@ -51,6 +51,7 @@ def executed_plan(result) -> str:
 def patient_scans(result) -> list[str]:
     plan = executed_plan(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow", plan)
+    assert not re.search(r"Window.*\n.*Sort.*\n.*\n.*Exchange SinglePartition", plan)
     return re.findall(r"FileScan.*patients\.parquet.*", plan)
 
 
@@ -72,6 +73,12 @@ def test_the_patients_are_read_once(spark, folders, query, monkeypatch):
     assert len(scans) == 1
 
 
+@pytest.mark.parametrize("slice_rows", [3, 10_000])
+def test_all_diseases_are_ranked_without_a_single_task_or_a_cross_join(spark, folders, slice_rows):
+    profiles = queries.disease_profiles(spark, folders["sample"], slice_rows=slice_rows)
+    assert patient_scans(profiles) == []
+
+
 @pytest.mark.parametrize("query", STANDARD_REPORTS)
 def test_a_report_ranks_on_one_column_and_then_reads_only_the_cohort(spark, folders, query):
     ranking, members = sorted(patient_scans(query(spark, folders["sample"])), key=len)
