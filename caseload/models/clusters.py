@@ -19,10 +19,10 @@ from caseload.plans.scratch import materialize
 
 MEASURES = ("age", "bmi", "comorbidity")
 
-# Grid cells are a quarter of a standard deviation wide and reach eight deviations from the mean,
-# which bounds the grid at 65 ** 3 cells.
-_CELLS_PER_DEVIATION = 4
-_GRID_REACH = 32
+# The grid step of a value that lies z standard deviations from the mean. Steps are a quarter of a
+# deviation wide near the mean and widen with the distance, so far outliers stay apart and yet no
+# 64-bit number of patients can occupy more than 360 steps of a measure.
+_GRID_STEP = "floor(8 * asinh({z} / 2))"
 _STARTS = 20
 _GRID_STEPS = 100
 
@@ -79,8 +79,8 @@ def _repeatable(values) -> np.ndarray:
 def _grid(points: DataFrame, means: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the patient count of each occupied grid cell, in a fixed order."""
     steps = [
-        f"greatest(least(floor(({measure} - {mean}D) * {factor}D), {_GRID_REACH}), -{_GRID_REACH})"
-        for measure, mean, factor in zip(MEASURES, means, scale * _CELLS_PER_DEVIATION)
+        _GRID_STEP.format(z=f"({measure} - {mean}D) * {factor}D")
+        for measure, mean, factor in zip(MEASURES, means, scale)
     ]
     cells = (
         points.groupBy(F.expr(f"concat_ws(',', {', '.join(steps)}) AS cell"))

@@ -283,6 +283,13 @@ def test_there_are_fewer_clusters_only_if_fewer_points_differ(spark, values, clu
     assert (len(result), sum(row.patient_count for row in result)) == (clusters, len(values))
 
 
+def test_far_outliers_get_the_clusters_that_they_deserve(spark):
+    rows = [patient(bmi=25 + number / 1e7) for number in range(20_000)]
+    rows += [patient(bmi=bmi) for bmi in (40, 41, 55, 67, 79, 80)]
+    clusters = cohort_clusters(frame(spark, "patients", rows)).collect()
+    assert [row.avg_bmi for row in clusters] == pytest.approx([25.001, 40.5, 55, 67, 79.5])
+
+
 def test_a_planted_rule_is_discovered(spark):
     random, rows = Random(9), []
     for number in range(4_000):
