@@ -18,8 +18,10 @@ from caseload.operators.demographics import with_age_group
 from caseload.plans.grouping import count_by, join_groups, sum_by
 from caseload.plans.scratch import materialize
 
-# How many patients' worth of evidence a trait value needs to count as much as its context.
-SMOOTHING = 10.0
+# How many patients' worth of evidence a clue needs to count as much as its context. The finer
+# traits need more than the segment does, since the noise of all three adds up.
+SMOOTHING = 30.0
+_SEGMENT_SMOOTHING = 10.0
 
 _PROFILE = ["segment", "age_step", "bmi_step", "illnesses"]
 _CLUE = ["trait", "context", "value"]
@@ -90,7 +92,8 @@ def _likeliest_labels(counts: DataFrame, smoothing: float) -> DataFrame:
     seen = sum_by(_damped(counts).selectExpr("*", _CLUES), [*_CLUE, "label"], "n")
     in_context = F.sum("n").over(Window.partitionBy("trait", "context"))
     of_label = F.sum("n").over(Window.partitionBy("trait", "context", "label"))
-    log_odds = f"if(trait = 'prior', ln(n), log1p(n / (double({smoothing}) * context_share)))"
+    needed = f"double(if(trait = 'segment', {_SEGMENT_SMOOTHING}, {smoothing}))"
+    log_odds = f"if(trait = 'prior', ln(n), log1p(n / ({needed} * context_share)))"
     evidence = seen.withColumn("context_share", of_label.cast("double") / in_context).selectExpr(
         *_CLUE, "label", f"bigint(1e9 * {log_odds}) AS score"
     )

@@ -194,6 +194,24 @@ def test_a_much_repeated_row_does_not_sway_the_causes_of_unlike_patients(spark):
     assert {row.predicted_subgroup for row in result} == {"S1"}
 
 
+def test_predicted_causes_do_not_follow_noise(spark):
+    random, rows = Random(6), []
+    codes, usual = ["S1", "S2", "S3", "S4", "S5"], {"Yes": "S1", "No": "S2"}
+    for status in random.choices(list(usual), k=3_000):
+        rows.append(
+            patient(
+                birth_date=random.randrange(1930, 2025),
+                subgroup_id=usual[status] if random.random() < 0.3 else random.choice(codes),
+                smoking_status=status,
+                bmi=random.gauss(28, 5),
+                comorbidity=random.randrange(5),
+            )
+        )
+    groups = frame(spark, "disease_groups", [cause("Alpha", code) for code in codes])
+    result = predict_cause(frame(spark, "patients", rows), groups).collect()
+    assert fmean(row.predicted_subgroup == usual[row.smoking_status] for row in result) > 0.95
+
+
 def test_without_training_patients_predictions_are_null(spark):
     patients = frame(spark, "patients", [patient(), patient(subgroup_id=None, bmi=None)])
     groups = frame(spark, "disease_groups", [cause("Alpha", "S1")])
