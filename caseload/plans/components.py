@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.plans.grouping import with_group_values
 from caseload.plans.scratch import materialize
 
 
@@ -23,40 +26,41 @@ def connected_groups(memberships: DataFrame, item: str, group: str, label: str)
     smallest member and never to each other, so a group of n items costs n edges.
     """
     pairs = memberships.select(group, item).dropna().toDF("node", "other")
-    edges = _with_least(pairs).where("other > least").selectExpr("other AS node", "least AS other")
+    edges = _with_least(pairs).where("other > least").select("other", "least")
+    return connected_components(edges).toDF(item, label)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The ``root``, or smallest node, of each ``node``'s component. A root itself has no row."""
+    edges = edges.toDF("node", "other")
     while True:
-        edges = materialize(_shortcut_within_tasks(edges))
+        edges = materialize(_shortcut_within_batches(edges))
         if _all_stars(edges):
-            return edges.distinct().toDF(item, label)
+            return edges.distinct().toDF("node", "root")
         edges = _small_star(_large_star(edges))
 
 
-def _shortcut_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace each partition's edges by stars that connect the same nodes, saving whole passes."""
+def _shortcut_within_batches(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges by stars that connect the same nodes, saving passes."""
 
     # Nested, so that Spark ships it by value and executors need not have this package.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        smaller = {}
-
-        def root(node):
-            while node in smaller:
-                smaller[node] = smaller.get(smaller[node], smaller[node])
-                node = smaller[node]
-            return node
-
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(map(root, ends))
-                if low != high:
-                    smaller[high] = low
-        if smaller:
-            yield pa.record_batch([list(smaller), list(map(root, smaller))], schema=batch.schema)
+            nodes = pa.concat_arrays(batch.columns).unique().sort()
+            ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
+            root = np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            leaves = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], batch.schema)
 
-    return edges.hint("rebalance", "node").mapInArrow(union_find, edges.schema)
+    return edges.hint("rebalance", "node").mapInArrow(to_stars, edges.schema)
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.expr("min(other) AS least")), "node")
+    return with_group_values(edges, "node", least=F.min("other"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

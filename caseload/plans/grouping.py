@@ -63,6 +63,24 @@ def with_total(
     return join_groups(counts, totals, keys) if keys else counts.withColumn(name, totals.scalar())
 
 
+def group_values(rows: DataFrame, key: str, **values: Column) -> DataFrame:
+    """The aggregates ``values`` for each ``key``, made for joining back to rows with hot keys.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Returning the key
+    as an aggregate of itself hides the partitioning, so these few rows get a shuffle of their own.
+    """
+    named = (value.alias(name) for name, value in {key: F.first(key), **values}.items())
+    return rows.groupBy(F.col(key).alias("_group")).agg(*named).drop("_group")
+
+
+def with_group_values(rows: DataFrame, key: str, **values: Column) -> DataFrame:
+    """Add aggregates over the rows of the same ``key`` without moving a group into one task.
+
+    Rows whose key is null are dropped.
+    """
+    return rows.join(group_values(rows, key, **values), key)
+
+
 def most_frequent_first(label: str, count: str = "patient_count") -> list[Column]:
     """The order of every ranking: by count descending, then by label with null last."""
     return [F.desc(count), F.asc_nulls_last(label)]

@@ -7,12 +7,18 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.sources.filesystem import Folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_lock = threading.Lock()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -34,9 +40,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table and return that table.
 
     Besides cutting the lineage, this tells the planner the true size of the rows, so it can decide
-    on a broadcast before the other side of a join has been shuffled.
+    on a broadcast before the other side of a join has been shuffled. The shuffle files that led to
+    the table are freed at once instead of at some later garbage collection.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have actions free their shuffle files, unless the session has its own choice about that."""
+    with _settings_lock:
+        undecided = spark.conf.get(_FREE_SHUFFLES, None) is None
+        if undecided:
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_FREE_SHUFFLES)
