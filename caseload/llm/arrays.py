@@ -27,6 +27,11 @@ class Ragged(NamedTuple):
         """Cut ``values`` into rows of the given lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> Ragged:
+        """The rows of a matrix."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @property
     def lengths(self) -> np.ndarray:
         """The length of each row."""

@@ -15,6 +15,7 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -22,8 +23,8 @@ from tokenizers import Tokenizer
 from caseload.llm.arrays import Ragged
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Merged pre-tokens that a worker remembers, and the longest that is worth remembering.
-_MEMO_ENTRIES, _MEMO_BYTES = 400_000, 32
+# Pre-tokens up to this length are merged in lockstep. A longer one would keep all others waiting.
+_LOCKSTEP_BYTES = 32
 
 _UNKNOWN, _LETTER, _DIGIT, _SYMBOL, _BLANK, _BORDER = range(6)
 _CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
@@ -64,9 +65,11 @@ class ShortcutEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        _require_plain_byte_bpe(json.loads(definition))
+        parsed = json.loads(definition)
+        _require_plain_byte_bpe(parsed)
         self._tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._merges = _Merges(parsed["model"], self.dtype)
         added = self._tokenizer.get_added_tokens_decoder()
         special = {token.content.encode(): token_id for token_id, token in added.items()}
         whole = prove_whole_tokens(self._tokenizer) | special | {_END_BYTE: 0}
@@ -77,7 +80,6 @@ class ShortcutEncoder:
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._classes = np.zeros(0x110000, np.uint8)
         self._classes[_END_CODE] = _BORDER
-        self._memo: dict[bytes, bytes] = {}
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of each text, and how many of them the shortcut found."""
@@ -97,23 +99,18 @@ class ShortcutEncoder:
     def _ids_of(self, distinct: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The ids of each pre-token, and whether it is a proven whole token."""
         entry = pc.index_in(distinct, self._whole)
-        unproven = entry.is_null()
-        known, merge = self._memo.get, self._merge
-        merged = [known(piece) or merge(piece) for piece in distinct.filter(unproven).to_pylist()]
-        ids = pc.replace_with_mask(
-            self._whole_ids.take(entry), unproven, pa.array(merged, pa.binary())
-        )
         proven = entry.is_valid().to_numpy(zero_copy_only=False)
+        is_long = pc.binary_length(distinct).to_numpy() > _LOCKSTEP_BYTES
+        ids = self._whole_ids.take(entry)
+        for chosen, merge in ((~is_long, self._merges.apply), (is_long, self._merge_one_by_one)):
+            rest = pa.array(chosen & ~proven)
+            ids = pc.replace_with_mask(ids, rest, merge(distinct.filter(rest)))
         return Ragged.of_binary_array(ids, self.dtype), proven
 
-    def _merge(self, piece: bytes) -> bytes:
-        tokens = self._tokenizer.model.tokenize(piece.decode("latin-1").translate(_TO_ALPHABET))
-        ids = np.array([token.id for token in tokens], self.dtype).tobytes()
-        if len(self._memo) >= _MEMO_ENTRIES:
-            self._memo.clear()
-        if len(piece) <= _MEMO_BYTES:
-            self._memo[piece] = ids
-        return ids
+    def _merge_one_by_one(self, pieces: pa.Array) -> pa.Array:
+        spelled = (piece.decode("latin-1").translate(_TO_ALPHABET) for piece in pieces.to_pylist())
+        ids = ([token.id for token in self._tokenizer.model.tokenize(word)] for word in spelled)
+        return pa.array((np.array(row, self.dtype).tobytes() for row in ids), pa.binary())
 
     def _pre_tokenize(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
         """The distinct pre-tokens, and each text as indices into them, its end mark included."""
@@ -161,6 +158,44 @@ class ShortcutEncoder:
         return self._classes.take(codes)
 
 
+class _Merges:
+    """A tokenizer's merges, applied to many pre-tokens at once, one merge each per step."""
+
+    _NEVER = np.iinfo(np.int64).max
+
+    def __init__(self, model: dict, dtype: np.dtype) -> None:
+        vocabulary = model["vocab"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._bytes = np.array([vocabulary[chr(_TO_ALPHABET[byte])] for byte in range(256)], dtype)
+        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs])
+        self._results = np.array([vocabulary[left + right] for left, right in pairs], dtype)
+
+    def apply(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. A token is kept at its first byte and knows its neighbours."""
+        rows = Ragged.of_binary_array(pieces, np.uint8)
+        ids, places = self._bytes[rows.values], np.arange(len(rows.values))
+        before, after, alive = places - 1, places + 1, np.ones(len(ids), bool)
+        before[rows.bounds[:-1]] = after[rows.bounds[1:] - 1] = -1
+
+        def urgency(at: np.ndarray) -> np.ndarray:
+            rank = self._pairs.get_indexer(ids[at].astype(np.int64) << 32 | ids[after[at]])
+            return np.where((rank < 0) | (after[at] < 0), self._NEVER, rank << 32 | at)
+
+        waiting = urgency(places)
+        while (waiting < self._NEVER).any():
+            first = np.minimum.reduceat(waiting, rows.bounds[:-1])
+            rank, left = np.divmod(first[first < self._NEVER], 1 << 32)
+            right = after[left]
+            ids[left], after[left] = self._results[rank], after[right]
+            alive[right], waiting[right] = False, self._NEVER
+            followed = left[after[left] >= 0]
+            before[after[followed]] = followed
+            changed = np.concatenate([left, before[left[before[left] >= 0]]])
+            waiting[changed] = urgency(changed)
+        kept = np.flatnonzero(alive)
+        return Ragged(ids[kept], np.searchsorted(kept, rows.bounds)).to_binary_array()
+
+
 def _require_plain_byte_bpe(definition: dict) -> None:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     options = ("single_word", "lstrip", "rstrip")

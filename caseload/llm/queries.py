@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from caseload.llm.decontamination import flag_leaks
 from caseload.llm.html_extraction import extract_main_text
 from caseload.llm.line_dedup import dedup_lines
+from caseload.llm.near_dedup import near_duplicate_classes
+from caseload.llm.neighbours import nearest_neighbours
 from caseload.llm.packing import pack_documents
 from caseload.llm.secret_scan import BASE_PATTERNS, secrets_by_document
 from caseload.llm.token_counts import count_tokens
+from caseload.llm.toxicity import rate_toxicity
 
 SEQUENCE_LENGTH = 1024
 
@@ -45,6 +48,36 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding by id, the 20 others found with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the third of all ids whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, judged by a fixed cut of 0.7 and by its language's threshold."""
+    docs = read_table(spark, data_dir, "documents")
+    return rate_toxicity(docs, training_labels(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "lang",
+        "threshold",
+        "rejected",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is longer than a training sequence."""
     return count_tokens(read_table(spark, data_dir, "documents")).selectExpr(
@@ -56,6 +89,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates: five-word shingles, weighted Jaccard from 0.8."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     return piece_manifest(pack_documents(read_table(spark, data_dir, "documents"), SEQUENCE_LENGTH))

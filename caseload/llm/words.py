@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,13 +16,18 @@ _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 def spaced_words(texts: pa.Array) -> Ragged:
     """The hash of each run of characters between white space."""
     codes, bounds = _code_points(texts)
-    return _hash_runs(codes, bounds, ~np.char.isspace(codes.view("<U1")))
+    return _hash_runs(codes, bounds, ~np.char.isspace(codes.view("<U1")))[0]
 
 
 def plain_words(texts: pa.Array) -> Ragged:
     """The hash of each run of letters and digits, so that punctuation plays no part."""
+    return words_and_stems(texts, ())[0]
+
+
+def words_and_stems(texts: pa.Array, stem_lengths: Sequence[int]) -> list[Ragged]:
+    """The ``plain_words``, and then for each length the hashes of the words cut to that length."""
     codes, bounds = _code_points(texts)
-    return _hash_runs(codes, bounds, np.char.isalnum(codes.view("<U1")))
+    return _hash_runs(codes, bounds, np.char.isalnum(codes.view("<U1")), stem_lengths)
 
 
 def plain_characters(texts: pa.Array) -> Ragged:
@@ -47,11 +54,15 @@ def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.cumsum([0, *(len(text) + 1 for text in lowered)])
 
 
-def _hash_runs(codes: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Ragged:
+def _hash_runs(
+    codes: np.ndarray, bounds: np.ndarray, inside: np.ndarray, stem_lengths: Sequence[int] = ()
+) -> list[Ragged]:
     """Polynomial hashes of the runs, as differences of one running sum over all characters."""
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[::2], edges[1::2]
     running = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(np.full(len(codes), GOLDEN).cumprod() * (codes + 1), out=running[1:])
     rewind = np.full(len(codes), _GOLDEN_INVERSE).cumprod()[starts]
-    return Ragged(mix((running[ends] - running[starts]) * rewind), np.searchsorted(starts, bounds))
+    before, firsts = running[starts], np.searchsorted(starts, bounds)
+    cuts = [ends, *(np.minimum(ends, starts + length) for length in stem_lengths)]
+    return [Ragged(mix((running[cut] - before) * rewind), firsts) for cut in cuts]
