@@ -22,6 +22,7 @@ FILTERS_PER_WIDTH = 8
 _TAPS = max(FILTER_WIDTHS)
 _BATCH_TEXTS = 32
 _MIN_STEPS = 300
+_DENSE_RATE, _VECTOR_RATE = 0.02, 0.05
 # A bucket gets a vector if this many training texts use it. All others share the zero vector.
 _MIN_TEXTS = 3
 
@@ -92,6 +93,8 @@ class TextCnn:
         taps = enumerate(self.filters)
         responses = sum(weights @ embedded[tap : tap + starts[-1]].T for tap, weights in taps)
         responses += self.filter_bias[:, None]
+        # From the last places of the padding a filter would already see the next text.
+        responses[:, starts[1:, None] - np.arange(1, _TAPS)] = -np.inf
         return rows, embedded, responses, starts
 
     def _train(
@@ -105,17 +108,17 @@ class TextCnn:
         means, squares = ([np.zeros_like(weights) for weights in dense] for _ in range(2))
         for step, batch in enumerate((batch for epoch in order for batch in epoch), 1):
             pace = 1 - step / (epochs * batches + 1)
-            *gradients, rows, row_gradients = self._gradients(texts.take(batch), labels[batch])
+            *gradients, rows, row_gradients = self.gradients(texts.take(batch), labels[batch])
             for weights, gradient, mean, square in zip(dense, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-                weights -= 0.02 * pace * mean / (1 - 0.9**step) / spread
-            np.subtract.at(self.vectors, rows, 0.05 * pace * row_gradients)
+                weights -= _DENSE_RATE * pace * mean / (1 - 0.9**step) / spread
+            self.vectors[rows] -= _VECTOR_RATE * pace * row_gradients
             self.vectors[0] = 0
         self._rows = None
 
-    def _gradients(self, texts: Ragged, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    def gradients(self, texts: Ragged, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         """Gradients of the mean loss: for the dense weights, then the vector rows and theirs."""
         rows, embedded, responses, starts = self._forward(texts)
         spans = zip(starts, starts[1:])
@@ -124,13 +127,17 @@ class TextCnn:
         error = (_sigmoid(pooled @ self.head + self.head_bias) - labels) / len(labels)
         at_peaks = (error[:, None] * self.head * (pooled > 0)).astype("f4")
         seen = peaks + np.arange(_TAPS)[:, None, None]
+        used, uses = np.unique(rows[:, seen], return_inverse=True)
+        by_row = np.zeros((len(used), DIMENSIONS), "f4")
+        by_word = np.einsum("bf,tfd->tbfd", at_peaks, self.filters)
+        np.add.at(by_row, uses.reshape(-1, *seen.shape), by_word)
         return (
             np.einsum("bf,tbfd->tfd", at_peaks, embedded[seen]) * self._in_filter,
             at_peaks.sum(axis=0),
             error @ pooled,
             error.sum(keepdims=True),
-            rows[:, seen],
-            np.einsum("bf,tfd->tbfd", at_peaks, self.filters),
+            used,
+            by_row,
         )
 
 
