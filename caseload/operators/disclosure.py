@@ -2,40 +2,17 @@
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from caseload.functions.statistics import percentage
-from caseload.operators import suppression
-from caseload.operators.demographics import (
-    CUBE_COLUMNS,
-    CUBE_GEOGRAPHY,
-    CUBE_TRAITS,
-    GRAND_TOTAL,
-    cube_cells,
-    roll_up_cube,
-)
+from caseload.operators.demographics import CUBE_COLUMNS, GRAND_TOTAL, cube_cells, roll_up_cube
 from caseload.operators.risk import SEGMENT, high_risk_segments
-from caseload.operators.suppression import ANY, MARGINS, MERGED_AT_ONCE, Doubt, merge, publish
-from caseload.plans.concurrency import spread
-from caseload.plans.grouping import join_groups, most_frequent_first, sum_by, top_per_group
+from caseload.operators.suppression import rows_to_hide
+from caseload.plans.grouping import join_groups, sum_by
 from caseload.plans.scratch import materialize
 
-# Sent along with the tasks, so that executors need not have this package.
-cloudpickle.register_pickle_by_value(suppression)
-
 MIN_GROUP = 5
-MAX_CATEGORIES = 15
-OTHER_CATEGORIES = "(other)"
 
 
 def masked_segment_release(
@@ -61,131 +38,23 @@ def masked_segment_release(
 
 
 def protected_cube_release(
-    patients: DataFrame,
-    min_group: int = MIN_GROUP,
-    max_categories: int = MAX_CATEGORIES,
-    disease: str | None = None,
+    patients: DataFrame, min_group: int = MIN_GROUP, disease: str | None = None
 ) -> DataFrame:
     """The rows of the demographic cube that can be published, with their exact counts.
 
-    Cells under ``min_group`` patients are hidden, and so are enough others that no small count is
-    any sum or difference of published ones, even for a reader who knows which cells are empty.
-    Hidden cells have no row, like empty ones: a blanked row would still say that such a patient
-    exists.
-
-    Regions are decided first and in parallel, then countries, then the overall subtotals, each
-    place from its own cells and a summary of those below (see
-    :mod:`~caseload.operators.suppression`). Should gender or income level have over
-    ``max_categories`` values, the rarest are released together as ``OTHER_CATEGORIES``, which
-    bounds the cells of a place.
+    Rows under ``min_group`` patients are hidden, and so are enough others that each small count
+    could be another number without any published one changing (see
+    :mod:`~caseload.operators.suppression`). That holds even for a reader who knows which cells are
+    occupied. Hidden cells have no row, like empty ones: a blanked row would still say that such a
+    patient exists.
     """
-    cells = _pool_rare_categories(materialize(cube_cells(patients, disease)), max_categories)
-    places = materialize(_places(cells, min_group))
-    levels = []
-    for depth in reversed(range(len(CUBE_GEOGRAPHY) + 1)):
-        rows = places.where(f"depth = {depth}")
-        if levels:
-            rows = rows.unionByName(levels[-1].where("doubt IS NOT NULL"))
-        levels.append(materialize(_decide_places(rows, depth, min_group)))
-
-    def published(level: DataFrame) -> DataFrame:
-        return level.selectExpr(*CUBE_GEOGRAPHY, "inline(cells)")
-
+    cells = materialize(cube_cells(patients, disease))
+    hidden = rows_to_hide(cells, min_group)
+    published = materialize(join_groups(roll_up_cube(cells), hidden, hidden.columns, "anti"))
     # The shares would give the grand total away, so they rest on its published row.
-    total = published(levels[-1]).where(f"grouped_by = '{GRAND_TOTAL}'").select("patient_count")
+    total = published.where(f"grouped_by = '{GRAND_TOTAL}'").select("patient_count")
     return (
-        published(reduce(DataFrame.union, levels))
-        .withColumn("total_patients", total.scalar())
+        published.withColumn("total_patients", total.scalar())
         .withColumn("percentage", percentage("patient_count", "total_patients"))
         .select("grouped_by", *CUBE_COLUMNS, "patient_count", "percentage")
     )
-
-
-def _pool_rare_categories(cells: DataFrame, max_categories: int) -> DataFrame:
-    values = cells.unpivot("patient_count", ["income_level", "gender"], "trait", "value").dropna()
-    counts = sum_by(values, ["trait", "value"], "patient_count")
-    ranked = top_per_group(
-        counts, ["trait"], most_frequent_first("value"), max_categories + 1, "rank"
-    )
-    leaders = ranked.collect()
-    for trait in (row.trait for row in leaders if row.rank > max_categories):
-        common = [row.value for row in leaders if row.trait == trait and row.rank <= max_categories]
-        rare = ~F.col(trait).isin(common)
-        cells = cells.withColumn(trait, F.when(rare, OTHER_CATEGORIES).otherwise(F.col(trait)))
-    return cells
-
-
-def _places(cells: DataFrame, min_group: int) -> DataFrame:
-    """One row per place at each ``depth`` of the geography, with its cube rows as ``cells``."""
-    depth = " + ".join(f"int(contains(grouped_by, '{column}'))" for column in CUBE_GEOGRAPHY)
-    cell = F.struct("grouped_by", *CUBE_TRAITS, "patient_count")
-    places = (
-        roll_up_cube(cells)
-        .groupBy(F.expr(f"{depth} AS depth"), *CUBE_GEOGRAPHY)
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        .selectExpr("*", "false AS withheld", "binary(NULL) AS doubt")
-    )
-    for level in range(1, len(CUBE_GEOGRAPHY) + 1):
-        place = list(CUBE_GEOGRAPHY[:level])
-        covers = _cover_places(cells, place, min_group).selectExpr("*", "true AS cover")
-        marked = join_groups(places, covers, place, "left", where=f"depth >= {level}")
-        places = marked.withColumn("withheld", F.expr("withheld OR cover IS TRUE")).drop("cover")
-    return places
-
-
-def _cover_places(cells: DataFrame, place: list[str], min_group: int) -> DataFrame:
-    """Where a parent's small places are few even together, the smallest of its other places.
-
-    Withholding that place covers for the small ones, which would otherwise cost the parent's total.
-    """
-    *parent, name = place
-    small = f"patient_count < {min_group:d}"
-    return (
-        sum_by(cells, place, "patient_count")
-        .groupBy(*parent)
-        .agg(
-            F.expr(f"sum(patient_count) FILTER (WHERE {small}) AS exposed"),
-            F.expr(f"min(struct(patient_count, {name})) FILTER (WHERE NOT {small}) AS smallest"),
-        )
-        .where(f"exposed < {min_group:d} AND smallest IS NOT NULL")
-        .select(*parent, f"smallest.{name}")
-    )
-
-
-def _decide_places(rows: DataFrame, depth: int, min_group: int) -> DataFrame:
-    """Cut each place's ``cells`` down to the published ones, and pass a ``doubt`` to its parent.
-
-    ``rows`` holds the places of one depth and the doubts from below them. Like a partial aggregate,
-    a task merges the doubts of all its places with the same parent before they are shuffled.
-    """
-    place = list(CUBE_GEOGRAPHY[:depth])
-    place_of, parent_of = itemgetter("depth", *place), itemgetter("depth", *place[:-1])
-    schema = to_arrow_schema(rows.schema)
-
-    def pattern(cell: dict) -> tuple:
-        return tuple(cell[trait] if trait in cell["grouped_by"] else ANY for trait in CUBE_TRAITS)
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))
-        )
-        for _, family in groupby(records, parent_of):
-            upward = []
-            for _, own_rows in groupby(family, place_of):
-                own = next(own_rows)
-                counts = {pattern(cell): cell["patient_count"] for cell in own["cells"]}
-                below = merge(Doubt(**pickle.loads(row["doubt"])) for row in own_rows)
-                doubt = below or Doubt.total(counts)
-                doubt = publish(counts, doubt, min_group, MARGINS[depth], own["withheld"])
-                own["cells"] = [cell for cell in own["cells"] if pattern(cell) in doubt.published]
-                yield pa.RecordBatch.from_pylist([own], schema)
-                upward.append(doubt)
-                if len(upward) == MERGED_AT_ONCE:
-                    upward = [merge(upward)]
-            if place:
-                parent = {"depth": depth - 1, **{column: own[column] for column in place[:-1]}}
-                summary = pickle.dumps(vars(merge(upward)))
-                yield pa.RecordBatch.from_pylist([{**parent, "doubt": summary}], schema)
-
-    dealt = spread(rows, "depth", *place).sortWithinPartitions(*place, F.isnotnull("doubt"))
-    return dealt.mapInArrow(decide, rows.schema)

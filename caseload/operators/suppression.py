@@ -1,121 +1,208 @@
-"""Choosing the cells of one place that can be published without giving a small count away.
+"""Choosing the rows of the demographic cube to hide, so that no small count can be worked out.
 
-What a reader cannot know is tracked as a covariance: each finest cell starts with variance 1, and
-publishing a sum conditions on it. A count follows from the published ones, by however long a chain
-of subtractions, exactly if its variance has reached 0. A place hands its parent a mergeable
-:class:`Doubt`, so the parent can decide on its own cells without seeing those of its children.
+Every small row gets an *alibi*: a change to the finest cells that alters this row, and leaves every
+occupied cell occupied and every empty one empty. All rows that the change would alter are hidden.
+The release then fits the changed table as well as the true one, so no reasoning whatever can tell
+which count is right. An alibi is the cheapest that is found of:
+
+- a *move* of one patient between two cells;
+- a move together with an opposite move elsewhere, which cancel in all subtotals over both;
+- one more patient in a cell, if no patient can move.
+
+Sets of columns are bit masks over ``CUBE_COLUMNS``. A cell is a struct of its ``key`` (the array of
+its values), its count ``n`` and the ``prices`` of hiding its row in each grouping. Partners are
+found as the cheapest of a group, so cells are never paired with all others.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
-from itertools import islice, product
-
-import numpy as np
-
-# A pattern has one entry per trait: a value, or ANY for a subtotal over that trait.
-Pattern = tuple
-ANY = ...
-
-# The variance that secrets must keep after the overall cells, a country and a region are published.
-# Lower places leave a wider margin, so that there is room for the subtotals above them.
-MARGINS = (1e-5, 1e-3, 0.05)
-MERGED_AT_ONCE = 16
-
-_NONE = 1e-9
-
-
-@dataclass
-class Doubt:
-    """What stays unknown about the sum of some places once their cells are published."""
-
-    combinations: list[Pattern]
-    covariance: np.ndarray
-    # Secrets that subtotals could still expose: covariances with the combinations, and variances.
-    links: np.ndarray
-    variances: np.ndarray
-    published: Counter
-
-    @classmethod
-    def total(cls, counts: dict[Pattern, int]) -> Doubt:
-        """The doubt about a place of which nothing is published."""
-        finest = [pattern for pattern in counts if ANY not in pattern]
-        return cls(finest, np.eye(len(finest)), np.empty((0, len(finest))), np.empty(0), Counter())
-
-
-def merge(doubts: Iterable[Doubt]) -> Doubt | None:
-    """The doubt about several places together, holding only a few in memory at a time."""
-    doubts, merged = iter(doubts), []
-    while more := list(islice(doubts, MERGED_AT_ONCE)):
-        merged = [_add(merged + more)]
-    return merged[0] if merged else None
-
-
-def publish(
-    counts: dict[Pattern, int], doubt: Doubt, min_group: int, margin: float, withheld: bool
-) -> Doubt:
-    """Publish a place's cells, coarse and large ones first, unless that would expose a secret."""
-    position = {pattern: at for at, pattern in enumerate(counts)}
-    members = np.zeros((len(counts), len(doubt.combinations)))
-    for at, combination in enumerate(doubt.combinations):
-        members[[position[p] for p in product(*((value, ANY) for value in combination))], at] = 1
-
-    secrets = np.array(
-        [sum(members[position[p]] for p in group) for group in _secrets(counts, doubt, min_group)]
-    ).reshape(-1, members.shape[1])
-    covariance = doubt.covariance.copy()
-    links = np.vstack([doubt.links, secrets @ covariance])
-    variances = np.append(doubt.variances, (secrets @ covariance * secrets).sum(axis=1))
-    links, variances = links[variances > _NONE], variances[variances > _NONE]
-
-    published = Counter()
-    candidates = [] if withheld else [p for p, count in counts.items() if count >= min_group]
-    for pattern in sorted(candidates, key=lambda p: (-p.count(ANY), -counts[p], repr(p))):
-        cell = members[position[pattern]]
-        shift, pull = covariance @ cell, links @ cell
-        spread = cell @ shift
-        if spread > _NONE:
-            lost = pull**2 / spread
-            if np.any((lost > _NONE) & (variances - lost < margin - _NONE)):
-                continue
-            covariance -= np.outer(shift, shift / spread)
-            links -= np.outer(pull, shift / spread)
-            variances -= lost
-        published[pattern] = counts[pattern]
-    return Doubt(doubt.combinations, covariance, links, variances, published)
-
-
-def _secrets(counts: dict[Pattern, int], doubt: Doubt, min_group: int) -> list[list[Pattern]]:
-    """The groups of cells whose sum would tell of fewer than ``min_group`` patients.
-
-    These are single cells with few patients beyond those that the places below have published, and
-    the small cells under one subtotal if they are few even together.
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caseload.operators.demographics import CUBE_COLUMNS, GRAND_TOTAL, cube_groupings
+from caseload.plans.concurrency import spread
+from caseload.plans.grouping import top_per_group
+from caseload.plans.scratch import materialize
+
+# The columns in which the two cells of a move may differ.
+_LEEWAYS = (
+    ("income_level",),
+    ("gender",),
+    ("age_group",),
+    ("region",),
+    ("country", "region"),
+    ("income_level", "gender"),
+    ("region", "income_level", "gender"),
+    ("country", "region", "income_level", "gender"),
+    CUBE_COLUMNS,
+)
+# How much dearer than other rows the totals of the age bands are.
+_AGE_BAND_WORTH = 1_000_000
+# A bit that every grouping has, for changes that no subtotal absorbs.
+_ALWAYS = 1 << len(CUBE_COLUMNS)
+
+
+def _mask(columns: Iterable[str]) -> int:
+    return sum(1 << CUBE_COLUMNS.index(column) for column in columns)
+
+
+_GROUPINGS = {_mask(columns) | _ALWAYS: ",".join(columns) for columns in cube_groupings()}
+_EACH_GROUPING = f"explode(array({', '.join(map(str, sorted(_GROUPINGS)))}))"
+
+
+def rows_to_hide(cube_cells: DataFrame, min_group: int) -> DataFrame:
+    """``grouped_by`` and the ``CUBE_COLUMNS`` of the rows to hide, given the cube's finest cells."""
+    cells = materialize(_priced(cube_cells, min_group))
+    moves = materialize(_moves(cells))
+    alibis = _with_countermoves(_cheapest_changes(cells, moves), moves)
+    names = " ".join(f"WHEN {mask} THEN '{name or GRAND_TOTAL}'" for mask, name in _GROUPINGS.items())
+    return (
+        alibis.selectExpr("across", "along", "explode(keys) AS key")
+        .selectExpr("*", f"{_EACH_GROUPING} AS level")
+        .where("level & across > 0 AND level & along > 0")
+        .selectExpr(
+            f"CASE level {names} END AS grouped_by",
+            *(f"{_within('key', 'level')}[{at}] AS {name}" for at, name in enumerate(CUBE_COLUMNS)),
+        )
+        .distinct()
+    )
+
+
+def _within(key: str, mask: str) -> str:
+    """SQL for the key with only the values of the columns in ``mask``."""
+    values = (f"if({mask} & {1 << at} > 0, {key}[{at}], NULL)" for at in range(len(CUBE_COLUMNS)))
+    return f"array({', '.join(values)})"
+
+
+def _differences(one: str, other: str) -> str:
+    """SQL for the mask of the columns in which two cells differ."""
+    bits = range(len(CUBE_COLUMNS))
+    return " + ".join(f"if({one}.key[{at}] <=> {other}.key[{at}], 0, {1 << at})" for at in bits)
+
+
+def _price(cells: Iterable[str], *masks: str) -> str:
+    """SQL for the price of the cells' rows in the groupings that have a column of every mask."""
+
+    def at_level(at: int, level: int) -> str:
+        altered = " AND ".join(f"{mask} & {level} > 0" for mask in masks)
+        return f"if({altered}, {' + '.join(f'{cell}.prices[{at}]' for cell in cells)}, 0)"
+
+    return " + ".join(at_level(at, level) for at, level in enumerate(sorted(_GROUPINGS)))
+
+
+def _priced(cube_cells: DataFrame, min_group: int) -> DataFrame:
+    """Each ``cell``, with the groupings in which its row is small as ``exposed``.
+
+    A small row is hidden anyway. The price of another is shared by the small cells under it.
+    """
+    rows = (
+        cube_cells.selectExpr(f"array({', '.join(CUBE_COLUMNS)}) AS key", "patient_count AS n")
+        .selectExpr("*", f"{_EACH_GROUPING} AS level")
+        .selectExpr("*", f"{_within('key', 'level')} AS row")
+    )
+    totals = rows.groupBy("level", "row").agg(
+        F.expr(f"sum(n) < {min_group:d} AS is_small"),
+        F.expr(f"greatest(count_if(n < {min_group:d}), 1) AS sharers"),
+    )
+    worth = f"if(level = {_mask(['age_group']) | _ALWAYS}, {_AGE_BAND_WORTH}, 1)"
+    price = f"if(is_small, 0, ceil(1e6 * {worth} / sharers))"
+    return (
+        rows.join(totals, ["level", "row"])
+        .groupBy("key", "n")
+        .agg(
+            F.expr(f"sort_array(collect_list(struct(level, {price} AS price))).price AS prices"),
+            F.expr("collect_list(if(is_small, level, NULL)) AS exposed"),
+        )
+        .selectExpr("struct(key, n, prices) AS cell", "exposed")
+    )
+
+
+def _moves(cells: DataFrame) -> DataFrame:
+    """For each small cell and each way to differ, the moves to and from its cheapest partner."""
+    ways = ", ".join(
+        f"struct({_mask(free)} AS leeway, {CUBE_COLUMNS.index(column)} AS axis)"
+        for free in _LEEWAYS
+        for column in free
+    )
+    line = ["leeway", "axis", "line", "must_give"]
+    placed = (
+        spread(cells, "cell.key")
+        .selectExpr("*", f"inline(array({ways}))")
+        .selectExpr("*", f"{_within('cell.key', '~leeway')} AS line")
+    )
+    cheapest = [F.col("price"), F.col("partner.key")]
+    offers = placed.selectExpr(
+        *line[:-1],
+        "cell AS partner",
+        "cell.key[axis] AS value",
+        f"{_price(['cell'], 'leeway')} AS price",
+        "explode(if(cell.n > 1, array(false, true), array(false))) AS must_give",
+    )
+    # Two offers with different values, so that one of them differs from any cell's own.
+    offers = top_per_group(offers, [*line, "value"], cheapest, 1, "place")
+    offers = top_per_group(offers, line, cheapest, 2, "place")
+    return (
+        placed.where("size(exposed) > 0")
+        .withColumn("must_give", F.expr("cell.n = 1"))
+        .join(offers, line)
+        .where("NOT value <=> cell.key[axis]")
+        .selectExpr(
+            "cell.key",
+            "exposed",
+            f"{_differences('cell', 'partner')} AS across",
+            "stack(2, cell, partner, partner, cell) AS (giver, taker)",
+        )
+        .where("giver.n > 1")
+        .withColumn("price", F.expr(_price(["giver", "taker"], "across")))
+    )
+
+
+def _cheapest_changes(cells: DataFrame, moves: DataFrame) -> DataFrame:
+    """For each small row, the cheapest move into or out of it, or else an added patient."""
+    additions = cells.selectExpr("cell.key", "exposed", f"{_ALWAYS} AS across", "cell AS taker")
+    changes = (
+        moves.unionByName(additions, allowMissingColumns=True)
+        .withColumn("level", F.explode("exposed"))
+        .where("level & across > 0")
+        .selectExpr("level", f"{_within('key', 'level')} AS row", "across", "giver", "taker", "price")
+    )
+    order = [F.asc_nulls_last("price"), F.col("giver.key"), F.col("taker.key")]
+    return top_per_group(changes, ["level", "row"], order, 1, "place").drop("place")
+
+
+def _with_countermoves(changes: DataFrame, moves: DataFrame) -> DataFrame:
+    """The alibis: the ``keys`` of the changed cells, and two masks that an altered grouping meets.
+
+    A countermove takes a patient between the same values the other way round. It must lie outside
+    the small row itself, or it would cancel there too.
     """
-    alone = [[p] for p, count in counts.items() if 0 < count - doubt.published[p] < min_group]
-    siblings = defaultdict(list)
-    for pattern in (p for p, count in counts.items() if count < min_group):
-        for at in (at for at, value in enumerate(pattern) if value is not ANY):
-            siblings[pattern[:at], pattern[at + 1 :]].append(pattern)
-    together = [g for g in siblings.values() if len(g) > 1 and sum(map(counts.get, g)) < min_group]
-    return alone + together
-
-
-def _add(doubts: list[Doubt]) -> Doubt:
-    """Add up the doubts, forgetting secrets that are safe even if the whole sum is published."""
-    combinations = list(dict.fromkeys(c for doubt in doubts for c in doubt.combinations))
-    position = {combination: at for at, combination in enumerate(combinations)}
-    covariance, widened = np.zeros((len(position), len(position))), []
-    for doubt in doubts:
-        columns = [position[combination] for combination in doubt.combinations]
-        covariance[np.ix_(columns, columns)] += doubt.covariance
-        widened.append(np.zeros((len(doubt.links), len(position))))
-        widened[-1][:, columns] = doubt.links
-    links, variances = np.vstack(widened), np.concatenate([doubt.variances for doubt in doubts])
-
-    spreads, directions = np.linalg.eigh(covariance)
-    open_directions = directions[:, spreads > _NONE] / np.sqrt(spreads[spreads > _NONE])
-    at_risk = variances - np.square(links @ open_directions).sum(axis=1) < min(MARGINS)
-    published = sum((doubt.published for doubt in doubts), Counter())
-    return Doubt(combinations, covariance, links[at_risk], variances[at_risk], published)
+
+    def in_scopes(rows: DataFrame, source: str, target: str) -> DataFrame:
+        scoped = rows.withColumn("scope", F.expr(_EACH_GROUPING)).where("scope & across = 0")
+        ends = (_within(f"{cell}.key", "(scope | across)") for cell in (source, target))
+        return scoped.withColumn("route", F.expr(f"array({', '.join(ends)})"))
+
+    route = ["scope", "across", "route"]
+    returns = in_scopes(moves.drop("key", "exposed").distinct(), "taker", "giver")
+    returns = top_per_group(returns, route, [F.col("price"), F.col("giver.key")], 2, "place")
+    corners = ["giver", "taker", "back_giver", "back_taker"]
+    paired = (
+        in_scopes(changes, "giver", "taker")
+        .join(returns.selectExpr(*route, "giver AS back_giver", "taker AS back_taker"), route)
+        .withColumn("along", F.expr(_differences("giver", "back_taker")))
+        .where("level & along > 0")
+        .selectExpr(
+            "level",
+            "row",
+            f"{_price(corners, 'across', 'along')} AS price",
+            "across",
+            "along",
+            f"array({', '.join(f'{corner}.key' for corner in corners)}) AS keys",
+        )
+    )
+    keys = "array_compact(array(giver.key, taker.key))"
+    alone = changes.selectExpr("level", "row", "price", "across", str(_ALWAYS), keys)
+    order = [F.col("price"), F.col("keys")]
+    return top_per_group(paired.union(alone), ["level", "row"], order, 1, "place")

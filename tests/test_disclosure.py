@@ -1,18 +1,20 @@
-"""Attacking the protected cube with linear algebra over all its cells at once."""
+"""Attacking the protected cube: by linear algebra, and by propagating bounds through subtotals."""
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 
 from caseload.operators import disclosure, queries
-from caseload.operators.demographics import CUBE_COLUMNS, cube_groupings
+from caseload.operators.demographics import CUBE_COLUMNS, cube_groupings, demographics_cube
 from caseload.specs import spec_sql
-from tests.support import frame, patient, run_sql
+from tests.support import assert_same_rows, frame, patient, rows_of, run_sql
 
 
-def derivable(cube: dict[tuple, int], published: set[tuple]) -> set[tuple]:
-    """The cells that are linear combinations of published ones, given which cells are empty."""
+def memberships(cube: dict[tuple, int]) -> dict[tuple, np.ndarray]:
+    """For each row of the cube, which finest cells it adds up."""
     finest = [cell[1:] for cell in cube if cell[0] == ",".join(CUBE_COLUMNS)]
     sums = {cell: np.zeros(len(finest)) for cell in cube}
     for at, values in enumerate(finest):
@@ -21,13 +23,32 @@ def derivable(cube: dict[tuple, int], published: set[tuple]) -> set[tuple]:
                 value if name in grouping else None for name, value in zip(CUBE_COLUMNS, values)
             )
             sums[(",".join(grouping) or "total", *kept)][at] = 1
+    return sums
+
+
+def derivable(cube: dict[tuple, int], published: set[tuple]) -> set[tuple]:
+    """The cells that are linear combinations of published ones, given which cells are empty."""
+    sums = memberships(cube)
     _, strengths, directions = np.linalg.svd([sums[cell] for cell in published])
     unknown = directions[np.count_nonzero(strengths > 1e-9) :]
     return {cell for cell in cube if np.linalg.norm(unknown @ sums[cell]) < 1e-6}
 
 
+def pinned(cube: dict[tuple, int], published: set[tuple]) -> set[tuple]:
+    """The cells whose bounds meet, for a reader who knows that an occupied cell has a patient."""
+    sums = {cell: members > 0 for cell, members in memberships(cube).items()}
+    low = np.ones(len(next(iter(sums.values()))), np.int64)
+    high, slack = low * 10**9, None
+    while slack != (slack := (high - low).sum()):
+        for cell in published:
+            lows, highs = low[sums[cell]], high[sums[cell]]
+            high[sums[cell]] = np.minimum(highs, cube[cell] - lows.sum() + lows)
+            low[sums[cell]] = np.maximum(lows, cube[cell] - highs.sum() + highs)
+    return {cell for cell in cube if (low == high)[sums[cell]].all()}
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_no_small_count_can_be_derived_yet_much_is_published(spark, folders, data):
+def test_no_small_count_can_be_derived_or_pinned(spark, folders, data):
     cube = {
         row[:6]: row[6] for row in run_sql(folders[data], spec_sql("demographics_cube")).fetchall()
     }
@@ -38,22 +59,39 @@ def test_no_small_count_can_be_derived_yet_much_is_published(spark, folders, dat
     assert len(published) == len(release)
     for row in release:
         assert row[6:] == pytest.approx((cube[row[:6]], 100 * cube[row[:6]] / max(cube.values())))
-    assert derivable(cube, cube.keys() - small) & small, "hiding only small cells is not enough"
-    assert not derivable(cube, published) & small
-    assert len(published) > (len(cube) - len(small)) / 2
-    assert {cell for cell in cube if cell[0] in ("total", "age_group")} - small <= published
+    for attack in (derivable, pinned):
+        assert attack(cube, cube.keys() - small) & small, "hiding only small cells is not enough"
+        assert not attack(cube, published) & small
+    assert ("total", *[None] * 5) in published
+
+
+def test_one_small_cell_costs_few_others_and_no_one_way_total(spark):
+    traits = product(("North", "South"), ("Low", "Medium", "High"), "FM", (1950, 1970, 1990))
+    kinds = [patient(region=r, income_level=i, gender=g, birth_date=b) for r, i, g, b in traits]
+    patients = frame(spark, "patients", kinds[:1] + kinds[1:] * 6)
+    cube = {row[:6]: row[6] for row in demographics_cube(patients).collect()}
+    published = {row[:6] for row in disclosure.protected_cube_release(patients).collect()}
+
+    [small] = (cell for cell in cube if cube[cell] < 5)
+    assert small not in derivable(cube, published) | pinned(cube, published)
+    assert len(published) > 0.9 * len(cube)
+    assert {cell for cell in cube if "," not in cell[0]} <= published
 
 
 def test_a_tiny_cohort_is_not_released_at_all(spark):
     assert disclosure.protected_cube_release(frame(spark, "patients", [patient()] * 4)).isEmpty()
 
 
+def test_a_total_is_hidden_if_it_says_that_every_cell_has_one_patient(spark):
+    loners = frame(spark, "patients", [patient(gender=n) for n in range(9)])
+    assert disclosure.protected_cube_release(loners).isEmpty()
+
+
 def test_an_empty_cohort_has_an_empty_release(spark, folders):
     assert queries.protected_cube_release(spark, folders["null_leads"]).isEmpty()
 
 
-def test_rare_categories_are_released_together(spark):
-    rows = [patient()] * 9 + [patient(gender=None)] * 6 + [patient(gender=n) for n in range(7)]
-    release = disclosure.protected_cube_release(frame(spark, "patients", rows), max_categories=1)
-    by_gender = release.where("grouped_by = 'gender'").select("gender", "patient_count")
-    assert dict(by_gender.collect()) == {"Female": 9, None: 6, disclosure.OTHER_CATEGORIES: 7}
+def test_any_number_of_safe_categories_is_published_in_full(spark):
+    patients = frame(spark, "patients", [patient(gender=n) for n in range(40)] * 50)
+    release = disclosure.protected_cube_release(patients)
+    assert_same_rows(release, rows_of(demographics_cube(patients)))
