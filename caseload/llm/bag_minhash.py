@@ -1,14 +1,14 @@
 """Bags of word shingles and their BagMinHash signatures.
 
 Ertl, "BagMinHash - Minwise Hashing Algorithm for Weighted Sets" (2018). Weights are discretised
-into levels; here a level is one occurrence of a shingle, so nothing is rounded. Every level of every
-shingle has a Poisson process of rate 1, whose points fall on random places of the signature, and
-each place keeps its earliest point. Two bags then agree at a place with a probability that is
+into levels; here a level is one occurrence of a shingle, so nothing is rounded. Every level of
+every shingle has a Poisson process of rate 1, whose points fall on random places of the signature,
+and each place keeps its earliest point. Two bags then agree at a place with a probability that is
 exactly their weighted Jaccard similarity.
 
-The levels of a shingle are not run one by one. A range of levels is a single process, which is split
-in halves only if its first point is early enough to matter, and every process ends once it has passed
-the latest point of the signature. All processes of many texts take their steps together.
+The levels of a shingle are not run one by one. A range of levels is a single process, which is
+split in halves only if its first point is early enough to matter, and every process ends once it
+has passed the latest point of the signature. All processes of many texts take their steps together.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
-    """The runs of ``width`` words in each text. A shorter text, even an empty one, is one shingle."""
+    """The runs of ``width`` words in each text. A shorter or empty text is one shingle."""
     words = spaced_words(texts)
     starts = words.bounds + np.arange(len(words.bounds)) * width
     padded = np.zeros(starts[-1], np.uint64)
@@ -103,7 +103,7 @@ class _Points(NamedTuple):
 
 
 class _Ranges(NamedTuple):
-    """Processes that stand for all levels above ``low`` up to ``high``, each with its next point."""
+    """Processes for all levels above ``low`` up to ``high``, each with its next point."""
 
     bag: np.ndarray
     state: np.ndarray

@@ -1,9 +1,9 @@
 """Byte-level BPE with the whole-token shortcut.
 
-BPE never merges across pre-tokens, and most pre-tokens of real text are vocabulary entries. Being in
-the vocabulary is not enough, though: the merges may lead elsewhere. So each entry is encoded once,
-beforehand, and those that come out as themselves are *proven*. A proven pre-token is looked up, and
-only the others go through the tokenizer's merges.
+BPE never merges across pre-tokens, and most pre-tokens of real text are vocabulary entries. Being
+in the vocabulary is not enough, though: the merges may lead elsewhere. So each entry is encoded
+once, beforehand, and those that come out as themselves are *proven*. A proven pre-token is looked
+up, and only the others go through the tokenizer's merges.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ _TO_ALPHABET = _byte_alphabet()
 
 @lru_cache(maxsize=4)
 def load_encoder(path: str | None = None) -> ShortcutEncoder:
-    """The encoder for a ``tokenizers`` file, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
+    """The encoder for a ``tokenizers`` file, or for the default one in ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     return ShortcutEncoder(file.read_text(encoding="utf-8"))
 
@@ -167,7 +167,9 @@ class _Merges:
         vocabulary = model["vocab"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._bytes = np.array([vocabulary[chr(_TO_ALPHABET[byte])] for byte in range(256)], dtype)
-        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs])
+        self._pairs = pd.Index(
+            [vocabulary[left] << 32 | vocabulary[right] for left, right in pairs]
+        )
         self._results = np.array([vocabulary[left + right] for left, right in pairs], dtype)
 
     def apply(self, pieces: pa.Array) -> pa.Array:

@@ -152,13 +152,14 @@ class PieceIndex:
         )
 
     def _candidates(self, docs: Ragged) -> Iterator[tuple[int, int, int, int]]:
-        """The stretches in which an item may lie, given its piece hits. Overlapping ones are joined."""
+        """The stretches around piece hits in which an item may lie, joined where they overlap."""
         place, piece = self._hits(docs.values)
         item, doc = self._item[piece], np.searchsorted(docs.bounds, place, "right") - 1
         aligned, slack = place - self._start[piece], self._budgets[item]
         start = np.maximum(aligned - slack, docs.bounds[doc])
         end = np.minimum(aligned + self._items.lengths[item] + slack, docs.bounds[doc + 1])
-        doc, item, start, end = np.stack([doc, item, start, end])[:, np.lexsort([aligned, item, doc])]
+        order = np.lexsort([aligned, item, doc])
+        doc, item, start, end = doc[order], item[order], start[order], end[order]
         opens = np.ones(len(doc), bool)
         opens[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
         joined = doc[opens], item[opens], start[opens], end[np.roll(opens, -1)]

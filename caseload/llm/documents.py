@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def document_key() -> Column:
-    """The column ``doc``: a row's identity, which sorts by ``doc_id`` (null first) and is never null."""
+    """The column ``doc``: a row's identity, never null, that sorts by ``doc_id``, null first."""
     version = F.xxhash64("text").alias("version")
     return F.struct(F.col("doc_id").alias("id"), version).alias("doc")
 

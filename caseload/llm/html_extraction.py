@@ -33,9 +33,9 @@ _FURNITURE_ROLES = frozenset(
 # Words in a class or id that say the same, and words that make it a mere description of a layout.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments"
-    " consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo recommended related replies reply share"
-    " sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav"
+    " navbar navigation newsletter notice pagination popup promo recommended related replies reply"
+    " share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _LAYOUT_WORDS = frozenset("and category has no tag with without".split())
 # Elements that structure running text, as opposed to those that lay out a page.
@@ -199,13 +199,17 @@ def _furniture(page: Page) -> list[bool]:
     elements = page.elements
     chars = _subtree_totals(page, [(block.element, len(block.text)) for block in page.blocks])
     mains, headlines = (
-        _subtree_totals(page, [(at, 1) for at, element in enumerate(elements) if element.tag == tag])
+        _subtree_totals(
+            page, [(at, 1) for at, element in enumerate(elements) if element.tag == tag]
+        )
         for tag in ("main", "h1")
     )
     furniture = [False]
     for at, element in enumerate(elements[1:], 1):
         parent = elements[element.parent]
-        wraps = mains[at] or (headlines[at] and 2 * chars[at] > chars[0] and element.tag != "header")
+        wraps = mains[at] or (
+            headlines[at] and 2 * chars[at] > chars[0] and element.tag != "header"
+        )
         heads_article = element.tag == "h1" and _is_article(elements[max(parent.parent, 0)])
         inherited = furniture[parent.parent if heads_article else element.parent]
         own = is_hidden(element.attributes) or (not wraps and _looks_like_furniture(element))
@@ -214,7 +218,7 @@ def _furniture(page: Page) -> list[bool]:
 
 
 def _anonymous_regions(page: Page) -> set[int]:
-    """Unnamed sibling boxes of which one holds several blocks. Only their place tells them apart."""
+    """Unnamed sibling boxes of which one holds several blocks; their place tells them apart."""
     blocks = _subtree_totals(page, [(block.element, 1) for block in page.blocks])
     boxes = {
         at: element.parent

@@ -68,7 +68,7 @@ class Page(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """Parse a page. Its ``properties`` may hold a ``title``, a ``language`` and a ``base`` address."""
+    """Parse a page. Its ``properties`` may hold a ``title``, a ``language`` and a ``base``."""
     reader = _Reader()
     for text, unseen, content, closing, tag, attributes in _TOKENS.findall(html.lstrip("\ufeff")):
         if text:

@@ -1,9 +1,9 @@
 """Multiprobe hashing with 2-stable (Gaussian) projections.
 
 Datar et al. (2004) hash a vector to the slots ``floor((a . x + b) / w)`` of several projections. Lv
-et al., "Multi-Probe LSH" (2007), also visit the buckets that differ by one in some slots. A neighbour
-most likely lies just across the borders that are nearest the query, so buckets are visited by the
-sum of the squared distances to the borders crossed.
+et al., "Multi-Probe LSH" (2007), also visit the buckets that differ by one in some slots. A
+neighbour most likely lies just across the borders that are nearest the query, so buckets are
+visited by the sum of the squared distances to the borders crossed.
 """
 
 from __future__ import annotations
@@ -61,7 +61,9 @@ class HashFamily:
         costs = np.take_along_axis(distances, nearest_first, 2) ** 2 @ self.perturbations.T
         moves = np.take_along_axis(steps, nearest_first, 2) @ self.perturbations.T
         best = np.argsort(costs, axis=2)[:, :, : self.probes]
-        return self.buckets(points)[:, :, None] + np.take_along_axis(moves, best, 2).astype(np.int64)
+        return self.buckets(points)[:, :, None] + np.take_along_axis(moves, best, 2).astype(
+            np.int64
+        )
 
     def _project(self, points: np.ndarray) -> np.ndarray:
         return np.tensordot(points, self.directions, (1, 2)) + self.shifts
@@ -100,7 +102,7 @@ def tune(
     tables: int,
     recall: float,
 ) -> HashFamily:
-    """The cheapest family that finds the share ``recall`` of the true ``neighbours`` of the queries.
+    """The cheapest family that finds the share ``recall`` of the queries' true ``neighbours``.
 
     ``owners`` gives each neighbour's query. ``background`` is a uniform sample of the ``rows``
     indexed points, from which the number of candidates is estimated.

@@ -97,7 +97,9 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 signature = signatures(bags, similarity.bands * similarity.band_rows)
                 digests = Ragged.of_matrix(bags.digests()).to_binary_array()
                 bands = Ragged.of_matrix(band_keys(signature, similarity.bands)).to_list_array()
-                yield pa.record_batch({"doc": batch["doc"][rows], "digest": digests, "bands": bands})
+                yield pa.record_batch(
+                    {"doc": batch["doc"][rows], "digest": digests, "bands": bands}
+                )
 
     doc_type = texts.schema["doc"].dataType.simpleString()
     return texts.mapInArrow(sketch, f"doc {doc_type}, digest binary, bands array<long>")
@@ -115,7 +117,9 @@ def _group_members(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     candidates = shared.groupBy("node").agg(
         F.min("least").alias("label"), F.collect_list("band").alias("bands")
     )
-    candidates = materialize(candidates.join(nodes.select("node", "doc"), "node").join(texts, "doc"))
+    candidates = materialize(
+        candidates.join(nodes.select("node", "doc"), "node").join(texts, "doc")
+    )
     labelled = candidates.selectExpr("node", "label", "explode(bands) AS band")
     members = (
         with_group_values(labelled, "band", group=F.min("label"))
@@ -177,7 +181,7 @@ def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _meetings(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles of two blocks each, in which all members of a group meet, but for those of its main class.
+    """Tiles of two blocks, in which any two members of a group meet unless in its main class.
 
     The main class gets blocks of its own, numbered below zero, which meet only the other blocks.
     """

@@ -38,7 +38,7 @@ def nearest_neighbours(
     tuning_queries: int = 128,
     cell_rows: int = 65_536,
 ) -> DataFrame:
-    """For each query the ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have an integer ``vec_id`` and an ``embedding``. A vector with the query's own id is
     no candidate. The score is the exact inner product in double precision, and ties go to the
@@ -153,7 +153,7 @@ def _probe_entries(queries: DataFrame, family: HashFamily, cells: int) -> DataFr
 def _by_cell(
     rows: DataFrame, to_buckets: Callable[[np.ndarray], np.ndarray], cells: int
 ) -> DataFrame:
-    """Each row once for every ``cell`` that holds some of its ``buckets``; a table has ``cells``."""
+    """Each row once for every ``cell`` with some of its ``buckets``; a table has ``cells``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +162,9 @@ def _by_cell(
                 buckets = to_buckets(_matrix(part))
                 count, tables, _ = buckets.shape
                 cell = (mix(buckets.view(np.uint64)) % np.uint64(cells)).astype(np.int64)
-                target = (np.arange(count * tables).reshape(count, tables, 1) * cells + cell).ravel()
+                target = (
+                    np.arange(count * tables).reshape(count, tables, 1) * cells + cell
+                ).ravel()
                 order = np.argsort(target, kind="stable")
                 targets, lengths = np.unique(target, return_counts=True)
                 row, cell = np.divmod(targets, tables * cells)
@@ -179,7 +181,7 @@ def _exhaustive(vectors: DataFrame, queries: DataFrame, k: int, cell_rows: int)
 
 
 def _search_cells(entries: DataFrame, visits: DataFrame, k: int, max_rows: int) -> DataFrame:
-    """The best ``k`` of each visit to a cell. A task gets about ``max_rows`` of each side at most."""
+    """The best ``k`` of each visit to a cell. A task gets up to about ``max_rows`` a side."""
     rows = materialize(
         entries.withColumn("is_query", F.lit(False)).unionByName(
             visits.withColumn("is_query", F.lit(True))
@@ -216,7 +218,9 @@ def _search_tile(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
         rows = np.repeat(np.arange(len(side)), lists.value_lengths().to_numpy())
         return dict(zip(names.tolist(), np.split(rows[order], firsts[1:])))
 
-    sides = [column for side in (visits, entries) for column in (side["id"].to_numpy(), _matrix(side))]
+    sides = [
+        column for side in (visits, entries) for column in (side["id"].to_numpy(), _matrix(side))
+    ]
     ranking, visitors = _Ranking(*sides, k), rows_by_bucket(visits)
     for bucket, members in sorted(rows_by_bucket(entries).items(), key=lambda item: -len(item[1])):
         if bucket in visitors:

@@ -160,7 +160,9 @@ def _encode(docs: DataFrame, encoder: ShortcutEncoder, end_id: int, seed: int) -
     rows = docs.select(
         "doc_id", F.col("source").cast("string"), ticket.alias("ticket"), whole_text()
     )
-    return rows.mapInArrow(encode, rows.drop("text").schema.add("size", "long").add("ids", "binary"))
+    return rows.mapInArrow(
+        encode, rows.drop("text").schema.add("size", "long").add("ids", "binary")
+    )
 
 
 def _queues(

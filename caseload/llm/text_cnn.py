@@ -100,7 +100,7 @@ class TextCnn:
     def _train(
         self, texts: Ragged, labels: np.ndarray, epochs: int, random: np.random.Generator
     ) -> None:
-        """Minimise cross-entropy: Adam for the filters and the head, plain steps for the vectors."""
+        """Minimise cross-entropy: Adam for filters and head, plain steps for the vectors."""
         batches = -(-len(labels) // _BATCH_TEXTS)
         epochs = max(epochs, -(-_MIN_STEPS // batches))
         order = [np.array_split(random.permutation(len(labels)), batches) for _ in range(epochs)]

@@ -24,7 +24,7 @@ _DEFAULT_THRESHOLD = 0.5
 
 
 def rate_toxicity(docs: DataFrame, labels: DataFrame, **sample_bounds: int) -> DataFrame:
-    """For every row: ``doc_id``, ``lang``, ``score``, its language's ``threshold`` and ``rejected``.
+    """For every row: ``doc_id``, ``lang``, ``score``, the ``threshold`` and ``rejected``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); null labels are ignored, and of conflicting
     ones 1 wins. Null and empty texts get the score of a text without words. Null is a language of
@@ -44,7 +44,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, **sample_bounds: int) -> Data
 def train_classifier(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_bytes: int = 32 << 20
 ) -> TextCnn:
-    """Train on a repeatable random sample of at most ``max_examples`` texts and ``max_bytes`` in all.
+    """Train on a repeatable sample of at most ``max_examples`` texts and ``max_bytes`` in all.
 
     Texts are taken whole. Of copies and near copies one is used, lest their rare words look toxic.
     """
@@ -77,7 +77,7 @@ def score_texts(docs: DataFrame, classifier: TextCnn) -> DataFrame:
 
 
 def calibrate_thresholds(examples: DataFrame, prior_examples: int = 100) -> DataFrame:
-    """For each ``lang`` of the examples, the ``threshold`` on ``score`` with the best F1 for ``toxic``.
+    """For each ``lang``, the ``threshold`` on ``score`` with the best F1 for ``toxic``.
 
     Every language counts ``prior_examples`` more, which are like those of all languages together,
     so one with few examples stays near the common threshold. Ties go to the value nearest 0.5.
@@ -128,7 +128,7 @@ def _calibrates(doc: Column) -> Column:
 
 
 def _distinct_examples(examples: pa.Table) -> tuple[Ragged, np.ndarray]:
-    """Hashed texts and labels, keeping one of the texts with the same label and least word 5-gram."""
+    """Hashed texts and labels: one text of those with the same label and least word 5-gram."""
     texts, labels = examples["text"].combine_chunks(), examples["toxic"].to_numpy()
     kept: dict[tuple, np.ndarray] = {}
     for rows in slices(texts):

@@ -93,7 +93,9 @@ def derive(data: bytes | None) -> Iterator[tuple]:
     if fields.get("warc-type", "").lower() != "response":
         return
     envelope, text = _describe(source, fields)
-    source_id, uri, date = (fields.get(f"warc-{name}") for name in ("record-id", "target-uri", "date"))
+    source_id, uri, date = (
+        fields.get(f"warc-{name}") for name in ("record-id", "target-uri", "date")
+    )
     origin = f"{source_id} {uri} {date} {envelope['block_digest']}"
     blocks = {"metadata": ("application/json", json.dumps(envelope, ensure_ascii=False))}
     if text is not None:
@@ -117,8 +119,10 @@ def derive(data: bytes | None) -> Iterator[tuple]:
 
 
 def _describe(source: Message, fields: dict[str, str]) -> tuple[dict, str | None]:
-    """The envelope of a response, and its text if it has any. Declared digests are kept and checked."""
-    block_digest, payload_digest = fields.get("warc-block-digest"), fields.get("warc-payload-digest")
+    """A response's envelope, and its text if any. Declared digests are kept and checked."""
+    block_digest, payload_digest = fields.get("warc-block-digest"), fields.get(
+        "warc-payload-digest"
+    )
     envelope = {"warc_headers": source.headers, "block_digest": block_digest or digest(source.body)}
     checks, text = [digest_matches(block_digest, source.body)], None
     try:
@@ -153,7 +157,7 @@ def _convert(body: bytes, content_type: str) -> tuple[str | None, dict]:
 
 
 def _expand(rows: DataFrame, to_rows: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
-    """Apply ``to_rows`` to the values of each row. Its rows end in a record, which sizes the batches."""
+    """Apply ``to_rows`` to the values of each row. Its rows end in a record's bytes."""
     fields = StructType.fromDDL(ddl)
     schema = to_arrow_schema(fields)
 

@@ -154,7 +154,7 @@ def _content_length(record: Message) -> int:
 
 
 def _unchunk(body: bytes) -> bytes:
-    """Join the chunks. Crawlers often do that themselves and leave the header, so that is allowed."""
+    """Join the chunks, unless the crawler has done so and merely left the header."""
     stream, chunks = io.BytesIO(body), []
     while size := re.fullmatch(rb"([0-9a-fA-F]{1,8})[ \t]*(;.*)?\r?\n", stream.readline()):
         chunks.append(stream.read(int(size[1], 16)))

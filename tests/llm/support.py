@@ -31,7 +31,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def prose(random: Random, words: int) -> str:
     """Random syllables, so that two such texts share next to no run of words."""
     syllables = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiouü"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 2))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(1, 2))) for _ in range(words)
+    )
 
 
 def edited(random: Random, symbols: list, edits: int, alphabet) -> list:

@@ -43,7 +43,10 @@ def test_exactly_the_items_within_their_budget_are_found(spark, unit, block_byte
         for item_id, item in enumerate(items)
         if (distance := edit_distance(item, doc, anywhere=True)) <= len(item) // 5
     ]
-    tables = documents(spark, enumerate(map(" ".join, docs))), benchmark(spark, enumerate(map(" ".join, items)))
+    tables = (
+        documents(spark, enumerate(map(" ".join, docs))),
+        benchmark(spark, enumerate(map(" ".join, items))),
+    )
     assert {distance for _, _, distance in expected} >= {0, 1, 2, 3}
     assert_same_rows(leaks_of(flag_leaks(*tables, unit=unit, block_bytes=block_bytes)), expected)
 

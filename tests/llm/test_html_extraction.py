@@ -31,7 +31,8 @@ LAYOUTS = {
         <div class=post><h1>High water</h1><div class=entry>{TEXT}</div></div>
         <div id=sidebar><p>{REMARK * 9}</p></div></div>""",
     "meaningless names": f"""<div class=qx>{MENU}</div><div class=zk>{ARTICLE}</div>
-        <div class=vb>{f"<div class=mm><p>{REMARK}</p></div>" * 12}</div><div class=kk>{NOTICE}</div>""",
+        <div class=vb>{f"<div class=mm><p>{REMARK}</p></div>" * 12}</div>
+        <div class=kk>{NOTICE}</div>""",
     "no names": f"<div>{MENU}</div><div>{ARTICLE}</div><div><p>{NOTICE}</p></div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{REMARK}<tr><td>{NOTICE}</table>",
     "flat": f"{MENU}{ARTICLE}<div>{NOTICE}</div>",
@@ -56,7 +57,8 @@ def test_short_blocks_inside_the_article_are_kept_by_smoothing():
 
 def test_markup_is_read_as_a_browser_would():
     page = read_page(
-        """<!DOCTYPE html><TITLE>A &amp; B</TITLE><script>var t = "</p><p>no";</script><!-- <p>no -->
+        """<!DOCTYPE html><TITLE>A &amp; B</TITLE><script>var t = "</p><p>no";</script>
+        <!-- <p>no -->
         <P title="a > b">un<b>broken&nbsp;&lt;i&gt; 1 < 2<br>caf&eacute; &#x41;&#66;</span></div>
         <span hidden>no <span>no</span> no</span><p>last<style>p {}"""
     )

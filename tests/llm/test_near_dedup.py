@@ -70,7 +70,9 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, block_bytes):
 def test_exactly_one_odd_row_of_each_class_stays(spark):
     long = prose(Random(1), 120_000)
     rows = [(1, None, None, None), (2, ""), (3, "two words"), (4, "Two\nWORDS"), (5, "two")]
-    rows += [(5, "two"), (5, "same id"), (6, "no id"), (None, "no id"), (7, long), (8, f"{long} end")]
+    rows += [
+        (5, "two"), (5, "same id"), (6, "no id"), (None, "no id"), (7, long), (8, f"{long} end")
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -77,7 +77,9 @@ def test_the_search_of_a_data_folder(spark):
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.9 * len(exact)
-    assert [row[3] for row in found] == pytest.approx([points[q] @ points[n] for q, _, n, _ in found])
+    assert [row[3] for row in found] == pytest.approx(
+        [points[q] @ points[n] for q, _, n, _ in found]
+    )
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):

@@ -36,7 +36,8 @@ def served_sources(pieces: list) -> list[str]:
 
 def test_every_token_of_a_data_folder_is_placed_once(spark):
     data = sample_folder("sf0.001")
-    ids = {d.doc_id: [*library_ids(d.text), 0] for d in queries.read_table(spark, data, "documents").collect()}
+    docs = queries.read_table(spark, data, "documents").collect()
+    ids = {doc.doc_id: [*library_ids(doc.text), 0] for doc in docs}
     pieces, covered = queries.packed_pieces(spark, data).collect(), defaultdict(list)
     for piece in sorted(pieces):
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]

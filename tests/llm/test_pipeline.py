@@ -33,7 +33,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         None: prose(random, 9),
     }
     rows = [*texts.items(), (206, texts[206], None, None)]
-    data = write_corpus(spark, tmp_path, rows, [(n, int(n % 5 == 0)) for n in range(200)], [(1, item)])
+    data = write_corpus(
+        spark, tmp_path, rows, [(n, int(n % 5 == 0)) for n in range(200)], [(1, item)]
+    )
 
     docs, kept = spark.read.parquet(f"{data}/documents.parquet"), set(texts)
     columns = docs.dtypes

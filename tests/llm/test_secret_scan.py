@@ -22,8 +22,11 @@ PARTS = {
 
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [
+        ("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -38,7 +41,9 @@ def test_base_findings_and_their_digest(spark, tmp_path):
     bits = ["token", "Secret", "API_KEY", "toKen", "=", " : ", "'", " ", "\n", "\U0001d538", "é"]
     bits += ["AKIA", "ABCDEFG", "0123abcd", "password=", ACCESS_ID]
     texts = ["".join(random.choices(bits, k=random.randrange(30))) for _ in range(600)]
-    texts += [None, "", "token=secret: abcdefghijklmnop", "x" * 300_000 + " 0123456789abcdef" * 9_000]
+    texts += [
+        None, "", "token=secret: abcdefghijklmnop", "x" * 300_000 + " 0123456789abcdef" * 9_000
+    ]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
 
     rows = queries.secret_spans(spark, str(tmp_path)).collect()
@@ -86,7 +91,9 @@ def test_binned_linking_equals_trying_all_pairs(spark):
 
 
 def test_odd_rows_each_get_their_own_findings(spark):
-    rows = [(1, ACCESS_ID), (1, ACCESS_ID), (1, "clean"), (None, ACCESS_ID), (None, None, None, None)]
+    rows = [
+        (1, ACCESS_ID), (1, ACCESS_ID), (1, "clean"), (None, ACCESS_ID), (None, None, None, None)
+    ]
     result = secrets_by_document(with_clashing_columns(documents(spark, rows)))
     expected = [(1, 1), (1, 1), (1, 0), (None, 1), (None, 0)]
     assert_same_rows(result.selectExpr("doc_id", "size(findings)"), expected)

@@ -85,7 +85,9 @@ def test_scores_ignore_held_out_labels_language_source_and_partitioning(spark, t
 def test_each_language_gets_the_threshold_that_separates_its_examples(spark):
     rows = [("en", 0.12, 0), ("en", 0.22, 1), ("de", 0.77, 0), ("de", 0.9, 1)] * 500
     rows += [(None, 0.3, 0), (None, 0.9, 1)] * 500
-    thresholds = calibrate_thresholds(local_table(spark, rows, "lang STRING, score DOUBLE, toxic INT"))
+    thresholds = calibrate_thresholds(
+        local_table(spark, rows, "lang STRING, score DOUBLE, toxic INT")
+    )
     found = dict(thresholds.collect())
     assert (found["en"], found["de"]) == (0.2, 0.8) and 0.3 < found[None] <= 0.9
 

@@ -39,7 +39,9 @@ def opened(record: bytes) -> tuple[dict[str, str], bytes]:
     version, *lines = head.decode().split("\r\n")
     headers, block = dict(line.split(": ", 1) for line in lines), rest[:-4]
     assert (version, rest[-4:]) == ("WARC/1.1", b"\r\n\r\n")
-    assert (headers["Content-Length"], headers["WARC-Block-Digest"]) == (str(len(block)), sha1(block))
+    assert (headers["Content-Length"], headers["WARC-Block-Digest"]) == (
+        str(len(block)), sha1(block)
+    )
     return headers, block
 
 
@@ -94,7 +96,9 @@ def test_odd_records(spark):
     table = with_clashing_columns(local_table(spark, zip(records), "record BINARY"))
     result = build_derivatives(table).selectExpr("warc_type", "digests_match", "error IS NULL")
     expected = [(None, None, False)] * 3 + [("metadata", True, True), ("metadata", True, False)]
-    expected += [(kind, match, True) for kind in ("metadata", "conversion") for match in (False, True)] * 2
+    expected += [
+        (kind, match, True) for kind in ("metadata", "conversion") for match in (False, True)
+    ] * 2
     assert_same_rows(result, expected)
     assert build_derivatives(table.limit(0)).collect() == []
 
@@ -104,7 +108,9 @@ def test_archives_survive_a_round_trip_through_files(spark, tmp_path):
     records = [response(trap, "Content-Type: text/plain", number=n) for n in range(6)]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.warc").write_bytes(b"".join(records[:3]))
-    (tmp_path / "in" / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records[3:])) + b"\x1f\x8b")
+    (tmp_path / "in" / "b.warc.gz").write_bytes(
+        b"".join(map(gzip.compress, records[3:])) + b"\x1f\x8b"
+    )
     read = read_warc(spark, str(tmp_path / "in"))
     assert_same_rows(read.select("record"), list(zip([*records, None])))
 
