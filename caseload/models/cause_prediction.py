@@ -1,8 +1,9 @@
 """Proposing a cause for cohort patients whose own is missing or unlisted.
 
-Patients fall into segments by age band, smoking and obesity, and each segment has a naive Bayes
-model on finer steps of age, BMI and comorbidity. Training is counting, so it takes one pass and
-gives the same model however the patients are partitioned.
+Patients fall into segments by age band, smoking and obesity, and get their segment's commonest
+cause. A naive Bayes model on finer steps of age, BMI and comorbidity may overrule it, but only
+where cross-validation on the training patients shows a gain. Training is counting, so it takes one
+pass and gives the same model however the patients are partitioned.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from caseload.models.holdout import with_role
 from caseload.operators.causes import CAUSE
 from caseload.operators.cohorts import cohort, resolve_disease
 from caseload.operators.demographics import with_age_group
-from caseload.plans.grouping import count_by, join_groups, sum_by
+from caseload.plans.grouping import count_by, join_groups, sum_by, with_total
 from caseload.plans.scratch import materialize
 
 # How many patients' worth of evidence a clue needs to count as much as its context. The finer
@@ -23,8 +24,13 @@ from caseload.plans.scratch import materialize
 SMOOTHING = 30.0
 _SEGMENT_SMOOTHING = 10.0
 
+# Patients are dealt to folds by age, as the test patients are. Fold 0 holds no training patient.
+_FOLDS = 5
+# A profile that holds more than this share of all patients must have its own training evidence.
+_CROWD_SHARE = 0.002
+
 _PROFILE = ["segment", "age_step", "bmi_step", "illnesses"]
-_CLUE = ["trait", "context", "value"]
+_CLUE = ["fold", "trait", "context", "value"]
 _CLUES = """stack(5,
     'prior', '', '',
     'segment', '', segment,
@@ -50,9 +56,10 @@ def predict_cause(
     members = with_age_group(cohort(patients, disease)).join(listed, CAUSE, "left")
     profiled = _with_profile(with_role(members, F.col("listed")))
     label = F.expr("if(role = 'train', subgroup_id, NULL)")
-    counts = materialize(count_by(profiled.withColumn("label", label), *_PROFILE, "label"))
+    known = profiled.withColumns({"label": label, "own_fold": F.pmod("age", _FOLDS)})
+    counts = materialize(count_by(known, *_PROFILE, "own_fold", "label"))
     # One row per profile, and the steps of _with_profile allow fewer than 20,000 profiles.
-    predictions = F.broadcast(_likeliest_labels(counts, smoothing))
+    predictions = F.broadcast(_trusted_labels(counts, materialize(_guesses(counts, smoothing))))
     return join_groups(profiled.where("role != 'train'"), predictions, _PROFILE, "left").select(
         *patients.columns, "role", "predicted_subgroup"
     )
@@ -70,19 +77,68 @@ def _with_profile(patients: DataFrame) -> DataFrame:
     )
 
 
+def _guesses(counts: DataFrame, smoothing: float) -> DataFrame:
+    """For each profile and ``fold``, the other folds' ``usual`` and ``likeliest`` label."""
+    folded = counts.withColumn("fold", F.expr(f"explode(sequence(0, {_FOLDS - 1}))"))
+    training = sum_by(
+        folded.where("label IS NOT NULL AND NOT own_fold <=> fold"),
+        ["fold", *_PROFILE, "label"],
+        "patient_count",
+    )
+    usual = (
+        sum_by(training, ["fold", "segment", "label"], "patient_count")
+        .groupBy("fold", "segment")
+        .agg(F.expr("min_by(label, struct(-patient_count, label)) AS usual"))
+    )
+    asked = folded.where("fold IN (0, own_fold)").select("fold", *_PROFILE).distinct()
+    return _likeliest_labels(training, asked, smoothing).join(usual, ["fold", "segment"], "left")
+
+
+def _trusted_labels(counts: DataFrame, guesses: DataFrame) -> DataFrame:
+    """Each profile's likeliest label where that can be trusted, and else its segment's usual one.
+
+    The segment's held-out patients must gain from it. The profile's own must not clearly speak
+    against it. And the profile must not be a crowd, such as a much repeated row, of which training
+    has seen little: a crowd is right or wrong all at once, so average gains say nothing about it.
+    """
+    hit = "int(label <=> likeliest) - int(label <=> coalesce(usual, likeliest))"
+    held_out = counts.where("label IS NOT NULL").withColumnRenamed("own_fold", "fold")
+    gains = (
+        join_groups(held_out, guesses, ["fold", *_PROFILE])
+        .groupBy("segment")
+        .agg(F.expr(f"sum(patient_count * ({hit})) AS gain"))
+    )
+    profiles = (
+        join_groups(counts, guesses.where("fold = 0"), _PROFILE)
+        .groupBy(*_PROFILE, "usual", "likeliest")
+        .agg(
+            F.expr("sum(patient_count) AS patient_count"),
+            F.expr("sum(if(label IS NULL, 0, patient_count)) AS trained"),
+            F.expr(f"sum(patient_count * ({hit})) AS lead"),
+        )
+    )
+    is_crowd = f"patient_count > {_CROWD_SHARE} * total_patients + 3 * trained"
+    trusted = f"usual IS NULL OR (gain > 0 AND lead > -2 * sqrt(trained + 1) AND NOT {is_crowd})"
+    return (
+        with_total(profiles)
+        .join(gains, "segment", "left")
+        .selectExpr(*_PROFILE, f"if({trusted}, likeliest, usual) AS predicted_subgroup")
+    )
+
+
 def _damped(counts: DataFrame) -> DataFrame:
     """The training counts as ``n``, scaled so that a profile weighs the square root of its size.
 
     Its mix of labels is unchanged, but one much repeated row can no longer drown the evidence for
     every patient who shares a single trait with it.
     """
-    size = F.sum("patient_count").over(Window.partitionBy(*_PROFILE))
+    size = F.sum("patient_count").over(Window.partitionBy("fold", *_PROFILE))
     weight = (F.col("patient_count") / F.sqrt(size)).cast("DECIMAL(18, 9)")
-    return counts.where("label IS NOT NULL").withColumn("n", weight)
+    return counts.withColumn("n", weight)
 
 
-def _likeliest_labels(counts: DataFrame, smoothing: float) -> DataFrame:
-    """The label with the highest posterior for each profile in ``counts``.
+def _likeliest_labels(counts: DataFrame, asked: DataFrame, smoothing: float) -> DataFrame:
+    """The label with the highest posterior for each fold and profile in ``asked``.
 
     A clue multiplies a label's odds by its smoothed share among patients with the clue's value,
     over its share in the clue's context. Leaving out the factor that all labels have in common,
@@ -90,16 +146,16 @@ def _likeliest_labels(counts: DataFrame, smoothing: float) -> DataFrame:
     kept as integers, whose sums do not depend on the order of adding.
     """
     seen = sum_by(_damped(counts).selectExpr("*", _CLUES), [*_CLUE, "label"], "n")
-    in_context = F.sum("n").over(Window.partitionBy("trait", "context"))
-    of_label = F.sum("n").over(Window.partitionBy("trait", "context", "label"))
+    in_context = F.sum("n").over(Window.partitionBy("fold", "trait", "context"))
+    of_label = F.sum("n").over(Window.partitionBy("fold", "trait", "context", "label"))
     needed = f"double(if(trait = 'segment', {_SEGMENT_SMOOTHING}, {smoothing}))"
     log_odds = f"if(trait = 'prior', ln(n), log1p(n / ({needed} * context_share)))"
     evidence = seen.withColumn("context_share", of_label.cast("double") / in_context).selectExpr(
         *_CLUE, "label", f"bigint(1e9 * {log_odds}) AS score"
     )
-    asked = counts.select(*_PROFILE).distinct().selectExpr("*", _CLUES)
+    clues = join_groups(asked.selectExpr("*", _CLUES), evidence, _CLUE)
     return (
-        sum_by(join_groups(asked, evidence, _CLUE), [*_PROFILE, "label"], "score")
-        .groupBy(*_PROFILE)
-        .agg(F.expr("min_by(label, struct(-score, label)) AS predicted_subgroup"))
+        sum_by(clues, ["fold", *_PROFILE, "label"], "score")
+        .groupBy("fold", *_PROFILE)
+        .agg(F.expr("min_by(label, struct(-score, label)) AS likeliest"))
     )

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.operators.rates import population_counts
+from caseload.plans.concurrency import run_together
 from caseload.plans.grouping import join_groups, sum_by, with_total
 from caseload.plans.scratch import materialize
 
 DIMENSIONS = ("age_group", "gender", "income_level", "country")
 SWEEPS = 20
 
-# A contingency table with more cells than this is fitted on the cluster.
-MAX_LOCAL_CELLS = 500_000
+# A sweep that changes no factor by more than this share changes only rounding, as all later would.
+_ROUNDING = 1e-13
 
 
 def rake_cohort_weights(
@@ -26,7 +25,6 @@ def rake_cohort_weights(
     dimensions: Sequence[str] = DIMENSIONS,
     sweeps: int = SWEEPS,
     disease: str | None = None,
-    max_local_cells: int = MAX_LOCAL_CELLS,
 ) -> DataFrame:
     """``patient_count`` and ``weight`` for each combination of ``dimensions`` in the cohort.
 
@@ -34,46 +32,49 @@ def rake_cohort_weights(
     categories have the proportions they have among all patients. After ``sweeps`` sweeps, converged
     or not, the weighted counts total the cohort's size.
 
-    The patients are read once, into a contingency table. Every step of the fit needs the result of
-    the last, so a small table is fitted in memory instead of by a long chain of tiny shuffles.
+    A weight is the product of one factor per dimension. So the patients are read once, into a table
+    of cells that is never rewritten, and each step replaces only one dimension's table of factors.
     """
     dimensions = list(dimensions)
-    table = population_counts(patients, dimensions, disease)
-    head = table.limit(max_local_cells + 1).toArrow()
-    if len(head) <= max_local_cells:
-        return patients.sparkSession.createDataFrame(_rake_in_memory(head, dimensions, sweeps))
-    return _rake_on_cluster(materialize(table), dimensions, sweeps)
-
-
-def _rake_in_memory(table: pa.Table, dimensions: list[str], sweeps: int) -> pa.Table:
-    in_cohort = table["cohort_count"].to_numpy() > 0
-    counts = table["cohort_count"].to_numpy()[in_cohort]
-    margins = []
-    for dimension in dimensions:
-        category = pc.index_in(table[dimension], pc.unique(table[dimension])).to_numpy()
-        targets = np.bincount(category, table["patient_count"].to_numpy())
-        margins.append((category[in_cohort], targets[category[in_cohort]]))
-    weights = np.ones(len(counts))
-    for category, target in margins * sweeps:
-        weights *= target / np.bincount(category, weights * counts)[category]
-    weights = weights * counts.sum() / (weights @ counts)
-    cells = table.filter(in_cohort).select(dimensions)
-    return cells.append_column("patient_count", [counts]).append_column("weight", [weights])
-
-
-def _rake_on_cluster(table: DataFrame, dimensions: list[str], sweeps: int) -> DataFrame:
-    cells = table.where("cohort_count > 0").selectExpr(
-        *dimensions, "cohort_count AS patient_count", "double(cohort_count) AS fitted"
+    table = materialize(population_counts(patients, dimensions, disease))
+    cells = table.where("cohort_count > 0").selectExpr(*dimensions, "cohort_count AS patient_count")
+    starts = (partial(_first_factors, table, dimension) for dimension in dimensions)
+    factors = dict(zip(dimensions, run_together(patients.sparkSession, *starts)))
+    for _ in range(sweeps):
+        for dimension in dimensions:
+            factors[dimension] = materialize(_refitted(cells, factors, dimension))
+        changes = reduce(DataFrame.union, (own.select("change") for own in factors.values()))
+        if changes.where(F.col("change") > _ROUNDING).isEmpty():
+            break
+    return _weighted(cells, factors)
+
+
+def _first_factors(table: DataFrame, dimension: str) -> DataFrame:
+    """A ``factor`` of 1 for each of the cohort's categories, and the ``target`` for its weight."""
+    categories = sum_by(table, [dimension], "patient_count", "cohort_count").where(
+        "cohort_count > 0"
     )
-    for dimension in dimensions * sweeps:
-        targets = sum_by(table, [dimension], target="patient_count")
-        margin = join_groups(sum_by(cells, [dimension], reached="fitted"), targets, [dimension])
-        rescaled = join_groups(cells, margin, [dimension]).withColumn(
-            "fitted", F.expr("fitted * target / reached")
-        )
-        cells = materialize(rescaled.drop("target", "reached"))
-    return with_total(with_total(cells), value="fitted", name="fitted_total").selectExpr(
-        *dimensions,
-        "patient_count",
-        "fitted / patient_count * total_patients / fitted_total AS weight",
+    totalled = with_total(with_total(categories), value="cohort_count", name="cohort_size")
+    target = "patient_count / total_patients * cohort_size AS target"
+    return materialize(totalled.selectExpr(dimension, target, "1D AS factor"))
+
+
+def _refitted(cells: DataFrame, factors: dict[str, DataFrame], dimension: str) -> DataFrame:
+    """The factors with which one dimension meets its targets, given those of the others."""
+    others = {name: own for name, own in factors.items() if name != dimension}
+    margin = _weighted(cells, others).groupBy(dimension)
+    margin = margin.agg(F.expr("sum(weight * patient_count) AS reached"))
+    return join_groups(margin, factors[dimension], [dimension]).selectExpr(
+        dimension,
+        "target",
+        "abs(target / reached / factor - 1) AS change",
+        "target / reached AS factor",
     )
+
+
+def _weighted(cells: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
+    weighted = cells.withColumn("weight", F.lit(1.0))
+    for dimension, own in factors.items():
+        joined = join_groups(weighted, own.select(dimension, "factor"), [dimension])
+        weighted = joined.selectExpr(*cells.columns, "weight * factor AS weight")
+    return weighted

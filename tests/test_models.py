@@ -19,6 +19,7 @@ from caseload.models.imputation import impute_bmi
 from caseload.models.logistic import cohort_risk_model
 from caseload.models.risk_rules import discover_risk_segments
 from caseload.operators.demographics import with_age
+from caseload.plans.scratch import materialize
 from caseload.sources import tables
 from tests.support import assert_same_rows, cause, frame, patient, people, rows_of, run_sql
 
@@ -104,9 +105,17 @@ def test_raking(spark, folders, data):
     assert_same_rows(weights, rake_by_hand(people(folders[data]), sweeps=20))
 
 
-def test_raking_a_table_too_large_for_memory(spark, folders):
-    weights = queries.rake_cohort_weights(spark, folders["sample"], sweeps=2, max_local_cells=10)
+def test_raking_writes_its_cells_once(spark, folders, monkeypatch):
+    written = []
+
+    def write(rows):
+        written.append(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(raking, "materialize", write)
+    weights = queries.rake_cohort_weights(spark, folders["sample"], sweeps=2)
     assert_same_rows(weights, rake_by_hand(people(folders["sample"]), sweeps=2))
+    assert sum(len(set(columns) & set(raking.DIMENSIONS)) > 1 for columns in written) == 1
 
 
 def logistic_by_hand(terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -194,6 +203,21 @@ def test_a_much_repeated_row_does_not_sway_the_causes_of_unlike_patients(spark):
     assert {row.predicted_subgroup for row in result} == {"S1"}
 
 
+@pytest.mark.parametrize("crowded_ages", [(41, 45), (41, 40), (41, 42, 43, 44, 50)])
+def test_a_majority_in_few_profiles_is_not_outvoted_by_a_scattered_minority(spark, crowded_ages):
+    rows = [patient(birth_date=2025 - age, bmi=25) for age in crowded_ages] * 2_000
+    rows += [
+        patient(birth_date=2025 - age, bmi=bmi, comorbidity=illnesses, subgroup_id="S2")
+        for age in range(40, 60)
+        for bmi in range(19, 30, 2)
+        for illnesses in range(4)
+    ]
+    groups = frame(spark, "disease_groups", [cause("Alpha", "S1"), cause("Alpha", "S2")])
+    result = predict_cause(frame(spark, "patients", rows), groups).collect()
+    commonest = fmean(row.subgroup_id == "S1" for row in result)
+    assert fmean(row.predicted_subgroup == row.subgroup_id for row in result) >= commonest - 0.03
+
+
 def test_predicted_causes_do_not_follow_noise(spark):
     random, rows = Random(6), []
     codes, usual = ["S1", "S2", "S3", "S4", "S5"], {"Yes": "S1", "No": "S2"}
