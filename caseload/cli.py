@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload.catalog import all_queries
 from caseload.functions.ages import AS_OF_YEAR
-from caseload.jobs import registry, report_counts
+from caseload.functions.criteria import BMI_ABOVE, MIN_COMORBIDITY, SMOKER
+from caseload.jobs import intake, registry, report_counts
 from caseload.jobs.reports import REPORTS, Study, run_reports
-from caseload.session import build_session, sibling_session
+from caseload.session import build_session
 from caseload.sources.csv_files import load_disease_groups
 from caseload.sources.layouts import PATIENTS, ColumnError
 from caseload.sources.store import TableStore
@@ -50,19 +51,34 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> int:
     inputs = (spark, args.patients, args.disease_groups)
-    options = {"disease": args.disease, "as_of_year": args.as_of_year}
+    options = _study_options(args)
     if args.output:
         status = run_reports(*inputs, args.output, args.choices, **options)
         status.orderBy("choice").show(truncate=100)
         return int(not status.where("status = 'failed'").isEmpty())
-    study = Study.from_csv(*inputs, **options)
+    study = Study.from_csv(*inputs, choices=args.choices, **options)
     print(f"Cohort: {study.disease} ({study.total_patients} patients)")
     for choice in args.choices:
         print(f"{choice}. {REPORTS[choice].name}")
+        if REPORTS[choice].name == "high_risk_segments":
+            print("bmi > {:g}, smoking_status = {}, comorbidity >= {}".format(*study.criteria))
         _print(study.report(choice), args)
     return 0
 
 
+def _intake(spark: SparkSession, args: argparse.Namespace) -> int:
+    delivered = read_parquet(spark, args.input, SCHEMAS["patient_files"])
+    causes, store = load_disease_groups(spark, args.disease_groups), TableStore(spark, args.output)
+    summary = intake.deliveries_to_reports(delivered, causes, store, **_study_options(args))
+    summary.show(truncate=100)
+    return int(not store.read("status").where("status = 'failed'").isEmpty())
+
+
+def _study_options(args: argparse.Namespace) -> dict:
+    names = ("disease", "as_of_year", "bmi_above", "smoker", "min_comorbidity")
+    return {name: getattr(args, name) for name in names}
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = all_queries()[args.name](spark, args.data, **dict(args.set))
     if args.save:
@@ -83,8 +99,7 @@ def _refresh_counts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     table, start = STREAMS[args.job]
-    if table == "patients":
-        spark = sibling_session(spark, rankings.SMALL_STATE)
+    spark = rankings.with_state_partitions(spark, args.state_partitions)
     arrivals = spark.readStream.schema(SCHEMAS[table]).parquet(args.input)
     options = {"processingTime": args.every} if args.every else {}
     if args.job == "cause_contributions":
@@ -125,6 +140,13 @@ def _parser() -> argparse.ArgumentParser:
     incremental = argparse.ArgumentParser(add_help=False)
     incremental.add_argument("--input", required=True, help="Parquet input")
     incremental.add_argument("--output", required=True, help="folder of the job's tables")
+    study = argparse.ArgumentParser(add_help=False)
+    study.add_argument("--disease-groups", required=True, help="header CSV of the cause list")
+    study.add_argument("--disease", help="the cohort's disease, if not the most common one")
+    study.add_argument("--as-of-year", type=int, default=AS_OF_YEAR)
+    study.add_argument("--bmi-above", type=float, default=BMI_ABOVE, help="for high risk")
+    study.add_argument("--smoker", default=SMOKER, help="the smoking status for high risk")
+    study.add_argument("--min-comorbidity", type=int, default=MIN_COMORBIDITY, help="for high risk")
 
     def command(name: str, run, summary: str, *parents) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
@@ -132,15 +154,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     numbers = ", ".join(f"{choice} {report.name}" for choice, report in REPORTS.items())
-    reports = command("reports", _reports, "run the standard reports on two CSV inputs", printing)
+    reports = command("reports", _reports, "run the reports on two CSV inputs", printing, study)
     reports.add_argument("--patients", required=True, help="header CSV file, folder or glob")
-    reports.add_argument("--disease-groups", required=True, help="header CSV of the cause list")
     reports.add_argument("--output", help="save the reports here instead of printing them")
     reports.add_argument(
         "--choices", type=int, nargs="+", choices=REPORTS, default=list(REPORTS), help=numbers
     )
-    reports.add_argument("--disease", help="the cohort's disease, if not the most common one")
-    reports.add_argument("--as-of-year", type=int, default=AS_OF_YEAR)
+    command("intake", _intake, "take delivered files to saved reports", incremental, study)
 
     command("list", None, "list the queries")
     query = command("query", _query, "run a query on a data folder", printing)
@@ -154,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "follow a folder with a streaming job", incremental)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--disease-groups", help="header CSV of the cause list")
+    stream.add_argument("--state-partitions", type=int, help="if not the shuffle partitions")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     show = command("show", _show, "print a stored table", printing)

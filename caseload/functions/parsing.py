@@ -5,6 +5,8 @@ Unreadable text becomes null and never fails a job, whether or not ANSI mode is
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,9 @@ def is_finite(column: str) -> Column:
 def list_items(text: Column | str) -> Column:
     """The different items of a comma list, without outer spaces and without empty items."""
     return F.array_distinct(F.array_remove(F.split(F.trim(text), " *, *"), ""))
+
+
+def fingerprint(values: Iterable[str]) -> Column:
+    """128 bits of some SQL values. Hashing skips nulls, so flags tell (x, null) from (null, x)."""
+    content = ", ".join(f"{value}, {value} IS NULL" for value in values)
+    return F.expr(f"named_struct('high', xxhash64({content}), 'low', xxhash64(1, {content}))")

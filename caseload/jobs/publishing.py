@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.criteria import is_high_risk
+from caseload.operators.anonymity import anonymized_rows
 from caseload.operators.demographics import with_age_group
+from caseload.operators.linkage import orphan_links, repaired_feed
 from caseload.operators.quality import with_problems
 from caseload.plans.concurrency import parallelism, run_together
+from caseload.plans.local import local_table
 from caseload.sources.store import TableStore
 
 DISEASE_BUCKETS = 16
@@ -35,7 +38,7 @@ def publish_patients(
     tasks = max(splits * _FILES_PER_SPLIT // buckets, parallelism(store.spark))
     clustered = enriched.coalesce(tasks).sortWithinPartitions("disease_bucket", "disease")
     with store.commit(disease_buckets=buckets):
-        store.replace("patients", clustered, partition_by=["disease_bucket"])
+        store.publish("patients", clustered, partition_by=["disease_bucket"])
     return read_published(store)
 
 
@@ -73,11 +76,43 @@ def validate_patients(raw_patients: DataFrame, store: TableStore) -> DataFrame:
     with store.commit():
         run_together(
             store.spark,
-            lambda: store.replace("clean", checked.where("problems = ''").drop("problems")),
-            lambda: store.replace("quarantine", checked.where("problems != ''")),
+            lambda: store.publish("clean", checked.where("problems = ''").drop("problems")),
+            lambda: store.publish("quarantine", checked.where("problems != ''")),
         )
     return store.read("quarantine")
 
 
+def anonymize_patients(patients: DataFrame, store: TableStore, **options) -> DataFrame:
+    """Publish the :func:`~caseload.operators.anonymity.anonymized_rows` as ``release``.
+
+    Beside it, ``summary`` has the ``released_rows`` and the ``withheld_rows``.
+    """
+    with store.commit():
+        store.publish("release", anonymized_rows(patients, **options))
+        released, total = run_together(store.spark, store.read("release").count, patients.count)
+        counts = [(released, total - released)]
+        schema = "released_rows BIGINT, withheld_rows BIGINT"
+        store.publish("summary", local_table(store.spark, counts, schema))
+    return store.read("release")
+
+
+def link_orphan_updates(raw_updates: DataFrame, store: TableStore, **options) -> DataFrame:
+    """Publish the :func:`~caseload.operators.linkage.orphan_links` as ``links``, and return them.
+
+    Beside them, ``feed`` is the repaired feed, and ``review`` has the orphans that stay without id.
+    """
+    with store.commit():
+        store.publish("links", orphan_links(raw_updates, **options))
+        links = store.read("links")
+        doubtful = links.where("patient_id IS NULL").drop("patient_id")
+        review = raw_updates.where("patient_id IS NULL").distinct().join(doubtful, "update_id")
+        run_together(
+            store.spark,
+            lambda: store.publish("feed", repaired_feed(raw_updates, links)),
+            lambda: store.publish("review", review),
+        )
+    return store.read("links")
+
+
 def _bucket(disease: Column, buckets: int) -> Column:
     return F.pmod(F.hash(disease), F.lit(buckets))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.jobs import publishing, registry, report_counts
+from caseload.jobs import intake, publishing, registry, report_counts
 from caseload.jobs.backfill import BATCHES, batches_by_time
 from caseload.operators import samples, sketches
 from caseload.plans.scratch import scratch_folder
@@ -30,6 +30,22 @@ def validate_patients(spark: SparkSession, data_dir: str, output: str | None = N
     return publishing.validate_patients(raw_patients, _store(spark, output))
 
 
+def anonymize_patients(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
+    """Release the patient rows with places and ages coarse enough to single out nobody."""
+    patients = tables.patients(spark, data_dir)
+    return publishing.anonymize_patients(patients, _store(spark, output), **options)
+
+
+def link_orphan_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
+    """Find the patient behind each update without an id, and store the repaired feed."""
+    raw_updates = tables.read_table(spark, data_dir, "patient_updates")
+    return publishing.link_orphan_updates(raw_updates, _store(spark, output), **options)
+
+
 def merge_patient_updates(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -50,6 +66,15 @@ def refresh_report_counts(
     return store.read("counts")
 
 
+def deliveries_to_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
+    """Take the delivered files to the eight saved reports, and account for every line."""
+    files = tables.read_table(spark, data_dir, "patient_files")
+    causes = tables.disease_groups(spark, data_dir)
+    return intake.deliveries_to_reports(files, causes, _store(spark, output), **options)
+
+
 def approx_distinct_patients(
     spark: SparkSession, data_dir: str, output: str | None = None, **options
 ) -> DataFrame:
@@ -72,4 +97,5 @@ def _store(spark: SparkSession, output: str | None) -> TableStore:
 
 def _saved(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
     with store.commit():
-        return store.replace(table, rows)
+        store.publish(table, rows)
+    return store.read(table)

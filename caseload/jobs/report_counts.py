@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions.criteria import is_high_risk
 from caseload.plans.counters import add_counts
+from caseload.plans.keyed import append_keyed, look_up
 from caseload.sources.deliveries import check_headers, load_patient_files
 from caseload.sources.store import TableStore
 
@@ -25,16 +26,19 @@ MEASURES = ["patient_count", "high_risk_count"]
 def refresh_report_counts(files: DataFrame, store: TableStore) -> DataFrame:
     """Merge a batch of delivered files into the stored counts, and return those counts.
 
-    A delivery that is no newer than the stored one of its name is not parsed and changes nothing,
-    so batches may come in any order and be applied twice.
+    A delivery that is no newer than the stored one of its name changes nothing, so batches may
+    come in any order and be applied twice. Files are parsed where they lie, and only their counts
+    are shuffled.
     """
     with store.commit():
-        winners = store.append("deliveries", _newer_deliveries(files, store))
-        new_files = files.join(winners, "file_id", "left_semi")
-        changes = store.append("file_counts", _file_counts(new_files))
+        winners = append_keyed(store, "deliveries", _newer_deliveries(files, store), "file_name")
+        new_counts = _file_counts(files).join(winners, "file_id").select(
+            "file_id", *KEYS, *MEASURES
+        )
+        changes = append_keyed(store, "file_counts", new_counts, "file_id")
         if "counts" in store:
             replaced = winners.selectExpr("replaces AS file_id")
-            taken_back = store.read("file_counts").join(replaced, "file_id", "left_semi")
+            taken_back = look_up(store, "file_counts", replaced, "file_id")
             changes = changes.unionByName(taken_back.withColumns({n: -F.col(n) for n in MEASURES}))
         return add_counts(store, "counts", changes.drop("file_id"), KEYS)
 
@@ -44,8 +48,7 @@ def _newer_deliveries(files: DataFrame, store: TableStore) -> DataFrame:
     version = "struct(delivered_at, file_id)"
     versions = check_headers(files).where("accepted").selectExpr("file_name", version, "true")
     if "deliveries" in store:
-        names = files.select("file_name").distinct()
-        stored = store.read("deliveries").join(names, "file_name", "left_semi")
+        stored = look_up(store, "deliveries", files, "file_name")
         versions = versions.union(stored.selectExpr("file_name", version, "false"))
     return (
         versions.toDF("file_name", "version", "arrived")

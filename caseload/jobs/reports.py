@@ -5,14 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from caseload.functions.ages import AS_OF_YEAR
+from caseload.functions.ages import AS_OF_YEAR, leading_year
+from caseload.functions.criteria import BMI_ABOVE, MIN_COMORBIDITY, SMOKER, is_high_risk
 from caseload.operators import causes, cohorts, demographics, forecast, risk
 from caseload.plans.concurrency import run_together
-from caseload.plans.grouping import count_by
+from caseload.plans.grouping import COPIES, count_by
 from caseload.plans.local import local_table
 from caseload.plans.scratch import materialize
 from caseload.sources.csv_files import load_disease_groups, load_patients
@@ -20,31 +23,44 @@ from caseload.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+COVERAGE_SCHEMA = (
+    "choice INT, report STRING, disease STRING, total_patients BIGINT, covered_patients BIGINT,"
+    " bmi_above DOUBLE, smoker STRING, min_comorbidity INT"
+)
+_STATUS_SCHEMA = "choice INT, report STRING, status STRING, row_count BIGINT, error STRING"
+
 
 class Study:
-    """One cohort, prepared for any number of reports that all describe the same disease.
+    """One cohort, prepared for the reports in ``choices``, which all describe the same disease.
 
-    Preparing reads the patients twice: to count the diseases, and to set the cohort's rows aside in
-    columnar form. No report reads the patients again.
+    The patients are read once to count the diseases. If any report on the cohort is chosen, they
+    are read once more to tally the cohort by the columns that those reports need. No patient row is
+    copied, and no report reads the patients again.
     """
 
     def __init__(
         self,
         patients: DataFrame,
         disease_groups: DataFrame,
+        choices: Iterable[int] | None = None,
         disease: str | None = None,
         as_of_year: int = AS_OF_YEAR,
+        bmi_above: float = BMI_ABOVE,
+        smoker: str = SMOKER,
+        min_comorbidity: int = MIN_COMORBIDITY,
     ) -> None:
-        self.disease_groups = disease_groups
-        self.as_of_year = as_of_year
+        self.choices = check_choices(REPORTS if choices is None else choices)
+        self.disease_groups, self.as_of_year = disease_groups, as_of_year
+        self.bmi_above, self.smoker = float(bmi_above), smoker
+        self.min_comorbidity = min_comorbidity
         self.disease_counts = materialize(count_by(patients, "disease"))
         counted = cohorts.cohort(
             self.disease_counts, disease, top=cohorts.largest_counts(self.disease_counts, 1)
         ).first()
         self.disease, self.total_patients = counted or (disease, 0)
-        self.members = (
-            materialize(cohorts.cohort(patients, self.disease)) if counted else patients.limit(0)
-        )
+        members = cohorts.cohort(patients, self.disease) if counted else patients.limit(0)
+        self._groupings = sorted({REPORTS[choice].columns for choice in self.choices} - {()})
+        self._tallies = materialize(self._tally(members)) if self._groupings else None
 
     @classmethod
     def from_csv(
@@ -58,43 +74,125 @@ class Study:
         )
         return cls(*tables, **options)
 
+    @property
+    def criteria(self) -> tuple[float, str, int]:
+        """What makes a patient high-risk: a BMI above, a smoking status and a least comorbidity."""
+        return self.bmi_above, self.smoker, self.min_comorbidity
+
     def report(self, choice: int) -> DataFrame:
         """The rows of the report with this number in ``REPORTS``."""
-        check_choices([choice])
+        if choice not in self.choices:
+            raise ValueError(f"the study was prepared for the reports {self.choices}, not {choice}")
         return REPORTS[choice].build(self)
 
+    def members(self, columns: tuple[str, ...]) -> DataFrame:
+        """The cohort, tallied by the ``columns`` of one of the chosen reports."""
+        own = self._tallies.where(F.col("grouping") == self._groupings.index(columns))
+        return own.select(F.lit(self.disease).cast("string").alias("disease"), *columns, COPIES)
+
+    def coverage(self) -> DataFrame:
+        """What each report rests on: its disease, patients and criteria, and those it covers."""
+
+        def row(choice: int) -> DataFrame:
+            report = REPORTS[choice]
+            everyone = self.disease_counts.selectExpr("coalesce(sum(patient_count), 0)").scalar()
+            base = (self.disease, self.total_patients) if report.columns else (None, everyone)
+            criteria = self.criteria if report.columns == _RISK else (None, None, None)
+            values = (choice, report.name, *base, F.col("patient_count"), *criteria)
+            return count_by(report.covered(self)).select(
+                *(F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(values, fields))
+            )
+
+        fields = StructType.fromDDL(COVERAGE_SCHEMA)
+        no_rows = local_table(self.disease_counts.sparkSession, [], COVERAGE_SCHEMA)
+        return reduce(DataFrame.union, map(row, self.choices), no_rows)
+
+    def _tally(self, members: DataFrame) -> DataFrame:
+        """All groupings from one pass, without the detail that no report reads."""
+        high_risk = is_high_risk(*self.criteria)
+        coarse = members.withColumns(
+            {
+                "birth_date": F.regexp_replace("birth_date", r"(?s)^(\d{4})-.*", "$1"),
+                **{name: F.when(high_risk, F.col(name)) for name in ("bmi", "comorbidity")},
+            }
+        )
+        columns = sorted(set().union(*self._groupings))
+        ids = [
+            sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grouping)
+            for grouping in self._groupings
+        ]
+        return coarse.groupingSets(self._groupings, *columns).agg(
+            (F.array_position(F.lit(ids), F.grouping_id()) - 1).alias("grouping"),
+            F.count("*").alias(COPIES),
+        )
+
 
 @dataclass(frozen=True)
 class Report:
-    """A standard report: its name and how it is made from a study."""
+    """A standard report: how it is made, the patients in it, and the cohort's columns it reads."""
 
     name: str
     build: Callable[[Study], DataFrame]
+    covered: Callable[[Study], DataFrame]
+    columns: tuple[str, ...] = ()
 
 
-def _cohort_report(operator: Callable[..., DataFrame], *inputs: str) -> Report:
+def _cohort_report(
+    operator: Callable[..., DataFrame],
+    columns: tuple[str, ...],
+    *inputs: str,
+    covers: Callable[[DataFrame, Study], DataFrame] = lambda members, study: members,
+) -> Report:
     """The report that runs ``operator`` on the cohort and on the named attributes of a study."""
 
     def build(study: Study) -> DataFrame:
         arguments = {name: getattr(study, name) for name in inputs}
-        return operator(study.members, disease=study.disease, **arguments)
+        return operator(study.members(columns), disease=study.disease, **arguments)
+
+    def covered(study: Study) -> DataFrame:
+        return covers(study.members(columns), study)
+
+    return Report(operator.__name__, build, covered, columns)
+
+
+def _leaders(study: Study) -> DataFrame:
+    return cohorts.largest_counts(study.disease_counts)
+
+
+def _of_leaders(study: Study) -> DataFrame:
+    return _leaders(study).withColumnRenamed("patient_count", COPIES)
+
 
-    return Report(operator.__name__, build)
+def _with_a_year(members: DataFrame, study: Study) -> DataFrame:
+    return members.where(leading_year().isNotNull())
 
 
+def _with_a_cause(members: DataFrame, study: Study) -> DataFrame:
+    return members.join(study.disease_groups, causes.CAUSE, "left_semi")
+
+
+def _at_risk(members: DataFrame, study: Study) -> DataFrame:
+    return members.where(is_high_risk(*study.criteria))
+
+
+_BIRTHS = ("birth_date", "gender")
+_CAUSES = ("subgroup_id", "smoking_status")
+_RISK = (*risk.SEGMENT, "smoking_status", "bmi", "comorbidity")
+_CRITERIA = ("bmi_above", "smoker", "min_comorbidity")
+
 REPORTS = {
-    1: Report("top_diseases", lambda study: cohorts.largest_counts(study.disease_counts)),
-    2: _cohort_report(forecast.forecast_counts, "as_of_year"),
-    3: _cohort_report(causes.cause_contributions, "disease_groups"),
-    4: _cohort_report(demographics.age_gender_distribution, "as_of_year"),
-    5: _cohort_report(demographics.age_group_prevalence, "as_of_year"),
-    6: _cohort_report(demographics.patient_demographics),
-    7: _cohort_report(causes.risk_factor_contributions, "disease_groups"),
-    8: _cohort_report(risk.high_risk_segments),
+    1: Report("top_diseases", _leaders, _of_leaders),
+    2: _cohort_report(forecast.forecast_counts, _BIRTHS, "as_of_year", covers=_with_a_year),
+    3: _cohort_report(causes.cause_contributions, _CAUSES, "disease_groups", covers=_with_a_cause),
+    4: _cohort_report(demographics.age_gender_distribution, _BIRTHS, "as_of_year"),
+    5: _cohort_report(demographics.age_group_prevalence, _BIRTHS, "as_of_year"),
+    6: _cohort_report(demographics.patient_demographics, demographics.DIMENSIONS),
+    7: _cohort_report(
+        causes.risk_factor_contributions, _CAUSES, "disease_groups", covers=_with_a_cause
+    ),
+    8: _cohort_report(risk.high_risk_segments, _RISK, *_CRITERIA, covers=_at_risk),
 }
 
-_STATUS_SCHEMA = "choice INT, report STRING, status STRING, row_count BIGINT, error STRING"
-
 
 def check_choices(choices: Iterable[int]) -> list[int]:
     """The different report numbers in rising order; raises ``ValueError`` for an unknown one."""
@@ -113,33 +211,39 @@ def run_reports(
     choices: Iterable[int] = tuple(REPORTS),
     **study_options,
 ) -> DataFrame:
-    """Run the chosen reports on two CSV inputs and save each as a table under ``output``.
+    """Run the chosen reports on two CSV inputs, and :func:`save_reports` under ``output``."""
+    paths = (patients_path, disease_groups_path)
+    study = Study.from_csv(spark, *paths, choices=check_choices(choices), **study_options)
+    store = TableStore(spark, output)
+    with store.commit():
+        save_reports(study, store)
+    return store.read("status")
+
 
-    Returns one row per report with its ``status`` (``done`` or ``failed``), its ``row_count`` and
-    any ``error``. A failed report does not stop the others. The tables ``status`` and ``cohort``
-    (its disease and size) are saved beside the reports. A run takes the place of the one before as
-    a whole, so the folder never mixes reports on different inputs.
+def save_reports(study: Study, store: TableStore) -> None:
+    """Publish the study's reports in the store's open commit, each in a folder of its name.
+
+    Beside them, ``coverage`` is :meth:`Study.coverage`, and ``status`` has one row per report with
+    its ``status`` (``done`` or ``failed``), its ``row_count`` and any ``error``. A failed report
+    does not stop the others. A run takes the place of the one before as a whole, so the folder
+    never mixes reports on different inputs.
     """
-    choices = check_choices(choices)
-    study = Study.from_csv(spark, patients_path, disease_groups_path, **study_options)
-    store = TableStore(spark, output)
 
     def save(choice: int) -> tuple:
         name = REPORTS[choice].name
         try:
-            return choice, name, "done", store.replace(name, study.report(choice)).count(), None
+            store.publish(name, study.report(choice))
+            return choice, name, "done", store.read(name).count(), None
         except Exception as error:
             log.exception("report %s failed", name)
             store.withdraw(name)
             return choice, name, "failed", None, str(error)
 
-    cohort = [(study.disease, study.total_patients)]
-    save_cohort = partial(
-        store.replace, "cohort", local_table(spark, cohort, "disease STRING, total_patients BIGINT")
+    for report in REPORTS.values():
+        store.withdraw(report.name)
+    _, *outcomes = run_together(
+        store.spark,
+        lambda: store.publish("coverage", study.coverage().coalesce(1)),
+        *(partial(save, choice) for choice in study.choices),
     )
-    with store.commit():
-        for report in REPORTS.values():
-            store.withdraw(report.name)
-        _, *outcomes = run_together(spark, save_cohort, *(partial(save, n) for n in choices))
-        status = store.replace("status", local_table(spark, outcomes, _STATUS_SCHEMA).coalesce(1))
-    return status
+    store.publish("status", local_table(store.spark, outcomes, _STATUS_SCHEMA).coalesce(1))

@@ -1,9 +1,4 @@
-WITH counting AS (
-    SELECT file_id
-    FROM patient_files
-    WHERE file_id IN (SELECT file_id FROM ({{check_patient_files}}) WHERE accepted)
-    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY delivered_at DESC, file_id DESC) = 1
-)
+WITH counting AS ({{current_files}})
 SELECT disease, subgroup_id, smoking_status,
        count(*) AS patient_count,
        count(*) FILTER ({{high_risk_flag}}) AS high_risk_count

@@ -13,7 +13,9 @@ from caseload.models import (
     clusters,
     growth,
     imputation,
+    incidence,
     logistic,
+    onset,
     raking,
     risk_rules,
     trait_rules,
@@ -60,3 +62,13 @@ def disease_trait_rules(spark: SparkSession, data_dir: str, **options) -> DataFr
 def discover_risk_segments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Learned screening rules beside the fixed high-risk criteria."""
     return risk_rules.discover_risk_segments(tables.patients(spark, data_dir), **options)
+
+
+def forecast_new_cases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Each disease's new cases in the next weeks, and in as many held-out weeks before."""
+    return incidence.forecast_new_cases(tables.patient_updates(spark, data_dir), **options)
+
+
+def predict_high_risk_onset(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Each patient's chance of turning high-risk within 90 days."""
+    return onset.predict_high_risk_onset(tables.patient_updates(spark, data_dir), **options)

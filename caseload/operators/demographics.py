@@ -12,7 +12,14 @@ from caseload.functions import ages
 from caseload.functions.ages import AGE_EDGES, AS_OF_YEAR
 from caseload.functions.statistics import percentage
 from caseload.operators.cohorts import cohort, count_with_share, label_with_cohort
-from caseload.plans.grouping import count_by, join_groups, most_frequent_first, sum_by, with_total
+from caseload.plans.grouping import (
+    COPIES,
+    count_by,
+    join_groups,
+    most_frequent_first,
+    sum_by,
+    with_total,
+)
 from caseload.plans.scratch import materialize
 
 DIMENSIONS = ("country", "region", "income_level", "gender")
@@ -129,7 +136,8 @@ def patient_demographics(
 
 def category_counts(rows: DataFrame, dimensions: Sequence[str], *keys: str) -> DataFrame:
     """``patient_count`` per ``keys``, ``dimension`` (a column) and ``category`` (its value)."""
-    stacked = rows.unpivot(list(keys), list(dimensions), "dimension", "category")
+    kept = [column for column in rows.columns if column in (*keys, COPIES)]
+    stacked = rows.unpivot(kept, list(dimensions), "dimension", "category")
     return count_by(stacked, *keys, "dimension", "category")
 
 

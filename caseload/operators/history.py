@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions.criteria import is_high_risk
 from caseload.operators.cohorts import TOP_K
-from caseload.plans.grouping import last_per_group, most_frequent_first, sum_by, top_per_group
+from caseload.plans.grouping import join_groups, last_per_group, most_frequent_first, top_per_group
 from caseload.plans.ordered import SLICE_ROWS, OrderedGroups, largest, smallest, total
 from caseload.plans.scratch import materialize
 
@@ -66,18 +66,18 @@ def time_to_high_risk(updates: DataFrame) -> DataFrame:
     """Each disease's Kaplan-Meier curve of how long its patients stay out of the high-risk group.
 
     Every period of :func:`patient_history` without high risk is observed. It ends in an onset if a
-    high-risk period follows at once, and is otherwise censored, at the latest where the feed ends.
+    high-risk period of the same disease follows at once. Otherwise it is censored: by a removal, by
+    a new diagnosis, even one that comes with high risk, or where the feed ends.
     For each length in calendar ``days`` there are the periods still ``at_risk``, those that end as
     ``onsets`` or ``censored``, and ``free_pct``, the estimated share without an onset so far.
     """
     periods = materialize(patient_history(updates))
     onsets = periods.where("high_risk").selectExpr(
-        "patient_id", "valid_from AS valid_to", "true AS onset"
+        "patient_id", "disease", "valid_from AS valid_to", "true AS onset"
     )
     feed_end = updates.where(IS_USABLE).selectExpr("max(recorded_at)").scalar()
     endings = (
-        periods.where("NOT high_risk")
-        .join(onsets, ["patient_id", "valid_to"], "left")
+        join_groups(periods.where("NOT high_risk"), onsets, onsets.columns[:-1], "left")
         .withColumn("until", F.coalesce("valid_to", feed_end))
         .groupBy("disease", F.expr("datediff(date(until), date(valid_from)) AS days"))
         .agg(F.expr("count(onset) AS onsets"), F.expr("count_if(onset IS NULL) AS censored"))
@@ -90,46 +90,59 @@ def time_to_high_risk(updates: DataFrame) -> DataFrame:
 
 
 def month_end_top_diseases(updates: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` diseases with the most registered patients at the end of each month with updates.
+    """The ``k`` diseases with the most registered patients after each month with updates."""
+    standings = caseload_flows(updates).where("closing_count > 0")
+    order = most_frequent_first("disease", "closing_count")
+    return top_per_group(standings, ["month_start"], order, k, "disease_rank").selectExpr(
+        "month_start", "disease_rank", "disease", "closing_count AS patient_count"
+    )
+
+
+def caseload_flows(updates: DataFrame) -> DataFrame:
+    """How each disease's registered patients change over each month with updates.
 
-    Patients are not copied into every month. A patient's last update of a month adds one to its
-    disease and takes it away again in their next such month; counts are running sums of that.
-    Both windows see at most one row per month.
+    From ``opening_count`` to ``closing_count``, patients have ``entered`` the registry,
+    ``moved_in`` from another disease, ``moved_out`` to one, or been ``removed``; states in between
+    do not count.
+
+    Patients are not copied into every month. Their last update of a month is compared with that of
+    their month before, and counts are running sums. Both windows see at most one row per month.
     """
     usable = updates.where(IS_USABLE).selectExpr(
         "patient_id",
         "trunc(date(recorded_at), 'month') AS month",
         *VERSION,
-        "disease",
-        f"{IS_PRESENT} AS present",
+        f"if({IS_PRESENT}, struct(disease), NULL) AS state",
     )
-    per_patient = Window.partitionBy("patient_id").orderBy("month")
-    moves = (
+    flows = ("entered", "moved_in", "moved_out", "removed")
+    net = "entered + moved_in - moved_out - removed"
+    changes = (
         last_per_group(usable, ["patient_id", "month"], VERSION)
-        .withColumn("until", F.lead("month").over(per_patient))
-        .where("present")
-        .selectExpr("disease", "stack(2, month, 1, until, -1) AS (month, move)")
-        .where("month IS NOT NULL")
+        .withColumn(
+            "before", F.lag("state").over(Window.partitionBy("patient_id").orderBy("month"))
+        )
+        .where("NOT state <=> before")
+        .selectExpr(
+            "month",
+            """stack(2, state, if(before IS NULL, 'entered', 'moved_in'),
+                before, if(state IS NULL, 'removed', 'moved_out')) AS (side, flow)""",
+        )
+        .where("side IS NOT NULL")
+        .groupBy("side.disease", "month")
+        .agg(*(F.expr(f"count_if(flow = '{flow}') AS {flow}") for flow in flows))
     )
     per_disease = Window.partitionBy("disease").orderBy("month")
     months = usable.select("month").distinct().agg(F.collect_list("month"))
-    lasting = "filter(months, m -> m >= month AND (until IS NULL OR m < until))"
-    standings = (
-        sum_by(moves, ["disease", "month"], "move")
-        .withColumns(
-            {
-                "patient_count": F.sum("move").over(per_disease),
-                "until": F.lead("month").over(per_disease),
-            }
-        )
-        .where("patient_count > 0")
+    lasting = "m = month OR (closing_count > 0 AND m > month AND (until IS NULL OR m < until))"
+    return (
+        changes.withColumn("closing_count", F.expr(f"sum({net})").over(per_disease))
+        .withColumn("until", F.lead("month").over(per_disease))
         .withColumn("months", months.scalar())
-        .selectExpr(f"explode({lasting}) AS month_start", "disease", "patient_count")
-    )
-    ranked = top_per_group(
-        standings, ["month_start"], most_frequent_first("disease"), k, "disease_rank"
+        .selectExpr("*", f"explode(filter(months, m -> {lasting})) AS month_start")
+        .withColumns({flow: F.expr(f"if(month_start = month, {flow}, 0)") for flow in flows})
+        .withColumn("opening_count", F.expr(f"closing_count - ({net})"))
+        .select("month_start", "disease", "opening_count", *flows, "closing_count")
     )
-    return ranked.select("month_start", "disease_rank", "disease", "patient_count")
 
 
 def high_risk_onsets(

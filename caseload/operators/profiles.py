@@ -18,8 +18,11 @@ def disease_profiles(patients: DataFrame, slice_rows: int = SLICE_ROWS) -> DataF
 
     The median is exact and covers plausible ages; the mean covers finite BMI values.
     """
-    reach = patients.groupBy("disease").agg(F.expr("count(DISTINCT country) AS country_count"))
-    profiles = materialize(join_groups(_measures(patients), reach, ["disease"]))
+    tallies = materialize(_tallies(patients))
+    countries = tallies.where("by_country").groupBy("disease")
+    reach = countries.agg(F.expr("count(country) AS country_count"))
+    measures = _measures(tallies.where("NOT by_country"))
+    profiles = materialize(join_groups(measures, reach, ["disease"]))
     return _with_rank(with_total(profiles), slice_rows).selectExpr(
         "disease",
         "disease_rank",
@@ -51,19 +54,22 @@ def _with_rank(diseases: DataFrame, slice_rows: int) -> DataFrame:
     )
 
 
-def _measures(patients: DataFrame) -> DataFrame:
-    """Summarise through a histogram of plausible ages, so a median never sorts patient rows."""
-    histogram = (
-        with_age(patients)
-        .groupBy("disease", F.when(is_plausible("age"), F.col("age")).alias("age"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.sum(F.when(is_finite("bmi"), F.col("bmi"))).alias("bmi_sum"),
-            F.count_if(is_finite("bmi")).alias("bmi_count"),
-            F.count_if(is_smoker()).alias("smokers"),
-            F.count_if(is_high_risk()).alias("high_risk"),
-        )
+def _tallies(patients: DataFrame) -> DataFrame:
+    """From one pass, each disease's totals per plausible age, and ``by_country``."""
+    aged = with_age(patients).withColumn("age", F.when(is_plausible("age"), F.col("age")))
+    groupings = [("disease", "age"), ("disease", "country")]
+    return aged.groupingSets(groupings, "disease", "age", "country").agg(
+        F.expr("grouping(country) = 0 AS by_country"),
+        F.expr("count(*) AS n"),
+        F.sum(F.when(is_finite("bmi"), F.col("bmi"))).alias("bmi_sum"),
+        F.count_if(is_finite("bmi")).alias("bmi_count"),
+        F.count_if(is_smoker()).alias("smokers"),
+        F.count_if(is_high_risk()).alias("high_risk"),
     )
+
+
+def _measures(histogram: DataFrame) -> DataFrame:
+    """Summarise the histogram of plausible ages, so a median never sorts patient rows."""
     aged = F.expr("sum(if(age IS NULL, 0, n))")
     disease = Window.partitionBy("disease")
     lower_middle = "min(if(2 * aged_so_far >= aged, age, NULL))"

@@ -238,9 +238,9 @@ def age_standardized_rates(spark: SparkSession, data_dir: str, **options) -> Dat
     return rates.age_standardized_rates(tables.patients(spark, data_dir), **options)
 
 
-def regional_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_excess(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Observed against expected patients for each disease and place."""
-    return rates.regional_excess(tables.patients(spark, data_dir))
+    return rates.regional_excess(tables.patients(spark, data_dir), **options)
 
 
 def risk_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,6 +283,11 @@ def time_to_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.time_to_high_risk(tables.patient_updates(spark, data_dir))
 
 
+def caseload_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's entries, changed diagnoses and removals for every disease."""
+    return history.caseload_flows(tables.patient_updates(spark, data_dir))
+
+
 def month_end_top_diseases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The ten most common diseases at the end of each month."""
     return history.month_end_top_diseases(tables.patient_updates(spark, data_dir), **options)

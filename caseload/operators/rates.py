@@ -9,6 +9,7 @@ from caseload.functions.criteria import BMI_ABOVE, MIN_COMORBIDITY, SMOKER
 from caseload.functions.statistics import percentage, wilson_limits
 from caseload.operators.cohorts import with_membership
 from caseload.operators.demographics import with_age_group
+from caseload.plans.concurrency import spread
 from caseload.plans.grouping import count_by, join_groups, sum_by, with_total
 from caseload.plans.scratch import materialize
 
@@ -57,11 +58,13 @@ def age_standardized_rates(patients: DataFrame, disease: str | None = None) -> D
     )
 
 
-def regional_excess(patients: DataFrame) -> DataFrame:
+def regional_excess(patients: DataFrame, task_rows: int = 100_000) -> DataFrame:
     """Each disease's ``observed`` patients in a place against those ``expected`` from its mix.
 
     This is indirect standardisation by age band and gender. Expectations are worked out only for
-    the pairs of disease and place that occur, never for every disease in every place.
+    the pairs of disease and place that occur, never for every disease in every place. A place's
+    diseases are dealt to enough salts that each meets the place's strata in about ``task_rows``
+    rows.
     """
     place, stratum = ["country", "region"], ["age_group", "gender"]
     named = with_age_group(patients.where("disease IS NOT NULL"))
@@ -69,8 +72,23 @@ def regional_excess(patients: DataFrame) -> DataFrame:
     observed = sum_by(counts, ["disease", *place], observed="patient_count")
     mix = sum_by(counts, [*place, *stratum], residents="patient_count")
     rates = with_total(sum_by(counts, ["disease", *stratum], "patient_count"), stratum)
+    sizes = join_groups(
+        count_by(observed, *place, name="diseases"), count_by(mix, *place, name="strata"), place
+    )
+    needed = f"least(ceil(diseases * strata / {task_rows:d}), diseases) AS salts"
+    salts = materialize(sizes.selectExpr(*place, needed))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        with_salt = join_groups(rows, salts, place).withColumn("salt", F.expr(salt))
+        return spread(with_salt.drop("salts"), *place, "salt")
+
+    residents = join_groups(
+        salted(observed, "pmod(xxhash64(disease), salts)"),
+        salted(mix, "explode(sequence(0, salts - 1))"),
+        [*place, "salt"],
+    )
     return (
-        join_groups(join_groups(observed, mix, place), materialize(rates), ["disease", *stratum])
+        join_groups(residents, materialize(rates), ["disease", *stratum])
         .groupBy("disease", *place, "observed")
         .agg(F.expr("sum(residents * (patient_count / total_patients)) AS expected"))
         .selectExpr("*", "observed / expected AS excess_ratio")

@@ -13,7 +13,7 @@ from caseload.functions.parsing import is_finite
 from caseload.functions.statistics import percentage
 from caseload.operators.cohorts import cohort, label_with_cohort
 from caseload.operators.demographics import with_age_group
-from caseload.plans.grouping import count_by, join_groups, with_total
+from caseload.plans.grouping import copies, count_by, join_groups, with_total
 from caseload.plans.ordered import SLICE_ROWS, OrderedGroups, total
 from caseload.plans.scratch import materialize
 
@@ -33,14 +33,15 @@ def high_risk_segments(
     The means cover the high-risk patients only, and one NaN BMI makes ``avg_bmi`` NaN.
     ``labelled`` puts the cohort's disease and size beside the rows.
     """
+    n = copies(patients)
     report = (
         cohort(patients, disease)
         .where(is_high_risk(bmi_above, smoker, min_comorbidity))
         .groupBy(*SEGMENT)
         .agg(
-            F.expr("count(*) AS high_risk_count"),
-            F.expr("avg(bmi) AS avg_bmi"),
-            F.expr("avg(comorbidity) AS avg_comorbidity"),
+            F.expr(f"sum({n}) AS high_risk_count"),
+            F.expr(f"sum(bmi * {n}) / sum({n}) AS avg_bmi"),
+            F.expr(f"sum(double(comorbidity) * {n}) / sum({n}) AS avg_comorbidity"),
         )
         .orderBy(F.desc("high_risk_count"), *map(F.asc_nulls_last, SEGMENT))
     )

@@ -1,8 +1,4 @@
-"""Repeatable samples of patients: matched controls, and equal samples of every disease.
-
-A seed draws the same rows however the input is ordered. With ``unique=True`` the caller promises
-that no row is repeated, and only rows near the cut-off are shuffled.
-"""
+"""Repeatable samples of patients: matched controls, and equal samples of every disease."""
 
 from __future__ import annotations
 
@@ -13,7 +9,7 @@ from caseload.functions.ages import age_group_labels
 from caseload.operators.cohorts import resolve_disease, with_membership
 from caseload.operators.demographics import with_age_group
 from caseload.plans.grouping import count_by
-from caseload.plans.sampling import draw_per_stratum
+from caseload.plans.sampling import draw_per_stratum, row_position
 
 SEED = 42
 SAMPLE_SIZE = 1_000
@@ -29,7 +25,9 @@ def matched_controls(
 ) -> DataFrame:
     """Patients of other diseases, drawn to match the cohort in country, gender and age band.
 
-    Each stratum gives ``per_case`` controls for each cohort patient, or all that it has.
+    Each stratum gives ``per_case`` controls for each cohort patient, or all that it has. A seed
+    draws the same rows however the input is ordered. With ``unique`` the caller promises that no
+    row is repeated, which saves counting the copies.
     """
     flagged = with_membership(patients, resolve_disease(patients, disease))
     named = with_age_group(flagged.where("disease IS NOT NULL"))
@@ -43,19 +41,22 @@ def matched_controls(
 
 
 def sample_each_disease(
-    patients: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, unique: bool = False
+    patients: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:
     """``size`` patients of every named disease, or all it has, weighted to stand for the rest.
 
     Each row carries its disease's ``patient_count``, the ``sample_size`` and their ratio,
-    ``weight``.
+    ``weight``. Rows are drawn by their place in the input, so a seed draws the same rows from the
+    same files, and little more than the sample is shuffled.
     """
     named = patients.where("disease IS NOT NULL")
     quotas = count_by(named, "disease", name="available").selectExpr(
         "*", f"least(available, {size:d}) AS quota"
     )
+    placed = named.withColumn("_position", row_position(named))
     return (
-        draw_per_stratum(named, ["disease"], quotas, seed, unique)
+        draw_per_stratum(placed, ["disease"], quotas, seed, unique=True)
+        .drop("_position")
         .withColumnsRenamed({"available": "patient_count", "quota": "sample_size"})
         .selectExpr("*", "patient_count / sample_size AS weight")
     )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+import unicodedata
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.operators.demographics import category_counts
@@ -23,6 +24,7 @@ CATEGORIES = (
     "smoking_status",
     "country",
 )
+ABBREVIATED = ("gender", "income_level", "smoking_status")
 
 # A name with more deletion variants than about this is matched by its pieces instead.
 _MAX_VARIANTS = 3_000
@@ -47,34 +49,44 @@ def spelling_corrections(
 ) -> DataFrame:
     """The stray values of the ``CATEGORIES``: ``written``, ``corrected`` and their patients.
 
-    Values that differ only in case and outer spaces take their commonest spelling. A disease takes
-    the suggestion of :func:`match_disease_names`, but only if that has ``min_ratio`` times its
-    patients: a frequent near miss, such as another type of a listed disease, is probably no typo.
+    First, values that differ only in case, outer white space or Unicode form take their commonest
+    spelling. Then a single letter in one of the ``ABBREVIATED`` columns stands for the one value
+    that begins with it. Last, a disease that the cause list lacks is taken for a typo of the
+    largest disease within ``MAX_DISTANCE`` edits (and one edit in three characters), if that has
+    ``min_ratio`` times its patients: a frequent near miss is probably a disease of its own.
     """
-    values = materialize(category_counts(patients, CATEGORIES)).selectExpr(
-        "dimension AS column_name", "category AS written", "patient_count"
+    values = materialize(
+        category_counts(patients, CATEGORIES)
+        .dropna()
+        .toDF("column_name", "written", "patient_count")
+        .withColumn("key", _folded("written"))
     )
-    others = values.where("column_name != 'disease'").selectExpr("*", "lower(trim(written)) AS key")
-    usual = others.groupBy("column_name", "key").agg(
-        F.expr("min_by(written, struct(-patient_count, written)) AS corrected")
-    )
-    variants = others.join(usual, ["column_name", "key"]).where("written != corrected")
-
-    names = values.where("column_name = 'disease'").selectExpr(
-        "written AS disease", "patient_count"
+    groups = materialize(
+        values.groupBy("column_name", "key").agg(
+            F.expr("min_by(written, struct(-patient_count, length(written), written)) AS usual"),
+            F.expr("sum(patient_count) AS patients"),
+        )
     )
-    typos = (
-        _nearest_listed(names, disease_groups, MAX_DISTANCE)
-        .join(names.toDF("suggestion", "suggestion_count"), "suggestion")
-        .where(f"suggestion_count >= {min_ratio:d} * patient_count")
-        .selectExpr("'disease'", "disease", "suggestion", "patient_count")
+    meant = _initials(groups).union(_typos(groups, disease_groups, min_ratio))
+    return (
+        values.join(meant, ["column_name", "key"], "left")
+        .withColumn("key", F.coalesce("meant", "key"))
+        .join(groups, ["column_name", "key"])
+        .selectExpr("column_name", "written", "usual AS corrected", "patient_count")
+        .where("written != corrected")
     )
-    return variants.select("column_name", "written", "corrected", "patient_count").union(typos)
 
 
 def standardize_patients(patients: DataFrame, corrections: DataFrame) -> DataFrame:
-    """All patients with ``corrections`` applied: :func:`spelling_corrections`, perhaps edited."""
-    corrections = materialize(corrections)
+    """All patients with ``corrections`` applied: :func:`spelling_corrections`, perhaps edited.
+
+    Repeated and incomplete lines are ignored. Two corrections of one value raise ``ValueError``.
+    """
+    lines = corrections.select("column_name", "written", "corrected").dropna()
+    corrections = materialize(lines.distinct())
+    conflict = count_by(corrections, "column_name", "written", name="n").where("n > 1").first()
+    if conflict:
+        raise ValueError(f"{conflict.column_name} {conflict.written!r} has several corrections")
 
     # A table for each column, so that many corrections of one do not cost the others a broadcast.
     def lookup(column: str) -> DataFrame:
@@ -91,6 +103,48 @@ def standardize_patients(patients: DataFrame, corrections: DataFrame) -> DataFra
     return patients
 
 
+def _folded(column: str) -> Column:
+    """A value without its case, outer white space and Unicode form, which SQL cannot fold."""
+
+    @F.udf("string", useArrow=False)
+    def fold(value: str | None) -> str | None:
+        return value and unicodedata.normalize("NFC", value.strip().casefold())
+
+    return fold(column)
+
+
+def _initials(groups: DataFrame) -> DataFrame:
+    words = groups.where(F.col("column_name").isin(*ABBREVIATED) & F.col("key").rlike(r"^\p{L}."))
+    return (
+        words.groupBy("column_name", F.expr("left(key, 1) AS initial"))
+        .agg(F.expr("if(count(*) = 1, min(key), NULL) AS meant"))
+        .toDF("column_name", "key", "meant")
+    )
+
+
+def _typos(groups: DataFrame, disease_groups: DataFrame, min_ratio: int) -> DataFrame:
+    """Folded disease names and those ``meant``. A name that is a typo itself is never meant."""
+    names = groups.where("column_name = 'disease'").selectExpr("key AS disease", "patients")
+    listed = disease_groups.select("disease").distinct().select(_folded("disease").alias("disease"))
+    unlisted = materialize(names.join(listed, "disease", "left_anti"))
+    common = _keys(names.where(f"patients >= {min_ratio:d}"), MAX_DISTANCE, slack=0)
+    pairs = materialize(
+        _keys(unlisted, MAX_DISTANCE, slack=MAX_DISTANCE)
+        .join(common.toDF("meant", "known", "key"), "key")
+        .select("disease", "meant")
+        .distinct()
+        .where(f"levenshtein(disease, meant, {MAX_DISTANCE}) BETWEEN 1 AND length(disease) / 3")
+        .join(names, "disease")
+        .join(names.toDF("meant", "meant_patients"), "meant")
+        .where(f"meant_patients >= {min_ratio:d} * patients")
+    )
+    return (
+        pairs.join(pairs.selectExpr("disease AS meant"), "meant", "left_anti")
+        .groupBy(F.lit("disease").alias("column_name"), "disease")
+        .agg(F.expr("min_by(meant, struct(-meant_patients, meant))"))
+    )
+
+
 def _nearest_listed(counts: DataFrame, disease_groups: DataFrame, max_distance: int) -> DataFrame:
     if max_distance < 0:
         raise ValueError(f"max_distance must be at least 0, got {max_distance}")

@@ -2,8 +2,8 @@ WITH observed AS (
     SELECT disease,
            (coalesce(valid_to, (SELECT max(recorded_at) FROM ({{usable_updates}})))::DATE
                - valid_from::DATE)::INTEGER AS days,
-           coalesce(lead(high_risk) OVER timeline AND lead(valid_from) OVER timeline = valid_to,
-                    false) AS onset
+           coalesce(lead(high_risk) OVER timeline AND lead(valid_from) OVER timeline = valid_to
+                    AND lead(disease) OVER timeline IS NOT DISTINCT FROM disease, false) AS onset
     FROM ({{patient_history}})
     WINDOW timeline AS (PARTITION BY patient_id ORDER BY valid_from)
     QUALIFY NOT high_risk

@@ -53,11 +53,13 @@ _EACH_GROUPING = f"explode(array({', '.join(map(str, sorted(_GROUPINGS)))}))"
 
 
 def rows_to_hide(cube_cells: DataFrame, min_group: int) -> DataFrame:
-    """``grouped_by`` and the ``CUBE_COLUMNS`` of the rows to hide, given the cube's finest cells."""
+    """``grouped_by`` and the ``CUBE_COLUMNS`` of the rows to hide, given the finest cells."""
     cells = materialize(_priced(cube_cells, min_group))
     moves = materialize(_moves(cells))
     alibis = _with_countermoves(_cheapest_changes(cells, moves), moves)
-    names = " ".join(f"WHEN {mask} THEN '{name or GRAND_TOTAL}'" for mask, name in _GROUPINGS.items())
+    names = " ".join(
+        f"WHEN {mask} THEN '{name or GRAND_TOTAL}'" for mask, name in _GROUPINGS.items()
+    )
     return (
         alibis.selectExpr("across", "along", "explode(keys) AS key")
         .selectExpr("*", f"{_EACH_GROUPING} AS level")
@@ -166,7 +168,9 @@ def _cheapest_changes(cells: DataFrame, moves: DataFrame) -> DataFrame:
         moves.unionByName(additions, allowMissingColumns=True)
         .withColumn("level", F.explode("exposed"))
         .where("level & across > 0")
-        .selectExpr("level", f"{_within('key', 'level')} AS row", "across", "giver", "taker", "price")
+        .selectExpr(
+            "level", f"{_within('key', 'level')} AS row", "across", "giver", "taker", "price"
+        )
     )
     order = [F.asc_nulls_last("price"), F.col("giver.key"), F.col("taker.key")]
     return top_per_group(changes, ["level", "row"], order, 1, "place").drop("place")

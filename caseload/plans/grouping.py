@@ -13,18 +13,27 @@ from pyspark.sql import functions as F
 
 from caseload.functions.parsing import quoted
 
+# A table with this column is a tally: each of its rows stands for that many equal rows.
+COPIES = "_tally"
+
+
+def copies(rows: DataFrame) -> str:
+    """SQL for the number of rows that each row stands for."""
+    return COPIES if COPIES in rows.columns else "1L"
+
 
 def count_by(
     rows: DataFrame, *keys: str, name: str = "patient_count", having: str | None = None
 ) -> DataFrame:
-    """The number of rows for each combination of ``keys``; nulls form groups.
+    """The number of rows, or of a tally's ``COPIES``, for each ``keys``; nulls form groups.
 
     ``having`` keeps the groups whose keys meet a condition. It suits keys parsed from text: Spark
     would move a plain filter below the parsing and parse each row again for every comparison.
     """
+    count = f"coalesce(sum({COPIES}), 0)" if COPIES in rows.columns else "count(*)"
     if having is None:
-        return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {quoted(name)}"))
-    kept = F.expr(f"if({having}, count(*), NULL) AS {quoted(name)}")
+        return rows.groupBy(*keys).agg(F.expr(f"{count} AS {quoted(name)}"))
+    kept = F.expr(f"if({having}, {count}, NULL) AS {quoted(name)}")
     return rows.groupBy(*keys).agg(kept).dropna(subset=[name])
 
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseload.functions.parsing import quoted
+from caseload.functions.parsing import fingerprint, quoted
 from caseload.plans.concurrency import spread
 from caseload.plans.grouping import count_by, join_groups
 from caseload.plans.scratch import materialize
+from caseload.sources.filesystem import input_files
 
 # A stratum's cut-off misses its expected range with a chance of at most 2 * exp(-MARGIN).
 MARGIN = 20.0
@@ -37,20 +40,19 @@ def draw_per_stratum(
     Sampling and Stratified Sampling", 2013). Should a cut-off lie elsewhere, the draw is repeated
     with a wider ``margin``; the winners do not depend on it.
 
-    Telling the copies of a row apart takes a shuffle of all rows. Pass ``unique`` to skip it if no
-    row is repeated, as when the rows have an id.
+    Only rows with a low ticket are shuffled whole. Telling the copies of a row apart takes a
+    shuffle of all rows' fingerprints; pass ``unique`` to skip it if no row is repeated.
     """
     quotas = materialize(quotas.where("quota > 0").select(*strata, "available", "quota"))
-    if unique:
-        distinct = join_groups(rows.selectExpr("*", "1L AS _copies"), quotas, strata)
-    else:
-        distinct = join_groups(count_by(rows, *rows.columns, name="_copies"), quotas, strata)
+    quotas = quotas.withColumn("_stratum", fingerprint(map(quoted, strata)))
+    marked = rows.withColumn("_row", fingerprint(map(quoted, rows.columns)))
+    repeats = None if unique else _repeats(marked, strata, block)
     while True:
         reach = f"({margin}D + sqrt({margin}D * ({margin}D + 2 * quota)))"
-        ranged = distinct.selectExpr(
+        ranges = quotas.selectExpr(
             "*", f"(quota - {reach}) / available AS _low", f"(quota + {reach}) / available AS _high"
         )
-        shortlist = _shortlist(ranged, rows.columns, seed, block)
+        shortlist = materialize(_shortlist(marked, strata, ranges, repeats, seed))
         counted = shortlist.groupBy(*strata).agg(
             F.expr("count_if(_ticket < _low) AS _taken"), F.expr("count(*) AS _listed")
         )
@@ -69,27 +71,54 @@ def draw_per_stratum(
     return shortlist.where("_ticket < _low").select(*columns).union(called.select(*columns))
 
 
-def _shortlist(distinct: DataFrame, columns: list[str], seed: int, block: int) -> DataFrame:
-    """Unfold each distinct row into its copies, keeping those with a ticket up to ``_high``.
+def row_position(rows: DataFrame) -> Column:
+    """What tells equal rows apart without a shuffle.
 
-    A ticket is hashed from the row's content and its number among its copies. Without the number,
-    copies would all be drawn or all be left. The first block of copies is unfolded where the row
-    was counted. Any further blocks are left under copy number 0, and then spread over the cluster.
+    Rows that come straight from Parquet have a place in their file, however the files are split
+    between tasks. Others are numbered as they are read.
     """
-    # Hashing skips nulls, so the flags keep (x, null) apart from (null, x).
-    content = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
-    ticket = f"xxhash64({seed:d}, {content}, _copy) / pow(2, 64) + 0.5 AS _ticket"
-
-    def unfold(blocks: DataFrame, first: str, last: str) -> DataFrame:
-        copies = blocks.selectExpr(
-            "*", f"explode(sequence({first}, least({last}, _copies))) AS _copy"
+    if all(file.endswith(".parquet") for file in input_files(rows, 1)):
+        with suppress(AnalysisException):
+            file = rows.metadataColumn("_metadata")
+            return F.struct(file["file_name"], file["file_size"], file["row_index"])
+    return F.monotonically_increasing_id()
+
+
+def _repeats(marked: DataFrame, strata: Sequence[str], block: int) -> DataFrame:
+    """The second and later copies of repeated rows, in blocks from ``_first`` to ``_last``."""
+    narrow = marked.select("_row", fingerprint(map(quoted, strata)).alias("_stratum"))
+    return materialize(
+        count_by(narrow, "_row", "_stratum", name="_copies")
+        .where("_copies > 1")
+        .selectExpr("*", f"explode(sequence(2L, _copies, {block:d})) AS _first")
+        .selectExpr(
+            "_row", "_stratum", "_first", f"least(_first + {block - 1:d}, _copies) AS _last"
         )
-        return copies.selectExpr("*", ticket).where("_copy = 0 OR _ticket <= _high")
-
-    unfolded = materialize(unfold(distinct, f"if(_copies > {block:d}, 0L, 1L)", f"{block:d}"))
-    rest = unfolded.where("_copy = 0").drop("_copy", "_ticket")
-    if rest.isEmpty():
-        return unfolded
-    blocks = rest.selectExpr("*", f"explode(sequence({block + 1:d}, _copies, {block:d})) AS _first")
-    further = unfold(spread(blocks, *columns, "_first"), "_first", f"_first + {block - 1:d}")
-    return unfolded.where("_copy > 0").union(materialize(further.drop("_first")))
+    )
+
+
+def _shortlist(
+    marked: DataFrame, strata: Sequence[
+        str
+    ], ranges: DataFrame, repeats: DataFrame | None, seed: int
+) -> DataFrame:
+    """The copies of rows whose ticket is at most ``_high``.
+
+    A ticket is hashed from the row's content and its number among its copies; without the number,
+    copies would all be drawn or all be left. So any row knows the ticket of its first copy, and
+    only for the few later copies that are listed does the content have to be looked up.
+    """
+
+    def listed(copies: DataFrame) -> DataFrame:
+        ticket = F.expr(f"xxhash64({seed:d}, _row, _copy) / pow(2, 64) + 0.5")
+        return copies.withColumn("_ticket", ticket).where("_ticket <= _high")
+
+    firsts = listed(join_groups(marked, ranges, strata).withColumn("_copy", F.lit(1).cast("long")))
+    if repeats is None:
+        return firsts
+    blocks = spread(repeats.join(ranges.drop(*strata), "_stratum"), "_row", "_first")
+    later = materialize(
+        listed(blocks.withColumn("_copy", F.expr("explode(sequence(_first, _last))")))
+    )
+    contents = marked.join(materialize(later.select("_row").distinct()), "_row", "semi").distinct()
+    return firsts.distinct().union(later.join(contents, "_row").select(*firsts.columns))

@@ -11,12 +11,14 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.sources.filesystem import Folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCOPE = "caseload.scratch.scope"
 _settings_lock = threading.Lock()
 
 
@@ -27,13 +29,27 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="caseload-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(f"caseload-{uuid.uuid4().hex}")
+    """A new folder under ``spark.checkpoint.dir``, until the application or the scope ends."""
+    shared, name = _shared_folder(spark), f"caseload-{uuid.uuid4().hex}"
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    return f"{scope}/{name}" if scope else Folder(spark, shared).make_temporary(name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes when it ends, as a standing job must."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with Folder(spark, _shared_folder(spark)).temporary(f"caseload-{uuid.uuid4().hex}") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import csv
 import re
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.parsing import quoted
-from caseload.sources.filesystem import first_line, input_files
+from caseload.session import sibling_session
+from caseload.sources.filesystem import first_row_of_each_task
 from caseload.sources.layouts import DISEASE_GROUPS, PATIENTS, Layout
 
 # RFC 4180: a quote inside a field is doubled, and spaces belong to the value.
@@ -24,8 +23,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Up to this many plain files are opened directly for their header; beyond it a job finds them.
-MAX_DIRECT_FILES = 2_000
+# Settings under which a scan neither splits files nor gives a task more than one.
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 1 << 38,
+    "spark.sql.files.openCostInBytes": 1 << 38,
+    "spark.sql.files.maxPartitionNum": (1 << 31) - 1,
+}
 
 
 def load_patients(spark: SparkSession, path: str, **csv_options) -> DataFrame:
@@ -47,19 +50,23 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, escape: str = '"')
     ``escape`` is the character before a quote inside a field; Spark's own default is a backslash.
     """
     path = str(path)
-    groups = _files_by_header(spark, path) or {(): [path]}
+    first_lines = _first_lines(spark, path).groupBy("line")
+    examples = dict(first_lines.agg(F.min("file")).collect()) or {"": path}
+    # Mixed layouts are read apart. Their lists of files are no longer than Spark's own listing.
+    files = dict(first_lines.agg(F.collect_list("file")).collect()) if len(examples) > 1 else {}
     parts = []
-    for header, files in groups.items():
-        positions = layout.locate(header, files[0])
+    for line, example in sorted(examples.items()):
+        header = next(csv.reader([line]))
+        positions = layout.locate(header, unquote(example))
         names = [quoted(name) if at in positions else f"_{at}" for at, name in enumerate(header)]
         reader = spark.read.schema(", ".join(f"{name} STRING" for name in names))
-        paths = [path] if len(groups) == 1 else list(map(_literal, files))
+        paths = sorted(_literal(unquote(file)) for file in files[line]) if files else [path]
         rows = reader.options(**_DIALECT).csv(paths, escape=escape)
         parts.append(rows.selectExpr(*(names[at] for at in positions)).toDF(*layout.headers))
     return reduce(DataFrame.union, parts)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of header CSV files.
 
     Each CR or LF inside a value becomes a space. With one record per line, readers can split the
@@ -70,32 +77,17 @@ def write_csv(rows: DataFrame, path: str) -> None:
         name: F.expr(f"replace(replace({quoted(name)}, chr(13), ' '), chr(10), ' ')")
         for name in texts
     }
-    rows.withColumns(one_line).write.csv(str(path), **_DIALECT)
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Group the files under ``path`` by their first non-blank line."""
-    lines = spark.read.text(path)
-    files = input_files(lines, MAX_DIRECT_FILES + 1)
-    if len(files) <= MAX_DIRECT_FILES and all(file.endswith(".csv") for file in files):
-        with ThreadPoolExecutor() as pool:
-            first_lines = list(zip(files, pool.map(partial(first_line, spark), files)))
-    else:
-        first_lines = _scan_first_lines(lines)
-    groups = defaultdict(list)
-    for file, line in first_lines:
-        if line:
-            groups[tuple(next(csv.reader([line])))].append(file)
-    return groups
-
-
-def _scan_first_lines(lines: DataFrame) -> list[tuple[str, str]]:
-    """One line per file comes back, which is as many entries as Spark's own file listing has."""
-    starts = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").selectExpr(
-        "_metadata.file_path", "value", "monotonically_increasing_id() AS position"
-    )
-    headers = starts.groupBy("file_path").agg(F.min_by("value", "position"))
-    return [(unquote(file), line) for file, line in headers.collect()]
+    rows.withColumns(one_line).write.csv(str(path), compression=compression, **_DIALECT)
+
+
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` with its first ``line`` that Spark's CSV reader does not skip as blank.
+
+    Every file has a task, which stops reading at that line.
+    """
+    lines = sibling_session(spark, _ONE_FILE_PER_TASK).read.text(path)
+    filled = lines.where(r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x00-\x20]'")
+    return first_row_of_each_task(filled.selectExpr("_metadata.file_path AS file", "value AS line"))
 
 
 def _literal(file: str) -> str:

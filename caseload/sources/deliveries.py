@@ -4,6 +4,7 @@
 byte order mark is dropped, and lines of nothing but spaces are skipped. The first remaining line is
 the header. A file is *accepted* if the header names each patient column exactly once, in any order
 or case. A header is worked out once per file, and all parsing is done by built-in functions.
+Each file is read once and parsed where it lies; being one value, it is bounded by Spark's 2 GB.
 """
 
 from __future__ import annotations
@@ -13,37 +14,37 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.plans.concurrency import spread
 from caseload.sources.layouts import PATIENTS
 
-# The lines of a longer file are spread over the cluster; shorter files are parsed where they lie.
-LARGE_FILE_BYTES = 1 << 20
-_LINES_PER_BLOCK = 1_000
-
 # A comma and the field after it: in quotes that protect commas (group 1), or plain (group 2).
 _FIELD = r'\G,(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*))'
 
 
-def load_patient_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def load_patient_files(files: DataFrame) -> DataFrame:
     """``file_id``, ``line_no`` and the typed patient columns of every line of the accepted files.
 
     Lines are numbered from 1 as an editor would show them. Empty and missing fields are null and
     surplus fields are dropped. Other files give no rows and no error; see :func:`rejected_files`.
     """
-    lines = _lines(files, "accepted", ["positions"], large_file_bytes).where("is_data")
+    return PATIENTS.typed(delivered_rows(files))
+
+
+def delivered_rows(files: DataFrame) -> DataFrame:
+    """Like :func:`load_patient_files`, with the columns named and written as delivered."""
+    lines = _lines(files, "accepted", ["positions"]).where("is_data")
     values = [
         f"nullif(get(fields, positions[{at}]), '') AS {header}"
         for at, header in enumerate(PATIENTS.headers)
     ]
     split = lines.selectExpr("*", f"{_fields('line')} AS fields")
-    return PATIENTS.typed(split.selectExpr("file_id", "line_no", *values))
+    return split.selectExpr("file_id", "line_no", *values)
 
 
-def check_patient_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def check_patient_files(files: DataFrame) -> DataFrame:
     """Each file's verdict, its data lines, and those with fewer or more fields than its header."""
     verdict = ["file_name", "accepted", "bad_columns"]
     return (
-        _lines(files, "true", [*verdict, "width"], large_file_bytes)
+        _lines(files, "true", [*verdict, "width"])
         .selectExpr("*", f"if(is_data, size({_fields('line')}) - width, NULL) AS surplus")
         .groupBy("file_id", *verdict)
         .agg(
@@ -101,22 +102,15 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines(files: DataFrame, wanted: str, carried: list[str], large_file_bytes: int) -> DataFrame:
+def _lines(files: DataFrame, wanted: str, carried: list[str]) -> DataFrame:
     """One row per line of the ``wanted`` files, and one row without a line for any other file."""
     headed = _with_header(files)
     lines = rf"if({wanted}, split(replace(csv_text, '\r\n', '\n'), '\n'), NULL)"
     columns = ["file_id", "header_no", *carried, f"posexplode_outer({lines}) AS (offset, line)"]
-    is_large = f"coalesce(octet_length(csv_text), 0) > {large_file_bytes:d}"
-    large = headed.where(is_large).selectExpr(*columns)
-    return (
-        headed.where(f"NOT ({is_large})")
-        .selectExpr(*columns)
-        .union(spread(large, "file_id", F.expr(f"offset DIV {_LINES_PER_BLOCK}")))
-        .selectExpr(
-            "file_id",
-            *carried,
-            "offset + 1 AS line_no",
-            "line",
-            "coalesce(offset >= header_no AND trim(line) != '', false) AS is_data",
-        )
+    return headed.selectExpr(*columns).selectExpr(
+        "file_id",
+        *carried,
+        "offset + 1 AS line_no",
+        "line",
+        "coalesce(offset >= header_no AND trim(line) != '', false) AS is_data",
     )

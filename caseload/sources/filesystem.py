@@ -6,6 +6,8 @@ PySpark has no API for them, so this is the one module that calls into the JVM d
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 from urllib.parse import unquote
 
@@ -53,6 +55,7 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that does not exist yet."""
+        self._files.mkdirs(self._child(new_name).getParent())
         if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
@@ -64,6 +67,16 @@ class Folder:
         self._files.deleteOnExit(child)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Like :meth:`make_temporary`, but the new subfolder is removed when the block ends."""
+        path = self.make_temporary(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._child(name), True)
+            self._files.cancelDeleteOnExit(self._child(name))
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
@@ -73,16 +86,12 @@ def input_files(rows: DataFrame, at_most: int) -> list[str]:
     return [unquote(file) for file in islice(rows._jdf.inputFiles(), at_most)]
 
 
-def first_line(spark: SparkSession, file: str) -> str | None:
-    """The first line of a UTF-8 file that is not blank, without any byte order mark."""
-    path, io = _hadoop_path_class(spark)(file), spark._jvm.java.io
-    stream = path.getFileSystem(_hadoop_settings(spark)).open(path)
-    try:
-        lines = iter(io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine, None)
-        unmarked = (line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
-        return next((line for line in unmarked if line.strip()), None)
-    finally:
-        stream.close()
+def first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """The per-task half of ``limit(1)``: each task stops reading its input after one row."""
+    spark = rows.sparkSession
+    sql = spark._jvm.org.apache.spark.sql
+    in_each_task = rows.limit(1)._jdf.queryExecution().analyzed().child()
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, in_each_task), spark)
 
 
 def parquet_columns(spark: SparkSession, file: str) -> list[str]:

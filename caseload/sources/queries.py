@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload.sources import deliveries, tables
 
 
-def load_patient_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def load_patient_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of all accepted files."""
-    return deliveries.load_patient_files(_files(spark, data_dir), **options)
+    return deliveries.load_patient_files(_files(spark, data_dir))
 
 
-def check_patient_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def check_patient_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's verdict and line shapes."""
-    return deliveries.check_patient_files(_files(spark, data_dir), **options)
+    return deliveries.check_patient_files(_files(spark, data_dir))
 
 
 def rejected_patient_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,12 @@ the folders that make up each table::
     <folder>/<table>/<commit number>-<random>/part-*.parquet
     <folder>/_commits/<commit number>.json
 
-Nothing is deleted, so readers of an earlier commit are never disturbed;
-:meth:`TableStore.unused_folders` tells housekeeping what may go. A folder has one writer at a time.
+A *published* table is a result for other tools. Once committed, its files move up into
+``<folder>/<table>`` itself, which any Parquet reader can open, and those of the run before move
+back to where they were written, under ``<folder>/_runs``.
+
+Nothing is deleted; :meth:`TableStore.unused_folders` lists what no table needs any more. A folder
+has one writer at a time.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from caseload.sources.filesystem import Folder
 COMPACT_AFTER = 8
 SETTLED_BYTES = 16 << 30
 
+_RUNS = "_runs"
 _PART_NAME = re.compile(r"/\d{12}-[0-9a-f]{12}$")
 
 
@@ -46,6 +51,7 @@ class TableStore:
             if latest
             else {"number": 0, "tables": {}, "properties": {}}
         )
+        self._finish_publishing()
 
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
@@ -65,7 +71,7 @@ class TableStore:
 
     def folders(self, table: str) -> list[str]:
         """The plain Parquet folders that hold the table's current rows."""
-        return [f"{self.path}/{part['name']}" for part in self._table(table)["parts"]]
+        return [self._location(part) for part in self._table(table)["parts"]]
 
     def sizes(self, table: str) -> list[int]:
         """The bytes in each of the table's folders, oldest first."""
@@ -79,7 +85,8 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed. Ask only while no job is writing."""
         tables = [name for name in self._folder.list("") if not name.startswith(("_", "."))]
-        used = {folder for table in self for folder in self.folders(table)}
+        tables += [f"{_RUNS}/{name}" for name in self._folder.list(_RUNS)]
+        used = {f"{self.path}/{part['name']}" for part in _parts(self._state)}
         found = (f"{self.path}/{t}/{name}" for t in tables for name in self._folder.list(t))
         return [folder for folder in found if _PART_NAME.search(folder) and folder not in used]
 
@@ -94,12 +101,22 @@ class TableStore:
         self._state["properties"].update(properties)
         try:
             yield
+            gone = (part for part in _parts(before) if part not in _parts(self._state))
+            self._state["unpublished"] = [part for part in gone if "entries" in part]
             self._folder.create_text(_commit_file(self._state["number"]), json.dumps(self._state))
         except BaseException:
             self._state = before
             raise
         finally:
             self._in_commit = False
+        self._finish_publishing()
+
+    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the table's content, and all that a plain read of its folder gives."""
+        part = self._write_part(f"{_RUNS}/{table}", rows, partition_by)
+        entries = self._folder.list(part["name"])
+        published = {"table": table, "entries": entries, "commit": self._state["number"]}
+        self._set_parts(table, rows.schema, [part | published])
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
@@ -128,7 +145,7 @@ class TableStore:
         return self._read_parts(rows.schema, [added])
 
     def withdraw(self, table: str) -> None:
-        """Stop listing the table, if it is listed. Its files stay."""
+        """Stop listing the table, if it is listed. Its files are kept."""
         self._require_commit()
         self._state["tables"].pop(table, None)
 
@@ -159,13 +176,33 @@ class TableStore:
         return {"name": name, "bytes": self._folder.size(name)}
 
     def _read_parts(self, schema: StructType, parts: list[dict]) -> DataFrame:
-        folders = (f"{self.path}/{part['name']}" for part in parts)
-        return self.spark.read.schema(schema).parquet(*folders)
+        folders = map(self._location, parts)
+        return self.spark.read.schema(schema).parquet(*folders, pathGlobFilter="part-*.parquet")
+
+    def _location(self, part: dict) -> str:
+        is_pending = self._in_commit and part.get("commit") == self._state["number"]
+        return f"{self.path}/{part['name'] if is_pending else part.get('table', part['name'])}"
+
+    def _finish_publishing(self) -> None:
+        """Make the moves that the latest commit calls for, or those that a stopped job left out."""
+        for part in self._state.get("unpublished", []):
+            if not self._folder.has(part["name"]):
+                continue
+            waiting = set(part["entries"]) - set(self._folder.list(part["name"]))
+            for entry in waiting.intersection(self._folder.list(part["table"])):
+                self._folder.move(f"{part['table']}/{entry}", f"{part['name']}/{entry}")
+        for part in _parts(self._state):
+            for entry in self._folder.list(part["name"]) if "entries" in part else ():
+                self._folder.move(f"{part['name']}/{entry}", f"{part['table']}/{entry}")
 
     def _set_parts(self, table: str, schema: StructType, parts: list[dict]) -> None:
         self._state["tables"][table] = {"schema": schema.jsonValue(), "parts": parts}
 
 
+def _parts(state: dict) -> list[dict]:
+    return [part for table in state["tables"].values() for part in table["parts"]]
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:012d}.json"
 

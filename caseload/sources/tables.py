@@ -2,7 +2,8 @@
 
 A data folder holds each table as ``<name>.parquet``, a file or a folder. ``patients`` and
 ``disease_groups`` may be header CSV instead, named ``<name>.csv``. Where only the patients are
-needed, a path or glob that ends in ``.csv`` can take the place of the folder.
+needed, any path that is no data folder is taken for their CSV: a file, compressed or not and of any
+name, a folder of parts or a glob.
 """
 
 from __future__ import annotations
@@ -33,13 +34,18 @@ _CSV_LAYOUTS = {"patients": PATIENTS, "disease_groups": DISEASE_GROUPS}
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``, with its values as delivered."""
     folder = Folder(spark, data_dir)
-    if name == "patients" and folder.path.endswith(".csv"):
+    if name == "patients" and not _is_data_folder(folder):
         return read_csv(spark, folder.path, PATIENTS)
     if name in _CSV_LAYOUTS and not folder.has(f"{name}.parquet") and folder.has(f"{name}.csv"):
         return read_csv(spark, f"{folder.path}/{name}.csv", _CSV_LAYOUTS[name])
     return read_parquet(spark, f"{folder.path}/{name}.parquet", SCHEMAS[name])
 
 
+def _is_data_folder(folder: Folder) -> bool:
+    stored = [*(f"{name}.parquet" for name in SCHEMAS), *(f"{name}.csv" for name in _CSV_LAYOUTS)]
+    return any(map(folder.has, stored))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet under a declared schema, failing if the files lack one of its columns.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload.jobs.backfill import BATCHES, batches_by_hash, batches_by_time
 from caseload.operators.causes import CAUSE
 from caseload.operators.risk import SEGMENT
-from caseload.session import sibling_session
+from caseload.plans.concurrency import parallelism
 from caseload.sources import tables
 from caseload.sources.layouts import PATIENTS
 from caseload.streaming import cases, files, rankings, risk
@@ -33,20 +33,20 @@ def stream_patient_files(
 
 
 def stream_top_diseases(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
 ) -> DataFrame:
     """The last published ranking of diseases."""
-    arrivals = _patient_batches(spark, data_dir, batches, ["disease"])
+    arrivals = _patient_batches(spark, data_dir, ["disease"], **options)
     return replay(spark, arrivals, rankings.start_top_diseases, output).read("top_diseases")
 
 
 def stream_cause_contributions(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
 ) -> DataFrame:
     """The last published cause report."""
     causes = tables.disease_groups(spark, data_dir)
     start = partial(rankings.start_cause_contributions, disease_groups=causes)
-    arrivals = _patient_batches(spark, data_dir, batches, CAUSE)
+    arrivals = _patient_batches(spark, data_dir, CAUSE, **options)
     return replay(spark, arrivals, start, output).read("cause_contributions")
 
 
@@ -83,10 +83,16 @@ def stream_case_surges(
 
 
 def _patient_batches(
-    spark: SparkSession, data_dir: str, count: int, columns: list[str]
+    spark: SparkSession,
+    data_dir: str,
+    columns: list[str],
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> list[DataFrame]:
-    patients = tables.patients(sibling_session(spark, rankings.SMALL_STATE), data_dir)
-    return [batch.select(*columns) for batch in batches_by_hash(patients, "birth_date", count)]
+    """The patients in batches, for a stream with ``state_partitions``, by default one per core."""
+    session = rankings.with_state_partitions(spark, state_partitions or parallelism(spark))
+    patients = tables.patients(session, data_dir)
+    return [batch.select(*columns) for batch in batches_by_hash(patients, "birth_date", batches)]
 
 
 def _update_batches(

@@ -1,23 +1,30 @@
 """Reports that follow a stream of patient rows.
 
 The state is a streaming aggregate over all diseases and not just the leaders, so a disease that
-overtakes the others brings its earlier patients along. That state is small, and Spark saves each of
-its partitions with every batch, so read the stream in a session with ``SMALL_STATE`` settings.
+overtakes the others brings its earlier patients along. Spark saves each partition of that state
+with every batch, so while the names are few, read the stream in a session
+``with_state_partitions``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload.operators.causes import CAUSE, leading_causes
 from caseload.operators.cohorts import TOP_K, largest_counts
 from caseload.plans.grouping import count_by
+from caseload.session import sibling_session
 from caseload.sources.store import TableStore
 from caseload.streaming.sink import start_store_sink
 
-SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+
+def with_state_partitions(spark: SparkSession, partitions: int | None) -> SparkSession:
+    """A session whose new streams keep that many state partitions; ``spark`` itself for None."""
+    if partitions is None:
+        return spark
+    return sibling_session(spark, {"spark.sql.shuffle.partitions": partitions})
 
 
 def start_top_diseases(

@@ -24,6 +24,7 @@ from caseload.operators.risk import SEGMENT
 from caseload.plans.concurrency import run_together
 from caseload.plans.counters import add_counts
 from caseload.plans.grouping import sum_by
+from caseload.plans.keyed import append_keyed, look_up
 from caseload.sources.store import TableStore
 from caseload.streaming.sink import start_store_sink
 
@@ -47,7 +48,7 @@ def start_high_risk_alerts(updates: DataFrame, output: str, **trigger) -> Stream
         run_together(
             store.spark,
             lambda: store.append("alerts", high_risk_onsets(batch, known)),
-            lambda: store.append("versions", statuses, compact=latest_updates),
+            lambda: append_keyed(store, "versions", statuses, "patient_id", latest_updates),
         )
 
     return start_store_sink(risk_status(updates), output, alert, **trigger)
@@ -63,7 +64,8 @@ def start_current_high_risk_segments(updates: DataFrame, output: str, **trigger)
 
     def publish(batch: DataFrame, store: TableStore) -> None:
         known = _stored_versions(store, batch)
-        arrived = store.append("versions", latest_updates(batch), compact=latest_updates)
+        latest = latest_updates(batch)
+        arrived = append_keyed(store, "versions", latest, "patient_id", latest_updates)
         if known is None:
             changes = _counted(arrived, 1)
         else:
@@ -90,7 +92,7 @@ def _stored_versions(store: TableStore, batch: DataFrame) -> DataFrame | None:
     """What is stored so far about the patients of the batch."""
     if "versions" not in store:
         return None
-    return store.read("versions").join(batch.select("patient_id").distinct(), "patient_id", "semi")
+    return look_up(store, "versions", batch, "patient_id")
 
 
 def _counted(records: DataFrame, sign: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload.plans.concurrency import run_together
-from caseload.plans.scratch import scratch_folder
+from caseload.plans.scratch import scratch_folder, scratch_scope
 from caseload.sources.filesystem import Folder
 from caseload.sources.store import TableStore
 
@@ -36,7 +36,7 @@ def start_store_sink(
         if store.properties.get("query_id", query_id) != query_id:
             raise RuntimeError(f"the tables in {output} belong to a checkpoint that is gone")
         if batch_id > store.properties.get("batch_id", -1):
-            with store.commit(query_id=query_id, batch_id=batch_id):
+            with scratch_scope(spark), store.commit(query_id=query_id, batch_id=batch_id):
                 apply_batch(batch, store)
         else:
             # Spark saves the state of an aggregation only if the batch is read to its end.

@@ -24,6 +24,8 @@ SETTINGS = {
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
     "spark.sql.shuffle.partitions": 4,
+    "spark.ui.retainedJobs": 20_000,
+    "spark.ui.retainedStages": 40_000,
 }
 CORES = min(os.cpu_count(), 8)
 SHAREABLE = {"spark", "folders", "tmp_path", "tmp_path_factory", "request", "started_tests"}

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections import namedtuple
-from collections.abc import Iterable, Sequence
+import uuid
+from collections import Counter, namedtuple
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -135,6 +137,28 @@ def people(data_dir: str) -> list[tuple]:
     return list(map(namedtuple("Person", enriched.columns)._make, enriched.fetchall()))
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """The block's rows ``read``, ``written`` and ``shuffled``, and its ``shuffle_bytes``."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty(120_000)
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        stage = core.statusStore().lastStageAttempt(stage_id)
+        work.update(
+            read=stage.inputRecords(),
+            written=stage.outputRecords(),
+            shuffled=stage.shuffleWriteRecords(),
+            shuffle_bytes=stage.shuffleWriteBytes(),
+        )
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The result's rows as plain tuples, in its order."""
     return [tuple(row) for row in result.collect()]

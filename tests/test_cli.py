@@ -31,11 +31,23 @@ def test_reports_are_printed_under_their_cohort(run, inputs):
     assert "c4, quoted" in printed
 
 
+def test_the_risk_criteria_can_be_set_and_are_shown(run, inputs):
+    printed = run("reports", *inputs, "--choices", 8, "--bmi-above", 20, "--smoker", "No")
+    assert "bmi > 20, smoking_status = No, comorbidity >= 1" in printed
+
+
+def test_deliveries_are_taken_to_reports(run, inputs, tmp_path):
+    write_folder(tmp_path, patient_files=[delivery(1, csv_text(patient("Beta")))])
+    folders = ["--input", tmp_path / "patient_files.parquet", "--output", tmp_path / "out"]
+    assert "published" in run("intake", *folders, *inputs[2:])
+    assert pq.read_table(tmp_path / "out" / "top_diseases")["disease"].to_pylist() == ["Beta"]
+
+
 def test_saved_reports_can_be_shown(run, inputs, tmp_path):
     assert "done" in run("reports", *inputs, "--choices", 1, "--output", tmp_path / "out")
     assert "Gamma" in run("show", tmp_path / "out", "top_diseases")
     listed = [line.split()[0] for line in run("show", tmp_path / "out").splitlines()]
-    assert listed == ["cohort", "status", "top_diseases"]
+    assert listed == ["coverage", "status", "top_diseases"]
 
 
 def test_an_unknown_report_number_is_a_usage_error(run, inputs):

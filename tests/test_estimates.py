@@ -9,7 +9,8 @@ from random import Random
 import pytest
 
 from caseload.jobs import queries as jobs
-from caseload.operators import queries, samples, sketches
+from caseload.operators import queries, samples, sketches, spelling
+from caseload.plans.local import local_table
 from caseload.sources import tables
 from caseload.sources.store import TableStore
 from caseload.specs import spec_sql
@@ -18,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     cause,
     frame,
+    measured,
     patient,
     people,
     rows_of,
@@ -125,6 +127,45 @@ def test_a_third_of_the_rows_being_copies_does_not_bias_the_sample(spark):
     assert young.estimated_pct == pytest.approx(100 / 3, abs=5)
 
 
+def test_samples_do_not_shuffle_the_whole_table(spark, tmp_path):
+    random = Random(2)
+    diseases = ["Alpha"] * 500 + ["Beta"] * 19_500
+    rows = [patient(disease, region=random.randbytes(200).hex()) for disease in diseases]
+    patients = tables.patients(spark, write_folder(tmp_path, patients=rows))
+    with measured(spark) as work:
+        assert len(samples.sample_each_disease(patients, size=100).collect()) == 200
+    assert work["shuffled"] < 2_000
+    with measured(spark) as work:
+        assert len(samples.matched_controls(patients, disease="Alpha").collect()) == 500
+    assert work["shuffle_bytes"] < 400 * len(rows) / 4
+
+
+def test_case_spaces_accents_and_initials_are_reunited(spark, tmp_path):
+    decomposed = "E\N{COMBINING ACUTE ACCENT}st"
+    rows = [patient("Unlisted pox", region="\N{LATIN CAPITAL LETTER E WITH ACUTE}st")] * 30
+    rows += [patient(name, region=decomposed) for name in ("UNLISTED POX", " unlisted pox")]
+    rows += [patient("Unlisted poks", region=decomposed, gender="F", smoking_status="n")]
+    rows += [patient("Listed ague", gender=g) for g in ["Male"] * 20 + ["Mixed", "M"]]
+    rows += [patient(name, gender="Male") for name in ("LISTED AGUE", "Listed agve")]
+    causes = [cause("Listed ague", "S1"), cause("LISTED AGUE", "S1")]
+    data = write_folder(tmp_path, patients=rows, disease_groups=causes)
+    result = queries.standardize_patients(spark, data).collect()
+    assert Counter(row.disease for row in result) == {"Unlisted pox": 33, "Listed ague": 24}
+    assert Counter(row.gender for row in result) == {"Female": 33, "Male": 22, "Mixed": 1, "M": 1}
+    assert len({(row.region, row.smoking_status) for row in result}) == 2
+
+
+def test_an_edited_table_of_corrections_never_changes_the_row_count(spark):
+    patients = frame(spark, "patients", [patient(gender="W")] * 3)
+    schema = "column_name STRING, written STRING, corrected STRING"
+    lines = [("gender", "W", "Female")] * 2 + [("gender", "W", None)]
+    result = spelling.standardize_patients(patients, local_table(spark, lines, schema))
+    assert [row.gender for row in result.collect()] == ["Female"] * 3
+    conflicting = local_table(spark, [*lines, ("gender", "W", "Woman")], schema)
+    with pytest.raises(ValueError, match="gender 'W' has several corrections"):
+        spelling.standardize_patients(patients, conflicting)
+
+
 def test_rare_typos_are_corrected_but_a_frequent_near_miss_is_kept(spark, tmp_path):
     usual, other_type = patient("Anaemia 1"), patient("Anaemia 2")
     rows = [usual] * 10 + [other_type] * 2 + [patient("anemia 1", gender="female ")]

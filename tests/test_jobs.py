@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -22,9 +23,11 @@ from tests.support import (
     delivery,
     frame,
     high_risk,
+    measured,
     patient,
     rows_of,
     run_sql,
+    write_folder,
 )
 
 
@@ -56,10 +59,11 @@ def test_a_failed_report_is_recorded_and_a_rerun_doubles_nothing(spark, tmp_path
     ]
 
     def broken(study):
-        return study.members.selectExpr("string(raise_error('disk on fire')) AS x")
+        return study.disease_counts.selectExpr("string(raise_error('disk on fire')) AS x")
 
+    covered = reports.REPORTS[1].covered
     with monkeypatch.context() as patched:
-        patched.setitem(reports.REPORTS, 1, reports.Report("top_diseases", broken))
+        patched.setitem(reports.REPORTS, 1, reports.Report("top_diseases", broken, covered))
         failed, done = reports.run_reports(*arguments).collect()
     assert (failed.status, failed.row_count, done.status) == ("failed", None, "done")
     assert "disk on fire" in failed.error
@@ -67,8 +71,32 @@ def test_a_failed_report_is_recorded_and_a_rerun_doubles_nothing(spark, tmp_path
 
     assert rows_of(reports.run_reports(*arguments)) == first
     saved = TableStore(spark, tmp_path / "output")
+    folder = str(tmp_path / "output" / "top_diseases")
     assert saved.read("top_diseases").count() == 4
-    assert rows_of(saved.read("cohort")) == [("Alpha", 10)]
+    assert spark.read.parquet(folder).count() == pq.read_table(folder).num_rows == 4
+    assert ("Alpha", 10) in rows_of(saved.read("coverage").select("disease", "total_patients"))
+
+
+def test_the_risk_criteria_are_used_and_saved(spark, store):
+    rows = [patient(bmi=26, comorbidity=2)] * 2 + [patient(bmi=29, comorbidity=5), high_risk()]
+    inputs = frame(spark, "patients", rows), frame(spark, "disease_groups", [])
+    study = reports.Study(*inputs, [8], bmi_above=25, smoker="No", min_comorbidity=2)
+    with store.commit():
+        reports.save_reports(study, store)
+    assert rows_of(store.read("high_risk_segments")) == [("North", "Low", "Female", 3, 27.0, 3.0)]
+    assert rows_of(store.read("coverage")) == [
+        (8, "high_risk_segments", "Alpha", 4, 3, 25, "No", 2)
+    ]
+
+
+@pytest.mark.parametrize(("choices", "scans"), [([1], 1), (range(1, 9), 2)])
+def test_a_study_scans_little_and_copies_no_patients(spark, tmp_path, choices, scans):
+    data = write_folder(tmp_path, patients=[patient(bmi=n / 1_000) for n in range(20_000)])
+    with measured(spark) as work:
+        inputs = tables.patients(spark, data), tables.disease_groups(spark, data)
+        study = reports.Study(*inputs, choices)
+        assert all(study.report(choice).count() <= 5 for choice in choices)
+    assert work["read"] // 20_000 == scans and work["written"] <= 5
 
 
 def test_bad_arguments_stop_the_job_before_any_report(spark, tmp_path):
@@ -99,6 +127,8 @@ def test_one_published_disease_is_read_from_one_folder(spark, folders, store):
     published = publishing.publish_patients(patients, store).collect()
     assert_same_rows([tuple(row)[:10] for row in published], rows_of(patients))
 
+    assert pq.read_table(f"{store.path}/patients").num_rows == len(published)
+
     reopened = TableStore(spark, store.path)
     for disease in ("Alpha", "alpha", "Gam'ma/2", "", " ", None, "n" * 2_100):
         rows = publishing.read_published_disease(reopened, disease)

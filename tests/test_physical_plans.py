@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from caseload.operators import queries
+from caseload.sources import queries as sources
+from caseload.specs import spec_sql
+from tests.support import assert_matches_sql
 
 STANDARD_REPORTS = [
     queries.forecast_counts,
@@ -32,6 +35,7 @@ ONE_PASS = [
     queries.cause_contributions_by_disease,
     queries.demographics_by_disease,
     queries.regional_excess,
+    queries.disease_profiles,
     queries.risk_odds_ratios,
 ]
 
@@ -40,7 +44,8 @@ def executed_plan(result) -> str:
     """Run the query and return its final plan, without the first drafts that Spark also prints."""
     result.collect()
     lines, draft_depth = [], None
-    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    for line in re.sub(r"\r|\n(?![ :+])", " ", plan).split("\n"):
         depth = re.match(r"[ :]*", line).end()
         if draft_depth is None or depth <= draft_depth:
             draft_depth = depth if "== Initial Plan ==" in line else None
@@ -92,3 +97,15 @@ def test_a_report_ranks_on_one_column_and_then_reads_only_the_cohort(spark, fold
 def test_a_report_on_a_named_disease_reads_the_patients_once(spark, folders, query):
     [scan] = patient_scans(query(spark, folders["awkward"], disease="Alpha"))
     assert "EqualTo(disease_name,Alpha)" in scan
+
+
+@pytest.mark.parametrize("query", [sources.load_patient_files, sources.check_patient_files])
+def test_delivered_files_are_read_once(spark, folders, query):
+    plan = executed_plan(query(spark, folders["sample"]))
+    assert len(re.findall(r"FileScan.*csv_text", plan)) == 1
+
+
+def test_a_place_with_many_diseases_is_salted(spark, folders):
+    result = queries.regional_excess(spark, folders["awkward"], task_rows=5)
+    assert re.search(r"hashpartitioning\(country#\d+, region#\d+, salt#", executed_plan(result))
+    assert_matches_sql(result, folders["awkward"], spec_sql("regional_excess"))

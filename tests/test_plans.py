@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from caseload.operators import history, profiles, risk
 from caseload.plans.components import connected_groups
+from caseload.plans.concurrency import run_together
 from caseload.plans.local import local_table
 from caseload.plans.ordered import OrderedGroups, largest, smallest, total
 from caseload.plans.sampling import draw_per_stratum
-from caseload.plans.scratch import materialize, scratch_folder
+from caseload.plans.scratch import materialize, scratch_folder, scratch_scope
 from caseload.sources import tables
 from caseload.specs import spec_sql
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -123,6 +125,18 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file() -> Path:
+        return Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    before = scratch_file()
+    with scratch_scope(spark):
+        inside = [scratch_file(), *run_together(spark, scratch_file)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and scratch_file().exists()
+    assert not any(file.exists() for file in inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -11,11 +11,9 @@ from pyspark.errors import AnalysisException
 
 from caseload.sources import csv_files, deliveries, tables
 from caseload.sources.layouts import PATIENTS, ColumnError
-from caseload.specs import spec_sql
 from tests.support import (
     HEADER,
     arrow_table,
-    assert_matches_sql,
     assert_same_rows,
     delivery,
     frame,
@@ -35,6 +33,7 @@ LAYOUTS = {
     "plain": f"{HEADER}\n{LINE}\n",
     "marked": f"\N{ZERO WIDTH NO-BREAK SPACE}{HEADER}\r\n{LINE}\r\n",
     "after blank lines": f"\n  \n{HEADER.upper()}\n\n{LINE}",
+    "after a tab": f"\t\n{HEADER}\n{LINE}",
     "reordered [v2] 100%": f"{backwards(HEADER)}\n{backwards(LINE)}\n",
     "extra columns": f'"a, `b`",disease,{HEADER},,note,note\n1,2,{LINE},3,4,5\n',
     "short names": ",".join(f.alias or f.header for f in PATIENTS.fields) + f"\n{LINE}\n",
@@ -148,9 +147,24 @@ def test_very_long_fields_and_runs_of_blank_lines_are_read_whole(spark):
     assert (row.line_no, row.disease) == (50_002, name)
 
 
-@pytest.mark.parametrize("read", [deliveries.load_patient_files, deliveries.check_patient_files])
-def test_spreading_large_files_changes_nothing(spark, folders, read):
-    files = tables.read_table(spark, folders["awkward"], "patient_files")
-    assert_matches_sql(
-        read(files, large_file_bytes=500), folders["awkward"], spec_sql(read.__name__)
-    )
+def test_thousands_of_files_read_like_one(spark, tmp_path):
+    for number in range(2_001):
+        (tmp_path / f"{number}.csv").write_text(LAYOUTS["after a tab"])
+    assert rows_of(csv_files.load_patients(spark, tmp_path)) == [ROW] * 2_001
+
+
+def test_finding_a_header_reads_only_the_head_of_the_file(spark, tmp_path):
+    # The file is cut short on purpose, so that reading it to its end fails.
+    lines = [HEADER, *(f"{LINE}{number}" for number in range(200_000))]
+    (tmp_path / "p.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode(), 1)[:-5_000])
+    patients = csv_files.load_patients(spark, tmp_path)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        patients.count()
+
+
+@pytest.mark.parametrize("path", ["parts", "parts/p.csv.gz", "parts/p*", "P.CSV"])
+def test_any_csv_path_may_stand_for_the_data_folder(spark, tmp_path, path):
+    (tmp_path / "parts").mkdir()
+    (tmp_path / "parts" / "p.csv.gz").write_bytes(gzip.compress(LAYOUTS["plain"].encode()))
+    (tmp_path / "P.CSV").write_text(LAYOUTS["plain"])
+    assert rows_of(tables.patients(spark, tmp_path / path)) == [ROW]

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from caseload.plans.keyed import append_keyed, look_up
+from caseload.sources.filesystem import Folder
 from caseload.sources.store import COMPACT_AFTER, TableStore
+from tests.support import measured, rows_of
 
 
 def ids(store: TableStore, table: str) -> list[int]:
@@ -49,6 +53,56 @@ def test_replacing_disturbs_neither_readers_nor_foreign_files(spark, tmp_path):
     assert Path(tmp_path, "report", "notes.txt").exists()
 
 
+def test_a_published_folder_holds_only_the_latest_run_and_foreign_files(spark, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "_notes.txt").write_text("mine")
+    store = TableStore(spark, tmp_path)
+    for end in (5, 3):
+        with store.commit():
+            store.publish("report", numbers(spark, 0, end))
+    assert pq.read_table(tmp_path / "report").to_pydict() == {"id": [0, 1, 2]}
+    [earlier] = store.unused_folders()
+    assert pq.read_table(earlier).num_rows == 5
+
+    with store.commit():
+        store.withdraw("report")
+    assert [file.name for file in (tmp_path / "report").iterdir()] == ["_notes.txt"]
+
+
+@pytest.mark.parametrize("moves", range(7))
+def test_publishing_may_stop_at_any_move(spark, tmp_path, monkeypatch, moves):
+    def publish(start: int) -> None:
+        store = TableStore(spark, tmp_path)
+        with store.commit():
+            rows = numbers(spark, start, start + 2).selectExpr("id", "int(id % 2) AS part")
+            store.publish("report", rows, partition_by=["part"])
+
+    allowed, move = iter(range(moves)), Folder.move
+
+    def move_until_stopped(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    publish(0)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Folder, "move", move_until_stopped)
+        publish(10)
+    expected = [10, 11] if moves else [0, 1]
+    assert ids(TableStore(spark, tmp_path), "report") == expected
+    assert sorted(pq.read_table(tmp_path / "report")["id"].to_pylist()) == expected
+
+
+def test_a_one_row_batch_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    with store.commit():
+        append_keyed(store, "state", spark.range(1_000_000), "id")
+    with measured(spark) as work:
+        assert rows_of(look_up(store, "state", numbers(spark, 77, 78), "id")) == [(77,)]
+    assert 0 < work["read"] < 100_000
+    assert look_up(store, "state", numbers(spark, 0, 0), "id").isEmpty()
+
+
 def test_small_parts_are_compacted_and_a_large_one_is_left_alone(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     with store.commit():
