@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
     " share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _LAYOUT_WORDS = frozenset("and category has no tag with without".split())
+# Tags, roles and words in a class or id that mark the main content.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Elements that structure running text, as opposed to those that lay out a page.
 _PROSE_TAGS = HEADINGS | frozenset(
     "blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary ul".split()
@@ -48,6 +50,11 @@ _PUNCTUATION = re.compile("[.,;:!?\u060c\u061f\u0964\u2026\u3001\u3002\uff01\uff
 # The part of a ratio that passes one step along the tree of paths: within running text, between
 # the boxes of an article, and between regions of the page.
 _WITHIN_PROSE, _WITHIN_ARTICLE, _BETWEEN_REGIONS = 0.97, 0.9, 0.3
+# What a path's ratios are multiplied by: in the page's one article, in a box marked as content,
+# beside a headline, and beside the headline that the page's title repeats.
+_IN_ARTICLE, _IN_CONTENT, _BY_HEADLINE, _BY_TITLE = 100, 4, 4, 32
+# The part of a headline's worth that reaches into a series of boxes below it.
+_INTO_SERIES = 0.1
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -85,6 +92,8 @@ class _Path:
     tag: str
     is_furniture: bool = False
     in_article: bool = False
+    is_marked: bool = False
+    is_headline: bool = False
     prior: float = 1.0
     elements: int = 0
     blocks: int = 0
@@ -107,23 +116,27 @@ class _Path:
         return self.prior * total / math.sqrt(self.blocks * len(self.holders))
 
     def passes(self, score: float, bar: float) -> bool:
-        """Whether the path is content. A headline may stand one region away from its text."""
-        allowance = _BETWEEN_REGIONS if self.tag == "h1" and self.parent else 1
+        """Whether the path is content. The headline may stand two regions from its text."""
+        allowance = _BETWEEN_REGIONS**2 if self.is_headline else 1
         return self.is_eligible and score > 0 and score >= bar * allowance
 
 
 def _tag_paths(page: Page) -> tuple[list[_Path], list[int]]:
     """The page's paths, parents first, and the path of each element."""
     furniture, regions = _furniture(page), _anonymous_regions(page)
+    headline, worth = _headline(page, furniture)
+    headed = max(page.elements[headline].parent, 0)
     paths, path_of, known = [_Path(-1, "body")], [0], {}
     for at, element in enumerate(page.elements[1:], 1):
         parent = path_of[element.parent]
-        in_article = paths[parent].in_article or _is_article(element)
+        is_marked = _looks_like_content(element)
+        is_article = _is_article(element) or (is_marked and at == headed)
+        in_article = paths[parent].in_article or is_article
         name = at if at in regions and not in_article else _name(element)
         step = (parent, element.tag, name, furniture[at], in_article)
         if step not in known:
             known[step] = len(paths)
-            paths.append(_Path(parent, element.tag, furniture[at], in_article))
+            paths.append(_Path(parent, element.tag, furniture[at], in_article, is_marked))
         path_of.append(known[step])
         paths[known[step]].elements += 1
     for block in page.blocks:
@@ -133,17 +146,36 @@ def _tag_paths(page: Page) -> tuple[list[_Path], list[int]]:
         path.link_chars += block.link_chars
         path.marks += len(_PUNCTUATION.findall(block.text))
         path.holders.add(page.elements[block.element].parent)
-    _set_priors(paths)
+    _set_priors(paths, path_of[headed], worth)
+    paths[path_of[headline]].is_headline = headed > 0 or worth == _BY_TITLE
     return paths, path_of
 
 
-def _set_priors(paths: list[_Path]) -> None:
-    """Favour what the page itself marks as its article, and what stands under a headline."""
-    headed = {path.parent for path in paths if path.tag == "h1" and path.chars} - {0}
-    for at, path in enumerate(paths):
-        if path.parent in headed:
-            headed.add(at)
-        path.prior = (100 if path.in_article else 1) * (4 if at in headed else 1)
+def _headline(page: Page, furniture: list[bool]) -> tuple[int, float]:
+    """The element of the longest headline, and what standing beside it is worth; else the body."""
+    blocks = [b for b in page.blocks if page.elements[b.element].tag == "h1"]
+    headlines = [block for block in blocks if not furniture[block.element]]
+    if not headlines:
+        return 0, 1
+    element, text, _ = max(headlines, key=lambda block: len(block.text))
+    title = page.properties.get("title", "")
+    return element, _BY_TITLE if text in title and 2 * len(text) > len(title) else _BY_HEADLINE
+
+
+def _set_priors(paths: list[_Path], headed: int, worth: float) -> None:
+    """Favour what the page itself marks as its article, and what stands near its headline.
+
+    A mark counts only on a box that is not one of a series, as teasers and comments are.
+    """
+    marks, nearness = [1.0] * len(paths), [0.0] * len(paths)
+    nearness[headed] = worth
+    for at, path in enumerate(paths[1:], 1):
+        own = _IN_ARTICLE if path.in_article else _IN_CONTENT if path.is_marked else 1
+        marks[at] = max(marks[path.parent], own if path.elements == 1 else 1)
+        is_series = path.elements > 1 and path.tag not in _PROSE_TAGS
+        nearness[at] += nearness[path.parent] * (_INTO_SERIES if is_series else 1)
+    for path, mark, near in zip(paths, marks, nearness):
+        path.prior = mark if path.tag in HEADINGS else mark * max(near, 1)
 
 
 def _smooth(paths: list[_Path], ratios: list[float]) -> list[float]:
@@ -173,18 +205,26 @@ def _is_article(element: Element) -> bool:
 
 
 def _name(element: Element) -> str:
-    """The element's classes and id without their numbers, which differ within a series."""
+    """The element's classes, and its id without the numbers that differ within a series."""
     if not element.attributes:
         return ""
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return re.sub(r"\d+", "", names).strip()
+    unnumbered = re.sub(r"\d+", "", element.attributes.get("id", ""))
+    return f"{element.attributes.get('class', '')} {unnumbered}".strip()
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+
+
+def _looks_like_content(element: Element) -> bool:
+    marks = {element.tag, element.attributes.get("role"), *_words(_name(element))}
+    return not _CONTENT_WORDS.isdisjoint(marks)
 
 
 def _looks_like_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES:
         return True
-    for name in _name(element).split():
-        words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+    for words in map(_words, _name(element).split()):
         if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
             return element.tag not in HEADINGS or "class" in element.attributes
     return False
@@ -218,12 +258,12 @@ def _furniture(page: Page) -> list[bool]:
 
 
 def _anonymous_regions(page: Page) -> set[int]:
-    """Unnamed sibling boxes of which one holds several blocks; their place tells them apart."""
+    """Classless sibling boxes of which one holds several blocks; their place tells them apart."""
     blocks = _subtree_totals(page, [(block.element, 1) for block in page.blocks])
     boxes = {
         at: element.parent
         for at, element in enumerate(page.elements)
-        if element.tag in ("div", "td") and not _name(element)
+        if element.tag in ("div", "td") and "class" not in element.attributes
     }
     large = Counter(parent for at, parent in boxes.items() if blocks[at] > 1)
     return {at for at, parent in boxes.items() if large[parent]}

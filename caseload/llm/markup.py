@@ -1,7 +1,8 @@
 """Reading HTML as it is found on the web: into blocks of text and the elements around them.
 
-Inline markup is dissolved, so a block is what a browser would set as a paragraph. Missing and stray
-end tags are tolerated, and time and memory are linear in the page at any depth of nesting.
+Inline markup is dissolved, so a block is what a browser would set as a paragraph: one line break is
+a space, and two end the block. Missing and stray end tags are tolerated, and time and memory are
+linear in the page at any depth of nesting.
 """
 
 from __future__ import annotations
@@ -97,11 +98,13 @@ class _Reader:
         self._texts: list[str] = []
         self._link_chars = 0
         self._in_link = False
+        self._after_break = False
         self._hidden_spans = 0
 
     def text(self, text: str) -> None:
         if not self._hidden_spans:
             self._texts.append(_decode(text))
+            self._after_break = self._after_break and text.isspace()
             if self._in_link:
                 self._link_chars += len(self._texts[-1].strip())
 
@@ -116,10 +119,11 @@ class _Reader:
         elif tag == "a" and "href" in attributes:
             self._in_link = True
             self.page.links.append(attributes["href"].strip())
+        elif tag == "hr" or (tag == "br" and self._after_break):
+            self.end_block()
         elif tag == "br":
             self._texts.append(" ")
-        elif tag == "hr":
-            self.end_block()
+            self._after_break = True
         elif tag == "span" and (self._hidden_spans or is_hidden(attributes)):
             self._hidden_spans += 1
         elif tag == "html" and "lang" in attributes:

@@ -119,7 +119,13 @@ def _lift(vectors: np.ndarray, radius: float | None) -> np.ndarray:
 
 
 def _tuned_family(
-    vectors: DataFrame, sample: pa.Table, rows: int, radius: float, k: int, tables: int, recall: float
+    vectors: DataFrame,
+    sample: pa.Table,
+    rows: int,
+    radius: float,
+    k: int,
+    tables: int,
+    recall: float,
 ) -> HashFamily:
     query_ids, points = sample["id"].to_numpy(), _matrix(sample)
     shared = share(vectors.sparkSession, (query_ids, points))
@@ -242,7 +248,12 @@ class _Ranking:
     """
 
     def __init__(
-        self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        k: int,
     ) -> None:
         self._query_ids, self._ids, self._k = query_ids, ids, k
         self._queries, self._vectors = queries.astype(float), vectors.astype(float)

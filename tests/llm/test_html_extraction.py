@@ -38,6 +38,14 @@ LAYOUTS = {
     "flat": f"{MENU}{ARTICLE}<div>{NOTICE}</div>",
     "inside a form": f"<form><div class=nav>{MENU}</div><div>{ARTICLE}</div></form>",
     "own header": f"<article><header><h1>High water</h1><p>By Nobody</p></header>{TEXT}</article>",
+    "numbered names": f"<div class=c1><p>{NOTICE}</div><div class=c2>{ARTICLE}</div>",
+    "lead box": f"""<div class=story><h1>High water</h1><div class=lead>{PARAGRAPHS[0]}</div>
+        <div class=pull>{PARAGRAPHS[1]}</div><div class=rest><p>{PARAGRAPHS[2]}</div></div>""",
+    "headline outside": f"<title>High water</title><h1>High water</h1><div>{TEXT}</div>{NOTICE}",
+    "teasers": f"<div>{ARTICLE}</div><div>{f'<article><p>{REMARK}</article>' * 5}</div>",
+    "line breaks": f"{MENU}<div><h1>High water</h1>{'<br> <br/>'.join(PARAGRAPHS)}</div>",
+    "long unmarked comments": f"""<title>High water | Site</title><div class=zk>{ARTICLE}<div>
+        {f"<div class=mm><div>Nobody</div><p>{REMARK * 9}</p></div>" * 5}</div></div>""",
     "boxed paragraphs": "<div class=story><h1>High water</h1>"
     + "".join(f"<div class=para><p>{paragraph}</p></div>" for paragraph in PARAGRAPHS)
     + f"</div><div class=last>{NOTICE}</div>",

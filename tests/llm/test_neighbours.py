@@ -52,8 +52,8 @@ def test_on_clustered_vectors_few_are_candidates():
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     query, _, neighbour, _ = np.array(brute_force(points, 10)).astype(int).T
     family = tune(points[::20], points[neighbour], query // 20, points, 10**6, 8, 0.95)
-    buckets = family.buckets(points)
-    met = [np.isin(buckets, visits).any(axis=1).mean() for visits in family.probe_sequences(points[:50])]
+    buckets, sequences = family.buckets(points), family.probe_sequences(points[:50])
+    met = [np.isin(buckets, visits).any(axis=1).mean() for visits in sequences]
     assert family.probes > 1 and np.mean(met) < 0.1
 
 
