@@ -81,7 +81,8 @@ def _best_methods(series: DataFrame, starts: list[int], horizon: int) -> list[tu
     """For each start, the best of the methods that always beat the first."""
 
     def error(origin: int, method: tuple[int, bool]) -> str:
-        squares = f"aggregate({_counts(origin, horizon)}, 0D, (total, n) -> total + pow(n - level, 2))"
+        actual = _counts(origin, horizon)
+        squares = f"aggregate({actual}, 0D, (total, n) -> total + pow(n - level, 2))"
         squared = f"transform(array({_level(origin, *method)}), level -> {squares})[0]"
         return f"nvl(sum(CAST({squared} AS DECIMAL(38, 6))), 0)"
 

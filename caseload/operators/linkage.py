@@ -59,7 +59,10 @@ def orphan_links(raw_updates: DataFrame, max_disagreements: int = MAX_DISAGREEME
         .agg(F.expr("count(DISTINCT patient_id) AS n"), F.expr("min(patient_id) AS patient_id"))
     )
     return orphans.join(best.join(candidates, "keys"), "record", "left").selectExpr(
-        "update_id", "if(n = 1, patient_id, NULL) AS patient_id", "agreement", "nvl(n, 0) AS candidate_count"
+        "update_id",
+        "if(n = 1, patient_id, NULL) AS patient_id",
+        "agreement",
+        "nvl(n, 0) AS candidate_count",
     )
 
 
