@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.statistics import percentage
-from caseload.operators.demographics import CUBE_COLUMNS, GRAND_TOTAL, cube_cells, roll_up_cube
+from caseload.operators.demographics import CUBE_COLUMNS, GRAND_TOTAL, cube_cells
 from caseload.operators.risk import SEGMENT, high_risk_segments
-from caseload.operators.suppression import rows_to_hide
-from caseload.plans.grouping import join_groups, sum_by
+from caseload.operators.suppression import publishable_rows
+from caseload.plans.grouping import sum_by
 from caseload.plans.scratch import materialize
 
 MIN_GROUP = 5
@@ -45,12 +45,10 @@ def protected_cube_release(
     Rows under ``min_group`` patients are hidden, and so are enough others that each small count
     could be another number without any published one changing (see
     :mod:`~caseload.operators.suppression`). That holds even for a reader who knows which cells are
-    occupied. Hidden cells have no row, like empty ones: a blanked row would still say that such a
-    patient exists.
+    occupied. Large subtotals are preferred to fine cells. Hidden cells have no row, like empty
+    ones: a blanked row would still say that such a patient exists.
     """
-    cells = materialize(cube_cells(patients, disease))
-    hidden = rows_to_hide(cells, min_group)
-    published = materialize(join_groups(roll_up_cube(cells), hidden, hidden.columns, "anti"))
+    published = publishable_rows(materialize(cube_cells(patients, disease)), min_group)
     # The shares would give the grand total away, so they rest on its published row.
     total = published.where(f"grouped_by = '{GRAND_TOTAL}'").select("patient_count")
     return (

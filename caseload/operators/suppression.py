@@ -1,212 +1,97 @@
-"""Choosing the rows of the demographic cube to hide, so that no small count can be worked out.
-
-Every small row gets an *alibi*: a change to the finest cells that alters this row, and leaves every
-occupied cell occupied and every empty one empty. All rows that the change would alter are hidden.
-The release then fits the changed table as well as the true one, so no reasoning whatever can tell
-which count is right. An alibi is the cheapest that is found of:
-
-- a *move* of one patient between two cells;
-- a move together with an opposite move elsewhere, which cancel in all subtotals over both;
-- one more patient in a cell, if no patient can move.
-
-Sets of columns are bit masks over ``CUBE_COLUMNS``. A cell is a struct of its ``key`` (the array of
-its values), its count ``n`` and the ``prices`` of hiding its row in each grouping. Partners are
-found as the cheapest of a group, so cells are never paired with all others.
+"""Choosing the rows of the demographic cube that give no small count away.
+
+The choice rests on a *disturbance*: a change to every finest cell, under which every small row
+changes. Exactly the rows that it leaves unchanged are published. A little of the disturbance then
+gives a second table with the same published rows, the same occupied cells and no cell below one
+patient. So neither sums and differences of published rows nor bounds drawn from them can fix a
+small count.
+
+Most cells are disturbed at random. A row that is to stay unchanged gets a *pivot*: a cell with a
+patient to spare, whose change cancels that of the row's other cells. Cells are ordered from the
+most typical to the rarest, a row's pivot is its first such cell, and a cell serves only the largest
+row that it is first in. A pivot thus depends on later cells alone, so the changes can always be
+solved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.operators.demographics import CUBE_COLUMNS, GRAND_TOTAL, cube_groupings
-from caseload.plans.concurrency import spread
-from caseload.plans.grouping import top_per_group
+from caseload.functions.parsing import fingerprint
+from caseload.operators.demographics import CUBE_COLUMNS, CUBE_TRAITS, GRAND_TOTAL, cube_groupings
+from caseload.plans.grouping import with_group_values
 from caseload.plans.scratch import materialize
 
-# The columns in which the two cells of a move may differ.
-_LEEWAYS = (
-    ("income_level",),
-    ("gender",),
-    ("age_group",),
-    ("region",),
-    ("country", "region"),
-    ("income_level", "gender"),
-    ("region", "income_level", "gender"),
-    ("country", "region", "income_level", "gender"),
-    CUBE_COLUMNS,
-)
-# How much dearer than other rows the totals of the age bands are.
-_AGE_BAND_WORTH = 1_000_000
-# A bit that every grouping has, for changes that no subtotal absorbs.
-_ALWAYS = 1 << len(CUBE_COLUMNS)
-
-
-def _mask(columns: Iterable[str]) -> int:
-    return sum(1 << CUBE_COLUMNS.index(column) for column in columns)
-
-
-_GROUPINGS = {_mask(columns) | _ALWAYS: ",".join(columns) for columns in cube_groupings()}
-_EACH_GROUPING = f"explode(array({', '.join(map(str, sorted(_GROUPINGS)))}))"
-
-
-def rows_to_hide(cube_cells: DataFrame, min_group: int) -> DataFrame:
-    """``grouped_by`` and the ``CUBE_COLUMNS`` of the rows to hide, given the finest cells."""
-    cells = materialize(_priced(cube_cells, min_group))
-    moves = materialize(_moves(cells))
-    alibis = _with_countermoves(_cheapest_changes(cells, moves), moves)
-    names = " ".join(
-        f"WHEN {mask} THEN '{name or GRAND_TOTAL}'" for mask, name in _GROUPINGS.items()
+# Changes are worked out modulo this prime, so that a zero is exact and all but never an accident.
+_PRIME = 2**61 - 1
+_STEPS_PER_PASS = 4
+# The groupings whose counts say how typical a cell is.
+_MARGINS = ("country,region", *CUBE_TRAITS)
+
+
+def publishable_rows(cells: DataFrame, min_group: int) -> DataFrame:
+    """The safe rows of the cube over these finest cells, with ``grouped_by`` and their counts."""
+    members = materialize(_memberships(cells))
+    pivots = materialize(_pivots(members.where(F.col("row_count") >= min_group)))
+    while True:
+        disturbed = members.join(_disturbance(members, pivots), "cell")
+        rows = disturbed.groupBy("row", "row_count").agg(_total("change").alias("change"))
+        unchanged = materialize(rows.where("change = 0"))
+        exposed = unchanged.where(F.col("row_count") < min_group)
+        if exposed.isEmpty():
+            return unchanged.selectExpr("row.*", "row_count AS patient_count")
+        # Only a pivot can cancel the change of a small row, so its cells are set free.
+        pivots = materialize(pivots.join(members.join(exposed, "row"), "cell", "left_anti"))
+
+
+def _memberships(cells: DataFrame) -> DataFrame:
+    """Each ``cell`` with each ``row`` of the cube that it counts in, and both their counts."""
+
+    def row(grouping: tuple[str, ...]) -> str:
+        values = (f"{name if name in grouping else 'NULL'} AS {name}" for name in CUBE_COLUMNS)
+        return f"('{','.join(grouping) or GRAND_TOTAL}' AS grouped_by, {', '.join(values)})"
+
+    members = cells.select(
+        fingerprint(CUBE_COLUMNS).alias("cell"),
+        F.col("patient_count").alias("cell_count"),
+        F.expr(f"explode(array({', '.join(map(row, cube_groupings()))})) AS row"),
     )
-    return (
-        alibis.selectExpr("across", "along", "explode(keys) AS key")
-        .selectExpr("*", f"{_EACH_GROUPING} AS level")
-        .where("level & across > 0 AND level & along > 0")
-        .selectExpr(
-            f"CASE level {names} END AS grouped_by",
-            *(f"{_within('key', 'level')}[{at}] AS {name}" for at, name in enumerate(CUBE_COLUMNS)),
-        )
-        .distinct()
-    )
-
-
-def _within(key: str, mask: str) -> str:
-    """SQL for the key with only the values of the columns in ``mask``."""
-    values = (f"if({mask} & {1 << at} > 0, {key}[{at}], NULL)" for at in range(len(CUBE_COLUMNS)))
-    return f"array({', '.join(values)})"
-
-
-def _differences(one: str, other: str) -> str:
-    """SQL for the mask of the columns in which two cells differ."""
-    bits = range(len(CUBE_COLUMNS))
-    return " + ".join(f"if({one}.key[{at}] <=> {other}.key[{at}], 0, {1 << at})" for at in bits)
-
-
-def _price(cells: Iterable[str], *masks: str) -> str:
-    """SQL for the price of the cells' rows in the groupings that have a column of every mask."""
-
-    def at_level(at: int, level: int) -> str:
-        altered = " AND ".join(f"{mask} & {level} > 0" for mask in masks)
-        return f"if({altered}, {' + '.join(f'{cell}.prices[{at}]' for cell in cells)}, 0)"
+    return with_group_values(members, "row", row_count=F.sum("cell_count"))
 
-    return " + ".join(at_level(at, level) for at, level in enumerate(sorted(_GROUPINGS)))
 
-
-def _priced(cube_cells: DataFrame, min_group: int) -> DataFrame:
-    """Each ``cell``, with the groupings in which its row is small as ``exposed``.
-
-    A small row is hidden anyway. The price of another is shared by the small cells under it.
-    """
-    rows = (
-        cube_cells.selectExpr(f"array({', '.join(CUBE_COLUMNS)}) AS key", "patient_count AS n")
-        .selectExpr("*", f"{_EACH_GROUPING} AS level")
-        .selectExpr("*", f"{_within('key', 'level')} AS row")
-    )
-    totals = rows.groupBy("level", "row").agg(
-        F.expr(f"sum(n) < {min_group:d} AS is_small"),
-        F.expr(f"greatest(count_if(n < {min_group:d}), 1) AS sharers"),
-    )
-    worth = f"if(level = {_mask(['age_group']) | _ALWAYS}, {_AGE_BAND_WORTH}, 1)"
-    price = f"if(is_small, 0, ceil(1e6 * {worth} / sharers))"
-    return (
-        rows.join(totals, ["level", "row"])
-        .groupBy("key", "n")
-        .agg(
-            F.expr(f"sort_array(collect_list(struct(level, {price} AS price))).price AS prices"),
-            F.expr("collect_list(if(is_small, level, NULL)) AS exposed"),
-        )
-        .selectExpr("struct(key, n, prices) AS cell", "exposed")
-    )
-
-
-def _moves(cells: DataFrame) -> DataFrame:
-    """For each small cell and each way to differ, the moves to and from its cheapest partner."""
-    ways = ", ".join(
-        f"struct({_mask(free)} AS leeway, {CUBE_COLUMNS.index(column)} AS axis)"
-        for free in _LEEWAYS
-        for column in free
-    )
-    line = ["leeway", "axis", "line", "must_give"]
-    placed = (
-        spread(cells, "cell.key")
-        .selectExpr("*", f"inline(array({ways}))")
-        .selectExpr("*", f"{_within('cell.key', '~leeway')} AS line")
-    )
-    cheapest = [F.col("price"), F.col("partner.key")]
-    offers = placed.selectExpr(
-        *line[:-1],
-        "cell AS partner",
-        "cell.key[axis] AS value",
-        f"{_price(['cell'], 'leeway')} AS price",
-        "explode(if(cell.n > 1, array(false, true), array(false))) AS must_give",
-    )
-    # Two offers with different values, so that one of them differs from any cell's own.
-    offers = top_per_group(offers, [*line, "value"], cheapest, 1, "place")
-    offers = top_per_group(offers, line, cheapest, 2, "place")
+def _pivots(members: DataFrame) -> DataFrame:
+    """The pivot ``cell`` of each ``row`` that gets one."""
+    able = members.where("cell_count > 1")
+    in_margin = F.col("row.grouped_by").isin(*_MARGINS)
+    rarity = F.sum(F.when(in_margin, F.expr("bigint(-1e9 * ln(row_count))")).otherwise(0))
     return (
-        placed.where("size(exposed) > 0")
-        .withColumn("must_give", F.expr("cell.n = 1"))
-        .join(offers, line)
-        .where("NOT value <=> cell.key[axis]")
-        .selectExpr(
-            "cell.key",
-            "exposed",
-            f"{_differences('cell', 'partner')} AS across",
-            "stack(2, cell, partner, partner, cell) AS (giver, taker)",
-        )
-        .where("giver.n > 1")
-        .withColumn("price", F.expr(_price(["giver", "taker"], "across")))
+        able.join(able.groupBy("cell").agg(rarity.alias("rarity")), "cell")
+        .groupBy("row", "row_count")
+        .agg(F.expr("min_by(cell, (rarity, cell)) AS cell"))
+        .groupBy("cell")
+        .agg(F.expr("max_by(row, (row_count, row)) AS row"))
     )
 
 
-def _cheapest_changes(cells: DataFrame, moves: DataFrame) -> DataFrame:
-    """For each small row, the cheapest move into or out of it, or else an added patient."""
-    additions = cells.selectExpr("cell.key", "exposed", f"{_ALWAYS} AS across", "cell AS taker")
-    changes = (
-        moves.unionByName(additions, allowMissingColumns=True)
-        .withColumn("level", F.explode("exposed"))
-        .where("level & across > 0")
-        .selectExpr(
-            "level", f"{_within('key', 'level')} AS row", "across", "giver", "taker", "price"
-        )
-    )
-    order = [F.asc_nulls_last("price"), F.col("giver.key"), F.col("taker.key")]
-    return top_per_group(changes, ["level", "row"], order, 1, "place").drop("place")
-
-
-def _with_countermoves(changes: DataFrame, moves: DataFrame) -> DataFrame:
-    """The alibis: the ``keys`` of the changed cells, and two masks that an altered grouping meets.
-
-    A countermove takes a patient between the same values the other way round. It must lie outside
-    the small row itself, or it would cancel there too.
-    """
-
-    def in_scopes(rows: DataFrame, source: str, target: str) -> DataFrame:
-        scoped = rows.withColumn("scope", F.expr(_EACH_GROUPING)).where("scope & across = 0")
-        ends = (_within(f"{cell}.key", "(scope | across)") for cell in (source, target))
-        return scoped.withColumn("route", F.expr(f"array({', '.join(ends)})"))
-
-    route = ["scope", "across", "route"]
-    returns = in_scopes(moves.drop("key", "exposed").distinct(), "taker", "giver")
-    returns = top_per_group(returns, route, [F.col("price"), F.col("giver.key")], 2, "place")
-    corners = ["giver", "taker", "back_giver", "back_taker"]
-    paired = (
-        in_scopes(changes, "giver", "taker")
-        .join(returns.selectExpr(*route, "giver AS back_giver", "taker AS back_taker"), route)
-        .withColumn("along", F.expr(_differences("giver", "back_taker")))
-        .where("level & along > 0")
-        .selectExpr(
-            "level",
-            "row",
-            f"{_price(corners, 'across', 'along')} AS price",
-            "across",
-            "along",
-            f"array({', '.join(f'{corner}.key' for corner in corners)}) AS keys",
-        )
+def _disturbance(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """The ``change`` of every cell. Pivots are set against their rows until all have settled."""
+    cells = members.where(f"row.grouped_by = '{GRAND_TOTAL}'").select("cell")
+    free = cells.join(pivots, "cell", "left_anti").selectExpr("cell", "cell AS target", "1 AS sign")
+    cancelled = members.join(pivots.withColumnRenamed("cell", "target"), "row")
+    terms = materialize(
+        free.union(cancelled.selectExpr("cell", "target", "if(cell = target, 0, -1)"))
     )
-    keys = "array_compact(array(giver.key, taker.key))"
-    alone = changes.selectExpr("level", "row", "price", "across", str(_ALWAYS), keys)
-    order = [F.col("price"), F.col("keys")]
-    return top_per_group(paired.union(alone), ["level", "row"], order, 1, "place")
+    changes = cells.selectExpr("cell", f"pmod(xxhash64(cell), {_PRIME - 1}) + 1 AS change")
+    while True:
+        before = changes
+        for _ in range(_STEPS_PER_PASS):
+            sums = terms.join(changes, "cell").groupBy("target").agg(_total("sign * change"))
+            changes = sums.toDF("cell", "change")
+        changes = materialize(changes)
+        if changes.join(before, ["cell", "change"], "left_anti").isEmpty():
+            return changes
+
+
+def _total(change: str) -> Column:
+    return F.expr(f"bigint(pmod(sum(CAST({change} AS DECIMAL(28, 0))), {_PRIME}))")

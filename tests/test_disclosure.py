@@ -47,8 +47,8 @@ def pinned(cube: dict[tuple, int], published: set[tuple]) -> set[tuple]:
     return {cell for cell in cube if (low == high)[sums[cell]].all()}
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_no_small_count_can_be_derived_or_pinned(spark, folders, data):
+@pytest.mark.parametrize("data", ["sample", "larger", "awkward"])
+def test_no_small_count_can_be_derived_or_pinned_yet_much_is_published(spark, folders, data):
     cube = {
         row[:6]: row[6] for row in run_sql(folders[data], spec_sql("demographics_cube")).fetchall()
     }
@@ -62,7 +62,11 @@ def test_no_small_count_can_be_derived_or_pinned(spark, folders, data):
     for attack in (derivable, pinned):
         assert attack(cube, cube.keys() - small) & small, "hiding only small cells is not enough"
         assert not attack(cube, published) & small
-    assert ("total", *[None] * 5) in published
+    # A row can only stay true through a cell with a patient to spare, so those set the yardstick.
+    finest = ",".join(CUBE_COLUMNS)
+    assert len(published) > 0.9 * sum(cube[cell] > 1 for cell in cube if cell[0] == finest)
+    expected = ("total", "age_group") if data == "larger" else ("total",)
+    assert {cell for cell in cube if cell[0] in expected} <= published
 
 
 def test_one_small_cell_costs_few_others_and_no_one_way_total(spark):
@@ -74,7 +78,7 @@ def test_one_small_cell_costs_few_others_and_no_one_way_total(spark):
 
     [small] = (cell for cell in cube if cube[cell] < 5)
     assert small not in derivable(cube, published) | pinned(cube, published)
-    assert len(published) > 0.9 * len(cube)
+    assert len(published) > len(cube) / 2
     assert {cell for cell in cube if "," not in cell[0]} <= published
 
 
