@@ -49,7 +49,7 @@ class TextCnn:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
-        parts = [self._forward(hash_buckets(texts[rows])) for rows in slices(texts)]
+        parts = (self._forward(hash_buckets(texts[rows])) for rows in slices(texts))
         pooled = np.concatenate([_pool(responses, starts) for _, _, responses, starts in parts])
         return _sigmoid((pooled.astype(float) * self.head).sum(axis=1) + self.head_bias)
 
