@@ -136,13 +136,14 @@ class PieceIndex:
         """The leaks of each text."""
         docs = self._to_symbols(texts)
         found: dict[tuple[int, int], int] = {}
-        for doc, item, start, end in self._candidates(docs):
-            to_beat = found.get((doc, item), self._budgets[item] + 1)
-            if to_beat:
-                pattern, passage = self._items.row(item), docs.values[start:end]
-                distance = least_distance(pattern.tolist(), passage.tolist())
-                if distance < to_beat:
-                    found[doc, item] = distance
+        for item, alignments in self._hits(docs):
+            pattern = self._items.row(item).tolist()
+            for doc, start, end in self._stretches(docs, item, *alignments):
+                to_beat = found.get((doc, item), self._budgets[item] + 1)
+                if to_beat:
+                    distance = least_distance(pattern, docs.values[start:end].tolist())
+                    if distance < to_beat:
+                        found[doc, item] = distance
         leaks = sorted((*pair, distance) for pair, distance in found.items())
         doc, item, distance = np.array(leaks, np.int64).reshape(-1, 3).T
         entries = [self._item_ids.take(item), pa.array(distance)]
@@ -151,30 +152,35 @@ class PieceIndex:
             pa.StructArray.from_arrays(entries, ["item_id", "distance"]),
         )
 
-    def _candidates(self, docs: Ragged) -> Iterator[tuple[int, int, int, int]]:
-        """The stretches around piece hits in which an item may lie, joined where they overlap."""
-        place, piece = self._hits(docs.values)
-        item, doc = self._item[piece], np.searchsorted(docs.bounds, place, "right") - 1
-        aligned, slack = place - self._start[piece], self._budgets[item]
-        start = np.maximum(aligned - slack, docs.bounds[doc])
-        end = np.minimum(aligned + self._items.lengths[item] + slack, docs.bounds[doc + 1])
-        order = np.lexsort([aligned, item, doc])
-        doc, item, start, end = doc[order], item[order], start[order], end[order]
-        opens = np.ones(len(doc), bool)
-        opens[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
-        joined = doc[opens], item[opens], start[opens], end[np.roll(opens, -1)]
-        return zip(*(column.tolist() for column in joined))
-
-    def _hits(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each place at which a piece occurs, and that piece."""
-        places, pieces = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    def _hits(self, docs: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Item by item, the documents in which a piece occurs and where the item would start."""
+        hits: dict[int, list[tuple[int, np.ndarray]]] = {}
         for width in self._widths:
-            grams = gram_hashes(symbols, width)
-            place = np.flatnonzero(self._sieve[grams >> np.uint64(64 - _SIEVE_BITS)])
-            first, end = (self._hashes.searchsorted(grams[place], s) for s in ("left", "right"))
-            places.append(np.repeat(place, end - first))
-            pieces.append(ranges(first, end - first))
-        return np.concatenate(places), np.concatenate(pieces)
+            grams = gram_hashes(docs.values, width)
+            places = np.flatnonzero(self._sieve[grams >> np.uint64(64 - _SIEVE_BITS)])
+            places = places[np.argsort(grams[places])]
+            distinct, firsts = np.unique(grams[places], return_index=True)
+            by_gram = Ragged(places, np.append(firsts, len(places)))
+            low, high = (self._hashes.searchsorted(distinct, side) for side in ("left", "right"))
+            for gram in np.flatnonzero(low < high):
+                for piece in range(low[gram], high[gram]):
+                    hits.setdefault(self._item[piece], []).append((piece, by_gram.row(gram)))
+        for item, pieces in hits.items():
+            alignments = np.zeros((2, 0), np.int64)
+            for piece, places in pieces:
+                own = [docs.bounds.searchsorted(places, "right") - 1, places - self._start[piece]]
+                alignments = np.unique(np.hstack([alignments, own]), axis=1)
+            yield item, alignments
+
+    def _stretches(
+        self, docs: Ragged, item: int, doc: np.ndarray, aligned: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """Where in which document the item may lie. Overlapping stretches are joined."""
+        slack, length = self._budgets[item], len(self._items.row(item))
+        start = np.maximum(aligned - slack, docs.bounds[doc])
+        end = np.minimum(aligned + length + slack, docs.bounds[doc + 1])
+        opens = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]))
+        return zip(doc[opens].tolist(), start[opens].tolist(), end[np.roll(opens, -1)].tolist())
 
 
 def _search(index: Broadcast) -> Column:

@@ -82,7 +82,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("doc").alias("doc"), F.count("*").alias("rows"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    roots = _link(_group_members(nodes, texts), similarity)
+    roots = _link(_group_members(nodes, texts, similarity), similarity)
     classes = with_group_values(
         _with_roots(nodes, roots), "root", first=F.min("doc"), class_size=F.sum("rows")
     )
@@ -105,7 +105,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, f"doc {doc_type}, digest binary, bands array<long>")
 
 
-def _group_members(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _group_members(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each candidate in each of its groups, with its text and those ``bands`` that the group owns.
 
     A bucket goes to the group of the least node that any of its nodes shares a bucket with. That
@@ -126,7 +126,9 @@ def _group_members(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("group", "node")
         .agg(F.collect_list("band").alias("bands"))
     )
-    sized = candidates.selectExpr("node", "text", f"octet_length(text) + {_NODE_BYTES}L AS bytes")
+    # A text is never cut, so however long it is, it asks for one block at most.
+    size = f"least(octet_length(text) + {_NODE_BYTES}L, {similarity.block_bytes:d}) AS bytes"
+    sized = candidates.selectExpr("node", "text", size)
     return materialize(members.join(sized, "node"))
 
 

@@ -23,6 +23,9 @@ from caseload.llm.shipping import share
 from caseload.plans.grouping import group_values, top_per_group
 from caseload.plans.scratch import materialize
 
+# The vector components that a cell holds on average, which bounds the memory of a task.
+CELL_VALUES = 1 << 22
+
 _SCORES = "query_id long, vec_id long, score double"
 # Queries that are hashed at once, and scores that are held at once.
 _QUERY_ROWS, _SCORE_CELLS = 256, 1 << 21
@@ -36,7 +39,7 @@ def nearest_neighbours(
     tables: int = 8,
     recall: float = 0.96,
     tuning_queries: int = 128,
-    cell_rows: int = 65_536,
+    cell_values: int = CELL_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -50,9 +53,10 @@ def nearest_neighbours(
     component, or has another length than most. An id that is repeated is listed once per query,
     with its best score.
     """
-    if min(k, tables, tuning_queries, cell_rows) < 1 or not 0 < recall <= 1:
+    if min(k, tables, tuning_queries, cell_values) < 1 or not 0 < recall <= 1:
         raise ValueError("recall must lie in (0, 1] and all sizes be positive")
-    vectors, queries, rows, radius = _comparable(vectors, queries)
+    vectors, queries, (length, rows, radius) = _comparable(vectors, queries)
+    cell_rows = math.ceil(cell_values / length)
     sample = _sample(queries, tuning_queries)
     if not len(sample):
         return _exhaustive(vectors.limit(0), queries, k, cell_rows)
@@ -72,11 +76,11 @@ def nearest_neighbours(
 
 
 def exact_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, cell_rows: int = 65_536
+    vectors: DataFrame, queries: DataFrame, k: int = 20, cell_values: int = CELL_VALUES
 ) -> DataFrame:
     """What ``nearest_neighbours`` approximates: each block of queries against each of vectors."""
-    vectors, queries, _, _ = _comparable(vectors, queries)
-    return _exhaustive(vectors, queries, k, cell_rows)
+    vectors, queries, (length, _, _) = _comparable(vectors, queries)
+    return _exhaustive(vectors, queries, k, math.ceil(cell_values / length))
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -86,8 +90,8 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.agg(F.expr("coalesce(try_divide(count(rank), count(*)), 1)")).first()[0]
 
 
-def _comparable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int, float]:
-    """The usable rows of both tables, the number of those vectors, and their largest norm."""
+def _comparable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, tuple]:
+    """The usable rows of both tables, and those vectors' length, number and largest norm."""
 
     def usable(table: DataFrame) -> DataFrame:
         norm = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x)) AS norm"
@@ -96,9 +100,9 @@ def _comparable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, Data
 
     lengths = usable(vectors).groupBy(F.size("vector").alias("length"))
     lengths = lengths.agg(F.count("*").alias("rows"), F.max("norm"))
-    length, rows, radius = lengths.orderBy(F.desc("rows"), "length").first() or (0, 0, 1.0)
+    length, rows, radius = lengths.orderBy(F.desc("rows"), "length").first() or (1, 0, 1.0)
     kept = (usable(table).where(F.size("vector") == length) for table in (vectors, queries))
-    return *(table.drop("norm") for table in kept), rows, radius
+    return *(table.drop("norm") for table in kept), (length, rows, radius)
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:

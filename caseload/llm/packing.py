@@ -49,16 +49,22 @@ class Schedule(NamedTuple):
         Returns where each turn begins in the queue, and where in the stream of all served tokens.
         """
         levels, earned = self._dry_points()
-        low, high = np.interp(np.array([first, last + 1]) / self.weights[queue], levels, earned)
-        rounds = np.arange(max(int(low // self.window) - 1, 0), int(high // self.window) + 3)
-        level = np.interp(rounds * self.window, earned, levels, right=np.inf)
+        # Tokens a quantum apart lie in neighbouring rounds. Idle rounds are never looked at.
+        quantum = max(int(self.window * self.weights[queue] / self.weights.sum()), 1)
+        tokens = np.append(np.arange(first, last, quantum), last) + 1
+        near = np.interp(tokens / self.weights[queue], levels, earned) // self.window
+        rounds = np.unique(np.maximum(near[:, None] + (-1, 0, 1), 0))
+        before, after = (
+            np.interp((rounds + step) * self.window, earned, levels, right=np.inf)
+            for step in (0, 1)
+        )
         in_stream = sum(
-            self._given(other, level[1:] if other < queue else level[:-1])
+            self._given(other, after if other < queue else before)
             for other in range(len(self.sizes))
         )
-        in_queue = self._given(queue, level)
-        serving = (np.diff(in_queue) > 0) & (in_queue[1:] > first) & (in_queue[:-1] <= last)
-        return in_queue[:-1][serving], in_stream[serving]
+        start, end = self._given(queue, before), self._given(queue, after)
+        serving = (end > np.maximum(start, first)) & (start <= last)
+        return start[serving], in_stream[serving]
 
     def _given(self, queue: int, level: np.ndarray) -> np.ndarray:
         """The tokens that a queue has given when a unit of weight has earned ``level``."""

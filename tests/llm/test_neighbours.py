@@ -62,9 +62,9 @@ def test_recall_with_unequal_norms_many_copies_and_split_cells(spark):
     points[::3] = points[0]
     vectors = embeddings(spark, enumerate(points.tolist()))
     asked = vectors.where("vec_id % 20 = 0")
-    exact = exact_neighbours(vectors, asked, k=10, cell_rows=700)
+    exact = exact_neighbours(vectors, asked, k=10, cell_values=700 * 24)
     assert_same_rows(exact, brute_force(points, 10))
-    found = nearest_neighbours(vectors, asked, k=10, tuning_queries=60, cell_rows=200)
+    found = nearest_neighbours(vectors, asked, k=10, tuning_queries=60, cell_values=200 * 24)
     assert measure_recall(found, exact) >= 0.9 and found.count() == 1_500
 
 

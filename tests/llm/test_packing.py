@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from caseload.llm import queries
-from caseload.llm.packing import assemble_sequences, pack_documents
+from caseload.llm.packing import Schedule, assemble_sequences, pack_documents
 from tests.llm.support import documents, library_ids, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, sample_folder
 
@@ -79,6 +79,13 @@ def test_every_window_meets_a_target_mixture_until_a_source_runs_dry(spark):
     assert served[dry + 128 : dry + 1_408].count("code") == pytest.approx(1_280 * 35 / 55, abs=4)
 
 
+def test_a_tiny_queue_beside_a_huge_one_is_served_without_visiting_every_round():
+    sizes = np.array([10, 30 * 10**12])
+    in_queue, in_stream = Schedule(sizes, sizes / sizes.sum(), 1024).turns(0, 0, 9)
+    assert in_queue.tolist() == list(range(10))
+    assert in_stream == pytest.approx(3e12 * np.arange(1, 11), abs=2048, rel=0)
+
+
 def test_odd_rows_are_packed_and_assembled(spark):
     rows = [(1, None, None, None), (None, ""), (2, "twice"), (2, "twice")]
     rows += [(3, prose(Random(1), 30_000)), *((n, "rare", "en", f"site {n}") for n in range(4, 14))]
