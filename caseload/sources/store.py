@@ -22,7 +22,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,15 +185,25 @@ class TableStore:
 
     def _finish_publishing(self) -> None:
         """Make the moves that the latest commit calls for, or those that a stopped job left out."""
-        for part in self._state.get("unpublished", []):
-            if not self._folder.has(part["name"]):
-                continue
-            waiting = set(part["entries"]) - set(self._folder.list(part["name"]))
-            for entry in waiting.intersection(self._folder.list(part["table"])):
-                self._folder.move(f"{part['table']}/{entry}", f"{part['name']}/{entry}")
-        for part in _parts(self._state):
-            for entry in self._folder.list(part["name"]) if "entries" in part else ():
-                self._folder.move(f"{part['name']}/{entry}", f"{part['table']}/{entry}")
+        current = {part["table"]: part for part in _parts(self._state) if "entries" in part}
+        waiting = {table: self._folder.list(part["name"]) for table, part in current.items()}
+        for old in self._state.get("unpublished", []):
+            table = old["table"]
+            left = set(old["entries"]).intersection(self._folder.list(table))
+            if table in current:
+                left -= set(current[table]["entries"]).difference(waiting[table])
+            self._move(left, table, old["name"])
+        for table, part in current.items():
+            self._move(waiting[table], part["name"], table)
+
+    def _move(self, entries: Iterable[str], source: str, target: str) -> None:
+        for entry in entries:
+            try:
+                self._folder.move(f"{source}/{entry}", f"{target}/{entry}")
+            except FileExistsError:
+                # A reader who opened the store meanwhile may have made the same move.
+                if not self._folder.has(f"{target}/{entry}"):
+                    raise
 
     def _set_parts(self, table: str, schema: StructType, parts: list[dict]) -> None:
         self._state["tables"][table] = {"schema": schema.jsonValue(), "parts": parts}
