@@ -32,6 +32,8 @@ from caseload.plans.scratch import materialize
 
 # What a node is taken to weigh in a block besides its text. It also bounds the nodes of a block.
 _NODE_BYTES = 2048
+# About so many of a group's nodes join all its blocks, which ties a family of copies together.
+_GUESTS = 12
 
 
 @dataclass(frozen=True)
@@ -97,9 +99,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 signature = signatures(bags, similarity.bands * similarity.band_rows)
                 digests = Ragged.of_matrix(bags.digests()).to_binary_array()
                 bands = Ragged.of_matrix(band_keys(signature, similarity.bands)).to_list_array()
-                yield pa.record_batch(
-                    {"doc": batch["doc"][rows], "digest": digests, "bands": bands}
-                )
+                columns = [batch["doc"][rows], digests, bands]
+                yield pa.record_batch(columns, ["doc", "digest", "bands"])
 
     doc_type = texts.schema["doc"].dataType.simpleString()
     return texts.mapInArrow(sketch, f"doc {doc_type}, digest binary, bands array<long>")
@@ -134,9 +135,10 @@ def _group_members(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -
 
 def _link(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every ``node`` that is linked to a smaller one."""
-    blocks = _in_blocks(members, "group", similarity)
-    # A group's least node joins each of its blocks, which ties a family of copies together.
-    guests = blocks.where("blocks > 1 AND node = least")
+    needed = F.ceil(F.sum("bytes") / similarity.block_bytes)
+    blocks = with_group_values(members, "group", blocks=needed, members=F.count("*"))
+    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    guests = blocks.where(f"blocks > 1 AND pmod(xxhash64(group, node), members) < {_GUESTS}")
     guests = guests.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     tiles = blocks.unionByName(guests).withColumn("tile", F.struct("group", "block"))
     roots = connected_components(_verify(tiles.withColumn("root", F.col("node")), similarity))
@@ -153,13 +155,6 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _in_blocks(members: DataFrame, key: str, similarity: Similarity) -> DataFrame:
-    """Deal the members with the same ``key`` to as many ``blocks`` as their bytes need."""
-    blocks = F.ceil(F.sum("bytes") / similarity.block_bytes)
-    dealt = with_group_values(members, key, blocks=blocks, least=F.min("node"))
-    return dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-
-
 def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Without the members of which too large a part occurs in no other member of the group."""
 
