@@ -28,10 +28,9 @@ def deliveries_to_reports(
     reports. Returns :func:`intake_summary`.
     """
     with store.commit():
-        verdicts = check_patient_files(files).join(
-            files.select("file_id", "delivered_at"), "file_id"
-        )
-        store.publish("files", _with_status(materialize(verdicts)))
+        times = files.select("file_id", "delivered_at")
+        verdicts = materialize(check_patient_files(files).join(times, "file_id"))
+        store.publish("files", _with_status(verdicts))
         current = store.read("files").where("status = 'current'").select("file_id")
         lines = delivered_rows(files).join(materialize(current), "file_id")
         checked = materialize(with_problems(lines))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -167,6 +169,16 @@ def test_files_may_be_counted_in_any_order_and_twice(spark, folders, store):
     assert_matches_sql(counts, data, spec_sql("refresh_report_counts"))
 
 
+def test_delivered_texts_are_not_shuffled(spark, store, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    random = Random(1)
+    texts = [csv_text(patient(region=random.randbytes(50_000).hex())) for _ in range(20)]
+    files = frame(spark, "patient_files", [delivery(n, text) for n, text in enumerate(texts)])
+    with measured(spark) as work:
+        assert rows_of(refresh_report_counts(files, store)) == [("Alpha", "S1", "No", 20, 0)]
+    assert work["shuffle_bytes"] < len(texts[0])
+
+
 def test_a_correction_takes_back_the_file_it_replaces(spark, store):
     def deliver(file_id, text, delivered):
         files = frame(spark, "patient_files", [delivery(file_id, text, "ward.csv", delivered)])
