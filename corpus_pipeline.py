@@ -17,7 +17,7 @@ from caseload.llm.near_dedup import drop_near_duplicates
 from caseload.llm.packing import pack_documents
 from caseload.llm.queries import SEQUENCE_LENGTH, piece_manifest, read_table, training_labels
 from caseload.llm.toxicity import drop_toxic
-from caseload.plans.scratch import materialize
+from caseload.plans.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result before the next reads it."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES[:-1]:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return STAGES[-1][1](spark, docs, sf_dir)
