@@ -55,7 +55,10 @@ COMPLEMENTS = {
     "opaque_secret": ("identifier",),
 }
 _SCOPE_BREAK = r"\n[ \t\r]*+(?=\n|\[[^\]\n]{1,80}+\][ \t\r]*+\n)"
-_SCANS = {**BASE_PATTERNS, "part": "|".join([*PART_PATTERNS.values(), _SCOPE_BREAK])}
+# True wherever a part or a break can begin. It spares most places the trial of every pattern.
+_MAY_BEGIN = r"""(?=[\w+/]{1,23}+(?:[\w+/]|["']?\x20*+[:=])|[\dA\n])"""
+_PARTS = "|".join([*PART_PATTERNS.values(), _SCOPE_BREAK])
+_SCANS = {**BASE_PATTERNS, "part": f"{_MAY_BEGIN}(?:{_PARTS})"}
 
 
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
