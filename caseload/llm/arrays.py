@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,11 @@ class Ragged(NamedTuple):
         """Cut ``values`` into rows of the given lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_rows(cls, rows: Sequence[np.ndarray]) -> Ragged:
+        """One or more rows, copied end to end."""
+        return cls.of_lengths(np.concatenate(rows), [len(row) for row in rows])
+
     @classmethod
     def of_matrix(cls, matrix: np.ndarray) -> Ragged:
         """The rows of a matrix."""
@@ -41,6 +46,10 @@ class Ragged(NamedTuple):
         """One row's values."""
         return self.values[self.bounds[at] : self.bounds[at + 1]]
 
+    def rows(self) -> list[np.ndarray]:
+        """The values of each row."""
+        return [self.row(at) for at in range(len(self.bounds) - 1)]
+
     def owners(self) -> np.ndarray:
         """The row of each value."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.lengths)

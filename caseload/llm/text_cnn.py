@@ -7,6 +7,8 @@ text, each keeps its strongest response, and a logistic unit weighs those.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -38,8 +40,10 @@ def hash_buckets(texts: pa.Array) -> Ragged:
 class TextCnn:
     """The network. Its size is bounded by the number of buckets, so it can be broadcast."""
 
-    def __init__(self, texts: Ragged, labels: np.ndarray, epochs: int = 2, seed: int = 0) -> None:
-        """Train on the ``hash_buckets`` of labelled texts."""
+    def __init__(
+        self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 2, seed: int = 0
+    ) -> None:
+        """Train on labelled texts, each given as its row of ``hash_buckets``."""
         random = np.random.default_rng(seed)
         self._initialise(texts, labels, random)
         if 0 < labels.sum() < len(labels):
@@ -53,15 +57,17 @@ class TextCnn:
         pooled = np.concatenate([_pool(responses, starts) for _, _, responses, starts in parts])
         return _sigmoid((pooled.astype(float) * self.head).sum(axis=1) + self.head_bias)
 
-    def _initialise(self, texts: Ragged, labels: np.ndarray, random: np.random.Generator) -> None:
+    def _initialise(
+        self, texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
+    ) -> None:
         """Start the first coordinate at each bucket's evidence for label 1.
 
         Max pooling passes a gradient to a few words per text only, so from a blind start a rare
         telling word might never be looked at.
         """
         uses = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-        for at, label in enumerate(labels):
-            uses[label, texts.row(at)] += 1
+        for text, label in zip(texts, labels):
+            uses[label, text] += 1
         self.buckets = np.flatnonzero(uses[0] + uses[1] >= _MIN_TEXTS).astype(np.int32)
         self.vectors = random.normal(0, 0.01, (len(self.buckets) + 1, DIMENSIONS)).astype("f4")
         self.vectors[0] = 0
@@ -98,7 +104,11 @@ class TextCnn:
         return rows, embedded, responses, starts
 
     def _train(
-        self, texts: Ragged, labels: np.ndarray, epochs: int, random: np.random.Generator
+        self,
+        texts: Sequence[np.ndarray],
+        labels: np.ndarray,
+        epochs: int,
+        random: np.random.Generator,
     ) -> None:
         """Minimise cross-entropy: Adam for filters and head, plain steps for the vectors."""
         batches = -(-len(labels) // _BATCH_TEXTS)
@@ -108,7 +118,8 @@ class TextCnn:
         means, squares = ([np.zeros_like(weights) for weights in dense] for _ in range(2))
         for step, batch in enumerate((batch for epoch in order for batch in epoch), 1):
             pace = 1 - step / (epochs * batches + 1)
-            *gradients, rows, row_gradients = self.gradients(texts.take(batch), labels[batch])
+            chosen = Ragged.of_rows([texts[at] for at in batch])
+            *gradients, rows, row_gradients = self.gradients(chosen, labels[batch])
             for weights, gradient, mean, square in zip(dense, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.llm.arrays import Ragged, slices
+from caseload.llm.arrays import slices
 from caseload.llm.documents import attach, document_key, whole_text
 from caseload.llm.shipping import share
 from caseload.llm.text_cnn import TextCnn, hash_buckets
@@ -61,8 +61,8 @@ def train_classifier(
     tickets, size = (column.to_numpy() for column in sizes.toArrow().columns)
     fitting = tickets[np.cumsum(np.where(size > max_bytes, 0, size)) <= max_bytes]
     chosen = F.col("ticket") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    examples = sample.where(chosen & (F.octet_length("text") <= max_bytes)).toArrow()
-    return TextCnn(*_distinct_examples(examples.sort_by("ticket")))
+    examples = sample.where(chosen & (F.octet_length("text") <= max_bytes))
+    return TextCnn(*_distinct_examples(examples.toArrow()))
 
 
 def score_texts(docs: DataFrame, classifier: TextCnn) -> DataFrame:
@@ -127,16 +127,12 @@ def _calibrates(doc: Column) -> Column:
     return F.pmod(doc["version"], 5) == 0
 
 
-def _distinct_examples(examples: pa.Table) -> tuple[Ragged, np.ndarray]:
+def _distinct_examples(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     """Hashed texts and labels: one text of those with the same label and least word 5-gram."""
-    texts, labels = examples["text"].combine_chunks(), examples["toxic"].to_numpy()
-    kept: dict[tuple, np.ndarray] = {}
-    for rows in slices(texts):
-        hashed = hash_buckets(texts[rows])
-        for at, label in enumerate(labels[rows].tolist()):
-            words = hashed.row(at)
-            grams = gram_hashes(words[:, 0].astype(np.uint64), min(len(words), 5))
-            kept.setdefault((label, grams.min()), words)
-    buckets = np.concatenate([hash_buckets(texts[:0]).values, *kept.values()])
-    lengths = [len(words) for words in kept.values()]
-    return Ragged.of_lengths(buckets, lengths), np.array([label for label, _ in kept], int)
+    parts = (chunk[rows] for chunk in examples["text"].chunks for rows in slices(chunk))
+    texts = [words for part in parts for words in hash_buckets(part).rows()]
+    labels, kept = examples["toxic"].to_numpy(), {}
+    for at in np.argsort(examples["ticket"].to_numpy()):
+        grams = gram_hashes(texts[at][:, 0].astype(np.uint64), min(len(texts[at]), 5))
+        kept.setdefault((labels[at], grams.min()), at)
+    return [texts[at] for at in kept.values()], labels[list(kept.values())]

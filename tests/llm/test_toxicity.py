@@ -31,14 +31,15 @@ def test_wider_filters_learn_what_only_the_order_of_words_tells():
     random, phrases = Random(1), ["grelk zwonk", "zwonk grelk"]
     toxic = np.array(random.choices([0, 1], k=2_500))
     texts = pa.array(with_phrase(random, phrases[label]) for label in toxic)
-    scores = TextCnn(hash_buckets(texts[:2_000]), toxic[:2_000], epochs=20).scores(texts[2_000:])
+    network = TextCnn(hash_buckets(texts[:2_000]).rows(), toxic[:2_000], epochs=20)
+    scores = network.scores(texts[2_000:])
     assert ((scores > 0.5) == toxic[2_000:]).mean() > 0.95
 
 
 def test_gradients_match_finite_differences():
     random = Random(2)
     texts, toxic = pa.array(prose(random, 40) for _ in range(20)), np.arange(20) % 2
-    network = TextCnn(hash_buckets(texts), toxic * 0)
+    network = TextCnn(hash_buckets(texts).rows(), toxic * 0)
     network.head = np.linspace(-1, 1, len(network.head))
     network.vectors = np.random.default_rng(0).normal(size=network.vectors.shape)
     network.filters = network.filters.astype(float)
