@@ -23,7 +23,6 @@ from pyspark.sql.types import StructType
 
 from caseload.llm.markup import read_page
 from caseload.llm.warc_format import (
-    RECORD_END,
     FormatError,
     Message,
     decode_text,
@@ -35,6 +34,7 @@ from caseload.llm.warc_format import (
     parse_record,
     split_stream,
 )
+from caseload.sources.filesystem import Folder
 
 DERIVATIVES = (
     "warc_type string, record_id string, refers_to string, target_uri string, warc_date string,"
@@ -65,10 +65,23 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write the non-null values of ``record`` as gzipped archives, one for each partition."""
-    unended = F.expr(f"string(substring(record, 1, length(record) - {len(RECORD_END)}))")
-    rows = records.where("record IS NOT NULL").select(unended)
-    rows.write.text(path, compression="gzip", lineSep=RECORD_END.decode())
+    """Write the non-null values of ``record`` to a new folder, one ``.warc.gz`` per partition.
+
+    Each record is a gzip member of its own, as the standard advises, so that an index can point at
+    it and a reader need not inflate the records before it.
+    """
+
+    # Spark's text writer puts a separator after each value, so that supplies the closing zero.
+    @F.arrow_udf("binary")
+    def compress(values: pa.Array) -> pa.Array:
+        return pa.array((_gzip_ending_in_zero(value.as_py())[:-1] for value in values), pa.binary())
+
+    members = records.where("record IS NOT NULL").select(compress("record").cast("string"))
+    members.write.text(path, compression="none", lineSep="\0")
+    folder = Folder(records.sparkSession, path)
+    for name in folder.list(""):
+        if name.endswith(".txt"):
+            folder.move(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def build_derivatives(records: DataFrame) -> DataFrame:
@@ -118,6 +131,12 @@ def derive(data: bytes | None) -> Iterator[tuple]:
         yield kind, ids[kind], source_id, uri, date, *findings, record
 
 
+def _gzip_ending_in_zero(record: bytes) -> bytes:
+    """A member ends in the top byte of its length. From 16 MiB on, an empty member follows it."""
+    member = gzip.compress(record, compresslevel=6, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
 def _describe(source: Message, fields: dict[str, str]) -> tuple[dict, str | None]:
     """A response's envelope, and its text if any. Declared digests are kept and checked."""
     block_digest, payload_digest = fields.get("warc-block-digest"), fields.get(

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
@@ -119,3 +120,22 @@ def test_archives_survive_a_round_trip_through_files(spark, tmp_path):
     expected = [row[-1:] for record in records for row in derive(record)]
     assert len(set(expected)) == 12
     assert_same_rows(read_warc(spark, str(tmp_path / "out")).select("record"), expected)
+
+
+def test_each_written_record_can_be_inflated_alone(spark, tmp_path):
+    records = [response(bytes(range(256))), response(b"long" * (1 << 22)), response(b"")]
+    table = local_table(spark, zip([None, *records]), "record BINARY").coalesce(1)
+    write_warc(table, str(tmp_path / "out"))
+
+    [archive] = (tmp_path / "out").glob("part-*")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert archive.name.endswith(".warc.gz")
+    assert [sha1(member) for member in members if member] == list(map(sha1, records))
+
+    write_warc(table.limit(0), str(tmp_path / "none"))
+    assert read_warc(spark, str(tmp_path / "none")).collect() == []
