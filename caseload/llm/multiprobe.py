@@ -48,6 +48,11 @@ class HashFamily:
         """The number of hash tables."""
         return len(self.shifts)
 
+    def part(self, tables: slice) -> HashFamily:
+        """The family of only these tables."""
+        own = (self.directions[tables], self.shifts[tables], self.multipliers[tables])
+        return HashFamily(*own, self.perturbations, self.probes)
+
     def buckets(self, points: np.ndarray) -> np.ndarray:
         """The bucket of each point in each table. It is linear in the slots."""
         return (np.floor(self._project(points)).astype(np.int64) * self.multipliers).sum(axis=2)

@@ -5,12 +5,16 @@ distance (Bachrach et al., 2014). The buckets of each table are dealt to *cells*
 Vectors go to the cell of their bucket, and queries to the cells of the buckets that they probe; a
 crowded cell is split on both sides. Each cell scores its candidates exactly and returns its best,
 and those of all cells are merged. Candidate pairs are never rows of a table.
+
+Every table holds a copy of all vectors, so the tables are searched a few at a time, and a pass
+leaves nothing behind but each query's best so far.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,8 @@ from pyspark.sql import functions as F
 from caseload.llm.arrays import Ragged, mix
 from caseload.llm.multiprobe import HashFamily, tune
 from caseload.llm.shipping import share
-from caseload.plans.grouping import group_values, top_per_group
+from caseload.plans.concurrency import parallelism
+from caseload.plans.grouping import top_per_group
 from caseload.plans.scratch import materialize
 
 # The vector components that a cell holds on average, which bounds the memory of a task.
@@ -40,6 +45,7 @@ def nearest_neighbours(
     recall: float = 0.96,
     tuning_queries: int = 128,
     cell_values: int = CELL_VALUES,
+    tables_at_once: int = 2,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -47,13 +53,14 @@ def nearest_neighbours(
     no candidate. The score is the exact inner product in double precision, and ties go to the
     smaller id. Projections, slot width and probes are tuned to reach ``recall`` on a sample of
     ``tuning_queries`` queries, whose true neighbours are found among all vectors. A query whose
-    buckets hold fewer than ``k`` candidates is compared with all vectors.
+    buckets hold fewer than ``k`` candidates is compared with all vectors. The shuffle files hold
+    about ``tables_at_once`` copies of the vectors; the result does not depend on that number.
 
     Rows take no part if the id is null, or the vector is null, zero, has a null or non-finite
     component, or has another length than most. An id that is repeated is listed once per query,
     with its best score.
     """
-    if min(k, tables, tuning_queries, cell_values) < 1 or not 0 < recall <= 1:
+    if min(k, tables, tuning_queries, cell_values, tables_at_once) < 1 or not 0 < recall <= 1:
         raise ValueError("recall must lie in (0, 1] and all sizes be positive")
     vectors, queries, (length, rows, radius) = _comparable(vectors, queries)
     cell_rows = math.ceil(cell_values / length)
@@ -61,12 +68,12 @@ def nearest_neighbours(
     if not len(sample):
         return _exhaustive(vectors.limit(0), queries, k, cell_rows)
     family = _tuned_family(vectors, sample, rows, radius, k, tables, recall)
-    cells = max(math.ceil(rows / cell_rows), 1)
-    # Of equal vectors, only the first by id can be among the nearest.
-    indexed = top_per_group(vectors.distinct(), ["vector"], [F.col("id")], k + 1, "copy")
-    entries = _index_entries(indexed.drop("copy"), family, radius, cells)
-    visits = _probe_entries(queries, family, cells)
-    found = materialize(_best(_search_cells(entries, visits, k, 2 * cell_rows), k))
+    cells = math.ceil(max(rows / cell_rows, parallelism(vectors.sparkSession) / tables_at_once))
+    routed = partial(_routed, _first_copies(vectors, k + 1), queries, family, radius, cells)
+    splits, found = _cell_splits(routed(slice(0, family.tables)), 2 * cell_rows), None
+    for first in range(0, family.tables, tables_at_once):
+        scores = _search_cells(routed(slice(first, first + tables_at_once)), splits, k)
+        found = materialize(_best(scores.union(found.drop("rank")) if first else scores, k))
     satisfied = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     starved = materialize(queries.join(satisfied, "id", "left_anti"))
     if starved.isEmpty():
@@ -152,12 +159,39 @@ def _tuned_family(
     return tune(_lift(points, None), neighbours, owners, background, rows, tables, recall)
 
 
-def _index_entries(vectors: DataFrame, family: HashFamily, radius: float, cells: int) -> DataFrame:
-    return _by_cell(vectors, lambda rows: family.buckets(_lift(rows, radius))[:, :, None], cells)
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors only the first ``count`` by id, as no later one can be among the nearest.
+
+    Copies are counted by a hash, so only the vectors that have too many are shuffled.
+    """
+    hashed = vectors.withColumn("hash", F.xxhash64("vector"))
+    crowded = materialize(hashed.groupBy("hash").count().where(F.col("count") > count))
+    if crowded.isEmpty():
+        return vectors
+    copies, others = (hashed.join(crowded, "hash", how).drop("hash") for how in ("semi", "anti"))
+    first = top_per_group(copies.distinct(), ["vector"], [F.col("id")], count, "copy")
+    return others.union(materialize(first.drop("copy")))
 
 
-def _probe_entries(queries: DataFrame, family: HashFamily, cells: int) -> DataFrame:
-    return _by_cell(queries, lambda rows: family.probe_sequences(_lift(rows, None)), cells)
+def _routed(
+    vectors: DataFrame,
+    queries: DataFrame,
+    family: HashFamily,
+    radius: float,
+    cells: int,
+    tables: slice,
+) -> DataFrame:
+    """For these ``tables``, the vectors at their cells and the queries at those that they probe."""
+    part = family.part(tables)
+    entries = _by_cell(vectors, lambda rows: part.buckets(_lift(rows, radius))[:, :, None], cells)
+    visits = _by_cell(queries, lambda rows: part.probe_sequences(_lift(rows, None)), cells)
+    return _both_sides(entries, visits).withColumn("cell", F.col("cell") + tables.start * cells)
+
+
+def _both_sides(entries: DataFrame, visits: DataFrame) -> DataFrame:
+    return entries.withColumn("is_query", F.lit(False)).unionByName(
+        visits.withColumn("is_query", F.lit(True))
+    )
 
 
 def _by_cell(
@@ -186,26 +220,24 @@ def _by_cell(
 
 def _exhaustive(vectors: DataFrame, queries: DataFrame, k: int, cell_rows: int) -> DataFrame:
     one_bucket = ("*", "0L AS cell", "array(0L) AS buckets")
-    entries, visits = (rows.selectExpr(*one_bucket) for rows in (vectors, queries))
-    return _best(_search_cells(entries, visits, k, cell_rows), k)
+    rows = _both_sides(*(side.selectExpr(*one_bucket) for side in (vectors, queries)))
+    return _best(_search_cells(rows, _cell_splits(rows, cell_rows), k), k)
 
 
-def _search_cells(entries: DataFrame, visits: DataFrame, k: int, max_rows: int) -> DataFrame:
-    """The best ``k`` of each visit to a cell. A task gets up to about ``max_rows`` a side."""
-    rows = materialize(
-        entries.withColumn("is_query", F.lit(False)).unionByName(
-            visits.withColumn("is_query", F.lit(True))
-        )
-    )
-    splits = group_values(
-        rows,
-        "cell",
-        across=F.ceil(F.count_if(~F.col("is_query")) / max_rows),
-        down=F.ceil(F.count_if("is_query") / max_rows),
+def _cell_splits(rows: DataFrame, max_rows: int) -> DataFrame:
+    """The parts of about ``max_rows`` that each visited cell's vectors and queries are cut into."""
+    splits = rows.groupBy("cell").agg(
+        F.ceil(F.count_if(~F.col("is_query")) / max_rows).alias("across"),
+        F.ceil(F.count_if("is_query") / max_rows).alias("down"),
     )
+    return materialize(splits.where("across > 0 AND down > 0"))
+
+
+def _search_cells(rows: DataFrame, splits: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` of each visit to each part of a cell."""
     own, every = "array(pmod(xxhash64(id), {}))".format, "sequence(0L, {} - 1)".format
     tiles = (
-        rows.join(splits.where("across > 0 AND down > 0"), "cell")
+        rows.join(splits, "cell")
         .withColumn("across", F.expr(f"explode(if(is_query, {every('across')}, {own('across')}))"))
         .withColumn("down", F.expr(f"explode(if(is_query, {own('down')}, {every('down')}))"))
     )

@@ -68,6 +68,18 @@ def test_recall_with_unequal_norms_many_copies_and_split_cells(spark):
     assert measure_recall(found, exact) >= 0.9 and found.count() == 1_500
 
 
+def test_searching_the_tables_in_passes_changes_nothing(spark):
+    rows = list(enumerate(clustered(1_500).tolist()))
+    vectors = embeddings(spark, rows + rows[:1] * 700 + rows[1:9] * 2)
+    asked = embeddings(spark, rows[::20])
+    in_passes, at_once = (
+        rows_of(nearest_neighbours(vectors, asked, k=10, recall=0.8, tables_at_once=tables))
+        for tables in (3, 8)
+    )
+    assert sorted(in_passes) == sorted(at_once) != sorted(brute_force(clustered(1_500), 10))
+    assert len({row[::2] for row in in_passes}) == 750
+
+
 def test_the_search_of_a_data_folder(spark):
     data = sample_folder("sf0.01")
     table = queries.read_table(spark, data, "embeddings").orderBy("vec_id")
