@@ -32,14 +32,16 @@ _FURNITURE_ROLES = frozenset(
 )
 # Words in a class or id that say the same, and words that make it a mere description of a layout.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments"
-    " consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo recommended related replies reply"
-    " share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
+    " breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer"
+    " gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup"
+    " promo recommended related replies reply share sharing side sidebar signup social sponsor"
+    " sponsored subscribe toolbar widget".split()
 )
 _LAYOUT_WORDS = frozenset("and category has no tag with without".split())
 # Tags, roles and words in a class or id that mark the main content.
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Elements that structure running text, as opposed to those that lay out a page.
 _PROSE_TAGS = HEADINGS | frozenset(
     "blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary ul".split()
@@ -74,7 +76,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
-    page = read_page(html)
+    page = read_page(html, _looks_like_furniture)
     paths, path_of = _tag_paths(page)
     lengths = _smooth(paths, [path.ratio(path.chars) for path in paths])
     marks = _smooth(paths, [path.ratio(path.marks + path.chars / 200) for path in paths])
@@ -125,7 +127,8 @@ def _tag_paths(page: Page) -> tuple[list[_Path], list[int]]:
     """The page's paths, parents first, and the path of each element."""
     furniture, regions = _furniture(page), _anonymous_regions(page)
     headline, worth = _headline(page, furniture)
-    headed = max(page.elements[headline].parent, 0)
+    furniture = _with_other_articles(page, furniture, headline)
+    headed = _headed_box(page, furniture, headline)
     paths, path_of, known = [_Path(-1, "body")], [0], {}
     for at, element in enumerate(page.elements[1:], 1):
         parent = path_of[element.parent]
@@ -152,14 +155,50 @@ def _tag_paths(page: Page) -> tuple[list[_Path], list[int]]:
 
 
 def _headline(page: Page, furniture: list[bool]) -> tuple[int, float]:
-    """The element of the longest headline, and what standing beside it is worth; else the body."""
-    blocks = [b for b in page.blocks if page.elements[b.element].tag == "h1"]
-    headlines = [block for block in blocks if not furniture[block.element]]
-    if not headlines:
-        return 0, 1
-    element, text, _ = max(headlines, key=lambda block: len(block.text))
+    """The headline's element, and what standing beside it is worth.
+
+    That is the heading which makes up most of the title, else the longest ``h1``, else the body.
+    """
     title = page.properties.get("title", "")
-    return element, _BY_TITLE if text in title and 2 * len(text) > len(title) else _BY_HEADLINE
+    candidates = []
+    for element, text, _ in page.blocks:
+        tag = page.elements[element].tag
+        if tag in HEADINGS and not furniture[element]:
+            if 2 * len(text) > len(title) and text in title:
+                candidates.append((_BY_TITLE, tag == "h1", len(text), -element))
+            elif tag == "h1":
+                candidates.append((_BY_HEADLINE, True, len(text), -element))
+    worth, *_, place = max(candidates, default=(1, 0))
+    return -place, worth
+
+
+def _text_elements(page: Page, furniture: list[bool]) -> set[int]:
+    """The elements that hold a block, except for headings and furniture."""
+    holders = {block.element for block in page.blocks}
+    return {at for at in holders if not furniture[at] and page.elements[at].tag not in HEADINGS}
+
+
+def _headed_box(page: Page, furniture: list[bool], headline: int) -> int:
+    """The nearest element around the headline that holds other text too."""
+    texts = _subtree_totals(page, [(at, 1) for at in _text_elements(page, furniture)])
+    box = max(page.elements[headline].parent, 0)
+    while box and not texts[box]:
+        box = page.elements[box].parent
+    return box
+
+
+def _with_other_articles(page: Page, furniture: list[bool], headline: int) -> list[bool]:
+    """Count articles in or beside that of the headline as furniture: they are comments or teasers.
+
+    That holds only if the headline's article has text of its own, which a live blog has not.
+    """
+    article_of = [0]
+    for at, element in enumerate(page.elements[1:], 1):
+        article_of.append(at if element.tag == "article" else article_of[element.parent])
+    own = article_of[headline]
+    if not own or own not in {article_of[at] for at in _text_elements(page, furniture)}:
+        return furniture
+    return [marked or article not in (0, own) for marked, article in zip(furniture, article_of)]
 
 
 def _set_priors(paths: list[_Path], headed: int, worth: float) -> None:
@@ -224,17 +263,25 @@ def _looks_like_content(element: Element) -> bool:
 def _looks_like_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES:
         return True
-    for words in map(_words, _name(element).split()):
+    custom_tag = [element.tag] if "-" in element.tag else []
+    for words in map(_words, custom_tag + _name(element).split()):
         if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
             return element.tag not in HEADINGS or "class" in element.attributes
     return False
 
 
+def _is_article_header(element: Element, parent: Element) -> bool:
+    marks = {element.tag, *_words(_name(element))} & (_FURNITURE_WORDS | _FURNITURE_TAGS)
+    if marks != {"header"} or is_hidden(element.attributes):
+        return False
+    return not _ARTICLE_WORDS.isdisjoint({parent.tag, *_words(_name(parent))})
+
+
 def _furniture(page: Page) -> list[bool]:
     """Whether each element is, or lies in, a menu, a footer, a comment or the like.
 
     An element that holds ``main``, or a headline and most of the text, is a wrapper whatever its
-    name. The headline of an article counts even in the article's header.
+    name. Of an article's own header, the headings count as text.
     """
     elements = page.elements
     chars = _subtree_totals(page, [(block.element, len(block.text)) for block in page.blocks])
@@ -244,16 +291,17 @@ def _furniture(page: Page) -> list[bool]:
         )
         for tag in ("main", "h1")
     )
-    furniture = [False]
+    furniture, in_header = [False], [False]
     for at, element in enumerate(elements[1:], 1):
         parent = elements[element.parent]
         wraps = mains[at] or (
             headlines[at] and 2 * chars[at] > chars[0] and element.tag != "header"
         )
-        heads_article = element.tag == "h1" and _is_article(elements[max(parent.parent, 0)])
-        inherited = furniture[parent.parent if heads_article else element.parent]
+        inherited = furniture[element.parent]
         own = is_hidden(element.attributes) or (not wraps and _looks_like_furniture(element))
-        furniture.append(inherited or own)
+        opens_header = own and not inherited and _is_article_header(element, parent)
+        in_header.append(opens_header or (in_header[element.parent] and not own))
+        furniture.append((inherited or own) and not (in_header[at] and element.tag in HEADINGS))
     return furniture
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from html import unescape
 from typing import NamedTuple
 
@@ -19,6 +20,10 @@ _BLOCKS = HEADINGS | frozenset(
     " figcaption figure footer form header hgroup legend li main menu nav ol p pre section select"
     " summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements whose children are parts of a sentence, whatever they are called.
+_RUNNING_TEXT = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+# Elements that have no content and no end tag.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, for those whose end tag may be left out.
 _ENDS = {
     "li": {"li"},
@@ -68,9 +73,13 @@ class Page(NamedTuple):
     properties: dict[str, str]
 
 
-def read_page(html: str) -> Page:
-    """Parse a page. Its ``properties`` may hold a ``title``, a ``language`` and a ``base``."""
-    reader = _Reader()
+def read_page(html: str, is_unwanted: Callable[[Element], bool] = lambda element: False) -> Page:
+    """Parse a page. Its ``properties`` may hold a ``title``, a ``language`` and a ``base``.
+
+    Between blocks, a custom element is a block itself, and an inline element that ``is_unwanted``
+    is left out. Hidden inline elements are left out everywhere.
+    """
+    reader = _Reader(is_unwanted)
     for text, unseen, content, closing, tag, attributes in _TOKENS.findall(html.lstrip("\ufeff")):
         if text:
             reader.text(text)
@@ -91,32 +100,40 @@ def is_hidden(attributes: dict[str, str]) -> bool:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, is_unwanted: Callable[[Element], bool]) -> None:
         self.page = Page([Element(-1, "body", {})], [], [], {})
+        self._is_unwanted = is_unwanted
         self._open = [0]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
         self._in_link = False
         self._after_break = False
-        self._hidden_spans = 0
+        self._has_words = False
+        self._skipped_tag, self._skipped_depth = "", 0
 
     def text(self, text: str) -> None:
-        if not self._hidden_spans:
+        if not self._skipped_depth:
             self._texts.append(_decode(text))
+            self._has_words = self._has_words or not text.isspace()
             self._after_break = self._after_break and text.isspace()
             if self._in_link:
                 self._link_chars += len(self._texts[-1].strip())
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or ("-" in tag and self._is_between_blocks()):
             self.end_block()
             while (last := self._last_tag()) == "p" or last in _ENDS.get(tag, ()):
                 self._close()
             self.page.elements.append(Element(self._open[-1], tag, attributes))
             self._open.append(len(self.page.elements) - 1)
             self._open_tags[tag] += 1
-        elif tag == "a" and "href" in attributes:
+            return
+        if self._skipped_depth:
+            self._skipped_depth += tag == self._skipped_tag
+        elif attributes and self._is_left_out(Element(self._open[-1], tag, attributes)):
+            self._skipped_tag, self._skipped_depth = tag, 1
+        if tag == "a" and "href" in attributes:
             self._in_link = True
             self.page.links.append(attributes["href"].strip())
         elif tag == "hr" or (tag == "br" and self._after_break):
@@ -124,18 +141,16 @@ class _Reader:
         elif tag == "br":
             self._texts.append(" ")
             self._after_break = True
-        elif tag == "span" and (self._hidden_spans or is_hidden(attributes)):
-            self._hidden_spans += 1
         elif tag == "html" and "lang" in attributes:
             self.page.properties.setdefault("language", attributes["lang"])
         elif tag == "base" and "href" in attributes:
             self.page.properties.setdefault("base", attributes["href"])
 
     def end(self, tag: str) -> None:
+        if self._skipped_depth and tag == self._skipped_tag:
+            self._skipped_depth -= 1
         if tag == "a":
             self._in_link = False
-        elif tag == "span" and self._hidden_spans:
-            self._hidden_spans -= 1
         elif self._open_tags.get(tag):
             self.end_block()
             self._in_link = False
@@ -147,7 +162,16 @@ class _Reader:
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             self.page.blocks.append(Block(self._open[-1], text, min(self._link_chars, len(text))))
-        self._texts, self._link_chars, self._hidden_spans = [], 0, 0
+        self._texts, self._link_chars, self._skipped_depth, self._has_words = [], 0, 0, False
+
+    def _is_between_blocks(self) -> bool:
+        return not self._has_words and self._last_tag() not in _RUNNING_TEXT
+
+    def _is_left_out(self, inline: Element) -> bool:
+        if inline.tag in _VOID or inline.tag in ("html", "body"):
+            return False
+        is_apart = self._is_between_blocks()
+        return is_hidden(inline.attributes) or (is_apart and self._is_unwanted(inline))
 
     def _last_tag(self) -> str:
         return self.page.elements[self._open[-1]].tag

@@ -46,6 +46,20 @@ LAYOUTS = {
     "line breaks": f"{MENU}<div><h1>High water</h1>{'<br> <br/>'.join(PARAGRAPHS)}</div>",
     "long unmarked comments": f"""<title>High water | Site</title><div class=zk>{ARTICLE}<div>
         {f"<div class=mm><div>Nobody</div><p>{REMARK * 9}</p></div>" * 5}</div></div>""",
+    "inline adverts": f"""<article><span class=ad>Buy, <span>now</span>, please!</span>{ARTICLE}
+        <ins class=advert>Buy more.</ins> <a class=share href=/share>Share</a></article>""",
+    "custom elements": f"""<main>{ARTICLE}<reader-comments><p>{REMARK * 9}</p></reader-comments>
+        </main><cookie-banner><p>{NOTICE}</p></cookie-banner>""",
+    "deep header": f"""<header><h1>The Site</h1></header><article><header><div class=wrap>
+        <h1>High water</h1><p>By Nobody</p></div></header><div>{TEXT}</div></article>""",
+    "named header": f"""<div class=post><div class=post-header><h1>High water</h1>By Nobody</div>
+        <div class=post-body>{TEXT}</div><div class=comments-header><h3>Comments</h3></div>""",
+    "site name as h1": f"""<title>High water | Site</title><div class=qx><h1><a href=/>Site</a></h1>
+        <p>{REMARK}</p></div><div class=zk><h2>High water</h2>{TEXT}</div>""",
+    "nested articles": f"<article>{ARTICLE}{f'<article><p>{REMARK * 9}</article>' * 3}</article>",
+    "sibling articles": f"<article>{ARTICLE}</article>{f'<article><p>{REMARK * 9}</article>' * 3}",
+    "live blog": "<article><h1>High water</h1>"
+    + "".join(f"<article><p>{paragraph}</p></article>" for paragraph in PARAGRAPHS),
     "boxed paragraphs": "<div class=story><h1>High water</h1>"
     + "".join(f"<div class=para><p>{paragraph}</p></div>" for paragraph in PARAGRAPHS)
     + f"</div><div class=last>{NOTICE}</div>",
@@ -63,6 +77,21 @@ def test_short_blocks_inside_the_article_are_kept_by_smoothing():
     assert found.split("\n\n") == [*PARAGRAPHS, "Facts", "one", "two", "3", "4", "a b"]
 
 
+@pytest.mark.parametrize("box", ["post-header", "post-title"])
+def test_a_headline_in_its_own_box_does_not_outweigh_a_short_article(box):
+    page = f"""<div class=post><div class={box}><h1>{SENTENCE}</h1></div>
+        <div class=post-body><p>It came.</p></div></div><div class=kk>{NOTICE}</div>"""
+    assert main_text(page).split("\n\n") == [SENTENCE, "It came."]
+
+
+def test_within_a_sentence_only_hidden_elements_are_left_out():
+    page = """<body class=sidebar-left>
+        <p><a class=related href=/x>One</a><b hidden>no</b> two<img hidden> <my-count>3</my-count>
+        <a href=/y style="display: none">no</a> and four.</p>
+        <pre><span class=comment># five</span></pre>"""
+    assert main_text(page) == "One two 3 and four.\n\n# five"
+
+
 def test_markup_is_read_as_a_browser_would():
     page = read_page(
         """<!DOCTYPE html><TITLE>A &amp; B</TITLE><script>var t = "</p><p>no";</script>
