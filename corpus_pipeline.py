@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels``
 and ``benchmark`` tables, and works on all that the stage before it kept. All but the last return
 the columns that they were given. Null, empty and repeated rows fare as each operator describes.
+
+    spark-submit corpus_pipeline.py --data data/ --output out/corpus
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +18,12 @@ from caseload.llm.decontamination import drop_leaks, with_long_lines
 from caseload.llm.documents import spare_name
 from caseload.llm.line_dedup import dedup_lines
 from caseload.llm.near_dedup import drop_near_duplicates
-from caseload.llm.packing import pack_documents
+from caseload.llm.packing import assemble_sequences, pack_documents
 from caseload.llm.queries import SEQUENCE_LENGTH, piece_manifest, read_table, training_labels
 from caseload.llm.toxicity import drop_toxic
 from caseload.plans.scratch import scratch_folder, scratch_scope
+from caseload.session import build_session
+from caseload.sources.store import TableStore
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +75,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Save every stage's result and the padded ``sequences`` as Parquet folders under ``output``.
+
+    A stage is saved whole or not at all, and a job that was stopped goes on after the last one
+    saved. So an output belongs to one unchanged data folder; another folder raises ``ValueError``.
+    """
+    store = TableStore(spark, output)
+    if store.properties.get("data", sf_dir) != sf_dir:
+        raise ValueError(f"{output} was begun from {store.properties['data']}")
+    rows = read_table(spark, sf_dir, "documents")
+    for name, stage in [*STAGES, ("sequences", _assemble)]:
+        if name not in store:
+            with scratch_scope(spark), store.commit(data=sf_dir):
+                store.publish(name, stage(spark, rows, sf_dir))
+        rows = store.read(name)
+    return rows
+
+
+def _assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pieces, SEQUENCE_LENGTH)
+
+
+def main() -> None:
+    """Run :func:`build` from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the results; a rerun resumes")
+    arguments = parser.parse_args()
+    sequences = build(build_session(), arguments.data, arguments.output)
+    print(f"{sequences.count()} sequences in {arguments.output}/sequences")
+
+
+if __name__ == "__main__":
+    main()

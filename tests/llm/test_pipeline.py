@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from caseload.plans.local import local_table
 from caseload.plans.scratch import materialize
@@ -52,3 +54,29 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
+
+
+def test_a_stopped_build_goes_on_after_its_last_saved_stage(spark, tmp_path, monkeypatch):
+    data = write_corpus(spark, tmp_path / "data", [(1, "one text"), (2, "another")], [], [])
+    output, calls = str(tmp_path / "out"), []
+
+    def keep_first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id = 1")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs if len(calls) > 2 else docs.where("isnull(raise_error(concat('lost', doc_id)))")
+
+    stages = [("first", keep_first), ("second", fail_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="lost1"):
+        corpus_pipeline.build(spark, data, output)
+    for _ in range(2):
+        corpus_pipeline.build(spark, data, output)
+
+    assert calls == ["first", "second", "second"]
+    [sequence] = spark.read.parquet(f"{output}/sequences").collect()
+    assert sequence.n_tokens == len(library_ids("one text")) + 1
+    with pytest.raises(ValueError, match="was begun from"):
+        corpus_pipeline.build(spark, str(tmp_path / "other"), output)
