@@ -9,10 +9,8 @@ follow from the response, so a task that is run again writes the same bytes. Not
 from __future__ import annotations
 
 import gzip
-import io
 import json
 import uuid
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -32,7 +30,7 @@ from caseload.llm.warc_format import (
     format_record,
     parse_message,
     parse_record,
-    split_stream,
+    split_archive,
 )
 from caseload.sources.filesystem import Folder
 
@@ -48,17 +46,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``file``, ``ordinal`` and bytes of each ``record`` in plain or gzipped archives.
 
     A task reads whole files, so each must be under 2 GB; crawlers cut theirs at about half that.
-    Where a file's compression is damaged, its records end with a null one.
+    A stretch whose compression is damaged gives one null record, and reading goes on behind it.
     """
 
     def records(path: str, content: bytes) -> Iterator[tuple]:
-        stream, ordinal = io.BytesIO(content), -1
-        source = gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
-        try:
-            for ordinal, record in enumerate(split_stream(source)):
-                yield path, ordinal, record
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield path, ordinal + 1, None
+        for ordinal, record in enumerate(split_archive(content)):
+            yield path, ordinal, record
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return _expand(files, records, "file string, ordinal long, record binary")

@@ -15,6 +15,8 @@ RECORD_END = b"\r\n\r\n"
 # A compressed body that would grow beyond this is reported as an error instead of filling memory.
 MAX_INFLATED_BYTES = 256 << 20
 
+_GZIP_START = b"\x1f\x8b\x08"
+_PADDING = re.compile(rb"\0*")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
 _META_TAG = re.compile(rb"<meta\s[^>]*charset[^>]*>", re.IGNORECASE)
@@ -73,6 +75,56 @@ def format_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> by
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), RECORD_END, block, RECORD_END])
 
 
+def split_archive(content: bytes) -> Iterator[bytes | None]:
+    """The records of a plain or gzipped archive, and None for each damaged stretch.
+
+    After damage, reading goes on at the next gzip member, so the records behind it are not lost.
+    """
+    if not content.startswith(_GZIP_START[:2]):
+        yield from split_stream(io.BytesIO(content))
+        return
+    start, is_reported = 0, False
+    while start >= 0:
+        members = _GzipMembers(content, start)
+        try:
+            for record in split_stream(io.BufferedReader(members)):
+                is_reported = False
+                yield record
+            return
+        except (EOFError, zlib.error):
+            if not is_reported:
+                yield None
+            start, is_reported = content.find(_GZIP_START, members.start + 1), True
+
+
+class _GzipMembers(io.RawIOBase):
+    """The inflated members of ``content`` from ``start`` on, which moves to the one being read."""
+
+    def __init__(self, content: bytes, start: int) -> None:
+        self._content, self._position, self.start = content, start, start
+        self._inflater = None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            if self._inflater is None or self._inflater.eof:
+                self._position = self.start = _PADDING.match(self._content, self._position).end()
+                if self.start == len(self._content):
+                    return 0
+                self._inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            inflater, chunk = self._inflater, self._content[self._position : self._position + 8192]
+            data = inflater.decompress(chunk, len(buffer))
+            if not chunk and not data:
+                raise EOFError
+            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self._position += len(chunk) - len(unread)
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def split_stream(stream: BinaryIO) -> Iterator[bytes]:
     """The records of an uncompressed archive. A damaged header is given as it is, without block."""
     while line := stream.readline():

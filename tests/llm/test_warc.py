@@ -7,10 +7,12 @@ import gzip
 import hashlib
 import json
 import zlib
+from random import Random
 
 import pytest
 
 from caseload.llm.warc import build_derivatives, derive, read_warc, write_warc
+from caseload.llm.warc_format import split_archive
 from caseload.plans.local import local_table
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows
@@ -139,3 +141,21 @@ def test_each_written_record_can_be_inflated_alone(spark, tmp_path):
 
     write_warc(table.limit(0), str(tmp_path / "none"))
     assert read_warc(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_reading_goes_on_behind_a_damaged_member():
+    records = [response(Random(n).randbytes(9_000 * n), number=n) for n in range(6)]
+    members = [gzip.compress(record, mtime=0) for record in records]
+    # Corrupted on purpose: two members get an invalid block type, and the last is cut short.
+    for at in (1, 2):
+        members[at] = members[at][:10] + b"\xff" + members[at][11:]
+    found = list(split_archive(b"".join(members[:5]) + members[5][:500]))
+    assert found == [records[0], None, records[3], records[4], None]
+
+
+@pytest.mark.parametrize("member_bytes", [7, 5_000, 1 << 20])
+def test_members_need_not_end_where_records_do(member_bytes):
+    records = [response(b"text " * 4_000 * n, number=n) for n in range(3)]
+    plain = b"".join(records)
+    parts = (plain[at : at + member_bytes] for at in range(0, len(plain), member_bytes))
+    assert list(split_archive(b"".join(map(gzip.compress, parts)) + bytes(9))) == records
