publish_patients: sort one small input split per task

Symptom: Publishing a large patient table spilled most of its rows to disk while sorting them by disease.
Evidence: The write merged up to eight input splits into each task. On 5 million patients one task held 319 MB; that size is too small to spill.
Fix: Each task sorts one split of at most split_bytes (8 MB), and age, age group and risk are derived after the sort. Shorter Parquet pages let readers still skip other diseases in the smaller files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 570 -> 424 s, shuffle 0.00 -> 0.00 GB, spill 2.58 -> 0.00 GB, read 0.60 -> 0.72 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 906 -> 201 MB; at 6 GB of input CPU 2296 -> 1880 s, shuffle 0.00 -> 0.00 GB, spill 18.97 -> 0.00 GB, read 3.53 -> 4.30 GB, longest task 193 -> 10 s, peak JVM execution memory of a task 906 -> 201 MB; with hot keys, at 1 GB of input CPU 481 -> 432 s, shuffle 0.00 -> 0.00 GB, spill 2.57 -> 0.00 GB, read 0.60 -> 0.70 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -10,16 +10,23 @@ from caseload.operators.anonymity import anonymized_rows
 from caseload.operators.demographics import with_age_group
 from caseload.operators.linkage import orphan_links, repaired_feed
 from caseload.operators.quality import with_problems
-from caseload.plans.concurrency import parallelism, run_together
+from caseload.plans.concurrency import run_together
 from caseload.plans.local import local_table
+from caseload.plans.splits import small_splits, temporary_settings
 from caseload.sources.store import TableStore
 
 DISEASE_BUCKETS = 16
-_FILES_PER_SPLIT = 2
+# The input that one task sorts: about 250 MB in memory.
+SPLIT_BYTES = 8 << 20
+# Readers skip whole pages, so a file of one task and bucket needs many of them.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 2_000}
 
 
 def publish_patients(
-    patients: DataFrame, store: TableStore, buckets: int = DISEASE_BUCKETS
+    patients: DataFrame,
+    store: TableStore,
+    buckets: int = DISEASE_BUCKETS,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Store the patients with ``age``, ``age_group`` and ``high_risk`` as the table ``patients``.
 
@@ -28,17 +35,21 @@ def publish_patients(
     are sorted by disease within a file, so a reader also skips most of the other diseases in its
     bucket.
 
-    Nothing is shuffled, so a very common disease burdens no task more than another. Since each task
-    writes a file per bucket, a large input is read in fewer, larger tasks.
+    Nothing is shuffled, so a very common disease burdens no task more than another. Each task sorts
+    one input split of up to ``split_bytes`` and writes a file per bucket, so a larger value gives
+    fewer, larger files and takes more memory.
     """
-    enriched = with_age_group(patients).withColumns(
-        {"high_risk": is_high_risk(), "disease_bucket": _bucket(F.col("disease"), buckets)}
-    )
-    splits = patients.rdd.getNumPartitions()
-    tasks = max(splits * _FILES_PER_SPLIT // buckets, parallelism(store.spark))
-    clustered = enriched.coalesce(tasks).sortWithinPartitions("disease_bucket", "disease")
-    with store.commit(disease_buckets=buckets):
-        store.publish("patients", clustered, partition_by=["disease_bucket"])
+    spark = patients.sparkSession
+    bucketed = patients.withColumn("disease_bucket", _bucket(F.col("disease"), buckets))
+    clustered = bucketed.sortWithinPartitions("disease_bucket", "disease")
+    # Derived after the sort, which then has fewer columns to hold.
+    enriched = with_age_group(clustered).withColumn("high_risk", is_high_risk())
+    with (
+        small_splits(spark, split_bytes),
+        temporary_settings(spark, _SHORT_PAGES),
+        store.commit(disease_buckets=buckets),
+    ):
+        store.publish("patients", enriched, partition_by=["disease_bucket"])
     return read_published(store)
 
 

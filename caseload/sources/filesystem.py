@@ -102,6 +102,11 @@ def parquet_columns(spark: SparkSession, file: str) -> list[str]:
     return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """The bytes that a setting of the session stands for, whatever unit it was given in."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+
+
 def _hadoop_path_class(spark: SparkSession):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 

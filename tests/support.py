@@ -122,6 +122,13 @@ def write_folder(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_row_groups(folder: Path, patients: Iterable[dict], group_rows: int) -> int:
+    """Write the folder's patients in row groups of ``group_rows``; returns the bytes of one."""
+    file = folder / "patients.parquet"
+    pq.write_table(arrow_table("patients", patients), file, row_group_size=group_rows)
+    return file.stat().st_size // pq.read_metadata(file).num_row_groups
+
+
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in an embedded DuckDB that has the folder's tables as views."""
     connection = duckdb.connect()
@@ -139,7 +146,10 @@ def people(data_dir: str) -> list[tuple]:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """The block's rows ``read``, ``written`` and ``shuffled``, and its ``shuffle_bytes``."""
+    """The block's rows ``read``, ``written`` and ``shuffled``, and its ``shuffle_bytes``.
+
+    ``task_rows`` is the most rows that one task took from files and shuffles.
+    """
     context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -157,6 +167,11 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             shuffled=stage.shuffleWriteRecords(),
             shuffle_bytes=stage.shuffleWriteBytes(),
         )
+        tasks = core.statusStore().taskList(stage_id, stage.attemptId(), max(stage.numTasks(), 1))
+        reported = (tasks.apply(at).taskMetrics() for at in range(tasks.size()))
+        for task in (metrics.get() for metrics in reported if metrics.isDefined()):
+            rows = task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead()
+            work["task_rows"] = max(work["task_rows"], rows)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

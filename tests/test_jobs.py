@@ -30,6 +30,7 @@ from tests.support import (
     rows_of,
     run_sql,
     write_folder,
+    write_row_groups,
 )
 
 
@@ -139,6 +140,36 @@ def test_one_published_disease_is_read_from_one_folder(spark, folders, store):
         assert scan.metrics().apply("numPartitions").value() == 1
 
 
+@pytest.mark.parametrize("limited_by", ["session", "job"])
+def test_a_publishing_task_sorts_one_small_split(spark, tmp_path, store, configure, limited_by):
+    rows = [patient("Alpha" if n % 3 else f"Rare {n % 7}", bmi=n) for n in range(20_000)]
+    group_bytes = write_row_groups(tmp_path, rows, 500)
+    options = {"split_bytes": group_bytes} if limited_by == "job" else {}
+    if limited_by == "session":
+        configure("spark.sql.files.maxPartitionBytes", group_bytes)
+    with measured(spark) as work:
+        publishing.publish_patients(tables.patients(spark, tmp_path), store, **options)
+    assert (work["written"], work["shuffled"]) == (20_000, 0)
+    assert work["task_rows"] <= 1_000
+
+
+def test_a_reader_skips_most_other_diseases_of_its_bucket(spark, tmp_path, store):
+    data = write_folder(tmp_path, patients=[patient(f"D{n % 100}") for n in range(20_000)])
+    publishing.publish_patients(tables.patients(spark, data), store, buckets=1)
+    with measured(spark) as work:
+        assert len(publishing.read_published_disease(store, "D42").collect()) == 200
+    assert work["read"] <= 5_000
+
+
+@pytest.mark.parametrize("data", ["awkward", "null_leads", "empty"])
+def test_odd_rows_are_published_whole_from_small_splits(spark, folders, store, data):
+    patients = tables.patients(spark, folders[data])
+    published = publishing.publish_patients(patients, store, split_bytes=4_096)
+    columns = ", ".join([*patients.columns, "age", "age_group", "high_risk"])
+    sql = f"SELECT {columns} FROM ({{{{enriched_patients}}}})"
+    assert_matches_sql(published, folders[data], sql)
+
+
 def test_clean_and_quarantined_rows_are_exactly_the_input(spark, folders, store):
     raw = tables.read_table(spark, folders["awkward"], "patients")
     quarantine = publishing.validate_patients(raw, store)

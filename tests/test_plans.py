@@ -18,6 +18,7 @@ from caseload.plans.local import local_table
 from caseload.plans.ordered import OrderedGroups, largest, smallest, total
 from caseload.plans.sampling import draw_per_stratum
 from caseload.plans.scratch import materialize, scratch_folder, scratch_scope
+from caseload.plans.splits import small_splits
 from caseload.sources import tables
 from caseload.specs import spec_sql
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -142,3 +143,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_small_splits_leave_the_settings_as_they_were_also_after_an_error(spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", "64m")
+    before = spark.conf.getAll
+    with pytest.raises(ZeroDivisionError), small_splits(spark, 1 << 20):
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(1 << 20)
+        raise ZeroDivisionError
+    assert spark.conf.getAll == before
