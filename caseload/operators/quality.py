repeated_patient_rows: size the counting tasks by the input

Symptom: Counting repeated rows of a large patient table spilled to disk.
Evidence: Nearly all rows differ, so a task's hash table held its whole input split, and after the shuffle a fixed share of the table. On 5 million patients that was 201 and 134 MB; that size is too small to spill.
Fix: The count reads splits of at most split_bytes (4 MB) and shuffles into one partition per split. It now runs when called and returns its stored result; rows are still compared on all ten texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 785 -> 459 s, shuffle 3.84 -> 4.05 GB, spill 3.09 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 56 -> 5 s, peak JVM execution memory of a task 885 -> 235 MB; at 6 GB of input CPU 4205 -> 2352 s, shuffle 22.91 -> 25.08 GB, spill 19.47 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 77 -> 6 s, peak JVM execution memory of a task 1443 -> 269 MB; with hot keys, at 1 GB of input CPU 774 -> 521 s, shuffle 3.79 -> 4.00 GB, spill 3.04 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 885 -> 269 MB.

@@ -10,6 +10,11 @@ from caseload.functions.parsing import is_finite, to_double, to_int
 from caseload.functions.statistics import percentage
 from caseload.operators.causes import CAUSE
 from caseload.plans.grouping import count_by, sum_by, with_total
+from caseload.plans.scratch import materialize
+from caseload.plans.splits import partition_per_split, small_splits
+
+# The input whose different rows one task counts: about 150 MB in memory.
+SPLIT_BYTES = 4 << 20
 
 
 def with_problems(raw_patients: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -72,9 +77,13 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def repeated_patient_rows(raw_patients: DataFrame) -> DataFrame:
-    """How far rows that are equal in every delivered column inflate each disease's count."""
-    return (
+def repeated_patient_rows(raw_patients: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """How far rows that are equal in every delivered column inflate each disease's count.
+
+    A task holds all the different rows it gets, before the shuffle and after it. So the counting
+    runs at once, with a task for every ``split_bytes`` of input on both sides.
+    """
+    repeats = (
         count_by(raw_patients, *raw_patients.columns, name="copies")
         .groupBy(F.col("disease_name").alias("disease"))
         .agg(
@@ -84,6 +93,8 @@ def repeated_patient_rows(raw_patients: DataFrame) -> DataFrame:
             F.expr("(sum(copies) - count(*)) * 100D / sum(copies) AS repeat_pct"),
         )
     )
+    with small_splits(raw_patients.sparkSession, split_bytes), partition_per_split(raw_patients):
+        return materialize(repeats)
 
 
 def check_disease_groups(patients: DataFrame, disease_groups: DataFrame) -> DataFrame:

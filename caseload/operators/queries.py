@@ -298,9 +298,9 @@ def profile_patient_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_columns(tables.read_table(spark, data_dir, "patients"))
 
 
-def repeated_patient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_patient_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How far repeated rows inflate each disease's count."""
-    return quality.repeated_patient_rows(tables.read_table(spark, data_dir, "patients"))
+    return quality.repeated_patient_rows(tables.read_table(spark, data_dir, "patients"), **options)
 
 
 def check_disease_groups(spark: SparkSession, data_dir: str) -> DataFrame:

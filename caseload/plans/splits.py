@@ -10,12 +10,13 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from caseload.sources.filesystem import size_setting
 
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _OPEN_COST = "spark.sql.files.openCostInBytes"
+_SHUFFLE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _settings_lock = threading.RLock()
 
 
@@ -36,6 +37,21 @@ def small_splits(spark: SparkSession, split_bytes: int) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def partition_per_split(rows: DataFrame) -> Iterator[None]:
+    """Give the block's shuffles a partition for each split of ``rows``, or the session's if more.
+
+    Adaptive execution merges those that turn out small.
+    """
+    spark = rows.sparkSession
+    with _settings_lock:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
+        # A new DataFrame, since ``rows`` would keep a plan that was made under other settings.
+        splits = rows.select("*").rdd.getNumPartitions()
+        with temporary_settings(spark, {_SHUFFLE_PARTITIONS: max(splits, int(usual))}):
+            yield
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change the session's settings until the block ends. Blocks of several threads take turns."""

@@ -11,7 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from caseload.operators import history, profiles, risk
+from caseload.operators import history, profiles, quality, risk
 from caseload.plans.components import connected_groups
 from caseload.plans.concurrency import run_together
 from caseload.plans.local import local_table
@@ -21,7 +21,15 @@ from caseload.plans.scratch import materialize, scratch_folder, scratch_scope
 from caseload.plans.splits import small_splits
 from caseload.sources import tables
 from caseload.specs import spec_sql
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    measured,
+    patient,
+    rows_of,
+    write_row_groups,
+)
 
 SIZES = {"hot": 300, None: 60, "pair": 2, "single": 1}
 
@@ -152,3 +160,33 @@ def test_small_splits_leave_the_settings_as_they_were_also_after_an_error(spark,
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(1 << 20)
         raise ZeroDivisionError
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("limited_by", ["session", "job"])
+def test_repeated_rows_are_counted_in_tasks_of_one_split(spark, tmp_path, configure, limited_by):
+    rows = [patient(bmi=n) if n % 3 else patient() for n in range(21_000)]
+    group_bytes = write_row_groups(tmp_path, rows, 500)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", group_bytes)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    options = {"split_bytes": group_bytes} if limited_by == "job" else {}
+    if limited_by == "session":
+        configure("spark.sql.files.maxPartitionBytes", group_bytes)
+    raw, before = tables.read_table(spark, tmp_path, "patients"), spark.conf.getAll
+    with measured(spark) as work:
+        repeats = rows_of(quality.repeated_patient_rows(raw, **options))
+    assert_same_rows(repeats, [("Alpha", 21_000, 14_001, 7_000, 6_999 / 210)])
+    assert work["read"] // 21_000 == 1 and work["task_rows"] <= 1_000
+    assert spark.conf.getAll == before
+
+
+def test_rows_are_copies_only_if_equal_as_text(spark):
+    blank = dict.fromkeys(patient())
+    near_copies = [
+        patient(region=None, income_level="Low"),
+        patient(region="Low", income_level=None),
+        *(patient(comorbidity=text) for text in ("1", "1.0", "1 ", "", None)),
+    ]
+    rows = [*near_copies, patient(comorbidity=None), patient(""), blank, blank]
+    repeats = quality.repeated_patient_rows(frame(spark, "patients", rows, typed=False))
+    assert_same_rows(repeats, [("Alpha", 8, 7, 2, 12.5), ("", 1, 1, 1, 0.0), (None, 2, 1, 2, 50.0)])
+    assert quality.repeated_patient_rows(frame(spark, "patients", [], typed=False)).isEmpty()
