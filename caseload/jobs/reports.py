@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -99,16 +99,23 @@ class Study:
             base = (self.disease, self.total_patients) if report.columns else (None, everyone)
             criteria = self.criteria if report.columns == _RISK else (None, None, None)
             values = (choice, report.name, *base, F.col("patient_count"), *criteria)
-            return count_by(report.covered(self)).select(
+            covered = count_by(report.covered(self)) if report.covered else whole_cohort
+            return covered.select(
                 *(F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(values, fields))
             )
 
-        fields = StructType.fromDDL(COVERAGE_SCHEMA)
-        no_rows = local_table(self.disease_counts.sparkSession, [], COVERAGE_SCHEMA)
+        spark, fields = self.disease_counts.sparkSession, StructType.fromDDL(COVERAGE_SCHEMA)
+        size = local_table(spark, [(self.total_patients,)], "patient_count BIGINT")
+        # A single partition like the counted rows, so that their union keeps its order.
+        whole_cohort = size.coalesce(1)
+        no_rows = local_table(spark, [], COVERAGE_SCHEMA)
         return reduce(DataFrame.union, map(row, self.choices), no_rows)
 
     def _tally(self, members: DataFrame) -> DataFrame:
-        """All groupings from one pass, without the detail that no report reads."""
+        """All groupings from one pass, without the detail that no report reads.
+
+        ``bmi`` is the mean of a row's patients. As a key it would give most of them a row each.
+        """
         high_risk = is_high_risk(*self.criteria)
         coarse = members.withColumns(
             {
@@ -116,24 +123,35 @@ class Study:
                 **{name: F.when(high_risk, F.col(name)) for name in ("bmi", "comorbidity")},
             }
         )
-        columns = sorted(set().union(*self._groupings))
+        keys = [[name for name in grouping if name != "bmi"] for grouping in self._groupings]
+        columns = sorted(set().union(*keys))
         ids = [
             sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grouping)
-            for grouping in self._groupings
+            for grouping in keys
         ]
-        return coarse.groupingSets(self._groupings, *columns).agg(
+        tallies = coarse.groupingSets(keys, *columns).agg(
             (F.array_position(F.lit(ids), F.grouping_id()) - 1).alias("grouping"),
             F.count("*").alias(COPIES),
+            # The mean of values just above the BMI limit must not be rounded down to it.
+            F.greatest(F.avg("bmi"), F.min("bmi")).alias("bmi"),
         )
+        if _RISK not in self._groupings:
+            return tallies.drop("bmi")
+        # The risk report reads only the high-risk rows, which alone kept their comorbidity.
+        for_others = F.col("grouping") != self._groupings.index(_RISK)
+        return tallies.where(for_others | F.col("comorbidity").isNotNull())
 
 
 @dataclass(frozen=True)
 class Report:
-    """A standard report: how it is made, the patients in it, and the cohort's columns it reads."""
+    """A standard report: how it is made, the patients in it, and the cohort's columns it reads.
+
+    ``covered`` is None for a report on the whole cohort, whose size is known.
+    """
 
     name: str
     build: Callable[[Study], DataFrame]
-    covered: Callable[[Study], DataFrame]
+    covered: Callable[[Study], DataFrame] | None
     columns: tuple[str, ...] = ()
 
 
@@ -141,7 +159,7 @@ def _cohort_report(
     operator: Callable[..., DataFrame],
     columns: tuple[str, ...],
     *inputs: str,
-    covers: Callable[[DataFrame, Study], DataFrame] = lambda members, study: members,
+    covers: Callable[[DataFrame, Study], DataFrame] | None = None,
 ) -> Report:
     """The report that runs ``operator`` on the cohort and on the named attributes of a study."""
 
@@ -152,7 +170,7 @@ def _cohort_report(
     def covered(study: Study) -> DataFrame:
         return covers(study.members(columns), study)
 
-    return Report(operator.__name__, build, covered, columns)
+    return Report(operator.__name__, build, covered if covers else None, columns)
 
 
 def _leaders(study: Study) -> DataFrame:
@@ -230,10 +248,10 @@ def save_reports(study: Study, store: TableStore) -> None:
     """
 
     def save(choice: int) -> tuple:
-        name = REPORTS[choice].name
+        name, written = REPORTS[choice].name, Observation()
         try:
-            store.publish(name, study.report(choice))
-            return choice, name, "done", store.read(name).count(), None
+            store.publish(name, study.report(choice).observe(written, F.expr("count(*) AS rows")))
+            return choice, name, "done", written.get["rows"], None
         except Exception as error:
             log.exception("report %s failed", name)
             store.withdraw(name)

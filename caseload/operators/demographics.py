@@ -136,7 +136,8 @@ def patient_demographics(
 
 def category_counts(rows: DataFrame, dimensions: Sequence[str], *keys: str) -> DataFrame:
     """``patient_count`` per ``keys``, ``dimension`` (a column) and ``category`` (its value)."""
-    kept = [column for column in rows.columns if column in (*keys, COPIES)]
+    # Without the aliases, Spark does not see that two uses of these counts can share a shuffle.
+    kept = [F.col(column).alias(column) for column in rows.columns if column in (*keys, COPIES)]
     stacked = rows.unpivot(kept, list(dimensions), "dimension", "category")
     return count_by(stacked, *keys, "dimension", "category")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from random import Random
 
 import pyarrow.parquet as pq
@@ -102,6 +103,56 @@ def test_a_study_scans_little_and_copies_no_patients(spark, tmp_path, choices, s
     assert work["read"] // 20_000 == scans and work["written"] <= 5
 
 
+def test_the_tallies_do_not_grow_with_the_different_bmis(spark, tmp_path):
+    data = write_folder(tmp_path, patients=[high_risk(bmi=31 + n / 1_000) for n in range(2_001)])
+    with measured(spark) as work:
+        study = reports.Study(tables.patients(spark, data), tables.disease_groups(spark, data))
+    assert work["written"] <= 5
+    assert_same_rows(study.report(8), [("North", "Low", "Female", 2_001, 32.0, 2.0)])
+
+
+@pytest.mark.parametrize("choice", [4, 5, 6])
+def test_a_report_on_the_whole_cohort_is_saved_from_one_read_of_the_tally(spark, store, choice):
+    rows = [patient(gender=f"G{n}") for n in range(50)]
+    inputs = frame(spark, "patients", rows), frame(spark, "disease_groups", [])
+    study = reports.Study(*inputs, [choice])
+    with measured(spark) as work, store.commit():
+        reports.save_reports(study, store)
+    assert work["read"] == 50
+    assert store.read("coverage").first().covered_patients == 50
+
+
+def test_the_risk_tally_keeps_borderline_and_odd_patients(spark):
+    rows = [
+        *[high_risk(bmi=math.nextafter(30, 31))] * 1_000,
+        *(high_risk(region=None, gender=None, bmi=bmi) for bmi in (32, 32, 38, 30, None)),
+        *(high_risk(region="East", bmi=bmi) for bmi in ("NaN", 40)),
+        *(high_risk(region="West", bmi=bmi) for bmi in ("Infinity", 40)),
+        high_risk(region="South", comorbidity=None),
+    ]
+    study = reports.Study(frame(spark, "patients", rows), frame(spark, "disease_groups", []), [8])
+    expected = [
+        ("North", "Low", "Female", 1_000, 30.0, 2.0),
+        (None, "Low", None, 3, 34.0, 2.0),
+        ("East", "Low", "Female", 2, math.nan, 2.0),
+        ("West", "Low", "Female", 2, math.inf, 2.0),
+    ]
+    assert_same_rows(study.report(8), expected)
+    assert study.coverage().first().covered_patients == 1_007
+
+
+@pytest.mark.parametrize("data", ["awkward", "null_leads"])
+def test_reports_on_odd_rows_are_saved_and_counted_in_full(spark, folders, tmp_path, data):
+    inputs = (read(spark, folders[data]) for read in (tables.patients, tables.disease_groups))
+    store = TableStore(spark, tmp_path)
+    with store.commit():
+        reports.save_reports(reports.Study(*inputs), store)
+    for row in store.read("status").collect():
+        assert_matches_sql(store.read(row.report), folders[data], spec_sql(row.report))
+        assert row.row_count == store.read(row.report).count()
+    assert [row.choice for row in store.read("coverage").collect()] == list(reports.REPORTS)
+
+
 def test_bad_arguments_stop_the_job_before_any_report(spark, tmp_path):
     patients, groups = golden.write_inputs(tmp_path)
     output = tmp_path / "output"
